@@ -14,6 +14,8 @@ HOURS_PER_WEEK = HOURS_PER_DAY * DAYS_PER_WEEK
 # The weekdays as the reports name them, in any locale.
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def two_digits(number: Column) -> Column:
     return F.lpad(number.cast("string"), 2, "0")
@@ -48,4 +50,9 @@ def hour_number(time: Column) -> Column:
 
 def hour_at(number: Column) -> Column:
     """The start of the hour with this `hour_number`."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(hours=number.cast("int"))
+    return F.expr(_EPOCH) + F.make_dt_interval(hours=number.cast("int"))
+
+
+def microsecond_number(time: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00."""
+    return ((time - F.expr(_EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("bigint")

@@ -13,6 +13,8 @@ from ridetally.sources.routed import KIND, QUARANTINE, route_folder, write_route
 # Where an output folder keeps its scan. The underscore hides it from readers of the result.
 SCAN_FOLDER = "_scan"
 TALLIES = "tallies"
+TALLY_SCHEMA = "report string, key1 string, key2 string, row_count bigint, total_count bigint"
+QUARANTINE_SCHEMA = "line string, failed_reports string, row_count bigint"
 
 
 class BadLineError(ValueError):
@@ -64,14 +66,12 @@ def save_scan(
 
 def read_tallies(spark: SparkSession, output_dir: str, *by: str) -> DataFrame:
     """The counts and totals behind the reports in `output_dir`; `by` declares any further keys."""
-    columns = [*by, "report string", "key1 string", "key2 string", "row_count bigint", f"{TOTAL} bigint"]
-    return _read_route(spark, output_dir, TALLIES, columns)
+    return _read_route(spark, output_dir, TALLIES, [*by, TALLY_SCHEMA])
 
 
 def read_quarantine(spark: SparkSession, output_dir: str, origin: str = "source_file string") -> DataFrame:
     """The lines that the reports in `output_dir` left out; `origin` declares their other columns."""
-    columns = [origin, "line string", "failed_reports string", "row_count bigint"]
-    return _read_route(spark, output_dir, QUARANTINE, columns)
+    return _read_route(spark, output_dir, QUARANTINE, [origin, QUARANTINE_SCHEMA])
 
 
 def _read_route(spark: SparkSession, output_dir: str, kind: str, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ file is changed or removed. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -118,3 +118,38 @@ class MonthlyTable(VersionedTable):
             for year in folders.list_names(self.spark, root)
             for month in folders.list_names(self.spark, f"{root}/{year}")
         ]
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per key, where an upsert writes only the changed rows.
+
+    Reading takes each key's newest row, and drops it unless the SQL condition `live` holds, which
+    is how a key is deleted. After `max_changes` upserts, they are folded into one set of files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        live: str = "true",
+        max_changes: int = 24,
+    ):
+        super().__init__(spark, path, f"{schema}, written_in bigint")
+        self.keys, self.live, self.max_changes = keys, live, max_changes
+
+    def read(self) -> DataFrame:
+        return self._newest(super().read()).drop("written_in")
+
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or replace `changes`, which hold each key at most once."""
+        stamped = changes.withColumn("written_in", F.lit(self.version + 1))
+        if len(self._folders) < self.max_changes:
+            self.append(stamped, batch_id)
+        else:
+            self.replace(self._newest(super().read().unionByName(stamped)), batch_id)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = (F.max_by(name, "written_in").alias(name) for name in self.schema.names if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*values).where(self.live)
