@@ -1,6 +1,6 @@
 """Faults in the stations' hourly series: gaps, stuck counters and outliers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import hour_at, on_weekend
@@ -50,17 +50,22 @@ def interpolate_gaps(readings: DataFrame, max_gap_hours: int = SHORT_GAP_HOURS)
 
 
 def find_stuck_counters(readings: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
-    """Runs of at least `min_hours` successive hours with one count: `dead` at 0, else `stuck`."""
+    """Runs of at least `min_hours` successive hours with one count. A missing hour ends a run."""
     return constant_runs(hourly_series(readings), min_hours).select(
         "station_id",
         hour_at(F.col("first_hour")).alias("run_start"),
         hour_at(F.col("last_hour")).alias("run_end"),
         span_hours().alias("run_hours"),
         "cnt",
-        F.when(F.col("cnt") == 0, "dead").otherwise("stuck").alias("fault"),
+        counter_fault().alias("fault"),
     )
 
 
+def counter_fault() -> Column:
+    """What to call a counter that keeps reporting `cnt`."""
+    return F.when(F.col("cnt") == 0, "dead").otherwise("stuck")
+
+
 def find_unusual_hours(readings: DataFrame, min_readings: int = 8, threshold: float = 6) -> DataFrame:
     """Readings more than `threshold` median deviations from the median of their like.
 

@@ -9,6 +9,11 @@ from pathlib import Path
 
 # Statements that others may select from; each may use those before it.
 _SHARED = ("parsed_lines", "labelled_messages", "current_readings", "corrected_hours")
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    return name in _FILES
 
 
 def statement(name: str) -> str:
@@ -25,5 +30,4 @@ def statement(name: str) -> str:
 
 
 def _read(name: str) -> str:
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    return path.read_text(encoding="utf-8")
+    return _FILES[name].read_text(encoding="utf-8")

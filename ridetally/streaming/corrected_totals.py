@@ -33,6 +33,8 @@ _STATE_HOURS = 4 * HOURS_PER_WEEK
 
 
 class CorrectedTotals(StreamJob):
+    """The number of readings and their total per hour of the day, after revisions and corrections."""
+
     inputs = (MESSAGES, CORRECTIONS)
 
     def __init__(self, spark: SparkSession, output_dir: str):
