@@ -1,9 +1,9 @@
-"""Comparing a job's rows with those of its SQL statement."""
+"""Comparing a job's rows with rows found another way."""
 
 import math
-from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -14,16 +14,26 @@ from ridetally.sql import statement
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+            # Parquet statistics leave NaN out, and DuckDB would simplify comparisons by them.
+            connection.sql(f"FROM read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
+def readings_of(data_dir: str) -> pd.DataFrame:
+    """The current readings in order of station and time, found without Spark."""
+    return run_sql(f"FROM ({statement('current_readings')}) ORDER BY station_id, ts", data_dir).to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(statement(name), data_dir))
 
 
+def assert_has_rows(result: DataFrame, expected: list[tuple]) -> None:
+    actual = result.toArrow()
+    rows = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_table(actual, pa.Table.from_pylist(rows, actual.schema))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order; doubles may differ by rounding."""
     assert [(field.name, field.type) for field in actual.schema] == [
