@@ -34,9 +34,9 @@ def is_data_line(line: Column) -> Column:
     return (line != "") & ~line.startswith(FIELD_NAMES[0])
 
 
-def split_fields(line: Column) -> Column:
-    """The line cut at commas, without quoting. Anything after the tenth field stays in one piece."""
-    return F.split(line, SEPARATOR, len(FIELD_NAMES) + 1)
+def split_fields(line: Column, count: int = len(FIELD_NAMES)) -> Column:
+    """The line cut at commas, without quoting. What follows the first `count` fields stays in one piece."""
+    return F.split(line, SEPARATOR, count + 1)
 
 
 def field_count(line: Column) -> Column:

@@ -9,6 +9,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def array_total(values: Column | str, total_type: str = "double") -> Column:
+    """The sum of an array without nulls."""
+    return F.aggregate(values, F.lit(0).cast(total_type), lambda so_far, value: so_far + value)
+
+
 def one_decimal(value: Column) -> Column:
     """Text with exactly one decimal, halves rounded away from zero; null unless finite.
 

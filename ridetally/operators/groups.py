@@ -1,7 +1,8 @@
 """Group totals and running totals that stay parallel when one group holds most of the rows.
 
 A plain window sends a whole group to one task. These operators cut the group into parts, run the
-window over one summary row per part, and join the outcome back by part.
+window over one summary row per part, and join the outcome back by part. They read their input
+more than once, so it should be stored.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -1,5 +1,8 @@
 """Raw lines as fields, as report labels and as validated rows. All work on streams too."""
 
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +10,39 @@ from ridetally.functions import fields
 from ridetally.functions.calendar import weekday_name
 from ridetally.functions.classes import season_class, season_code, temp_class, wind_class
 
-# What `with_labels` adds.
-LABEL_COLUMNS = (
-    "cnt",
-    "hour",
-    "month",
-    "day_of_week",
-    "temp_category",
-    "wind_category",
-    "season",
-    "is_holiday",
-    "is_weekend",
-)
-# What `validated` adds besides `bad_fields`: the ten fields, typed.
-RIDE_COLUMNS = ("ts", *fields.FIELD_NAMES[1:])
-# The fields without which a line is rejected, in the order in which `bad_fields` names them.
-REQUIRED_FIELDS = ("timestamp", "cnt", "t1", "wind_speed", "is_holiday", "is_weekend", "season")
+
+class Value(NamedTuple):
+    """A column read from a line: its `field`, how that is parsed, and how the outcome is classed."""
+
+    field: str
+    parse: Callable[[Column], Column]
+    classify: Callable[[Column], Column] | None = None
+
+
+# The count and what the reports group it by.
+LABELS = {
+    "cnt": Value("cnt", fields.to_integer),
+    "hour": Value("timestamp", fields.hour_text),
+    "month": Value("timestamp", fields.month_text),
+    "day_of_week": Value("timestamp", fields.leading_date, weekday_name),
+    "temp_category": Value("t1", fields.to_number, temp_class),
+    "wind_category": Value("wind_speed", fields.to_number, wind_class),
+    "season": Value("season", fields.to_number, season_class),
+    "is_holiday": Value("is_holiday", fields.non_empty),
+    "is_weekend": Value("is_weekend", fields.non_empty),
+}
+
+# The ten fields, typed.
+RIDE_COLUMNS = {
+    "ts": Value("timestamp", fields.to_exact_time),
+    "cnt": Value("cnt", fields.to_integer),
+    **{name: Value(name, fields.to_number) for name in ("t1", "t2", "hum", "wind_speed", "weather_code")},
+    "is_holiday": Value("is_holiday", fields.non_empty),
+    "is_weekend": Value("is_weekend", fields.non_empty),
+    "season": Value("season", fields.to_number, season_code),
+}
+# The columns without which a line is rejected, in the order in which `bad_fields` names them.
+REQUIRED_COLUMNS = ("ts", "cnt", "t1", "wind_speed", "is_holiday", "is_weekend", "season")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -30,56 +50,40 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(fields.is_data_line(F.col("line")))
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the ten fields as text columns. A field that the line is too short for is null."""
+def with_values(lines: DataFrame, values: Mapping[str, Value]) -> DataFrame:
+    """Add these columns, each null where its field is unusable.
+
+    A line is split once, and no further than the last field needed. Parsing is a step of its own
+    so that it is not repeated for every limit that a class tests.
+    """
+    places = {name: fields.FIELD_NAMES.index(value.field) for name, value in values.items()}
+    parsed = {name: value.parse(F.get("parts", places[name])) for name, value in values.items()}
+    classed = {name: value.classify(F.col(name)) for name, value in values.items() if value.classify}
     return (
-        lines.withColumn("parts", fields.split_fields(F.col("line")))
-        .withColumns({name: F.get("parts", place) for place, name in enumerate(fields.FIELD_NAMES)})
+        lines.withColumn("parts", fields.split_fields(F.col("line"), max(places.values()) + 1))
+        .withColumns(parsed)
+        .withColumns(classed)
         .drop("parts")
     )
 
 
-def with_labels(lines: DataFrame) -> DataFrame:
-    """Add the count and the labels that the reports group by, each null if its field is unusable."""
-    time = F.col("timestamp")
-    numbers = {name: fields.to_number(F.col(name)) for name in ("t1", "wind_speed", "season")}
-    return (
-        with_fields(lines)
-        .withColumns(numbers)
-        .select(
-            *lines.columns,
-            fields.to_integer(F.col("cnt")).alias("cnt"),
-            fields.hour_text(time).alias("hour"),
-            fields.month_text(time).alias("month"),
-            weekday_name(fields.leading_date(time)).alias("day_of_week"),
-            temp_class(F.col("t1")).alias("temp_category"),
-            wind_class(F.col("wind_speed")).alias("wind_category"),
-            season_class(F.col("season")).alias("season"),
-            fields.non_empty(F.col("is_holiday")).alias("is_holiday"),
-            fields.non_empty(F.col("is_weekend")).alias("is_weekend"),
-        )
-    )
+def with_labels(lines: DataFrame, names: Collection[str] = tuple(LABELS)) -> DataFrame:
+    """Add these `LABELS`."""
+    return with_values(lines, {name: LABELS[name] for name in names})
+
+
+def with_counts(lines: DataFrame) -> DataFrame:
+    """Add only the typed time `ts` and count `cnt`."""
+    return with_values(lines, {name: RIDE_COLUMNS[name] for name in ("ts", "cnt")})
 
 
 def validated(lines: DataFrame) -> DataFrame:
-    """The data lines with their typed fields and `bad_fields`, which is null for an accepted line."""
-    numbers = ("t1", "t2", "hum", "wind_speed", "weather_code", "season")
-    typed = {
-        "timestamp": fields.to_exact_time(F.col("timestamp")),
-        "cnt": fields.to_integer(F.col("cnt")),
-        **{name: fields.to_number(F.col(name)) for name in numbers},
-        **{name: fields.non_empty(F.col(name)) for name in ("is_holiday", "is_weekend")},
-    }
-    return (
-        with_fields(data_lines(lines))
-        .withColumns(typed)
-        .withColumn("season", season_code(F.col("season")))
-        .withColumn("bad_fields", names_where({name: F.isnull(name) for name in REQUIRED_FIELDS}))
-        .withColumnRenamed("timestamp", "ts")
-    )
+    """The data lines with all `RIDE_COLUMNS` and `bad_fields`, which is null for an accepted line."""
+    failed = {RIDE_COLUMNS[name].field: F.isnull(name) for name in REQUIRED_COLUMNS}
+    return with_values(data_lines(lines), RIDE_COLUMNS).withColumn("bad_fields", names_where(failed))
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas; null if there are none."""
     return fields.non_empty(F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items())))
 

@@ -35,6 +35,12 @@ def newest_values(messages: DataFrame) -> list[Column]:
     ]
 
 
+def newest_count_per_slot(slots: int) -> Column:
+    """An aggregate of fixed size: an array with the newest `cnt` of each `slot` from 0, null if none."""
+    in_slot = (F.when(F.col("slot") == slot, F.col("reading_id")) for slot in range(slots))
+    return F.array(*(F.max_by("cnt", reading_id) for reading_id in in_slot))
+
+
 def current_readings(messages: DataFrame) -> DataFrame:
     """One row per station and hour; an hour whose newest count is null or negative has none."""
     return (
@@ -50,6 +56,16 @@ def counted_messages(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("ts").isNotNull() & F.col("cnt").isNotNull())
 
 
+def ride_date() -> Column:
+    """The date of the hour counted."""
+    return F.col("ts").cast("date").alias("ride_date")
+
+
+def days_until_received() -> Column:
+    """Calendar days from the hour counted to the message's arrival."""
+    return F.datediff(F.col("received_at").cast("date"), F.col("ts").cast("date"))
+
+
 def weather_classes() -> dict[str, Column]:
     """The class columns of any frame that has `t1` and `wind_speed`."""
     return {"temp_category": temp_class(F.col("t1")), "wind_category": wind_class(F.col("wind_speed"))}

@@ -8,6 +8,7 @@ from ridetally.functions.numbers import squared_deviations
 from ridetally.operators.groups import with_weight_before
 from ridetally.operators.messages import counted_messages, labelled_messages, load_messages
 from ridetally.plans.reports.definitions import ALL, AVG_PER_HOUR_TEMP, added_up, count_and_total, mean_count
+from ridetally.sources.workspace import materialize
 
 CUBE_DIMENSIONS = ("hour", "day_of_week", "season", "temp_category", "wind_category")
 UNKNOWN = "unknown"
@@ -61,7 +62,8 @@ def measure_spread(messages: DataFrame) -> DataFrame:
     """
     keys = AVG_PER_HOUR_TEMP.keys
     count, times = F.col("cnt"), F.col("count")
-    frequencies = labelled_messages(messages.where(F.col("t1").isNotNull())).groupBy(*keys, "cnt").count()
+    labelled = labelled_messages(messages.where(F.col("t1").isNotNull()))
+    frequencies = materialize(labelled.groupBy(*keys, "cnt").count(), "count_frequencies")
     # Both halves of a 32-bit count take at most 65,536 values, which bounds both kinds of window.
     placed = with_weight_before(frequencies, keys, count, F.shiftright(count, 16), times)
     size = F.sum(times)

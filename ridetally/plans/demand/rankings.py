@@ -8,6 +8,7 @@ from ridetally.functions.numbers import finite
 from ridetally.operators.groups import with_rank
 from ridetally.operators.messages import load_readings
 from ridetally.sources.tables import read_table
+from ridetally.sources.workspace import materialize
 
 # Stations are ranked in bands of about 0.1% of their usage.
 _BANDS_PER_E_FOLD = 1024
@@ -55,10 +56,11 @@ def rank_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .join(stations.where(F.col("docks") > 0), "station_id")
         .withColumn("rides_per_dock_hour", F.col("total_count") / (F.col("docks") * F.col("hours")))
     )
+    columns = ("station_id", "month_start", "network_id", "station_name", "total_count", usage)
+    stored = materialize(months.select(*columns), "station_months")
     band = -F.floor(F.log(usage + 1e-18) * _BANDS_PER_E_FOLD)
-    return with_rank(months, ["network_id", "month_start"], "station_id", -usage, band).select(
-        "station_id", "month_start", "network_id", "station_name", "total_count", usage, F.col("place").cast("int")
-    )
+    ranked = with_rank(stored, ["network_id", "month_start"], "station_id", -usage, band)
+    return ranked.select(*columns, F.col("place").cast("int"))
 
 
 def station_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:

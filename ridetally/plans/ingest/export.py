@@ -1,41 +1,34 @@
 """Readings written out in the ten-field text layout that the reports read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.fields import FIELD_NAMES, SEPARATOR
 from ridetally.functions.numbers import one_decimal
 from ridetally.operators.messages import HOUR_KEY, load_readings
-from ridetally.sources.folders import refuse_existing
-from ridetally.sources.workspace import new_folder
+from ridetally.sources.folders import publishing
+from ridetally.sources.text_files import write_ride_files
+from ridetally.sources.workspace import materialize, new_folder
 
 
-def as_text_fields(readings: DataFrame) -> DataFrame:
-    """Each reading's station, hour and network, and its ten fields as text; null means empty."""
-    time, count, *measures = FIELD_NAMES
-    return readings.select(
-        *HOUR_KEY,
-        "network_id",
-        F.col("ts").cast("string").alias(time),
-        F.col("cnt").cast("string").alias(count),
-        *(one_decimal(F.col(name)).alias(name) for name in measures),
-    )
+def reading_line() -> Column:
+    """A reading's ten fields as a line. A value that is null, NaN or infinite leaves its field empty."""
+    measures = (one_decimal(F.col(name)) for name in FIELD_NAMES[2:])
+    texts = F.array(F.col("ts").cast("string"), F.col("cnt").cast("string"), *measures)
+    return F.array_join(texts, SEPARATOR, null_replacement="")
 
 
 def export_readings(readings: DataFrame, output_dir: str) -> DataFrame:
     """Write files with a header, one folder per network, and return each reading with its `line`.
 
-    Rebalancing gathers a small network into one file and spreads a large one over many tasks.
+    The files do not name the station, so the lines are stored with their keys first and written from
+    there. Rebalancing gathers a small network into one file and spreads a large one over many tasks.
     """
-    refuse_existing(readings.sparkSession, output_dir)
-    (
-        as_text_fields(readings.hint("rebalance", "network_id"))
-        .drop(*HOUR_KEY)
-        .write.partitionBy("network_id")
-        .csv(output_dir, sep=SEPARATOR, header=True)
-    )
-    line = F.array_join(F.array(*FIELD_NAMES), SEPARATOR, null_replacement="")
-    return as_text_fields(readings).select(*HOUR_KEY, "network_id", line.alias("line"))
+    with publishing(readings.sparkSession, output_dir) as draft:
+        lines = readings.select(*HOUR_KEY, "network_id", reading_line().alias("line"))
+        stored = materialize(lines.hint("rebalance", "network_id"), "exported_lines")
+        write_ride_files(stored, "network_id", draft)
+    return stored
 
 
 def export_ride_files(spark: SparkSession, data_dir: str) -> DataFrame:

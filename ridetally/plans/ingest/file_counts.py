@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.operators.arrivals import arrival_periods
-from ridetally.operators.lines import validated
+from ridetally.operators.lines import data_lines, with_counts
 from ridetally.operators.messages import HOUR_KEY
 from ridetally.sources.routed import KIND, QUARANTINE, write_routed
 from ridetally.sources.tables import read_table
@@ -34,16 +34,19 @@ class FileCounts:
     def load(self, lines: DataFrame) -> None:
         """Parse a batch once, and merge it into the months that it touches."""
         is_bad = F.col("ts").isNull() | F.col("cnt").isNull()
-        routed = validated(lines).select(
+        routed = with_counts(data_lines(lines)).select(
             *self.counts.schema.names,
             F.when(is_bad, F.col("line")).alias("line"),
             F.when(is_bad, QUARANTINE).otherwise(_COUNTS).alias(KIND),
         )
-        outputs = {_COUNTS: self.counts.schema.names, QUARANTINE: self.quarantine.schema.names}
         with scratch_folder(self.spark, "file_batch") as folder:
-            batch = write_routed(routed, folder, outputs)
-            self.quarantine.merge(batch[QUARANTINE], lambda stored, new: stored.unionByName(new).distinct())
-            self.counts.merge(batch[_COUNTS], _latest_delivery)
+            batch = write_routed(routed, folder, [_COUNTS, QUARANTINE])
+            self.quarantine.merge(batch.read(QUARANTINE, self.quarantine.schema.names), _without_repeats)
+            self.counts.merge(batch.read(_COUNTS, self.counts.schema.names), _latest_delivery)
+
+
+def _without_repeats(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).distinct()
 
 
 def _latest_delivery(stored: DataFrame, new: DataFrame) -> DataFrame:

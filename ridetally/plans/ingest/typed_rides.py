@@ -40,7 +40,8 @@ def route_lines(lines: DataFrame) -> DataFrame:
 def save_typed_rides(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Write `kind=rides` and `kind=quarantine`, each by year and month, in one pass; return both."""
     routed = route_lines(lines).hint("rebalance", KIND, *MONTH_COLUMNS)
-    return write_routed(routed, output_dir, OUTPUT_COLUMNS, MONTH_COLUMNS)
+    written = write_routed(routed, output_dir, OUTPUT_COLUMNS, MONTH_COLUMNS)
+    return {kind: written.read(kind, columns) for kind, columns in OUTPUT_COLUMNS.items()}
 
 
 def save_rejected_lines(lines: DataFrame, output_dir: str) -> DataFrame:

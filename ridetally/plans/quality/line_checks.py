@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.functions.fields import FIELD_NAMES, is_data_line
-from ridetally.operators.lines import data_lines, with_fields, with_labels
+from ridetally.functions.fields import FIELD_NAMES, is_data_line, split_fields
+from ridetally.operators.lines import data_lines, with_labels
 from ridetally.plans.reports.definitions import REPORTS
 from ridetally.sources.tables import read_table
 
@@ -13,7 +13,7 @@ def judge_files(lines: DataFrame) -> DataFrame:
     """Per file and report: whether a strict run passes, and else how many lines fail and which is first."""
     verdicts = []
     for report in REPORTS:
-        bad_line = F.when(is_data_line(F.col("line")) & ~report.accepts(), F.col("line_no"))
+        bad_line = F.when(is_data_line(F.col("line")) & report.rejects(), F.col("line_no"))
         verdicts.append(
             F.struct(
                 F.lit(report.name).alias("job"),
@@ -33,9 +33,11 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     """
     value, lines_with_it = F.col("value"), F.col("count")
     filled = value != ""
+    ten_fields = F.array(*(F.get("parts", place) for place in range(len(FIELD_NAMES))))
     values = (
-        with_fields(data_lines(lines))
-        .select("network_id", F.posexplode(F.array(*FIELD_NAMES)).alias("field_no", "value"))
+        data_lines(lines)
+        .withColumn("parts", split_fields(F.col("line")))
+        .select("network_id", F.posexplode(ten_fields).alias("field_no", "value"))
         .groupBy("network_id", "field_no", "value")
         .count()
     )

@@ -24,7 +24,7 @@ _DIGEST_WORDS, _WORD_DIGITS = 4, 15
 def find_resends(lines: DataFrame) -> DataFrame:
     """Per file with data lines: the first file of its station with the same content, and their number."""
     content = data_lines(lines)
-    files = materialize(_with_lookalikes(content), "file_checksums")
+    files = materialize(_with_lookalikes(content), "file_lookalikes")
     suspects = files.where(F.col("lookalikes") > 1)
     digests = materialize(_digests(content.join(suspects, "file_id", "left_semi")), "file_digests")
     compared = with_group_totals(
@@ -50,13 +50,18 @@ def _with_lookalikes(content: DataFrame) -> DataFrame:
         F.count("*").alias("data_lines"), F.bit_xor(F.xxhash64("line")).alias("checksum")
     )
     return with_group_totals(
-        files, ["station_id", "data_lines", "checksum"], "file_id", {"lookalikes": (F.sum, F.lit(1))}
+        materialize(files, "file_checksums"),
+        ["station_id", "data_lines", "checksum"],
+        "file_id",
+        {"lookalikes": (F.sum, F.lit(1))},
     )
 
 
 def _digests(content: DataFrame) -> DataFrame:
+    """One row per file, with a `digest` of its lines and their places among its data lines."""
     line_no = F.col("line_no")
-    placed = with_weight_before(content, ["file_id"], line_no, F.floor(line_no / _LINES_PER_BAND), F.lit(1))
+    stored = materialize(content.select("file_id", "line_no", "line"), "suspect_lines")
+    placed = with_weight_before(stored, ["file_id"], line_no, F.floor(line_no / _LINES_PER_BAND), F.lit(1))
     words = (
         F.conv(F.substring("sha", 1 + word * _WORD_DIGITS, _WORD_DIGITS), 16, 10).cast("bigint")
         for word in range(_DIGEST_WORDS)

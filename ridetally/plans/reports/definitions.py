@@ -1,9 +1,14 @@
-"""What each report groups by and measures, and the one aggregation that computes any set of them."""
+"""What each report groups by and measures, and the one aggregation that computes any set of them.
+
+Rows are first added up into *cells*, one per combination of the labels in use, and only the cells
+are handed out to the reports. However many reports are asked for and however uneven the input is,
+a row is counted once, where it lies. A *tally* is a report's group with its count and total.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +19,7 @@ ALL = "all"
 TOTAL = "total_count"
 MEAN = "avg_count"
 GROUP_COLUMNS = ("report", "key1", "key2")
+TALLY_SCHEMA = "report string, key1 string, key2 string, row_count bigint, total_count bigint"
 
 
 @dataclass(frozen=True)
@@ -28,14 +34,14 @@ class Report:
     def measure_type(self) -> str:
         return "bigint" if self.measure == TOTAL else "double"
 
-    def accepts(self) -> Column:
-        """Whether a labelled row has what this report needs; its other fields do not matter."""
-        return reduce(and_, (F.col(name).isNotNull() for name in ("cnt", *self.keys)))
+    def rejects(self, count: str = "cnt") -> Column:
+        """Whether a labelled row lacks its `count` or a key of this report; other labels do not matter."""
+        return any_null(count, *self.keys)
 
     def group(self) -> Column:
-        """The struct of `GROUP_COLUMNS` that a labelled row counts in, or null."""
+        """The struct of `GROUP_COLUMNS` that a cell counts in, or null."""
         key2 = F.col(self.keys[1]) if len(self.keys) > 1 else F.lit(ALL)
-        return F.when(self.accepts(), group_struct(self.name, F.col(self.keys[0]), key2))
+        return F.when(~self.rejects(TOTAL), group_struct(self.name, F.col(self.keys[0]), key2))
 
     def result(self, tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """This report's rows among `tallies`, under its own column names."""
@@ -61,8 +67,18 @@ REPORTS = (
 )
 
 
+def keys_of(reports: Sequence[Report]) -> list[str]:
+    """The labels that any of these reports groups by."""
+    return list(dict.fromkeys(key for report in reports for key in report.keys))
+
+
+def any_null(*columns: str) -> Column:
+    return reduce(or_, map(F.isnull, columns))
+
+
 def group_struct(report: str, key1: Column, key2: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in zip(GROUP_COLUMNS, (F.lit(report), key1, key2))))
+    values = (F.lit(report), key1, key2)
+    return F.struct(*(value.alias(name) for name, value in zip(GROUP_COLUMNS, values)))
 
 
 def count_and_total() -> list[Column]:
@@ -79,15 +95,13 @@ def mean_count() -> Column:
     return (F.col(TOTAL) / F.col("row_count")).alias(MEAN)
 
 
+def into_groups(cells: DataFrame, groups: Sequence[Column]) -> DataFrame:
+    """Each cell once for every one of `groups` that is not null, with its `GROUP_COLUMNS`."""
+    return cells.select("*", F.inline(F.array(*groups))).where(F.col("report").isNotNull())
+
+
 def tally(labelled: DataFrame, reports: Sequence[Report], by: Sequence[str] = ()) -> DataFrame:
-    """Count and total per group of each report, in one pass; also for streams.
-
-    Tasks add up their own rows first, so only a few hundred rows per task are shuffled however
-    uneven the input is.
-    """
-    return (
-        labelled.select(*by, "cnt", F.inline(F.array(*(report.group() for report in reports))))
-        .where(F.col("report").isNotNull())
-        .groupBy(*by, *GROUP_COLUMNS)
-        .agg(*count_and_total())
-    )
+    """The tallies of `reports`, apart for each value of `by`, from labelled rows that all have a `cnt`."""
+    cells = labelled.groupBy(*by, *keys_of(reports)).agg(*count_and_total())
+    grouped = into_groups(cells, [report.group() for report in reports])
+    return grouped.groupBy(*by, *GROUP_COLUMNS).agg(*added_up())

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import quarter_start
-from ridetally.functions.fields import is_data_line
-from ridetally.operators.lines import with_labels
+from ridetally.operators.lines import data_lines, where_parsed, with_labels
 from ridetally.plans.reports.definitions import (
     AVG_PER_HOUR_TEMP,
     TOTAL,
@@ -43,33 +42,30 @@ class IncrementalReport:
         )
 
     def add_files(self, lines: DataFrame) -> None:
-        self.ledger.append(self._new_entries(lines))
+        lines = self._without_known_files(lines).withColumn("quarter", quarter_start(F.col("received_at")))
+        files = lines.select("quarter", "file_id").distinct()
+        self.ledger.append(self._tally_by_quarter(lines).unionByName(files, allowMissingColumns=True))
         self.editions.replace(self._accumulate())
 
-    def _new_entries(self, lines: DataFrame) -> DataFrame:
-        """A row per new file, even one without usable lines, and a row per quarter and group."""
+    def _without_known_files(self, lines: DataFrame) -> DataFrame:
+        """Lines are only joined if the delivery repeats a file, which its ids alone tell."""
+        if not self.ledger.version:
+            return lines
+        repeated = lines.select("file_id").distinct().join(self.ledger.read(), "file_id", "left_semi")
+        return lines if repeated.isEmpty() else lines.join(repeated, "file_id", "left_anti")
+
+    def _tally_by_quarter(self, lines: DataFrame) -> DataFrame:
         keys = self.report.keys
-        counts = is_data_line(F.col("line")) & self.report.accepts()
-        return (
-            with_labels(lines)
-            .groupBy(
-                quarter_start(F.col("received_at")).alias("quarter"),
-                "file_id",
-                *(F.when(counts, F.col(key)).alias(key) for key in keys),
-            )
-            .agg(*count_and_total())
-            .join(self.ledger.read().select("file_id"), "file_id", "left_anti")
-            .groupingSets([("quarter", "file_id"), ("quarter", *keys)], "quarter", "file_id", *keys)
-            .agg(*added_up())
-        )
+        usable = where_parsed(with_labels(data_lines(lines), ["cnt", *keys]), ~self.report.rejects())
+        return usable.groupBy("quarter", *keys).agg(*count_and_total())
 
     def _accumulate(self) -> DataFrame:
         """Running totals per group, each repeated in the editions up to the group's next change."""
         keys, ledger = self.report.keys, self.ledger.read()
-        quarters = [quarter for (quarter,) in ledger.select("quarter").distinct().collect()]
+        quarters = ledger.agg(F.collect_set("quarter")).scalar()
         history = Window.partitionBy(*keys).orderBy("quarter")
         return (
-            ledger.dropna(subset=keys)
+            ledger.where(F.col("file_id").isNull())
             .groupBy(*keys, "quarter")
             .agg(*added_up())
             .withColumns(
@@ -79,7 +75,7 @@ class IncrementalReport:
                     "until": F.lead("quarter").over(history),
                 }
             )
-            .withColumn("edition", F.explode(F.lit(quarters).cast("array<date>")))
+            .withColumn("edition", F.explode(quarters))
             .where("edition >= quarter AND (until IS NULL OR edition < until)")
             .select("edition", *keys, F.col("row_count").alias("line_count"), mean_count())
         )

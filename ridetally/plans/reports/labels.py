@@ -47,4 +47,4 @@ def season_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labels(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
     lines = read_table(spark, data_dir, "ride_lines")
-    return with_labels(data_lines(lines)).select("file_id", "line_no", *labels)
+    return with_labels(data_lines(lines), labels).select("file_id", "line_no", *labels)

@@ -3,17 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.operators.lines import data_lines, names_where, with_labels
-from ridetally.plans.reports.definitions import GROUP_COLUMNS, TOTAL, Report, count_and_total, group_struct
+from ridetally.plans.reports.definitions import (
+    GROUP_COLUMNS,
+    TALLY_SCHEMA,
+    TOTAL,
+    Report,
+    added_up,
+    any_null,
+    count_and_total,
+    group_struct,
+    into_groups,
+    keys_of,
+)
 from ridetally.sources.routed import KIND, QUARANTINE, route_folder, write_routed
 
 # Where an output folder keeps its scan. The underscore hides it from readers of the result.
 SCAN_FOLDER = "_scan"
 TALLIES = "tallies"
-TALLY_SCHEMA = "report string, key1 string, key2 string, row_count bigint, total_count bigint"
 QUARANTINE_SCHEMA = "line string, failed_reports string, row_count bigint"
 
 
@@ -26,42 +36,51 @@ def scan_lines(
 ) -> DataFrame:
     """The tallies of `reports` and the lines that any of them rejects, told apart by `kind`.
 
-    A bad line is simply one more group of the same aggregation, so the input is read once. It
-    keeps all its columns and gains `failed_reports`, and `row_count` for its copies.
+    A bad line is simply a cell of its own in the same aggregation, so the input is read once. It
+    keeps all its columns and gains `failed_reports`, and `row_count` for its copies. It still
+    counts in the reports that can use it.
     """
-    nothing = F.lit(None).cast("string")
-    bad_line = group_struct(QUARANTINE, nothing, nothing)
+    keys = keys_of(reports)
+    origin = [name for name in lines.columns if name not in by]
+    evidence = {name: F.col(name) for name in origin}
     if strict:
-        details = F.to_json(F.struct("failed_reports", *lines.columns))
-        bad_line = F.raise_error(F.concat(F.lit("bad line: "), details))
-    groups = [*(report.group() for report in reports), F.when(F.col("failed_reports").isNotNull(), bad_line)]
-    is_bad = F.col("report") == QUARANTINE
-    evidence = [name for name in (*lines.columns, "failed_reports") if name not in by]
-    return (
-        with_labels(data_lines(lines))
-        .withColumn("failed_reports", names_where({report.name: ~report.accepts() for report in reports}))
-        .select(*by, *evidence, "cnt", F.inline(F.array(*groups)))
-        .where(F.col("report").isNotNull())
-        .groupBy(*by, *GROUP_COLUMNS, *(F.when(is_bad, F.col(name)).alias(name) for name in evidence))
+        details = F.struct(_failed_reports(reports, "cnt").alias("failed_reports"), *lines.columns)
+        evidence["line"] = F.raise_error(F.concat(F.lit("bad line: "), F.to_json(details))).cast("string")
+    is_bad = any_null("cnt", *keys)
+    cells = (
+        with_labels(data_lines(lines), ["cnt", *keys])
+        .groupBy(*by, *keys, *(F.when(is_bad, value).alias(name) for name, value in evidence.items()))
         .agg(*count_and_total())
-        .withColumn(KIND, F.when(is_bad, QUARANTINE).otherwise(TALLIES))
+        .withColumn("failed_reports", _failed_reports(reports, TOTAL))
     )
 
+    nothing = F.lit(None).cast("string")
+    bad_line = F.when(F.isnotnull("failed_reports"), group_struct(QUARANTINE, nothing, nothing))
+    in_quarantine = F.col("report") == QUARANTINE
+    identity = [
+        *by,
+        *GROUP_COLUMNS,
+        *(F.when(in_quarantine, F.col(name)).alias(name) for name in (*origin, "failed_reports")),
+        F.when(in_quarantine, QUARANTINE).otherwise(TALLIES).alias(KIND),
+    ]
+    grouped = into_groups(cells, [*(report.group() for report in reports), bad_line])
+    if len(reports) == 1:
+        # The cells of a single report already are its groups, which saves a shuffle.
+        return grouped.select(*identity, "row_count", TOTAL)
+    return grouped.groupBy(*identity).agg(*added_up())
+
 
 def save_scan(
     lines: DataFrame, reports: Sequence[Report], folder: str, by: Sequence[str] = (), strict: bool = False
 ) -> DataFrame:
     """Write `scan_lines` to `folder` and return the stored tallies."""
-    outputs = {
-        TALLIES: [*by, *GROUP_COLUMNS, "row_count", TOTAL],
-        QUARANTINE: [*lines.columns, "failed_reports", "row_count"],
-    }
     try:
-        return write_routed(scan_lines(lines, reports, by, strict), folder, outputs)[TALLIES]
+        written = write_routed(scan_lines(lines, reports, by, strict), folder, [TALLIES, QUARANTINE])
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         raise BadLineError(error.getMessageParameters()["errorMessage"]) from None
+    return written.read(TALLIES, [*by, *GROUP_COLUMNS, "row_count", TOTAL])
 
 
 def read_tallies(spark: SparkSession, output_dir: str, *by: str) -> DataFrame:
@@ -74,5 +93,9 @@ def read_quarantine(spark: SparkSession, output_dir: str, origin: str = "source_
     return _read_route(spark, output_dir, QUARANTINE, [origin, QUARANTINE_SCHEMA])
 
 
+def _failed_reports(reports: Sequence[Report], count: str) -> Column:
+    return names_where({report.name: report.rejects(count) for report in reports})
+
+
 def _read_route(spark: SparkSession, output_dir: str, kind: str, columns: Sequence[str]) -> DataFrame:
     return spark.read.schema(", ".join(columns)).parquet(route_folder(f"{output_dir}/{SCAN_FOLDER}", kind))

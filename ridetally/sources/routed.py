@@ -4,9 +4,11 @@ Each row names its output in the column `kind` and lands in the subfolder `kind=
 that belong to another output are null, which takes no room in Parquet.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ridetally.sources import folders
 
@@ -14,20 +16,30 @@ KIND = "kind"
 QUARANTINE = "quarantine"
 
 
+@dataclass(frozen=True)
+class RoutedFolder:
+    """What `write_routed` wrote."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self, kind: str, columns: Sequence[str]) -> DataFrame:
+        schema = StructType([self.schema[name] for name in columns])
+        return self.spark.read.schema(schema).parquet(route_folder(self.path, kind)).select(*columns)
+
+
 def route_folder(folder: str, kind: str) -> str:
     return f"{folder}/{KIND}={kind}"
 
 
 def write_routed(
-    rows: DataFrame, folder: str, outputs: Mapping[str, Sequence[str]], partition_by: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """Write `rows` to a new folder, and read each of `outputs` back with the columns given for it."""
+    rows: DataFrame, folder: str, kinds: Collection[str], partition_by: Sequence[str] = ()
+) -> RoutedFolder:
+    """Write `rows` to a new folder, in which each of `kinds` gets a subfolder even if it has no rows."""
     spark = rows.sparkSession
     folders.refuse_existing(spark, folder)
     rows.write.partitionBy(KIND, *partition_by).parquet(folder)
-    written = {}
-    for kind, columns in outputs.items():
-        path = route_folder(folder, kind)
-        folders.make_folder(spark, path)
-        written[kind] = spark.read.schema(rows.select(*columns).schema).parquet(path).select(*columns)
-    return written
+    for kind in kinds:
+        folders.make_folder(spark, route_folder(folder, kind))
+    return RoutedFolder(spark, folder, rows.schema)

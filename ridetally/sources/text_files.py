@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetally.functions.fields import FIELD_NAMES, SEPARATOR
 from ridetally.sources.workspace import scratch_folder
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -25,6 +26,13 @@ def with_source_file(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
 
 
+def write_ride_files(lines: DataFrame, by: str, folder: str) -> None:
+    """Write `line` to one subfolder per value of `by`, in files that each start with the header."""
+    # Only the CSV writer adds headers. To it, the whole line is one field, named like the header.
+    named = lines.select(by, F.col("line").alias(SEPARATOR.join(FIELD_NAMES)))
+    named.write.partitionBy(by).csv(folder, sep="\t", header=True)
+
+
 def as_file_text(line: Column) -> Column:
     """Text that reads back as this line wherever in a file it lands.
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridetally.functions.calendar import DAYS_PER_WEEK, HOURS_PER_DAY, day_number, hour_at, hour_number
+from ridetally.functions.numbers import array_total
+from ridetally.operators.messages import newest_count_per_slot
 from ridetally.operators.series import block_of
 from ridetally.sources.versioned import KeyedTable, VersionedTable
-from ridetally.streaming.inputs import MESSAGES
-from ridetally.streaming.job import StreamJob, once_per_batch
+from ridetally.streaming.inputs import COUNTS, MESSAGES
+from ridetally.streaming.job import StreamJob, publish_changes
 from ridetally.streaming.replay import replay
 
 SILENCE_HOURS = 6
@@ -29,7 +31,7 @@ class SilentStations(StreamJob):
     extend, join or add spells, so they are all the history needed: one row per station and alert.
     """
 
-    inputs = (MESSAGES,)
+    inputs = (MESSAGES.only("station_id", "received_at"),)
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -38,8 +40,7 @@ class SilentStations(StreamJob):
         self.alerts = VersionedTable(spark, f"{output_dir}/alerts", f"{silence}, silent_seconds bigint")
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        arrivals = messages.select("station_id", "received_at")
-        return {"alerts": arrivals.writeStream.foreachBatch(once_per_batch(self.alerts, self._publish))}
+        return {"alerts": publish_changes(messages, self.alerts, self._publish)}
 
     def result(self) -> DataFrame:
         """Closed alerts, and open ones, whose `heard_again_at` is null."""
@@ -86,7 +87,7 @@ class SurgeAlerts(StreamJob):
     its week's alerts depend on.
     """
 
-    inputs = (MESSAGES,)
+    inputs = (COUNTS,)
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -100,20 +101,16 @@ class SurgeAlerts(StreamJob):
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         day = day_number(F.col("ts"))
         own_week = F.floor(day / DAYS_PER_WEEK)
-        newest_counts = (
-            F.max_by("cnt", F.when(F.col("slot") == slot, F.col("reading_id"))) for slot in range(2 * DAYS_PER_WEEK)
-        )
         weeks = (
             messages.where(F.col("ts").isNotNull())
             .withColumn("week", F.explode(F.array(own_week, own_week + 1)))
             .withColumn("slot", day - _first_slot_day())
             .groupBy("station_id", F.hour("ts").alias("hour"), "week")
-            .agg(F.array(*newest_counts).alias("counts"))
+            .agg(newest_count_per_slot(2 * DAYS_PER_WEEK).alias("counts"))
         )
         own_slots = F.sequence(F.lit(DAYS_PER_WEEK), F.lit(2 * DAYS_PER_WEEK - 1))
         surges = weeks.withColumn("surges", F.array_compact(F.transform(own_slots, _surge_at))).drop("counts")
-        sink = once_per_batch(self.weeks, self.weeks.upsert)
-        return {"alerts": surges.writeStream.outputMode("update").foreachBatch(sink)}
+        return {"alerts": publish_changes(surges, self.weeks, self.weeks.upsert)}
 
     def result(self) -> DataFrame:
         """The alerts that stand."""
@@ -127,14 +124,17 @@ def _first_slot_day() -> Column:
 def _surge_at(slot: Column) -> Column:
     """The alert for one day of `counts`, or null."""
     count = F.get("counts", slot)
-    history = F.filter(F.slice("counts", slot - DAYS_PER_WEEK + 1, DAYS_PER_WEEK), lambda earlier: earlier >= 0)
-    days = F.size(history)
-    total = F.aggregate(history, F.lit(0).cast("bigint"), lambda so_far, earlier: so_far + earlier)
-    ts = hour_at((_first_slot_day() + slot) * HOURS_PER_DAY + F.col("hour"))
-    return F.when(
-        (count >= SURGE_MIN_COUNT) & (days >= SURGE_MIN_HISTORY) & (count.cast("bigint") * days > SURGE_FACTOR * total),
-        F.struct(ts.alias("ts"), count.alias("cnt"), days.alias("history_days"), (total / days).alias("usual_count")),
+    week_before = F.slice("counts", slot - DAYS_PER_WEEK + 1, DAYS_PER_WEEK)
+    history = F.filter(week_before, lambda earlier: earlier >= 0)
+    days, total = F.size(history), array_total(history, "bigint")
+    is_far_above = count.cast("bigint") * days > SURGE_FACTOR * total
+    alert = F.struct(
+        hour_at((_first_slot_day() + slot) * HOURS_PER_DAY + F.col("hour")).alias("ts"),
+        count.alias("cnt"),
+        days.alias("history_days"),
+        (total / days).alias("usual_count"),
     )
+    return F.when((count >= SURGE_MIN_COUNT) & (days >= SURGE_MIN_HISTORY) & is_far_above, alert)
 
 
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from ridetally.functions.calendar import HOURS_PER_DAY, HOURS_PER_WEEK, hour_num
 from ridetally.operators.corrections import decisions
 from ridetally.operators.series import block_of
 from ridetally.sources.versioned import VersionedTable
-from ridetally.streaming.inputs import CORRECTIONS, MESSAGES
-from ridetally.streaming.job import StreamJob, once_per_batch
+from ridetally.streaming.inputs import CORRECTIONS, COUNTS
+from ridetally.streaming.job import StreamJob, publish_changes
 from ridetally.streaming.replay import replay
 
 # The claims about one hour sort by strength. Messages are `issued` before every correction, and a
@@ -35,7 +35,7 @@ _STATE_HOURS = 4 * HOURS_PER_WEEK
 class CorrectedTotals(StreamJob):
     """The number of readings and their total per hour of the day, after revisions and corrections."""
 
-    inputs = (MESSAGES, CORRECTIONS)
+    inputs = (COUNTS, CORRECTIONS)
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -49,8 +49,7 @@ class CorrectedTotals(StreamJob):
             .groupBy("station_id", "block")
             .applyInPandasWithState(_revise, self.totals.schema, "claims binary", "update", GroupStateTimeout.NoTimeout)
         )
-        sink = once_per_batch(self.totals, self._add)
-        return {"totals": changes.writeStream.outputMode("update").foreachBatch(sink)}
+        return {"totals": publish_changes(changes, self.totals, self._add)}
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("hour", two_digits(F.col("hour")))

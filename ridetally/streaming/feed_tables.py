@@ -4,47 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridetally.functions.calendar import HOURS_PER_DAY
-from ridetally.operators.messages import labelled_messages, weather_classes
-from ridetally.plans.reports.definitions import MEAN, Report, mean_count, tally
+from ridetally.functions.calendar import HOURS_PER_DAY, two_digits
+from ridetally.functions.numbers import array_total
+from ridetally.operators.messages import (
+    counted_messages,
+    days_until_received,
+    newest_count_per_slot,
+    ride_date,
+    weather_classes,
+)
+from ridetally.plans.reports.definitions import MEAN, Report, added_up, mean_count, tally
 from ridetally.sources.tables import SCHEMAS
 from ridetally.sources.versioned import KeyedTable, VersionedTable
-from ridetally.streaming.inputs import MESSAGES
-from ridetally.streaming.job import StreamJob, once_per_batch
+from ridetally.streaming.inputs import MESSAGES, first_deliveries
+from ridetally.streaming.job import StreamJob, publish_changes
 from ridetally.streaming.replay import replay
 
 # A day is closed this many days after it began.
 DAYS_UNTIL_CLOSED = 2
 
-_WEATHER_REPORTS = (Report("temp", ("hour", "temp_category"), MEAN), Report("wind", ("hour", "wind_category"), MEAN))
+_WEATHER_REPORTS = (
+    Report("temp", ("hour", "temp_category"), MEAN),
+    Report("wind", ("hour", "wind_category"), MEAN),
+)
 
 
 class WeatherMeans(StreamJob):
     """Each network's mean count per hour by temperature and by wind class; a message counts once."""
 
-    inputs = (MESSAGES,)
+    inputs = (MESSAGES.only("reading_id", "network_id", "ts", "cnt", "t1", "wind_speed"),)
+    _KEYS = ("network_id", "report", "hour", "category")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        schema = "network_id bigint, report string, hour string, category string, messages bigint, avg_count double"
+        schema = """
+            network_id bigint, report string, hour string, category string,
+            row_count bigint, total_count bigint, avg_count double"""
         self.means = VersionedTable(spark, f"{output_dir}/means", schema)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        unique = (
-            labelled_messages(messages)
-            .select("reading_id", "network_id", "hour", "temp_category", "wind_category", "cnt")
-            .dropDuplicates(["reading_id"])
-        )
-        means = (
-            tally(unique, _WEATHER_REPORTS, by=["network_id"])
-            .select("*", mean_count())
-            .withColumnsRenamed({"key1": "hour", "key2": "category", "row_count": "messages"})
-        )
-        sink = once_per_batch(self.means, self.means.replace)
-        return {"means": means.writeStream.outputMode("complete").foreachBatch(sink)}
+        needed = counted_messages(messages).select(*self.inputs[0].columns)
+        return {"means": publish_changes(first_deliveries(needed), self.means, self._add)}
 
     def result(self) -> DataFrame:
-        return self.means.read()
+        return self.means.read().select(*self._KEYS, F.col("row_count").alias("messages"), MEAN)
+
+    def _add(self, messages: DataFrame, batch_id: int) -> None:
+        labelled = messages.withColumns({"hour": two_digits(F.hour("ts")), **weather_classes()})
+        arrived = tally(labelled, _WEATHER_REPORTS, by=["network_id"])
+        totals = self.means.read().drop(MEAN).union(arrived).groupBy(*self._KEYS).agg(*added_up())
+        self.means.replace(totals.select("*", mean_count()), batch_id)
 
 
 class DailyTotals(StreamJob):
@@ -55,46 +64,48 @@ class DailyTotals(StreamJob):
     """
 
     inputs = (MESSAGES,)
+    _KEYS = ("station_id", "ride_date")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        schema = "station_id bigint, ride_date date, hours_counted bigint, total_count bigint, late_messages bigint"
-        self.totals = KeyedTable(spark, f"{output_dir}/totals", schema, ["station_id", "ride_date"])
+        schema = "station_id bigint, ride_date date, hours_counted bigint, total_count bigint"
+        self.totals = KeyedTable(spark, f"{output_dir}/totals", schema, self._KEYS)
         self.late = VersionedTable(spark, f"{output_dir}/late", SCHEMAS["ride_readings"])
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        ride_date = F.col("ts").cast("date")
-        is_late = F.datediff(F.col("received_at").cast("date"), ride_date) >= DAYS_UNTIL_CLOSED
-        late = messages.where(is_late).dropDuplicates(["reading_id"])
-        newest_counts = (
-            F.max_by("cnt", F.when(F.col("open_hour") == hour, F.col("reading_id"))) for hour in range(HOURS_PER_DAY)
-        )
+        is_late = days_until_received() >= DAYS_UNTIL_CLOSED
+        counts = F.filter("counts", lambda count: count >= 0)
         totals = (
             messages.where(~is_late)
-            .union(late)
-            .withColumn("open_hour", F.when(~is_late, F.hour("ts")))
-            .groupBy("station_id", ride_date.alias("ride_date"))
-            .agg(
-                F.filter(F.array(*newest_counts), lambda count: count >= 0).alias("counts"),
-                F.count_if(F.isnull("open_hour")).alias("late_messages"),
-            )
-            .withColumn("hours_counted", F.size("counts"))
-            .withColumn("total_count", F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count))
+            .withColumn("slot", F.hour("ts"))
+            .groupBy("station_id", ride_date())
+            .agg(newest_count_per_slot(HOURS_PER_DAY).alias("counts"))
+            .withColumns({"hours_counted": F.size(counts), "total_count": array_total(counts, "bigint")})
             .drop("counts")
         )
         return {
-            "totals": totals.writeStream.outputMode("update").foreachBatch(once_per_batch(self.totals, self.totals.upsert)),
-            "late": late.writeStream.foreachBatch(once_per_batch(self.late, self.late.append)),
+            "totals": publish_changes(totals, self.totals, self.totals.upsert),
+            "late": publish_changes(first_deliveries(messages.where(is_late)), self.late, self.late.append),
         }
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        """Every day with a message: its totals, and how many messages came too late for them."""
+        late = self.late.read().select("station_id", ride_date(), "reading_id")
+        return (
+            self.totals.read()
+            .unionByName(late, allowMissingColumns=True)
+            .groupBy(*self._KEYS)
+            .agg(
+                *(F.zeroifnull(F.sum(name)).alias(name) for name in ("hours_counted", "total_count")),
+                F.count("reading_id").alias("late_messages"),
+            )
+        )
 
 
 class StationState(StreamJob):
     """Every station's newest message for its latest hour. A late one for an earlier hour changes nothing."""
 
-    inputs = (MESSAGES,)
+    inputs = (MESSAGES.only("reading_id", "network_id", "station_id", "ts", "cnt", "t1", "wind_speed"),)
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -112,8 +123,7 @@ class StationState(StreamJob):
             .withColumns(weather_classes())
             .drop("t1", "wind_speed")
         )
-        sink = once_per_batch(self.stations, self.stations.upsert)
-        return {"stations": latest.writeStream.outputMode("update").foreachBatch(sink)}
+        return {"stations": publish_changes(latest, self.stations, self.stations.upsert)}
 
     def result(self) -> DataFrame:
         return self.stations.read()

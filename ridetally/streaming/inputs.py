@@ -1,8 +1,10 @@
 """The kinds of input that streaming jobs read from a landing folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridetally.sources.tables import SCHEMAS
 from ridetally.sources.text_files import with_source_file
@@ -15,6 +17,15 @@ class Input:
     table: str
     arrival_column: str
     as_text: bool = False
+    columns: tuple[str, ...] = ()
+
+    def only(self, *columns: str) -> "Input":
+        """This input for a job that needs just these columns."""
+        return replace(self, columns=columns)
+
+    def schema(self) -> StructType:
+        whole = StructType.fromDDL(SCHEMAS[self.table])
+        return StructType([whole[name] for name in self.columns or whole.names])
 
     def stream(self, spark: SparkSession, folder: str, max_batch_bytes: int = 2**38) -> DataFrame:
         """The files that appear anywhere below `folder`. A backlog is worked off in several batches."""
@@ -24,10 +35,27 @@ class Input:
         )
         if self.as_text:
             return with_source_file(reader.text(folder))
-        return reader.schema(SCHEMAS[self.table]).parquet(folder)
+        return reader.schema(self.schema()).parquet(folder)
 
 
 TEXT_FILES = Input("ride_lines", "received_at", as_text=True)
 LINES = Input("ride_lines", "received_at")
 MESSAGES = Input("ride_readings", "received_at")
+COUNTS = MESSAGES.only("reading_id", "station_id", "ts", "cnt")
 CORRECTIONS = Input("count_corrections", "issued_at")
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs `update` mode.
+
+    On a stream, `dropDuplicates` sends every copy of a row to the one task that holds its state,
+    whereas an aggregation combines copies before the shuffle. Batches are told apart by their
+    start time, which Spark records and uses again when it repeats a batch.
+    """
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

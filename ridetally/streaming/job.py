@@ -9,15 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridetally.sources.versioned import VersionedTable
+from ridetally.sources.workspace import runs_locally
 from ridetally.streaming.inputs import Input
 
+Publisher = Callable[[DataFrame, int], None]
+
 # Nothing is dropped for lateness, so state grows with history and has to live on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 class StreamJob(ABC):
@@ -48,7 +53,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         running: list[StreamingQuery] = []
         try:
-            with _defaults(self.spark, _STATE_DEFAULTS):
+            with _state_defaults(self.spark):
                 for name, writer in self.writers(*streams).items():
                     checkpoint = f"{self.output_dir}/checkpoints/{name}"
                     running.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint).start())
@@ -59,9 +64,12 @@ class StreamJob(ABC):
                 query.stop()
 
 
-def once_per_batch(
-    table: VersionedTable, publish: Callable[[DataFrame, int], None]
-) -> Callable[[DataFrame, int], None]:
+def publish_changes(changes: DataFrame, table: VersionedTable, publish: Publisher) -> DataStreamWriter:
+    """A writer that hands each batch's new or changed rows to `publish`, as `once_per_batch` describes."""
+    return changes.writeStream.outputMode("update").foreachBatch(once_per_batch(table, publish))
+
+
+def once_per_batch(table: VersionedTable, publish: Publisher) -> Publisher:
     """A `foreachBatch` function for `publish`, whose last step must commit the batch id to `table`.
 
     Spark repeats a batch if it stopped before noting its end. A repeat is still computed, because
@@ -80,8 +88,15 @@ def once_per_batch(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the block. A query copies them as it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the block. A query copies them as it starts.
+
+    A stream keeps its first number of partitions for good and opens a state store for each, so that
+    number follows the cores. A cluster gets a minimum, as its executors may not be up yet.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if runs_locally(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    settings = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

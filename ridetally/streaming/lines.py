@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ridetally.plans.ingest.typed_rides import OUTPUT_COLUMNS, RIDES, route_lines
-from ridetally.plans.reports.definitions import COUNT_PER_HOUR, GROUP_COLUMNS, Report, added_up
-from ridetally.plans.reports.scan import QUARANTINE_SCHEMA, TALLIES, TALLY_SCHEMA, scan_lines
+from ridetally.plans.reports.definitions import COUNT_PER_HOUR, GROUP_COLUMNS, TALLY_SCHEMA, Report, added_up
+from ridetally.plans.reports.scan import QUARANTINE_SCHEMA, TALLIES, scan_lines
 from ridetally.sources import folders
 from ridetally.sources.routed import KIND, QUARANTINE
 from ridetally.sources.tables import SCHEMAS
 from ridetally.sources.versioned import MONTH_COLUMNS, VersionedTable
 from ridetally.streaming.inputs import LINES, TEXT_FILES
-from ridetally.streaming.job import StreamJob, once_per_batch
+from ridetally.streaming.job import StreamJob, once_per_batch, publish_changes
 from ridetally.streaming.replay import replay
 
 
@@ -28,7 +28,7 @@ class LiveReport(StreamJob):
         self.quarantine = VersionedTable(spark, f"{output_dir}/{QUARANTINE}", f"source_file string, {QUARANTINE_SCHEMA}")
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        return {TALLIES: lines.writeStream.foreachBatch(once_per_batch(self.tallies, self._publish))}
+        return {TALLIES: publish_changes(lines, self.tallies, self._publish)}
 
     def result(self) -> DataFrame:
         rows = self.report.result(self.tallies.read(), by=["row_count"])

@@ -1,4 +1,4 @@
-"""Running a streaming job over the archived tables, in the order in which their rows arrived."""
+"""Backfills: running a streaming job over the archived tables, in the order in which their rows arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +18,15 @@ def replay(
     """The result of a new job that gets the archive in several deliveries and stops after each."""
     job = job_type(spark, new_folder(spark, job_type.__name__))
     with scratch_folder(spark, "replay") as root:
-        places = [(source, f"{root}/waiting/{source.table}", f"{root}/landed/{source.table}") for source in job.inputs]
-        for source, waiting, landed in places:
-            _pack(read_table(spark, data_dir, source.table), source, waiting, deliveries)
-            folders.make_folder(spark, landed)
-        for delivery in (f"delivery={number}" for number in range(deliveries)):
-            for _, waiting, landed in places:
+        waiting, landed = f"{root}/waiting", f"{root}/landed"
+        for source in job.inputs:
+            _pack(read_table(spark, data_dir, source.table), source, f"{waiting}/{source.table}", deliveries)
+            folders.make_folder(spark, f"{landed}/{source.table}")
+        for number in range(deliveries):
+            for delivery in (f"{source.table}/delivery={number}" for source in job.inputs):
                 if folders.exists(spark, f"{waiting}/{delivery}"):
                     folders.move(spark, f"{waiting}/{delivery}", f"{landed}/{delivery}")
-            job.run(*(source.stream(spark, landed) for source, _, landed in places))
+            job.run(*(source.stream(spark, f"{landed}/{source.table}") for source in job.inputs))
     return job.result()
 
 
@@ -34,6 +34,6 @@ def _pack(rows: DataFrame, source: Input, folder: str, deliveries: int) -> None:
     """Write one subfolder of files per delivery, in a single pass."""
     periods = arrival_periods(rows, source.arrival_column, deliveries)
     delivery = F.coalesce(*(F.when(in_period, number) for number, in_period in enumerate(periods)))
-    content = as_file_text(F.col("line")).alias("line") if source.as_text else "*"
-    writer = rows.select(content, delivery.alias("delivery")).write.partitionBy("delivery")
+    content = [as_file_text(F.col("line")).alias("line")] if source.as_text else source.schema().names
+    writer = rows.select(*content, delivery.alias("delivery")).write.partitionBy("delivery")
     writer.save(folder, format="text" if source.as_text else "parquet")
