@@ -3,28 +3,21 @@
 No master is set here: the session is the one that spark-submit or the Spark defaults describe.
 """
 
-import argparse
 import sys
+from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from ridetally.jobs import JOBS
-from ridetally.operators.messages import load_messages, load_readings
-from ridetally.plans.ingest.compaction import CompactedFeed
-from ridetally.plans.ingest.corrected_counts import CorrectedCounts
-from ridetally.plans.ingest.export import export_readings
-from ridetally.plans.ingest.file_counts import FileCounts
-from ridetally.plans.ingest.typed_rides import save_typed_rides
 from ridetally.plans.reports.bundle import run_all_reports
-from ridetally.plans.reports.by_network import save_network_reports
-from ridetally.plans.reports.definitions import COUNT_PER_HOUR, REPORTS
-from ridetally.plans.reports.incremental import IncrementalReport
+from ridetally.plans.reports.definitions import REPORTS
 from ridetally.plans.reports.scan import BadLineError
 from ridetally.plans.reports.single import run_report
 from ridetally.sources.folders import refuse_existing
-from ridetally.sources.tables import read_table
+from ridetally.sources.workspace import tidy_run
+from ridetally.stores import STORES, compacted_feed
 from ridetally.streaming.alerts import SilentStations, SurgeAlerts
 from ridetally.streaming.corrected_totals import CorrectedTotals
 from ridetally.streaming.feed_tables import DailyTotals, StationState, WeatherMeans
@@ -42,16 +35,6 @@ _STREAMS = {
     "silent_stations": SilentStations,
     "surge_alerts": SurgeAlerts,
 }
-_STORES = {
-    "typed_rides": "write the valid lines as a typed table, and a quarantine (new folder)",
-    "network_reports": "write each network's hourly totals (new folder)",
-    "text_export": "write the feed as ride files (new folder)",
-    "file_counts": "upsert the lines' counts",
-    "temp_editions": "add new files to the quarterly temperature report",
-    "compacted_feed": "compact the feed, or only --month of it",
-    "feed_counts": "store the feed's counts, ready for corrections",
-    "corrections": "merge corrections into a store made by feed_counts",
-}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -67,50 +50,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
         sys.exit(f"ridetally: {error}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ridetally", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="ridetally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the jobs that `run` knows")
-
-    report = commands.add_parser("report", help="turn ride files into a result file")
-    report.add_argument("name", choices=[*_REPORTS, _ALL_REPORTS])
-    report.add_argument("input", help="a text file, a folder or a quoted glob")
-    report.add_argument("output", help="a folder that does not exist yet")
-    report.add_argument("surplus", nargs="*", help=argparse.SUPPRESS)
-    report.add_argument("--strict", action="store_true", help="fail at a bad line instead of setting it aside")
-    report.set_defaults(action=_report)
-
-    run = commands.add_parser("run", help="run a job on the standard tables and save its rows as Parquet")
-    run.add_argument("name", choices=JOBS, metavar="name", help="see `list`")
-    run.add_argument("data_dir", help="the folder that holds the standard tables")
-    run.add_argument("output", help="a folder that does not exist yet")
-    run.set_defaults(action=_run)
-
-    stores = commands.add_parser("store", help="write or update a stored table").add_subparsers(dest="name", required=True)
-    for name, purpose in _STORES.items():
-        store = stores.add_parser(name, help=purpose)
-        store.add_argument("data_dir", help="the folder that holds the standard tables, or their new rows")
-        store.add_argument("store", help="the folder of the store")
-        if name == "compacted_feed":
-            store.add_argument("--month", type=_month, help="YYYY-MM")
-        store.set_defaults(action=_store)
-
-    streams = commands.add_parser("stream", help="follow landing folders").add_subparsers(dest="name", required=True)
-    for name, job_type in _STREAMS.items():
-        stream = streams.add_parser(name, help=job_type.__doc__.splitlines()[0])
-        for source in job_type.inputs:
-            stream.add_argument(source.table, help="the folder in which these rows arrive")
-        stream.add_argument("output", help="the folder for tables and checkpoints; reuse it to resume")
-        stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-        stream.set_defaults(action=_stream)
+    _declare_report(commands.add_parser("report", help="turn ride files into a result file"))
+    _declare_run(commands.add_parser("run", help="run a job on the standard tables and save its rows as Parquet"))
+    _declare_store(commands.add_parser("store", help="write or update a stored table"))
+    _declare_stream(commands.add_parser("stream", help="follow landing folders"))
     return parser
 
 
-def _month(text: str) -> date:
-    return datetime.strptime(text, "%Y-%m").date()
+def _declare_report(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=[*_REPORTS, _ALL_REPORTS])
+    parser.add_argument("input", help="a text file, a folder or a quoted glob")
+    parser.add_argument("output", help=f"a folder that does not exist yet, or that of a stopped {_ALL_REPORTS} run")
+    parser.add_argument("surplus", nargs="*", help=SUPPRESS)
+    parser.add_argument("--strict", action="store_true", help="fail at a bad line instead of setting it aside")
+    parser.set_defaults(action=_report)
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+def _report(spark: SparkSession, options: Namespace) -> None:
     if options.surplus:
         print("ridetally: ignoring", *options.surplus, file=sys.stderr)
     if options.name == _ALL_REPORTS:
@@ -119,35 +79,52 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         run_report(spark, _REPORTS[options.name], options.input, options.output, options.strict)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _declare_run(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=JOBS, metavar="name", help="see `list`")
+    parser.add_argument("data_dir", help="the folder that holds the standard tables")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    parser.set_defaults(action=_run)
+
+
+def _run(spark: SparkSession, options: Namespace) -> None:
     refuse_existing(spark, options.output)
-    JOBS[options.name](spark, options.data_dir).write.parquet(options.output)
-
-
-def _store(spark: SparkSession, options: argparse.Namespace) -> None:
-    data_dir, store = options.data_dir, options.store
-    match options.name:
-        case "typed_rides":
-            save_typed_rides(read_table(spark, data_dir, "ride_lines"), store)
-        case "network_reports":
-            save_network_reports(read_table(spark, data_dir, "ride_lines"), COUNT_PER_HOUR, store)
-        case "text_export":
-            export_readings(load_readings(spark, data_dir), store)
-        case "file_counts":
-            FileCounts(spark, store).load(read_table(spark, data_dir, "ride_lines"))
-        case "temp_editions":
-            IncrementalReport(spark, store).add_files(read_table(spark, data_dir, "ride_lines"))
-        case "compacted_feed" if options.month:
-            CompactedFeed(spark, store).redo_month(load_messages(spark, data_dir), options.month)
-        case "compacted_feed":
-            CompactedFeed(spark, store).rebuild(load_messages(spark, data_dir))
-        case "feed_counts":
-            CorrectedCounts(spark, store).store_readings(load_readings(spark, data_dir))
-        case "corrections":
-            CorrectedCounts(spark, store).merge(read_table(spark, data_dir, "count_corrections"))
-
-
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    with tidy_run(spark):
+        JOBS[options.name](spark, options.data_dir).write.parquet(options.output)
+
+
+def _declare_store(parser: ArgumentParser) -> None:
+    names = parser.add_subparsers(dest="name", required=True)
+    for name, store in STORES.items():
+        command = names.add_parser(name, help=store.__doc__)
+        command.add_argument("data_dir", help="the folder that holds the standard tables, or their new rows")
+        command.add_argument("store_dir", help="the folder of the store")
+        if store is compacted_feed:
+            command.add_argument("--month", type=_month, help="redo only this month, given as YYYY-MM")
+    parser.set_defaults(action=_store)
+
+
+def _month(text: str) -> date:
+    return datetime.strptime(text, "%Y-%m").date()
+
+
+def _store(spark: SparkSession, options: Namespace) -> None:
+    extras = {"month": options.month} if "month" in options else {}
+    with tidy_run(spark):
+        STORES[options.name](spark, options.data_dir, options.store_dir, **extras)
+
+
+def _declare_stream(parser: ArgumentParser) -> None:
+    names = parser.add_subparsers(dest="name", required=True)
+    for name, job_type in _STREAMS.items():
+        command = names.add_parser(name, help=job_type.__doc__.splitlines()[0])
+        for source in job_type.inputs:
+            command.add_argument(source.table, help="the folder in which these rows arrive")
+        command.add_argument("output", help="the folder for tables and checkpoints; reuse it to resume")
+        command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    parser.set_defaults(action=_stream)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
     job = _STREAMS[options.name](spark, options.output)
     streams = (source.stream(spark, getattr(options, source.table)) for source in job.inputs)
     job.run(*streams, every=options.every)

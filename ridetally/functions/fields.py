@@ -26,7 +26,22 @@ SEPARATOR = ","
 _INTEGER = r"^[+-]?\d+\z"
 _NUMBER = r"^[ \t]*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|Infinity)[ \t]*\z"
 _LEADING_DATE = r"^(?!0000)\d{4}-\d\d?-\d\d?(?:[ T]|\z)"
-_EXACT_TIME = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_EXACT_TIME = rf"^(?!0000)\d{{4}}-\d\d-\d\d {_CLOCK}\z"
+
+# The usual spellings. They are certainly valid, and much quicker to match than the full rules.
+_PLAIN_NUMBER = r"-?\d++\.?\d*+"
+_PLAIN_DATE = r"[12]\d\d\d-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[012])-(?:0[1-9]|[12]\d|3[01])"
+_PLAIN_FIELDS = {
+    "timestamp": f"{_PLAIN_DATE} {_CLOCK}",
+    "cnt": r"\d{1,9}",
+    "t1": _PLAIN_NUMBER,
+    "wind_speed": _PLAIN_NUMBER,
+    "is_holiday": "[^,]++",
+    "is_weekend": "[^,]++",
+    "season": r"[0-3](?:\.0)?",
+}
+_PLAIN_LINE = "^" + SEPARATOR.join(_PLAIN_FIELDS.get(name, "[^,]*+") for name in FIELD_NAMES) + r"\z"
 
 
 def is_data_line(line: Column) -> Column:
@@ -34,9 +49,19 @@ def is_data_line(line: Column) -> Column:
     return (line != "") & ~line.startswith(FIELD_NAMES[0])
 
 
-def split_fields(line: Column, count: int = len(FIELD_NAMES)) -> Column:
-    """The line cut at commas, without quoting. What follows the first `count` fields stays in one piece."""
-    return F.split(line, SEPARATOR, count + 1)
+def may_be_bad(line: Column) -> Column:
+    """False for lines that are skipped or certainly pass every check, so a search for faults need not parse them."""
+    return is_data_line(line) & ~line.rlike(_PLAIN_LINE)
+
+
+def split_fields(line: Column) -> Column:
+    """The line cut at commas, without quoting. What follows the ten fields stays in one piece."""
+    return F.split(line, SEPARATOR, len(FIELD_NAMES) + 1)
+
+
+def field_text(line: Column, name: str) -> Column:
+    """One field, which is empty if the line is too short to have it."""
+    return _part(line, SEPARATOR, FIELD_NAMES.index(name))
 
 
 def field_count(line: Column) -> Column:
@@ -56,7 +81,7 @@ def to_integer(text: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """A decimal with optional exponent, `NaN` or `Infinity`; outer blanks are allowed."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(rf"^{_PLAIN_NUMBER}\z") | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def to_exact_time(text: Column) -> Column:
@@ -71,9 +96,17 @@ def leading_date(text: Column) -> Column:
 
 def hour_text(text: Column) -> Column:
     """What follows the first space, up to a colon, a space or the end. `3` and `03` differ."""
-    return non_empty(F.regexp_extract(text, "^[^ ]* ([^ :]*)", 1))
+    return non_empty(_part(_part(text, " ", 1), ":", 0))
 
 
 def month_text(text: Column) -> Column:
     """What follows the first dash, up to the next dash or the end. `1` and `01` differ."""
-    return non_empty(F.regexp_extract(text, "^[^-]*-([^-]*)", 1))
+    return non_empty(_part(text, "-", 1))
+
+
+def _part(text: Column, separator: str, place: int) -> Column:
+    """Like `split_part` counting from 0, but it cuts bytes instead of decoding and splitting the whole text."""
+    if place == 0:
+        return F.substring_index(text, separator, 1)
+    long_enough = F.concat(text, F.lit(separator * place))
+    return F.substring_index(F.substring_index(long_enough, separator, place + 1), separator, -1)

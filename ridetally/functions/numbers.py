@@ -9,6 +9,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest number from `lowest` through `highest`, for a value that is not null."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def array_total(values: Column | str, total_type: str = "double") -> Column:
     """The sum of an array without nulls."""
     return F.aggregate(values, F.lit(0).cast(total_type), lambda so_far, value: so_far + value)

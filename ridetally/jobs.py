@@ -11,9 +11,19 @@ from ridetally.plans.models import (
     outages,
     prediction,
     rhythms,
+    temperature_bands,
 )
-from ridetally.plans.quality import counters, deliveries, feed_audits, line_checks, resends
-from ridetally.plans.reports import bundle, by_network, feed, incremental, labels, single
+from ridetally.plans.quality import (
+    counters,
+    deliveries,
+    feed_audits,
+    latency,
+    line_checks,
+    repairs,
+    resends,
+    thermometers,
+)
+from ridetally.plans.reports import bundle, by_network, consolidated, feed, incremental, labels, single
 from ridetally.streaming import alerts, corrected_totals, feed_tables, lines
 
 JOBS = {
@@ -31,6 +41,8 @@ JOBS = {
         by_network.count_per_hour_by_network,
         incremental.incremental_temp_report,
         feed.feed_reports,
+        feed.report_error_bars,
+        consolidated.consolidated_reports,
         labels.label_rides,
         labels.hour_of_day,
         labels.month_of_year,
@@ -47,10 +59,13 @@ JOBS = {
         export.export_ride_files,
         line_checks.strict_run_verdicts,
         line_checks.field_profile,
+        repairs.repaired_lines,
         deliveries.delivery_audit,
         resends.resent_files,
         feed_audits.calendar_flag_audit,
         feed_audits.station_register_audit,
+        latency.feed_latency,
+        thermometers.thermometer_audit,
         counters.missing_hours,
         counters.fill_short_gaps,
         counters.stuck_counters,
@@ -63,6 +78,7 @@ JOBS = {
         weather.expected_rides_outlook,
         trends.daily_totals,
         trends.monthly_year_on_year,
+        trends.monthly_change_causes,
         trends.holiday_effect,
         rankings.station_peak_hours,
         rankings.busiest_hours,
@@ -72,7 +88,7 @@ JOBS = {
         estimates.sampled_temp_report,
         effects.demand_factors,
         effects.weather_regression,
-        effects.learned_temperature_bands,
+        temperature_bands.learned_temperature_bands,
         backtest.report_backtest,
         daily_levels.smoothed_daily_demand,
         daily_levels.level_shifts,
@@ -82,6 +98,7 @@ JOBS = {
         prediction.demand_model,
         prediction.busy_hour_classifier,
         forecast.week_ahead_forecast,
+        forecast.next_week_forecast,
         outages.estimate_outage_rides,
         lines.stream_count_per_hour,
         lines.stream_ingest_lines,

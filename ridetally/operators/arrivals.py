@@ -1,21 +1,20 @@
 """Cutting an archive into the successive deliveries that a backfill feeds to a job."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_PERIODS = 3
-
+BACKFILL_DELIVERIES = 3
 
-def arrival_periods(rows: DataFrame, arrival: str, periods: int = DEFAULT_PERIODS) -> list[Column]:
-    """Conditions that cut the span of the never-null column `arrival` into equally long periods.
 
-    They are plain comparisons, so a scan skips the files and row groups of other periods.
-    """
+def delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+    """A row's place, from 0, among equally long periods that span the never-null column `arrival`."""
+    number = F.lit(0)
+    if deliveries == 1:
+        return number
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
-        return [F.lit(True)]
-    cuts = (first + (last - first) * step / periods for step in range(1, periods))
-    reached = [F.col(arrival) >= F.lit(cut.isoformat()).cast("timestamp_ntz") for cut in cuts]
-    return [start & ~end for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]
+        return number
+    for step in range(1, deliveries):
+        cut = first + (last - first) * step / deliveries
+        number += (F.col(arrival) >= F.lit(cut.isoformat()).cast("timestamp_ntz")).cast("int")
+    return number

@@ -5,11 +5,14 @@ to encode as features. But given the other factors, a station's own is just its
 exposure, so it can be eliminated where its rows lie. What is left has a few dozen unknowns: each
 pass adds up their gradient and curvature across the cluster, and Newton's method needs only a
 handful of passes.
+
+The numpy steps lay the levels of all dimensions end to end, in one vector.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import prod
 from typing import NamedTuple
 
@@ -50,7 +53,7 @@ class FactorFit:
 
     def stations(self) -> DataFrame:
         """Per station: `row_count`, `total_count`, `factor` and `fitted_total`."""
-        exposure = F.sum(F.col("rows") * factor_product(self.factors, {name: F.col(name) for name in self.factors}))
+        exposure = F.sum(F.col("rows") * factor_product(self.factors))
         factor = F.zeroifnull(F.try_divide(F.sum("total"), exposure))
         return (
             self.station_cells.select("station_id", F.inline("cells"))
@@ -64,9 +67,19 @@ class FactorFit:
         )
 
 
-def factor_product(factors: Mapping[str, list[float]], levels: Mapping[str, Column]) -> Column:
-    """The product of the factors of these levels."""
-    return prod(F.lit(factors[name])[level] for name, level in levels.items())
+class _Sums(NamedTuple):
+    """What a pass adds up: one number, three vectors by level and a matrix by pair of levels."""
+
+    likelihood: float
+    rows: np.ndarray
+    counted: np.ndarray
+    fitted: np.ndarray
+    curvature: np.ndarray
+
+
+def factor_product(factors: Mapping[str, list[float]]) -> Column:
+    """The product of a row's factors, whose levels are in the columns named like the dimensions."""
+    return prod(F.lit(by_level)[F.col(name)] for name, by_level in factors.items())
 
 
 def fit_factors(
@@ -77,47 +90,45 @@ def fit_factors(
     Without `penalty` the target is the counted total. With it, factors are pulled toward 1 about
     as hard as by that many rides, which steadies rare levels for prediction.
     """
-    sizes = {name: dimension.size for name, dimension in dimensions.items()}
-    station_cells = materialize(
-        rows.groupBy("station_id", *(level.cast("smallint").alias(name) for name, (level, _) in dimensions.items()))
+    ends = list(accumulate(dimension.size for dimension in dimensions.values()))
+    spans = {name: slice(end - dimensions[name].size, end) for name, end in zip(dimensions, ends)}
+    station_cells = materialize(_station_cells(rows, dimensions), "station_cells")
+    logs, sums = _maximize(partial(_run_pass, station_cells, spans), ends[-1], penalty, tolerance)
+    return FactorFit(
+        {name: _averaging_one(np.exp(logs[span]), sums.rows[span]) for name, span in spans.items()},
+        {name: Margins(sums.rows[span], sums.counted[span], sums.fitted[span]) for name, span in spans.items()},
+        station_cells,
+    )
+
+
+def _station_cells(rows: DataFrame, dimensions: Mapping[str, Dimension]) -> DataFrame:
+    """One row per station. It has a cell per combination of levels, however many rows lie behind them."""
+    levels = (dimension.level.cast("smallint").alias(name) for name, dimension in dimensions.items())
+    return (
+        rows.groupBy("station_id", *levels)
         .agg(F.count("*").alias("rows"), F.sum("cnt").alias("total"))
         .groupBy("station_id")
-        # One entry per combination of levels, so the list is bounded however many rows a station has.
-        .agg(F.collect_list(F.struct(*sizes, "rows", "total")).alias("cells")),
-        "station_cells",
+        .agg(F.collect_list(F.struct(*dimensions, "rows", "total")).alias("cells"))
     )
-    logs, sums = _maximize(partial(_add_up, station_cells, sizes), sum(sizes.values()), penalty, tolerance)
 
-    factors, margins, start = {}, {}, 0
-    for name, size in sizes.items():
-        levels = slice(start, start + size)
-        margins[name] = Margins(sums.rows[levels], sums.counted[levels], sums.fitted[levels])
-        raw = np.exp(logs[levels])
-        exposure = raw @ sums.rows[levels]
-        factors[name] = (raw * sums.rows[levels].sum() / exposure if exposure else np.ones(size)).tolist()
-        start += size
-    return FactorFit(factors, margins, station_cells)
 
+def _averaging_one(factors: np.ndarray, rows: np.ndarray) -> list[float]:
+    exposure = factors @ rows
+    return (factors * rows.sum() / exposure if exposure else np.ones_like(factors)).tolist()
 
-class _Sums(NamedTuple):
-    """One pass's outcome, with the levels of all dimensions in a row."""
 
-    likelihood: float
-    rows: np.ndarray
-    counted: np.ndarray
-    fitted: np.ndarray
-    curvature: np.ndarray
-
-
-def _maximize(add_up, width: int, penalty: float, tolerance: float) -> tuple[np.ndarray, _Sums]:
+def _maximize(
+    run_pass: Callable[[np.ndarray], _Sums], width: int, penalty: float, tolerance: float
+) -> tuple[np.ndarray, _Sums]:
     """Newton's method on the logs of the factors, halving any step that overshoots."""
-    start = add_up(np.zeros(width))
+    start = run_pass(np.zeros(width))
+    # Unless a penalty holds it up, a level without rides has the factor 0 and takes no further part.
     free = start.counted + penalty > 0
     logs = np.full(width, -np.inf)
     logs[free] = np.log((start.counted[free] + penalty) / (start.fitted[free] + penalty))
     best, step = -np.inf, np.zeros(free.sum())
     for _ in range(_MAX_PASSES):
-        sums = add_up(logs)
+        sums = run_pass(logs)
         gradient = (sums.counted - sums.fitted)[free] - penalty * logs[free]
         if np.all(np.abs(gradient) <= tolerance * (sums.counted[free] + penalty)):
             return logs, sums
@@ -125,54 +136,69 @@ def _maximize(add_up, width: int, penalty: float, tolerance: float) -> tuple[np.
         if objective < best - 1e-12 * abs(best):
             step /= 2
             logs[free] -= step
-            continue
-        best = objective
-        scale = np.sqrt(sums.fitted[free] + penalty)
-        curvature = sums.curvature[np.ix_(free, free)] + penalty * np.eye(len(step))
-        step = np.linalg.solve(curvature / np.outer(scale, scale) + 1e-9 * np.eye(len(step)), gradient / scale) / scale
-        step /= max(1.0, np.abs(step).max() / _MAX_LOG_STEP)
-        logs[free] += step
+        else:
+            curvature = sums.curvature[np.ix_(free, free)] + penalty * np.eye(len(step))
+            best, step = objective, _newton_step(gradient, curvature, np.sqrt(sums.fitted[free] + penalty))
+            logs[free] += step
     raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")
 
 
-def _add_up(station_cells: DataFrame, sizes: dict[str, int], logs: np.ndarray) -> _Sums:
+def _newton_step(gradient: np.ndarray, curvature: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """A tiny ridge keeps this solvable: the stations would absorb any common factor of a dimension."""
+    scaled = curvature / np.outer(scale, scale) + 1e-9 * np.eye(len(scale))
+    step = np.linalg.solve(scaled, gradient / scale) / scale
+    return step / max(1.0, np.abs(step).max() / _MAX_LOG_STEP)
+
+
+def _run_pass(station_cells: DataFrame, spans: dict[str, slice], logs: np.ndarray) -> _Sums:
+    """Each task sends its `_Sums` as numbered entries, and Spark adds those up."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size)
+        for batch in batches:
+            for first in range(0, batch.num_rows, _STATIONS_PER_CHUNK):
+                sums = _sums_of(batch["cells"].slice(first, _STATIONS_PER_CHUNK), spans, logs)
+                totals += np.concatenate(sums, axis=None)
+        yield pa.record_batch({"entry": np.arange(size), "value": totals})
+
     width = len(logs)
-    entries = np.zeros(1 + 3 * width + width * width)
-    partials = station_cells.select("cells").mapInArrow(partial(_task_sums, sizes, logs), "entry long, value double")
+    size = 1 + (3 + width) * width
+    entries = np.zeros(size)
+    partials = station_cells.select("cells").mapInArrow(add_up, "entry bigint, value double")
     for entry, value in partials.groupBy("entry").sum("value").collect():
         entries[entry] = value
-    table = entries[1:].reshape(-1, width)
-    return _Sums(entries[0], *table[:3], table[3:])
-
-
-def _task_sums(sizes: dict[str, int], logs: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = (
-        batch["cells"].slice(first, _STATIONS_PER_CHUNK)
-        for batch in batches
-        for first in range(0, batch.num_rows, _STATIONS_PER_CHUNK)
-    )
-    entries = np.atleast_1d(sum((_chunk_sums(sizes, logs, chunk) for chunk in chunks), 0.0))
-    yield pa.record_batch({"entry": np.arange(len(entries)), "value": entries})
+    rows, counted, fitted, *curvature = entries[1:].reshape(-1, width)
+    return _Sums(entries[0], rows, counted, fitted, np.array(curvature))
 
 
-def _chunk_sums(sizes: dict[str, int], logs: np.ndarray, stations: pa.ListArray) -> np.ndarray:
-    """The fields of `_Sums` for some stations, laid end to end."""
+def _sums_of(stations: pa.ListArray, spans: dict[str, slice], logs: np.ndarray) -> _Sums:
+    """The sums over some stations' cells, each station at the factor that reproduces its total."""
     width, cells = len(logs), stations.flatten()
     station = np.repeat(np.arange(len(stations)), stations.value_lengths())
     rows, counted = (cells.field(name).to_numpy().astype(float) for name in ("rows", "total"))
-    starts = np.cumsum([0, *sizes.values()])
-    levels = [cells.field(name).to_numpy().astype(int) + start for name, start in zip(sizes, starts)]
+    levels = [cells.field(name).to_numpy().astype(int) + span.start for name, span in spans.items()]
 
-    def by_level(values: np.ndarray, group: np.ndarray | int = 0, groups: int = 1) -> np.ndarray:
-        return sum(np.bincount(group * width + level, values, groups * width) for level in levels).reshape(groups, -1)
+    def by_level(values: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(level, values, width) for level in levels)
 
-    def over(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
-        return numerator / np.where(denominator > 0, denominator, 1)
+    def fitted_by(group: np.ndarray, groups: int) -> np.ndarray:
+        """A row per group and a column per level."""
+        return sum(np.bincount(group * width + level, fitted, groups * width) for level in levels).reshape(groups, -1)
 
     exposure = rows * prod(np.exp(logs)[level] for level in levels)
-    station_total = np.bincount(station, counted)
-    fitted = exposure * over(station_total, np.bincount(station, exposure))[station]
-    per_station = by_level(fitted, station, len(stations))
-    curvature = sum(by_level(fitted, level, width) for level in levels) - over(per_station.T, station_total) @ per_station
-    likelihood = counted[counted > 0] @ np.log(fitted[counted > 0])
-    return np.concatenate([[likelihood], *(by_level(values) for values in (rows, counted, fitted)), curvature], axis=None)
+    station_totals = np.bincount(station, counted)
+    fitted = exposure * _ratio(station_totals, np.bincount(station, exposure))[station]
+    by_station = fitted_by(station, len(stations))
+    absorbed_by_stations = _ratio(by_station.T, station_totals) @ by_station
+    return _Sums(
+        likelihood=counted[counted > 0] @ np.log(fitted[counted > 0]),
+        rows=by_level(rows),
+        counted=by_level(counted),
+        fitted=by_level(fitted),
+        curvature=sum(fitted_by(level, width) for level in levels) - absorbed_by_stations,
+    )
+
+
+def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    """0 over 0 is 0."""
+    return numerator / np.where(denominator > 0, denominator, 1)

@@ -1,6 +1,8 @@
 """Raw lines as fields, as report labels and as validated rows. All work on streams too."""
 
 from collections.abc import Callable, Collection, Mapping
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +45,11 @@ RIDE_COLUMNS = {
 }
 # The columns without which a line is rejected, in the order in which `bad_fields` names them.
 REQUIRED_COLUMNS = ("ts", "cnt", "t1", "wind_speed", "is_holiday", "is_weekend", "season")
+# Of several lines about one station and hour, the last in this order stands.
+DELIVERY_ORDER = ("received_at", "file_id", "line_no")
+
+# For more fields than this, splitting the whole line is quicker.
+_MAX_FIELDS_CUT_SINGLY = 3
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -53,18 +60,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def with_values(lines: DataFrame, values: Mapping[str, Value]) -> DataFrame:
     """Add these columns, each null where its field is unusable.
 
-    A line is split once, and no further than the last field needed. Parsing is a step of its own
-    so that it is not repeated for every limit that a class tests.
+    Cutting, parsing and classing are separate steps, so that none is repeated for every use that
+    the next one makes of it.
     """
-    places = {name: fields.FIELD_NAMES.index(value.field) for name, value in values.items()}
-    parsed = {name: value.parse(F.get("parts", places[name])) for name, value in values.items()}
+    needed = sorted({value.field for value in values.values()})
+    if len(needed) <= _MAX_FIELDS_CUT_SINGLY:
+        texts = {f"{field}_text": fields.field_text(F.col("line"), field) for field in needed}
+    else:
+        lines = lines.withColumn("parts", fields.split_fields(F.col("line")))
+        texts = {f"{field}_text": F.get("parts", fields.FIELD_NAMES.index(field)) for field in needed}
+    parsed = {name: value.parse(F.col(f"{value.field}_text")) for name, value in values.items()}
     classed = {name: value.classify(F.col(name)) for name, value in values.items() if value.classify}
-    return (
-        lines.withColumn("parts", fields.split_fields(F.col("line"), max(places.values()) + 1))
-        .withColumns(parsed)
-        .withColumns(classed)
-        .drop("parts")
-    )
+    return lines.withColumns(texts).withColumns(parsed).withColumns(classed).drop("parts", *texts)
 
 
 def with_labels(lines: DataFrame, names: Collection[str] = tuple(LABELS)) -> DataFrame:
@@ -83,6 +90,21 @@ def validated(lines: DataFrame) -> DataFrame:
     return with_values(data_lines(lines), RIDE_COLUMNS).withColumn("bad_fields", names_where(failed))
 
 
+def accepted(lines: DataFrame) -> DataFrame:
+    """The lines that pass validation, with all `RIDE_COLUMNS`."""
+    return where_parsed(with_values(lines, RIDE_COLUMNS), ~any_null(*REQUIRED_COLUMNS))
+
+
+def rejected(lines: DataFrame) -> DataFrame:
+    """The data lines that fail validation, with their `bad_fields`."""
+    doubtful = validated(lines.where(fields.may_be_bad(F.col("line"))))
+    return where_parsed(doubtful, F.col("bad_fields").isNotNull()).select(*lines.columns, "bad_fields")
+
+
+def any_null(*columns: str) -> Column:
+    return reduce(or_, map(F.isnull, columns))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas; null if there are none."""
     return fields.non_empty(F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items())))
@@ -91,7 +113,7 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def where_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
     """Like `where`, for a condition on parsed columns.
 
-    Spark would push a plain filter below the parsing and split the line again for every mention
+    Spark would push a plain filter below the parsing and cut the line again for every mention
     of a field. A generator stays where it is put.
     """
     return parsed.withColumn("kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("kept")

@@ -12,6 +12,8 @@ from ridetally.functions.classes import season_class, temp_class, wind_class
 from ridetally.sources.tables import read_table
 
 HOUR_KEY = ("station_id", "ts")
+# A day is closed this many days after it began.
+DAYS_UNTIL_CLOSED = 2
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +63,9 @@ def ride_date() -> Column:
     return F.col("ts").cast("date").alias("ride_date")
 
 
-def days_until_received() -> Column:
-    """Calendar days from the hour counted to the message's arrival."""
-    return F.datediff(F.col("received_at").cast("date"), F.col("ts").cast("date"))
+def is_late() -> Column:
+    """Whether a message arrived after its day was closed; null if it has no hour."""
+    return F.datediff(F.col("received_at").cast("date"), F.col("ts").cast("date")) >= DAYS_UNTIL_CLOSED
 
 
 def weather_classes() -> dict[str, Column]:

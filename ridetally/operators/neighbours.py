@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from ridetally.sources.workspace import materialize
 
+Batches = Iterator[pa.RecordBatch]
+Points = pa.Table | pa.RecordBatch
+
 _PAIRS = "id bigint, peer_id bigint, distance double"
 _SAMPLE_SIZE = 1024
 _PLANES_PER_TREE = 128
@@ -31,33 +34,27 @@ _CELLS_PER_TASK = 256
 def nearest_neighbours(points: DataFrame, k: int, min_recall: float = 0.96, cell_size: int = 2048) -> DataFrame:
     """For each `id` and `vector` of a stored frame, `k` others: `place`, `peer_id` and the true `distance`.
 
-    As measured on the sample, at least `min_recall` of them are among the `k` truly nearest.
+    Vectors that fit into one cell are searched exactly. Beyond that, at least `min_recall` of the
+    sample's peers are among its `k` truly nearest.
     """
     size = points.count()
     k = min(k, size - 1)
     if size <= cell_size:
-        return _closest(points.groupBy().applyInArrow(lambda cell: _search_cell(k, cell), _PAIRS), k)
+        return _closest(points.groupBy().applyInArrow(lambda cell: pa.table(_search(cell, cell, k)), _PAIRS), k)
 
     sample = points.orderBy(F.xxhash64("id")).limit(_SAMPLE_SIZE).toArrow()
     exact = _closest(points.mapInArrow(partial(_search_for, sample, k, cell_size), _PAIRS), k)
-    radius = dict(exact.groupBy("id").max("distance").collect())
+    radii = materialize(exact.groupBy("id").agg(F.max("distance").alias("radius")), "radii")
 
     # Enough tasks for every core, but none so small that it would cut its cells short.
     cells = ceil(size * _TREES_PER_PASS / cell_size)
     tasks = max(ceil(cells / _CELLS_PER_TASK), min(cells, points.sparkSession.sparkContext.defaultParallelism))
-    best = exact
+    best = None
     for seed in range(_MAX_PASSES):
-        planes = _random_planes(_matrix(sample), np.random.default_rng(seed))
-        found = (
-            points.mapInArrow(partial(_with_keys, *planes), "id bigint, vector array<double>, tree int, key binary")
-            .repartitionByRange(tasks, "tree", "key", "id")
-            .sortWithinPartitions("tree", "key", "id")
-            .mapInArrow(partial(_search_sorted, k, cell_size), _PAIRS)
-        )
-        best = materialize(_closest(found.union(best.drop("place")) if seed else found, k), "neighbours")
-        checked = best.where(F.col("id").isin(list(radius))).collect()
-        hits = sum(row.distance <= radius[row.id] * (1 + 1e-9) for row in checked)
-        if hits >= min_recall * k * len(radius) and best.count() == k * size:
+        found = _in_key_order(points, sample, seed, tasks).mapInArrow(partial(_search_sorted, k, cell_size), _PAIRS)
+        best = materialize(_closest(found if best is None else found.union(best.drop("place")), k), "neighbours")
+        hits = best.join(radii, "id").where(F.col("distance") <= F.col("radius") * (1 + 1e-9)).count()
+        if hits >= min_recall * k * len(sample) and best.count() == k * size:
             return best
     raise RuntimeError(f"a recall of {min_recall} was not reached; try a larger cell_size")
 
@@ -72,22 +69,29 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _random_planes(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Normals and offsets of planes halfway between two sampled vectors, so that they follow the data."""
-    one, other = sample[random.integers(len(sample), size=(2, _TREES_PER_PASS, _PLANES_PER_TREE))]
-    return one - other, ((one - other) * (one + other)).sum(axis=-1) / 2
+def _in_key_order(points: DataFrame, sample: pa.Table, seed: int, tasks: int) -> DataFrame:
+    """The points once per tree, sorted. A plane lies halfway between two sampled vectors, so it follows the data."""
+    chosen = np.random.default_rng(seed).integers(len(sample), size=(2, _TREES_PER_PASS, _PLANES_PER_TREE))
+    one, other = _matrix(sample)[chosen]
+    normals = one - other
+    offsets = (normals * (one + other)).sum(axis=-1) / 2
 
+    def with_keys(batches: Batches) -> Batches:
+        for batch in batches:
+            vectors = _matrix(batch)
+            for tree in range(_TREES_PER_PASS):
+                keys = [key.tobytes() for key in np.packbits(vectors @ normals[tree].T > offsets[tree], axis=1)]
+                trees = np.full(len(keys), tree, np.int32)
+                yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], "tree": trees, "key": keys})
 
-def _with_keys(normals: np.ndarray, offsets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = _matrix(batch)
-        for tree, (normal, offset) in enumerate(zip(normals, offsets)):
-            keys = [key.tobytes() for key in np.packbits(vectors @ normal.T > offset, axis=1)]
-            trees = np.full(len(keys), tree, np.int32)
-            yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], "tree": trees, "key": keys})
+    return (
+        points.mapInArrow(with_keys, "id bigint, vector array<double>, tree int, key binary")
+        .repartitionByRange(tasks, "tree", "key", "id")
+        .sortWithinPartitions("tree", "key", "id")
+    )
 
 
-def _search_sorted(k: int, cell_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_sorted(k: int, cell_size: int, batches: Batches) -> Batches:
     for batch in batches:
         trees = batch["tree"].to_numpy()
         for tree in np.unique(trees):
@@ -95,9 +99,7 @@ def _search_sorted(k: int, cell_size: int, batches: Iterator[pa.RecordBatch]) ->
                 yield _search(cell, cell, k)
 
 
-def _search_for(
-    sample: pa.Table, k: int, cell_size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _search_for(sample: pa.Table, k: int, cell_size: int, batches: Batches) -> Batches:
     """The sample's nearest vectors within one task's input."""
     pairs = None
     for batch in batches:
@@ -107,15 +109,11 @@ def _search_for(
         yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
 
 
-def _search_cell(k: int, cell: pa.Table) -> pa.Table:
-    return pa.Table.from_batches([_search(cell, cell, k)])
-
-
 def _cells(rows: pa.RecordBatch, cell_size: int) -> list[pa.RecordBatch]:
     return [rows.take(part) for part in np.array_split(np.arange(len(rows)), ceil(len(rows) / cell_size))]
 
 
-def _search(seekers: pa.Table | pa.RecordBatch, cell: pa.Table | pa.RecordBatch, k: int) -> pa.RecordBatch:
+def _search(seekers: Points, cell: Points, k: int) -> pa.RecordBatch:
     """Each seeker's `k` nearest other vectors in the cell."""
     ids, peer_ids = seekers["id"].to_numpy(), cell["id"].to_numpy()
     vectors, peers = _matrix(seekers), _matrix(cell)
@@ -131,5 +129,5 @@ def _search(seekers: pa.Table | pa.RecordBatch, cell: pa.Table | pa.RecordBatch,
     return pairs.filter(ids[seeker] != peer_ids[peer])
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _matrix(rows: Points) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)

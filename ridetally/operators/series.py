@@ -32,31 +32,30 @@ def in_blocks_with_margin(series: DataFrame, margin_hours: int, block_hours: int
 
 
 def gaps(series: DataFrame) -> DataFrame:
-    """Stretches without readings: `first_hour`, `last_hour`, and the counts on either side."""
-    blocked = series.withColumn("block", block_of(F.col("hour_no")))
-    readings = blocked.select(
-        "station_id",
-        "block",
-        *(F.col(name).alias(f"{end}_{name}") for end in ("first", "last") for name in ("hour_no", "cnt")),
-    )
-    blocks = blocked.groupBy("station_id", "block").agg(
-        F.min("hour_no").alias("first_hour_no"),
-        F.min_by("cnt", "hour_no").alias("first_cnt"),
-        F.max("hour_no").alias("last_hour_no"),
-        F.max_by("cnt", "hour_no").alias("last_cnt"),
+    """Stretches without readings: `first_hour`, `last_hour`, and the counts on either side.
+
+    Each reading is compared with the one before it in its block. Only the first and last readings
+    of the blocks then meet per station, where a first one follows the last one of the block before.
+    """
+    reading, previous = F.struct("hour_no", "cnt"), F.col("previous")
+    ends_gap = F.col("hour_no") - previous["hour_no"] > 1
+    in_block = Window.partitionBy("station_id", "block").orderBy("hour_no")
+    return (
+        series.withColumn("block", block_of(F.col("hour_no")))
+        .withColumns({"previous": F.lag(reading).over(in_block), "next_hour": F.lead("hour_no").over(in_block)})
+        .withColumn("at_edge", previous.isNull() | F.col("next_hour").isNull())
+        .where(F.col("at_edge") | ends_gap)
+        .withColumn("block", F.when(~F.col("at_edge"), F.col("block")))
+        .withColumn("previous", F.coalesce(previous, F.lag(reading).over(in_block)))
+        .where(ends_gap)
+        .select(
+            "station_id",
+            (previous["hour_no"] + 1).alias("first_hour"),
+            (F.col("hour_no") - 1).alias("last_hour"),
+            previous["cnt"].alias("cnt_before"),
+            F.col("cnt").alias("cnt_after"),
+        )
     )
-    return _gaps_between(readings, "station_id", "block").unionByName(_gaps_between(blocks, "station_id"))
-
-
-def _gaps_between(spans: DataFrame, *keys: str) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("first_hour_no")
-    return spans.select(
-        "station_id",
-        (F.lag("last_hour_no").over(in_order) + 1).alias("first_hour"),
-        (F.col("first_hour_no") - 1).alias("last_hour"),
-        F.lag("last_cnt").over(in_order).alias("cnt_before"),
-        F.col("first_cnt").alias("cnt_after"),
-    ).where(F.col("first_hour") <= F.col("last_hour"))
 
 
 def constant_runs(series: DataFrame, min_hours: int) -> DataFrame:

@@ -42,6 +42,41 @@ def compare_years(messages: DataFrame) -> DataFrame:
     )
 
 
+def explain_monthly_changes(readings: DataFrame) -> DataFrame:
+    """Per network with readings in a month and the one before: four causes that add up to its change.
+
+    Stations that report in only one of the months account for their whole total. For the others,
+    the change in hours reported is valued at last month's mean, and what remains is demand.
+    """
+    hours, total, prior_hours, prior_total = map(F.col, ("hours", "total", "prior_hours", "prior_total"))
+    at_prior_demand = hours * (prior_total / prior_hours)
+    causes = {
+        "from_new_stations": F.when(prior_hours.isNull(), total),
+        "from_lost_stations": F.when(hours.isNull(), -prior_total),
+        "from_hours_reported": at_prior_demand - prior_total,
+        "from_demand": total - at_prior_demand,
+    }
+    is_prior = F.col("months_on") == 1
+    return (
+        readings.groupBy("network_id", "station_id", month_start(F.col("ts")).alias("month"))
+        .agg(F.count("*").alias("hours"), F.sum("cnt").alias("total"))
+        # A station's month counts in that month, and as the prior one in the next.
+        .withColumn("months_on", F.explode(F.lit([0, 1])))
+        .groupBy("network_id", "station_id", F.add_months("month", "months_on").alias("month_start"))
+        .agg(
+            *(F.sum(F.when(~is_prior, F.col(name))).alias(name) for name in ("hours", "total")),
+            *(F.sum(F.when(is_prior, F.col(name))).alias(f"prior_{name}") for name in ("hours", "total")),
+        )
+        .groupBy("network_id", "month_start")
+        .agg(
+            F.sum(prior_total).alias("prior_total"),
+            F.sum(total).alias("total_count"),
+            *(F.zeroifnull(F.sum(change)).alias(name) for name, change in causes.items()),
+        )
+        .dropna(subset=["prior_total", "total_count"])
+    )
+
+
 def compare_holidays(readings: DataFrame, holidays: DataFrame, control_weeks: int = 2) -> DataFrame:
     """Per network and holiday: its rides against the same stations' at the same times in nearby weeks.
 
@@ -77,6 +112,11 @@ def monthly_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_years(load_messages(spark, data_dir))
 
 
+def monthly_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network's change from month to month, split into new and lost stations, hours reported and demand."""
+    return explain_monthly_changes(load_readings(spark, data_dir))
+
+
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holiday's rides against the same stations and times in the surrounding weeks."""
     return compare_holidays(load_readings(spark, data_dir), read_table(spark, data_dir, "holidays"))

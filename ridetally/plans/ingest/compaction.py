@@ -18,12 +18,14 @@ def compact(messages: DataFrame) -> DataFrame:
     """Each hour's newest message, whatever its count, with how often the hour was sent."""
     return (
         messages.where(F.col("ts").isNotNull())
+        .groupBy(*messages.columns)
+        .agg(F.count("*").alias("copies"))
         .groupBy(*HOUR_KEY)
         .agg(
             *newest_values(messages),
             F.min("received_at").alias("first_received_at"),
-            F.count_distinct("reading_id").alias("versions"),
-            F.count("*").alias("deliveries"),
+            F.count("*").alias("versions"),
+            F.sum("copies").alias("deliveries"),
         )
     )
 

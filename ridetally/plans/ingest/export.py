@@ -1,36 +1,39 @@
 """Readings written out in the ten-field text layout that the reports read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.fields import FIELD_NAMES, SEPARATOR
 from ridetally.functions.numbers import one_decimal
 from ridetally.operators.messages import HOUR_KEY, load_readings
-from ridetally.sources.folders import publishing
 from ridetally.sources.text_files import write_ride_files
 from ridetally.sources.workspace import materialize, new_folder
 
-
-def reading_line() -> Column:
-    """A reading's ten fields as a line. A value that is null, NaN or infinite leaves its field empty."""
-    measures = (one_decimal(F.col(name)) for name in FIELD_NAMES[2:])
-    texts = F.array(F.col("ts").cast("string"), F.col("cnt").cast("string"), *measures)
-    return F.array_join(texts, SEPARATOR, null_replacement="")
+_WHOLE_NUMBERS = ("weather_code", "is_holiday", "is_weekend", "season")
 
 
-def export_readings(readings: DataFrame, output_dir: str) -> DataFrame:
-    """Write files with a header, one folder per network, and return each reading with its `line`.
+def as_lines(readings: DataFrame) -> DataFrame:
+    """Each reading's keys and its `line`. A value that is null, NaN or infinite leaves its field empty.
 
-    The files do not name the station, so the lines are stored with their keys first and written from
-    there. Rebalancing gathers a small network into one file and spreads a large one over many tasks.
+    Rebalancing gathers a small network into one file and spreads a large one over many tasks.
     """
-    with publishing(readings.sparkSession, output_dir) as draft:
-        lines = readings.select(*HOUR_KEY, "network_id", reading_line().alias("line"))
-        stored = materialize(lines.hint("rebalance", "network_id"), "exported_lines")
-        write_ride_files(stored, "network_id", draft)
-    return stored
+    measures = (
+        F.concat(F.col(name).cast("string"), F.lit(".0")) if name in _WHOLE_NUMBERS else one_decimal(F.col(name))
+        for name in FIELD_NAMES[2:]
+    )
+    texts = F.array(F.col("ts").cast("string"), F.col("cnt").cast("string"), *measures)
+    line = F.array_join(texts, SEPARATOR, null_replacement="")
+    return readings.select(*HOUR_KEY, "network_id", line.alias("line")).hint("rebalance", "network_id")
+
+
+def export_readings(readings: DataFrame, output_dir: str) -> None:
+    """Write files with a header to a new folder, with one subfolder per network."""
+    write_ride_files(as_lines(readings), "network_id", output_dir)
 
 
 def export_ride_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed as text files in the ten-field layout, one folder per network."""
-    return export_readings(load_readings(spark, data_dir), new_folder(spark, "export_ride_files"))
+    # The files do not name the station, so the lines are stored with their keys and written from there.
+    lines = materialize(as_lines(load_readings(spark, data_dir)), "exported_lines")
+    write_ride_files(lines, "network_id", new_folder(spark, "export_ride_files"))
+    return lines

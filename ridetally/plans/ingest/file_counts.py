@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.operators.arrivals import arrival_periods
-from ridetally.operators.lines import data_lines, with_counts
+from ridetally.operators.arrivals import BACKFILL_DELIVERIES, delivery_number
+from ridetally.operators.lines import DELIVERY_ORDER, data_lines, with_counts
 from ridetally.operators.messages import HOUR_KEY
 from ridetally.sources.routed import KIND, QUARANTINE, write_routed
 from ridetally.sources.tables import read_table
@@ -18,8 +18,8 @@ _ORIGIN = "file_id bigint, line_no int, received_at timestamp_ntz"
 class FileCounts:
     """The stored `counts`, and a `quarantine` of the lines that lack a time or a count.
 
-    Both merges ignore order and repetition, so batches may come in any order, and a stopped load
-    is completed by loading the batch again.
+    Both merges ignore order and repetition, so files may come in any order, and a stopped load is
+    completed by loading its files again.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str):
@@ -31,18 +31,25 @@ class FileCounts:
             spark, f"{store_dir}/{QUARANTINE}", f"station_id bigint, line string, {_ORIGIN}", "received_at"
         )
 
-    def load(self, lines: DataFrame) -> None:
-        """Parse a batch once, and merge it into the months that it touches."""
+    def load(self, lines: DataFrame, batches: int = 1) -> None:
+        """Parse the lines once and upsert them, rewriting only the months that they touch.
+
+        A backlog can be cut into `batches` by time of arrival. Each is merged and committed on its own.
+        """
+        count_columns = self.counts.schema.names
         is_bad = F.col("ts").isNull() | F.col("cnt").isNull()
         routed = with_counts(data_lines(lines)).select(
-            *self.counts.schema.names,
+            *count_columns,
             F.when(is_bad, F.col("line")).alias("line"),
             F.when(is_bad, QUARANTINE).otherwise(_COUNTS).alias(KIND),
+            delivery_number(lines, "received_at", batches).alias("batch"),
         )
-        with scratch_folder(self.spark, "file_batch") as folder:
-            batch = write_routed(routed, folder, [_COUNTS, QUARANTINE])
-            self.quarantine.merge(batch.read(QUARANTINE, self.quarantine.schema.names), _without_repeats)
-            self.counts.merge(batch.read(_COUNTS, self.counts.schema.names), _latest_delivery)
+        with scratch_folder(self.spark, "parsed_files") as folder:
+            parsed = write_routed(routed, folder, [_COUNTS, QUARANTINE], partition_by=["batch"])
+            self.quarantine.merge(parsed.read(QUARANTINE, self.quarantine.schema.names), _without_repeats)
+            counts = parsed.read(_COUNTS, [*count_columns, "batch"])
+            for batch in range(batches):
+                self.counts.merge(counts.where(F.col("batch") == batch).drop("batch"), _latest_delivery)
 
 
 def _without_repeats(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -50,14 +57,12 @@ def _without_repeats(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _latest_delivery(stored: DataFrame, new: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("received_at", "file_id", "line_no", "cnt")).alias("latest")
+    latest = F.max(F.struct(*DELIVERY_ORDER, "cnt")).alias("latest")
     return stored.unionByName(new).groupBy(*HOUR_KEY).agg(latest).select(*HOUR_KEY, "latest.*")
 
 
 def upsert_ride_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivered count of each station and hour, loaded in batches by time of arrival."""
-    lines = read_table(spark, data_dir, "ride_lines")
     store = FileCounts(spark, new_folder(spark, "upsert_ride_files"))
-    for in_period in arrival_periods(lines, "received_at"):
-        store.load(lines.where(in_period))
+    store.load(read_table(spark, data_dir, "ride_lines"), batches=BACKFILL_DELIVERIES)
     return store.counts.read()

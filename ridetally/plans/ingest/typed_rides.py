@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.fields import field_count
-from ridetally.operators.lines import RIDE_COLUMNS, validated, where_parsed
+from ridetally.operators.lines import RIDE_COLUMNS, rejected, validated
 from ridetally.sources.routed import KIND, QUARANTINE, write_routed
 from ridetally.sources.tables import read_table
 from ridetally.sources.versioned import MONTH_COLUMNS, month_columns
-from ridetally.sources.workspace import new_folder
+from ridetally.sources.workspace import new_folder, write_table
 
 RIDES = "rides"
 ORIGIN_COLUMNS = ("file_id", "line_no", "network_id", "station_id")
@@ -23,14 +23,14 @@ def route_lines(lines: DataFrame) -> DataFrame:
 
     A typed row is filed under the month it counts, a rejected line under the month it arrived.
     """
-    rejected = F.col("bad_fields").isNotNull()
+    is_bad = F.col("bad_fields").isNotNull()
     return (
         validated(lines)
         .withColumns(
             {
-                KIND: F.when(rejected, QUARANTINE).otherwise(RIDES),
-                "line": F.when(rejected, F.col("line")),
-                **month_columns(F.when(rejected, F.col("received_at")).otherwise(F.col("ts"))),
+                KIND: F.when(is_bad, QUARANTINE).otherwise(RIDES),
+                "line": F.when(is_bad, F.col("line")),
+                **month_columns(F.when(is_bad, F.col("received_at")).otherwise(F.col("ts"))),
             }
         )
         .drop("received_at")
@@ -38,19 +38,19 @@ def route_lines(lines: DataFrame) -> DataFrame:
 
 
 def save_typed_rides(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write `kind=rides` and `kind=quarantine`, each by year and month, in one pass; return both."""
-    routed = route_lines(lines).hint("rebalance", KIND, *MONTH_COLUMNS)
-    written = write_routed(routed, output_dir, OUTPUT_COLUMNS, MONTH_COLUMNS)
+    """Write `kind=rides` and `kind=quarantine`, each by year and month, and return both.
+
+    This is one pass without a shuffle. Files arrive roughly in order, so a task writes to few months.
+    """
+    written = write_routed(route_lines(lines), output_dir, OUTPUT_COLUMNS, MONTH_COLUMNS)
     return {kind: written.read(kind, columns) for kind, columns in OUTPUT_COLUMNS.items()}
 
 
 def save_rejected_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write a table of the lines that fail validation, each with all its bad fields, and return it."""
-    rejected = where_parsed(validated(lines), F.col("bad_fields").isNotNull()).select(
-        "file_id", "line_no", "station_id", "line", field_count(F.col("line")).alias("field_count"), "bad_fields"
-    )
-    rejected.write.parquet(output_dir)
-    return lines.sparkSession.read.schema(rejected.schema).parquet(output_dir)
+    fields = field_count(F.col("line")).alias("field_count")
+    faults = rejected(lines).select("file_id", "line_no", "station_id", "line", fields, "bad_fields")
+    return write_table(faults, output_dir)
 
 
 def parse_rides(spark: SparkSession, data_dir: str) -> DataFrame:

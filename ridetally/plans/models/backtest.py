@@ -1,32 +1,35 @@
 """Which of the reports' groupings predicts a station's next counts best."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridetally.functions.calendar import DAYS_PER_WEEK
+from ridetally.functions.classes import TEMP_CLASSES, WIND_CLASSES
 from ridetally.operators.messages import load_readings, weather_classes
 
-# Each method, and what it groups by besides the station and the hour of the day.
-METHODS = {"hour": (), "hour_temp": ("temp_category",), "hour_wind": ("wind_category",), "hour_weekday": ("weekday",)}
-
 
 def backtest_groupings(readings: DataFrame) -> DataFrame:
     """Per network and method: the errors of predicting a reading by the mean of its earlier like.
 
-    Only readings that every method can predict are scored. All windows share one shuffle by
-    station and hour of the day, which gives a group at most one reading per day.
+    Only readings that every method can predict are scored. One window by station and hour of the
+    day, which holds at most one reading per day, keeps a running mean for every class. So all
+    methods share one shuffle and one sort.
     """
-    earlier = Window.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    errors = [
-        (F.avg("cnt").over(earlier.partitionBy("station_id", "hour_of_day", *keys)) - F.col("cnt")).alias(method)
-        for method, keys in METHODS.items()
-    ]
+    predictions = {
+        "hour": _mean_so_far(F.col("cnt")),
+        "hour_temp": _class_mean_so_far("temp_category", TEMP_CLASSES),
+        "hour_wind": _class_mean_so_far("wind_category", WIND_CLASSES),
+        "hour_weekday": _class_mean_so_far("weekday", range(DAYS_PER_WEEK)),
+    }
+    errors = [(predicted - F.col("cnt")).alias(method) for method, predicted in predictions.items()]
     return (
         readings.where(F.col("t1").isNotNull() & F.col("wind_speed").isNotNull())
         .withColumns({"hour_of_day": F.hour("ts"), "weekday": F.weekday("ts"), **weather_classes()})
-        .repartition("station_id", "hour_of_day")
         .select("network_id", *errors)
         .dropna()
-        .unpivot("network_id", list(METHODS), "method", "error")
+        .unpivot("network_id", list(predictions), "method", "error")
         .groupBy("network_id", "method")
         .agg(
             F.count("*").alias("readings"),
@@ -36,6 +39,17 @@ def backtest_groupings(readings: DataFrame) -> DataFrame:
     )
 
 
+def _mean_so_far(value: Column) -> Column:
+    same_hour = Window.partitionBy("station_id", "hour_of_day").orderBy("ts")
+    return F.avg(value).over(same_hour.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _class_mean_so_far(column: str, classes: Iterable[str | int]) -> Column:
+    """The mean count of the earlier readings that are in the same class as this one."""
+    memberships = (F.col(column) == value for value in classes)
+    return F.coalesce(*(F.when(belongs, _mean_so_far(F.when(belongs, F.col("cnt")))) for belongs in memberships))
+
+
 def report_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports' groupings scored as predictors, using only earlier hours each time."""
     return backtest_groupings(load_readings(spark, data_dir))

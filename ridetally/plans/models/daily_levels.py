@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import DAYS_PER_WEEK, day_number
+from ridetally.functions.numbers import array_total
 from ridetally.operators.messages import load_readings
 
 # A day with fewer readings lacks too much of the daily rhythm for its mean to be comparable.
@@ -66,7 +67,7 @@ def split_at_shifts(readings: DataFrame, min_days: int = 7, max_cost_share: floa
         return means.map(lambda values: _segment_bounds(values, min_days, max_cost_share))
 
     start, end = F.col("start"), F.get("bounds", F.col("segment") + 1)
-    total = F.aggregate(F.slice("means", start + 1, end - start), F.lit(0.0), lambda so_far, mean: so_far + mean)
+    total = array_total(F.slice("means", start + 1, end - start))
     return (
         daily_means(readings)
         .withColumn("bounds", bounds_of("means"))

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import HOURS_PER_DAY, day_number, on_weekend
-from ridetally.functions.numbers import finite
+from ridetally.functions.numbers import clamp, finite
 from ridetally.operators.factors import Dimension, factor_product, fit_factors
 from ridetally.sources import folders
+from ridetally.sources.workspace import write_table
 
 Factors = dict[str, list[float]]
 
@@ -57,8 +58,7 @@ class DemandModel:
         folders.refuse_existing(spark, model_dir)
         factors = factors or _fit_shared_factors(readings)
         exposed = readings.withColumn("weather", weather_factor(factors))
-        _fit_rates(exposed).write.parquet(f"{model_dir}/rates")
-        rates = spark.read.schema(_RATES).parquet(f"{model_dir}/rates")
+        rates = write_table(_fit_rates(exposed), f"{model_dir}/rates")
         _fit_levels(exposed.join(rates, ["station_id", "slot"])).write.parquet(f"{model_dir}/levels")
         folders.write_note(spark, f"{model_dir}/factors", json.dumps(factors))
         return cls(spark, model_dir)
@@ -95,7 +95,7 @@ def with_features(readings: DataFrame) -> DataFrame:
 
 
 def weather_factor(factors: Factors) -> Column:
-    return factor_product(factors, {name: F.col(name) for name in factors if name != "slot"})
+    return factor_product({name: by_level for name, by_level in factors.items() if name != "slot"})
 
 
 def _weather_dimensions() -> dict[str, Dimension]:
@@ -108,7 +108,7 @@ def _weather_dimensions() -> dict[str, Dimension]:
 
 def _bands(value: Column, lowest: int, width: int, count: int) -> Dimension:
     """Levels 1 to `count` for equally wide bands, the outer two open-ended, and 0 for no usable value."""
-    place = F.least(F.greatest((value - lowest) / width, F.lit(0)), F.lit(count - 1))
+    place = clamp((value - lowest) / width, 0, count - 1)
     return Dimension(F.when(finite(value).isNotNull(), place.cast("int") + 1).otherwise(0), count + 1)
 
 
@@ -158,6 +158,8 @@ def _fit_levels(rated: DataFrame) -> DataFrame:
             F.sum("weather").alias("weather"),
             F.count("*").alias("readings"),
         )
+        # With a station's year in one task, a day's copies are added up again before they are shuffled.
+        .repartition("station_id", F.year(F.date_from_unix_date("day")))
         .withColumn("shift", F.explode(F.sequence(F.lit(-_LEVEL_REACH_DAYS), F.lit(_LEVEL_REACH_DAYS))))
         .groupBy("station_id", (F.col("day") + F.col("shift")).alias("day"))
         .agg((counted / expected).alias("level"), (F.sum("weather") / F.sum("readings")).alias("usual_weather"))

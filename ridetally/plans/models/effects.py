@@ -1,18 +1,18 @@
-"""Fitted effects that the plain means mix up: factors, slopes and temperature limits."""
+"""Fitted effects that the plain means mix up: factors for all stations, and slopes for each."""
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import HOURS_PER_DAY, WEEKDAY_NAMES
-from ridetally.functions.classes import NORMAL_FROM, NORMAL_THROUGH, TEMP_CLASSES, WIND_CLASSES, temp_class, wind_class
+from ridetally.functions.classes import TEMP_CLASSES, WIND_CLASSES, temp_class, wind_class
 from ridetally.functions.numbers import finite
 from ridetally.operators.factors import Dimension, fit_factors
 from ridetally.operators.messages import load_messages, load_readings
 
 SLOPES = {"t1": "temp_slope", "hum": "hum_slope", "wind_speed": "wind_slope"}
-LOWEST_LIMIT, HIGHEST_LIMIT = -30, 50
 
 
 def separate_factors(messages: DataFrame) -> DataFrame:
@@ -39,7 +39,9 @@ def separate_factors(messages: DataFrame) -> DataFrame:
         for name, factor, rows, counted, fitted in zip(names, fit.factors[dimension], *fit.margins[dimension])
         if rows
     ]
-    return stations.union(messages.sparkSession.createDataFrame(others, stations.schema))
+    if not others:
+        return stations
+    return stations.union(messages.sparkSession.createDataFrame(pa.table(list(zip(*others)), stations.columns)))
 
 
 def regress_on_weather(readings: DataFrame, min_readings: int = 100, penalty: float = 1.0) -> DataFrame:
@@ -83,74 +85,6 @@ def _solve(matrix: list[list[Column]], right: list[Column]) -> list[Column]:
     return [F.try_divide(right[0] - sum(entry * value for entry, value in zip(top, rest)), pivot), *rest]
 
 
-def learn_temperature_bands(messages: DataFrame) -> DataFrame:
-    """Per network: the two whole-degree limits whose three bands' means fit the counts best.
-
-    Only a temperature's position among the candidate limits matters: on one, or between two. So
-    rows are added up in at most 163 bins, and the fixed grid of limits is scored from running sums.
-    """
-    celsius = F.least(F.greatest(F.col("t1"), F.lit(LOWEST_LIMIT - 0.5)), F.lit(HIGHEST_LIMIT + 0.5))
-    network = Window.partitionBy("network_id")
-    rows, excess = F.col("rows"), F.col("excess")
-    overall_mean = F.sum("total").over(network) / F.sum(rows).over(network)
-    networks = (
-        messages.where(F.col("cnt").isNotNull() & finite(F.col("t1")).isNotNull())
-        .groupBy("network_id", (F.floor(celsius) + F.ceil(celsius)).alias("bin"))
-        .agg(F.count("*").alias("rows"), F.sum("cnt").alias("total"), F.var_pop("cnt").alias("variance"))
-        .withColumn("excess", F.col("total") - rows * overall_mean)
-        .groupBy("network_id")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(rows * F.col("variance") + excess * excess / rows).alias("scatter"),
-            F.sort_array(F.collect_list(F.struct("bin", "rows", "excess"))).alias("bins"),
-        )
-    )
-
-    limits = F.sequence(F.lit(LOWEST_LIMIT), F.lit(HIGHEST_LIMIT))
-    low, high = F.col("low"), F.col("high")
-    bands = [
-        (low["rows"], low["excess"]),
-        (high["rows"] - low["rows"], high["excess"] - low["excess"]),
-        (F.col("row_count") - high["rows"], -high["excess"]),
-    ]
-    explained = sum(F.zeroifnull(F.try_divide(off * off, size)) for size, off in bands)
-    is_standard = (low["limit"] == NORMAL_FROM) & (high["limit"] == NORMAL_THROUGH)
-    allowed_mse = F.when(F.least(*(size for size, _ in bands)) > 0, F.col("mse"))
-    # Errors that differ only by rounding are ties.
-    rounding = 1e-13 * F.col("scatter") / F.col("row_count")
-    return (
-        networks.withColumn("highs", F.transform(limits, lambda limit: _sums_through(limit, 2 * limit)))
-        .withColumn("low", F.explode(F.transform(limits, lambda limit: _sums_through(limit, 2 * limit - 1))))
-        .withColumn("high", F.explode("highs"))
-        .where(low["limit"] < high["limit"])
-        .withColumn("mse", F.greatest(F.col("scatter") - explained, F.lit(0.0)) / F.col("row_count"))
-        .withColumns(
-            {
-                "standard_mse": F.max(F.when(is_standard, F.col("mse"))).over(network),
-                "is_best": allowed_mse <= F.min(allowed_mse).over(network) + rounding,
-            }
-        )
-        .where("is_best")
-        .groupBy("network_id", "row_count", "standard_mse")
-        .agg(
-            F.min(
-                F.struct(low["limit"].alias("low_limit"), high["limit"].alias("high_limit"), F.col("mse").alias("learned_mse"))
-            ).alias("best")
-        )
-        .select("network_id", "row_count", "best.*", "standard_mse")
-    )
-
-
-def _sums_through(limit: Column, last_bin: Column) -> Column:
-    """`limit`, with the `rows` and `excess` of the bins up to `last_bin`."""
-    included = F.filter("bins", lambda entry: entry["bin"] <= last_bin)
-
-    def summed(name: str) -> Column:
-        return F.aggregate(included[name], F.lit(0.0), lambda so_far, value: so_far + value).alias(name)
-
-    return F.struct(limit.alias("limit"), summed("rows"), summed("excess"))
-
-
 def demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate effects of station, hour, weekday, temperature and wind on demand."""
     return separate_factors(load_messages(spark, data_dir))
@@ -159,8 +93,3 @@ def demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the rides that a degree, a point of humidity and a unit of wind add or cost."""
     return regress_on_weather(load_readings(spark, data_dir))
-
-
-def learned_temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per network, the two temperature limits that separate demand best, against the fixed ones."""
-    return learn_temperature_bands(load_messages(spark, data_dir))

@@ -1,4 +1,8 @@
-"""A week's forecast for each station without knowing the weather, tested on its last week."""
+"""A week's forecast for each station, made without knowing the weather.
+
+A station's *cutoff* is the last hour that its forecast may draw on. The range from `low` to `high`
+comes from a rehearsal: the errors of forecasting the week before the cutoff in the same way.
+"""
 
 from statistics import NormalDist
 
@@ -11,48 +15,57 @@ from ridetally.plans.models.demand import DemandModel, calendar_features, with_f
 from ridetally.sources.workspace import materialize, new_folder
 
 HORIZON_HOURS = HOURS_PER_WEEK
+# A station needs this many readings up to its cutoff to get a forecast.
+MIN_HISTORY = 2 * HOURS_PER_WEEK
+
 
+def forecast_next_week(readings: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """The 168 hours after each station's latest reading, with a range meant to hold `coverage` of the counts."""
+    return _forecast(_around_cutoffs(readings, held_back_hours=0), coverage)
 
-def forecast_last_week(readings: DataFrame, min_history: int = 2 * HOURS_PER_WEEK, coverage: float = 0.8) -> DataFrame:
-    """The last 168 hours of each station with `min_history` readings before them, forecast from those.
 
-    No station's last week enters any model. The range is meant to hold `coverage` of the counts: it
-    comes from the errors of forecasting the week before in the same way.
-    """
-    spark = readings.sparkSession
-    rows = materialize(with_features(readings), "features").withColumn("hour_no", hour_number(F.col("ts")))
-    cutoffs = materialize(rows.groupBy("station_id").agg((F.max("hour_no") - HORIZON_HOURS).alias("cutoff")), "cutoffs")
-    rows = materialize(
-        rows.join(cutoffs, "station_id").withColumn("ahead", F.col("hour_no") - F.col("cutoff")).drop("hour_no"), "aligned"
+def forecast_last_week(readings: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """The same forecast for each station's last 168 hours, which enter no model, beside their `actual` counts."""
+    rows = _around_cutoffs(readings, held_back_hours=HORIZON_HOURS)
+    actuals = rows.where(F.col("ahead") > 0).select(*HOUR_KEY, F.col("cnt").alias("actual"))
+    return (
+        _forecast(rows.where(F.col("ahead") <= 0), coverage)
+        .join(actuals, list(HOUR_KEY), "left")
+        .select(*HOUR_KEY, "actual", "baseline", "forecast", "low", "high")
     )
-    history, unknown_weather = rows.where(F.col("ahead") <= 0), F.lit(None)
 
+
+def _around_cutoffs(readings: DataFrame, held_back_hours: int) -> DataFrame:
+    """The stored features of each reading, with its station's `cutoff` and how many hours `ahead` of that it lies."""
+    rows, hour_no = materialize(with_features(readings), "features"), hour_number(F.col("ts"))
+    cutoffs = materialize(rows.groupBy("station_id").agg((F.max(hour_no) - held_back_hours).alias("cutoff")), "cutoffs")
+    return materialize(rows.join(cutoffs, "station_id").withColumn("ahead", hour_no - F.col("cutoff")), "aligned")
+
+
+def _forecast(history: DataFrame, coverage: float) -> DataFrame:
+    spark, unknown_weather = history.sparkSession, F.lit(None)
+    stations = materialize(_baselines(history).where(F.col("readings") >= MIN_HISTORY), "baselines")
     model = DemandModel.train(history, new_folder(spark, "demand_model"))
+
     is_older = F.col("ahead") <= -HORIZON_HOURS
-    rehearsal = DemandModel.train(history.where(is_older), new_folder(spark, "demand_model"), model.factors)
-    stations = materialize(_baselines(history).where(F.col("readings") >= min_history), "baselines")
+    rehearsal = DemandModel.train(history.where(is_older), new_folder(spark, "rehearsal_model"), model.factors)
     week_before = history.where(~is_older).join(stations, "station_id", "left_semi")
     below, above = _error_range(rehearsal.predict(week_before, unknown_weather), coverage)
 
+    baseline = F.coalesce(F.try_element_at("hourly_means", F.hour("ts")), "overall_mean")
     hours = (
         stations.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_HOURS))))
         .withColumn("ts", hour_at(F.col("cutoff") + F.col("ahead")))
-        .select(*HOUR_KEY, F.coalesce(F.try_element_at("hourly_means", F.hour("ts")), "overall_mean").alias("baseline"))
+        .select(*HOUR_KEY, baseline.alias("baseline"))
         .withColumns(calendar_features(is_holiday=F.lit(False)))
     )
-    actuals = rows.where(F.col("ahead") > 0).select(*HOUR_KEY, F.col("cnt").alias("actual"))
     forecast = F.col("predicted")
-    return (
-        model.predict(hours, unknown_weather)
-        .join(actuals, list(HOUR_KEY), "left")
-        .select(
-            *HOUR_KEY,
-            "actual",
-            "baseline",
-            forecast.alias("forecast"),
-            F.greatest(forecast + below * _spread(forecast), F.lit(0.0)).alias("low"),
-            (forecast + above * _spread(forecast)).alias("high"),
-        )
+    return model.predict(hours, unknown_weather).select(
+        *HOUR_KEY,
+        "baseline",
+        forecast.alias("forecast"),
+        F.greatest(forecast + below * _spread(forecast), F.lit(0.0)).alias("low"),
+        (forecast + above * _spread(forecast)).alias("high"),
     )
 
 
@@ -87,3 +100,8 @@ def _error_range(rehearsed: DataFrame, coverage: float) -> tuple[float, float]:
 def week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly rides a week ahead, with 80% ranges, beside what its last week brought."""
     return forecast_last_week(load_readings(spark, data_dir))
+
+
+def next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's hourly rides in the week after its latest reading, with 80% ranges."""
+    return forecast_next_week(load_readings(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import HOURS_PER_DAY, hour_at
+from ridetally.functions.numbers import array_total
 from ridetally.operators.messages import HOUR_KEY, load_readings
 from ridetally.operators.series import block_of, constant_runs, gaps, hourly_series, span_hours
 from ridetally.plans.models.demand import DemandModel, calendar_features, weather_factor, with_features
@@ -73,19 +74,26 @@ def _find_outages(rows: DataFrame) -> DataFrame:
     series = hourly_series(rows)
     silent = gaps(series).where(span_hours() > SHORT_GAP_HOURS).withColumns({"cnt": F.lit(0), "cause": F.lit("gap")})
     frozen = constant_runs(series, STUCK_HOURS).withColumn("cause", counter_fault())
-    stations = (
+    is_quiet = (F.col("cause") == "dead") & (array_total(F.transform("by_hour", _usual_rides)) < MIN_USUAL_IF_DEAD)
+    return frozen.union(silent.select(*frozen.columns)).join(_usual_days(rows), "station_id").where(~is_quiet)
+
+
+def _usual_days(rows: DataFrame) -> DataFrame:
+    """Per station: its latest network, and `by_hour` its mean count at each hour of the day."""
+    latest_network = F.max_by("network_id", "ts").alias("network_id")
+    return (
         rows.groupBy("station_id", F.hour("ts").alias("hour"))
-        .agg(F.avg("cnt").alias("mean"), F.max("ts").alias("ts"), F.max_by("network_id", "ts").alias("network_id"))
+        .agg(F.avg("cnt").alias("mean"), F.max("ts").alias("ts"), latest_network)
         .groupBy("station_id")
-        .agg(F.max_by("network_id", "ts").alias("network_id"), F.collect_list(F.struct("hour", "mean")).alias("by_hour"))
+        .agg(latest_network, F.collect_list(F.struct("hour", "mean")).alias("by_hour"))
     )
 
-    def add_hour(so_far: Column, usual: Column) -> Column:
-        before, through = (block_of(end - usual["hour"], HOURS_PER_DAY) for end in (F.col("first_hour") - 1, F.col("last_hour")))
-        return so_far + usual["mean"] * (through - before)
 
-    is_quiet = (F.col("cause") == "dead") & (F.aggregate("by_hour", F.lit(0.0), add_hour) < MIN_USUAL_IF_DEAD)
-    return frozen.union(silent.select(*frozen.columns)).join(stations, "station_id").where(~is_quiet)
+def _usual_rides(usual: Column) -> Column:
+    """The mean at one hour of the day, times how often that hour falls into the outage."""
+    before = block_of(F.col("first_hour") - 1 - usual["hour"], HOURS_PER_DAY)
+    through = block_of(F.col("last_hour") - usual["hour"], HOURS_PER_DAY)
+    return usual["mean"] * (through - before)
 
 
 def _hours_of(outages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetally.functions.numbers import clamp
 from ridetally.operators.messages import load_readings
 from ridetally.plans.models.demand import DemandModel, with_features
 from ridetally.sources.workspace import materialize, new_folder
@@ -63,7 +64,7 @@ def _fit_probability(examples: DataFrame, margins: list[Column], bound: float =
     Examples are counted on a grid first, so the optimizer's passes read a few thousand weighted
     rows. One imagined example at either end keeps the fit defined when there are few or none.
     """
-    features = [F.least(F.greatest(margin, F.lit(-bound)), F.lit(bound)) for margin in margins]
+    features = [clamp(margin, -bound, bound) for margin in margins]
     grid = examples.groupBy(
         F.array(*(F.rint(feature * 10) / 10 for feature in features)).alias("features"),
         F.col("is_busy").cast("double").alias("label"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import HOURS_PER_DAY
+from ridetally.functions.numbers import array_total
 from ridetally.operators.messages import load_readings
 from ridetally.operators.neighbours import nearest_neighbours
 from ridetally.sources.workspace import materialize
@@ -19,7 +20,7 @@ def daily_rhythms(readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("readings"), F.avg("cnt").alias("mean"))
         .groupBy("station_id")
         .agg(F.sum("readings").alias("readings"), means.alias("means"))
-        .withColumn("day", F.aggregate("means", F.lit(0.0), lambda so_far, mean: so_far + mean))
+        .withColumn("day", array_total("means"))
         .where((F.size("means") == HOURS_PER_DAY) & (F.col("day") > 0))
         .select("station_id", "readings", F.transform("means", lambda mean: mean / F.col("day")).alias("rhythm"))
     )
@@ -41,7 +42,7 @@ def cluster_stations(readings: DataFrame, clusters: int = 4, starts: int = 3) ->
     number = F.array_position(F.lit([cluster.label for cluster in found]).cast("array<int>"), F.col("label"))
     centres = F.lit([cluster.centre for cluster in found]).cast("array<array<double>>")
     squares = F.zip_with("rhythm", F.get(centres, F.col("cluster_no") - 1), lambda a, b: (a - b) * (a - b))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    distance = F.sqrt(array_total(squares))
     return labelled.withColumn("cluster_no", number.cast("int")).select(
         "station_id", "readings", "cluster_no", distance.alias("distance")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import HOURS_PER_DAY
-from ridetally.functions.fields import SEPARATOR, to_exact_time
+from ridetally.functions.fields import field_text, to_exact_time
 from ridetally.sources.tables import read_table
 
 
@@ -15,15 +15,13 @@ def audit_deliveries(lines: DataFrame, notes: DataFrame) -> DataFrame:
     the notes. The join is therefore small and even, however large a file is.
     """
     days = (
-        lines.select("file_id", to_exact_time(F.substring_index("line", SEPARATOR, 1)).alias("ts"))
+        lines.select("file_id", to_exact_time(field_text(F.col("line"), "timestamp")).alias("ts"))
         .groupBy("file_id", F.col("ts").cast("date").alias("day"))
         .agg(F.count("*").alias("lines"), F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(ts))"))).alias("hours"))
     )
     start, end = F.col("period_start"), F.col("period_end")
-    period_hours = (F.datediff(end, start) + 1).cast("bigint") * HOURS_PER_DAY
-    periods = notes.select(
-        "file_id", start, end, F.lit(True).alias("announced"), F.when(end >= start, period_hours).alias("expected_hours")
-    )
+    period_hours = F.when(end >= start, (F.datediff(end, start) + 1).cast("bigint") * HOURS_PER_DAY)
+    periods = notes.select("file_id", start, end, F.lit(True).alias("announced"), period_hours.alias("expected_hours"))
     inside = F.col("day").between(start, end)
     files = (
         days.join(periods, "file_id", "full")

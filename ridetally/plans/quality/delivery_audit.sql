@@ -5,7 +5,8 @@ coverage AS (
     SELECT
         file_id,
         24 * (period_end - period_start + 1) AS expected_hours,
-        count(DISTINCT date_trunc('hour', ts)) FILTER (CAST(ts AS DATE) BETWEEN period_start AND period_end) AS found_hours,
+        count(DISTINCT date_trunc('hour', ts))
+            FILTER (CAST(ts AS DATE) BETWEEN period_start AND period_end) AS found_hours,
         count(*) FILTER (CAST(ts AS DATE) NOT BETWEEN period_start AND period_end) AS outside_lines
     FROM ride_files LEFT JOIN parsed_lines USING (file_id)
     WHERE period_end >= period_start

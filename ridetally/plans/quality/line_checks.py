@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.functions.fields import FIELD_NAMES, is_data_line, split_fields
+from ridetally.functions.fields import FIELD_NAMES, may_be_bad, split_fields
 from ridetally.operators.lines import data_lines, with_labels
 from ridetally.plans.reports.definitions import REPORTS
 from ridetally.sources.tables import read_table
@@ -13,7 +13,7 @@ def judge_files(lines: DataFrame) -> DataFrame:
     """Per file and report: whether a strict run passes, and else how many lines fail and which is first."""
     verdicts = []
     for report in REPORTS:
-        bad_line = F.when(is_data_line(F.col("line")) & report.rejects(), F.col("line_no"))
+        bad_line = F.when(F.col("line").isNotNull() & report.rejects(), F.col("line_no"))
         verdicts.append(
             F.struct(
                 F.lit(report.name).alias("job"),
@@ -22,7 +22,9 @@ def judge_files(lines: DataFrame) -> DataFrame:
                 F.min(bad_line).alias("first_bad_line"),
             )
         )
-    per_file = with_labels(lines).groupBy("file_id").agg(F.array(*verdicts).alias("verdicts"))
+    # Other lines lose their text instead of their row, so that a faultless file still gets its verdicts.
+    doubtful = lines.withColumn("line", F.when(may_be_bad(F.col("line")), F.col("line")))
+    per_file = with_labels(doubtful).groupBy("file_id").agg(F.array(*verdicts).alias("verdicts"))
     return per_file.select("file_id", F.inline("verdicts"))
 
 

@@ -1,34 +1,35 @@
 """Files that a station sent more than once, which the reports would count twice.
 
-A file's content is its data lines in order. No file is ever gathered in one place:
+A file's content is its data lines in order. No file is ever gathered in one place; it is worked on
+in *pages* of at most 65,536 lines.
 
 1. A cheap checksum that ignores order is added up where the lines lie. A file whose checksum is
-   unique at its station has no copy, and that settles most files without shuffling a line.
+   unique at its station has no copy, which settles most files.
 2. The other files are told apart by a digest that combines the SHA-256 of every line together
    with its position.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetally.operators.groups import with_group_totals, with_weight_before
+from ridetally.operators.groups import with_group_totals
 from ridetally.operators.lines import data_lines
 from ridetally.sources.tables import read_table
 from ridetally.sources.workspace import materialize
 
-_LINES_PER_BAND = 65_536
+_LINES_PER_PAGE = 65_536
 # A digest is four words of 15 hex digits, 240 bits in all; such a word always fits a bigint.
 _DIGEST_WORDS, _WORD_DIGITS = 4, 15
+_FILE = ("file_id", "station_id", "received_at")
 
 
 def find_resends(lines: DataFrame) -> DataFrame:
     """Per file with data lines: the first file of its station with the same content, and their number."""
-    content = data_lines(lines)
-    files = materialize(_with_lookalikes(content), "file_lookalikes")
+    content = data_lines(lines).withColumn("page", F.floor(F.col("line_no") / _LINES_PER_PAGE))
+    files = materialize(_with_lookalikes(materialize(_checksums(content), "file_checksums")), "file_lookalikes")
     suspects = files.where(F.col("lookalikes") > 1)
-    digests = materialize(_digests(content.join(suspects, "file_id", "left_semi")), "file_digests")
     compared = with_group_totals(
-        suspects.join(digests, "file_id"),
+        suspects.join(materialize(_digests(content, suspects), "file_digests"), "file_id"),
         ["station_id", "data_lines", "digest"],
         "file_id",
         {"original": (F.min, F.struct("received_at", "file_id")), "copies": (F.sum, F.lit(1))},
@@ -44,30 +45,38 @@ def find_resends(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_lookalikes(content: DataFrame) -> DataFrame:
-    """One row per file, with the number of its station's files of the same length and checksum."""
-    files = content.groupBy("file_id", "station_id", "received_at").agg(
-        F.count("*").alias("data_lines"), F.bit_xor(F.xxhash64("line")).alias("checksum")
-    )
-    return with_group_totals(
-        materialize(files, "file_checksums"),
-        ["station_id", "data_lines", "checksum"],
-        "file_id",
-        {"lookalikes": (F.sum, F.lit(1))},
+def _checksums(content: DataFrame) -> DataFrame:
+    """One row per file, with the length of each of its `pages`; 32-bit line numbers allow 32,768 of them."""
+    return (
+        content.groupBy(*_FILE, "page")
+        .agg(F.count("*").alias("page_lines"), F.bit_xor(F.xxhash64("line")).alias("checksum"))
+        .groupBy(*_FILE)
+        .agg(
+            F.sum("page_lines").alias("data_lines"),
+            F.bit_xor("checksum").alias("checksum"),
+            F.collect_list(F.struct("page", "page_lines")).alias("pages"),
+        )
     )
 
 
-def _digests(content: DataFrame) -> DataFrame:
-    """One row per file, with a `digest` of its lines and their places among its data lines."""
-    line_no = F.col("line_no")
-    stored = materialize(content.select("file_id", "line_no", "line"), "suspect_lines")
-    placed = with_weight_before(stored, ["file_id"], line_no, F.floor(line_no / _LINES_PER_BAND), F.lit(1))
+def _with_lookalikes(files: DataFrame) -> DataFrame:
+    """Add the number of the station's files that have the same length and checksum."""
+    alike = ["station_id", "data_lines", "checksum"]
+    return with_group_totals(files, alike, "file_id", {"lookalikes": (F.sum, F.lit(1))})
+
+
+def _digests(content: DataFrame, files: DataFrame) -> DataFrame:
+    """For each of `files`, a `digest` of its lines and their places among its data lines."""
+    lines_before = F.sum("page_lines").over(Window.partitionBy("file_id").orderBy("page")) - F.col("page_lines")
+    pages = files.select("file_id", F.inline("pages")).withColumn("lines_before", lines_before)
+    place = F.col("lines_before") + F.row_number().over(Window.partitionBy("file_id", "page").orderBy("line_no"))
     words = (
         F.conv(F.substring("sha", 1 + word * _WORD_DIGITS, _WORD_DIGITS), 16, 10).cast("bigint")
         for word in range(_DIGEST_WORDS)
     )
     return (
-        placed.select("file_id", F.sha2(F.concat_ws(":", "weight_before", "line"), 256).alias("sha"))
+        content.join(pages, ["file_id", "page"])
+        .select("file_id", F.sha2(F.concat_ws(":", place, "line"), 256).alias("sha"))
         .groupBy("file_id")
         .agg(F.array(*(F.bit_xor(word) for word in words)).alias("digest"))
     )

@@ -5,7 +5,9 @@ WITH centred AS (
     QUALIFY count(*) OVER alike >= 8
 ),
 spread AS (
-    SELECT *, median(abs(cnt - median_count)) OVER (PARTITION BY station_id, hour(ts), isodow(ts) >= 6) AS median_deviation
+    SELECT
+        *,
+        median(abs(cnt - median_count)) OVER (PARTITION BY station_id, hour(ts), isodow(ts) >= 6) AS median_deviation
     FROM centred
 )
 SELECT *, (cnt - median_count) / greatest(median_deviation, 1) AS score

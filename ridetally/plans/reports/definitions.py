@@ -7,12 +7,12 @@ a row is counted once, where it lies. A *tally* is a report's group with its cou
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.operators.lines import any_null
+
 # Stands in a key column for "not broken down by this".
 ALL = "all"
 
@@ -72,10 +72,6 @@ def keys_of(reports: Sequence[Report]) -> list[str]:
     return list(dict.fromkeys(key for report in reports for key in report.keys))
 
 
-def any_null(*columns: str) -> Column:
-    return reduce(or_, map(F.isnull, columns))
-
-
 def group_struct(report: str, key1: Column, key2: Column) -> Column:
     values = (F.lit(report), key1, key2)
     return F.struct(*(value.alias(name) for name, value in zip(GROUP_COLUMNS, values)))

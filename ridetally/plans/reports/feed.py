@@ -1,9 +1,10 @@
-"""The six reports on the typed live feed instead of text files."""
+"""The reports on the typed live feed instead of text files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridetally.operators.messages import labelled_messages, load_messages
-from ridetally.plans.reports.definitions import REPORTS, mean_count, tally
+from ridetally.operators.messages import labelled_messages, load_messages, load_readings
+from ridetally.plans.reports.definitions import GROUP_COLUMNS, MEAN, REPORTS, TOTAL, mean_count, tally
 
 
 def report_messages(messages: DataFrame) -> DataFrame:
@@ -11,6 +12,30 @@ def report_messages(messages: DataFrame) -> DataFrame:
     return tally(labelled_messages(messages), REPORTS).select("*", mean_count())
 
 
+def report_with_errors(readings: DataFrame) -> DataFrame:
+    """The five reports of means, each mean with a `std_error`, which is null for a single station.
+
+    A station's hours resemble each other, so treating them as independent would make the means
+    look far too certain. The error is clustered instead: it comes from how far each station's
+    total lies from what the overall mean gives for its number of readings.
+    """
+    # With a station's month in one task, its readings are added up before the reports multiply them.
+    labelled = labelled_messages(readings).repartition("station_id", "month")
+    stations = tally(labelled, [report for report in REPORTS if report.measure == MEAN], by=["station_id"])
+    total, rows = F.col(TOTAL), F.col("row_count")
+    mean = F.sum(total) / F.sum(rows)
+    variance = F.var_pop(total) - 2 * mean * F.covar_pop(total, rows) + mean * mean * F.var_pop(rows)
+    error = F.sqrt(F.try_divide(F.greatest(variance, F.lit(0.0)), F.count("*") - 1)) / F.avg(rows)
+    return stations.groupBy(*GROUP_COLUMNS).agg(
+        F.count("*").alias("station_count"), F.sum(rows).alias("readings"), mean.alias(MEAN), error.alias("std_error")
+    )
+
+
 def feed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six reports over the live feed, in one pass."""
     return report_messages(load_messages(spark, data_dir))
+
+
+def report_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's reports of means with standard errors, to tell real differences from the mix of stations."""
+    return report_with_errors(load_readings(spark, data_dir))

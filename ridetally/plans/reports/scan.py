@@ -6,14 +6,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.operators.lines import data_lines, names_where, with_labels
+from ridetally.operators.lines import any_null, data_lines, names_where, with_labels
 from ridetally.plans.reports.definitions import (
     GROUP_COLUMNS,
     TALLY_SCHEMA,
     TOTAL,
     Report,
     added_up,
-    any_null,
     count_and_total,
     group_struct,
     into_groups,

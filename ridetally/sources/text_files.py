@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.fields import FIELD_NAMES, SEPARATOR
+from ridetally.sources.folders import publishing
 from ridetally.sources.workspace import scratch_folder
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -27,10 +28,11 @@ def with_source_file(text: DataFrame) -> DataFrame:
 
 
 def write_ride_files(lines: DataFrame, by: str, folder: str) -> None:
-    """Write `line` to one subfolder per value of `by`, in files that each start with the header."""
+    """Write `line` to a new folder with one subfolder per value of `by`; every file starts with the header."""
     # Only the CSV writer adds headers. To it, the whole line is one field, named like the header.
     named = lines.select(by, F.col("line").alias(SEPARATOR.join(FIELD_NAMES)))
-    named.write.partitionBy(by).csv(folder, sep="\t", header=True)
+    with publishing(lines.sparkSession, folder) as draft:
+        named.write.partitionBy(by).csv(draft, sep="\t", header=True)
 
 
 def as_file_text(line: Column) -> Column:

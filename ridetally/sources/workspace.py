@@ -1,13 +1,17 @@
 """Working space in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.sources import folders
 
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -15,6 +19,8 @@ def runs_locally(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's part of the checkpoint folder. Only a local session may leave that unset."""
+    if folder := _run_folder.get():
+        return folder
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -26,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path for output that outlives the call."""
+    """An unused path for files that a returned DataFrame still reads."""
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
@@ -35,9 +41,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
     return folders.temporary(spark, shared_folder(spark), purpose)
 
 
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Give the block's jobs a working folder of their own, and remove it when the block ends.
+
+    Their results read from that folder, so save them inside the block.
+    """
+    with scratch_folder(spark, "run") as folder:
+        token = _run_folder.set(folder)
+        try:
+            yield
+        finally:
+            _run_folder.reset(token)
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a new Parquet folder, and return the written rows."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once and continue from the written table, which outlives lost executors."""
-    spark = frame.sparkSession
-    path = new_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_table(frame, new_folder(frame.sparkSession, purpose))

@@ -101,16 +101,19 @@ class SurgeAlerts(StreamJob):
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         day = day_number(F.col("ts"))
         own_week = F.floor(day / DAYS_PER_WEEK)
+        own_count = F.when(F.col("slot") >= DAYS_PER_WEEK, F.col("cnt"))
         weeks = (
             messages.where(F.col("ts").isNotNull())
             .withColumn("week", F.explode(F.array(own_week, own_week + 1)))
             .withColumn("slot", day - _first_slot_day())
             .groupBy("station_id", F.hour("ts").alias("hour"), "week")
-            .agg(newest_count_per_slot(2 * DAYS_PER_WEEK).alias("counts"))
+            .agg(newest_count_per_slot(2 * DAYS_PER_WEEK).alias("counts"), F.max(own_count).alias("highest_ever"))
+            # A week that never had a high count has no alert to raise or to withdraw.
+            .where(F.col("highest_ever") >= SURGE_MIN_COUNT)
         )
         own_slots = F.sequence(F.lit(DAYS_PER_WEEK), F.lit(2 * DAYS_PER_WEEK - 1))
-        surges = weeks.withColumn("surges", F.array_compact(F.transform(own_slots, _surge_at))).drop("counts")
-        return {"alerts": publish_changes(surges, self.weeks, self.weeks.upsert)}
+        surges = F.array_compact(F.transform(own_slots, _surge_at)).alias("surges")
+        return {"alerts": publish_changes(weeks.select(*self.weeks.keys, surges), self.weeks, self.weeks.upsert)}
 
     def result(self) -> DataFrame:
         """The alerts that stand."""

@@ -1,4 +1,4 @@
-"""Tables kept current from the live feed. A batch costs what it brings, not what came before it."""
+"""Tables kept current from the live feed. No batch reads the messages of an earlier one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,21 +8,17 @@ from ridetally.functions.calendar import HOURS_PER_DAY, two_digits
 from ridetally.functions.numbers import array_total
 from ridetally.operators.messages import (
     counted_messages,
-    days_until_received,
+    is_late,
     newest_count_per_slot,
     ride_date,
     weather_classes,
 )
 from ridetally.plans.reports.definitions import MEAN, Report, added_up, mean_count, tally
-from ridetally.sources.tables import SCHEMAS
 from ridetally.sources.versioned import KeyedTable, VersionedTable
 from ridetally.streaming.inputs import MESSAGES, first_deliveries
 from ridetally.streaming.job import StreamJob, publish_changes
 from ridetally.streaming.replay import replay
 
-# A day is closed this many days after it began.
-DAYS_UNTIL_CLOSED = 2
-
 _WEATHER_REPORTS = (
     Report("temp", ("hour", "temp_category"), MEAN),
     Report("wind", ("hour", "wind_category"), MEAN),
@@ -70,27 +66,31 @@ class DailyTotals(StreamJob):
         super().__init__(spark, output_dir)
         schema = "station_id bigint, ride_date date, hours_counted bigint, total_count bigint"
         self.totals = KeyedTable(spark, f"{output_dir}/totals", schema, self._KEYS)
-        self.late = VersionedTable(spark, f"{output_dir}/late", SCHEMAS["ride_readings"])
+        self._late = f"{output_dir}/late"
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        is_late = days_until_received() >= DAYS_UNTIL_CLOSED
         counts = F.filter("counts", lambda count: count >= 0)
         totals = (
-            messages.where(~is_late)
+            messages.where(~is_late())
             .withColumn("slot", F.hour("ts"))
             .groupBy("station_id", ride_date())
             .agg(newest_count_per_slot(HOURS_PER_DAY).alias("counts"))
             .withColumns({"hours_counted": F.size(counts), "total_count": array_total(counts, "bigint")})
             .drop("counts")
         )
+        late = first_deliveries(messages.where(is_late()))
         return {
             "totals": publish_changes(totals, self.totals, self.totals.upsert),
-            "late": publish_changes(first_deliveries(messages.where(is_late)), self.late, self.late.append),
+            "late": late.writeStream.format("parquet").option("path", self._late),
         }
 
+    def late(self) -> DataFrame:
+        """The messages that came after their day was closed, each once."""
+        return self._read_appended(self._late, MESSAGES.schema())
+
     def result(self) -> DataFrame:
         """Every day with a message: its totals, and how many messages came too late for them."""
-        late = self.late.read().select("station_id", ride_date(), "reading_id")
+        late = self.late().select("station_id", ride_date(), "reading_id")
         return (
             self.totals.read()
             .unionByName(late, allowMissingColumns=True)

@@ -1,9 +1,11 @@
 """The kinds of input that streaming jobs read from a landing folder."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetally.sources.tables import SCHEMAS
@@ -45,17 +47,16 @@ COUNTS = MESSAGES.only("reading_id", "station_id", "ts", "cnt")
 CORRECTIONS = Input("count_corrections", "issued_at")
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs `update` mode.
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each message of a stream once, however far apart its deliveries are. Only its id is kept as state.
 
-    On a stream, `dropDuplicates` sends every copy of a row to the one task that holds its state,
-    whereas an aggregation combines copies before the shuffle. Batches are told apart by their
-    start time, which Spark records and uses again when it repeats a batch.
+    On a stream, `dropDuplicates` sends every copy to the one task that holds its state. So copies
+    are first combined where they lie, which turns a flood of them into a trickle.
     """
-    return (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    return messages.mapInArrow(_without_nearby_copies, messages.schema).dropDuplicates(["reading_id"])
+
+
+def _without_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        _, firsts = np.unique(chunk["reading_id"].to_numpy(), return_index=True)
+        yield chunk.take(firsts)

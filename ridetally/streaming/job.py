@@ -7,7 +7,9 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from ridetally.sources import folders
 from ridetally.sources.versioned import VersionedTable
 from ridetally.sources.workspace import runs_locally
 from ridetally.streaming.inputs import Input
@@ -63,14 +65,14 @@ class StreamJob(ABC):
             for query in running:
                 query.stop()
 
-
-def publish_changes(changes: DataFrame, table: VersionedTable, publish: Publisher) -> DataStreamWriter:
-    """A writer that hands each batch's new or changed rows to `publish`, as `once_per_batch` describes."""
-    return changes.writeStream.outputMode("update").foreachBatch(once_per_batch(table, publish))
+    def _read_appended(self, path: str, schema: StructType | str) -> DataFrame:
+        """The rows that the job has appended to a Parquet folder; none before its first batch."""
+        existing = [path] if folders.exists(self.spark, path) else []
+        return self.spark.read.schema(schema).parquet(*existing)
 
 
-def once_per_batch(table: VersionedTable, publish: Publisher) -> Publisher:
-    """A `foreachBatch` function for `publish`, whose last step must commit the batch id to `table`.
+def publish_changes(changes: DataFrame, table: VersionedTable, publish: Publisher) -> DataStreamWriter:
+    """A writer that hands each batch's new or changed rows to `publish`, which must commit the batch id to `table`.
 
     Spark repeats a batch if it stopped before noting its end. A repeat is still computed, because
     that is what saves the query's state, but it is not published again.
@@ -84,7 +86,7 @@ def once_per_batch(table: VersionedTable, publish: Publisher) -> Publisher:
         else:
             raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint; use a new output folder")
 
-    return sink
+    return changes.writeStream.outputMode("update").foreachBatch(sink)
 
 
 @contextmanager

@@ -6,13 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ridetally.plans.ingest.typed_rides import OUTPUT_COLUMNS, RIDES, route_lines
 from ridetally.plans.reports.definitions import COUNT_PER_HOUR, GROUP_COLUMNS, TALLY_SCHEMA, Report, added_up
-from ridetally.plans.reports.scan import QUARANTINE_SCHEMA, TALLIES, scan_lines
+from ridetally.plans.reports.scan import QUARANTINE_SCHEMA, TALLIES, save_scan
 from ridetally.sources import folders
-from ridetally.sources.routed import KIND, QUARANTINE
-from ridetally.sources.tables import SCHEMAS
+from ridetally.sources.routed import KIND, QUARANTINE, route_folder
 from ridetally.sources.versioned import MONTH_COLUMNS, VersionedTable
 from ridetally.streaming.inputs import LINES, TEXT_FILES
-from ridetally.streaming.job import StreamJob, once_per_batch, publish_changes
+from ridetally.streaming.job import StreamJob, publish_changes
 from ridetally.streaming.replay import replay
 
 
@@ -25,7 +24,7 @@ class LiveReport(StreamJob):
         super().__init__(spark, output_dir)
         self.report = report
         self.tallies = VersionedTable(spark, f"{output_dir}/{TALLIES}", TALLY_SCHEMA)
-        self.quarantine = VersionedTable(spark, f"{output_dir}/{QUARANTINE}", f"source_file string, {QUARANTINE_SCHEMA}")
+        self._scans = f"{output_dir}/scans"
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         return {TALLIES: publish_changes(lines, self.tallies, self._publish)}
@@ -34,15 +33,18 @@ class LiveReport(StreamJob):
         rows = self.report.result(self.tallies.read(), by=["row_count"])
         return rows.select(*self.report.keys, F.col("row_count").alias("line_count"), self.report.measure)
 
+    def quarantine(self) -> DataFrame:
+        """The lines that the report left out, each with the `batch` that brought it."""
+        schema = f"source_file string, {QUARANTINE_SCHEMA}, batch bigint, {KIND} string"
+        return self._read_appended(self._scans, schema).where(F.col(KIND) == QUARANTINE).drop(KIND)
+
     def _publish(self, lines: DataFrame, batch_id: int) -> None:
-        scanned = scan_lines(lines, [self.report]).persist()
-        try:
-            once_per_batch(self.quarantine, self.quarantine.append)(scanned.where(F.col(KIND) == QUARANTINE), batch_id)
-            stored = self.tallies.read()
-            arrived = scanned.where(F.col(KIND) == TALLIES).select(*stored.columns)
-            self.tallies.replace(stored.union(arrived).groupBy(*GROUP_COLUMNS).agg(*added_up()), batch_id)
-        finally:
-            scanned.unpersist()
+        scan_dir = f"{self._scans}/batch={batch_id}"
+        if not folders.exists(self.spark, scan_dir):
+            with folders.publishing(self.spark, scan_dir) as draft:
+                save_scan(lines, [self.report], draft)
+        arrived = self.spark.read.schema(TALLY_SCHEMA).parquet(route_folder(scan_dir, TALLIES))
+        self.tallies.replace(self.tallies.read().union(arrived).groupBy(*GROUP_COLUMNS).agg(*added_up()), batch_id)
 
 
 class LineIngest(StreamJob):
@@ -63,10 +65,8 @@ class LineIngest(StreamJob):
 
     def stored(self, kind: str) -> DataFrame:
         """The committed rows of the typed table (`rides`) or of the `quarantine`."""
-        rows = route_lines(self.spark.createDataFrame([], SCHEMAS["ride_lines"]))
-        if folders.exists(self.spark, self.path):
-            rows = self.spark.read.schema(rows.schema).parquet(self.path)
-        return rows.where(F.col(KIND) == kind).select(*OUTPUT_COLUMNS[kind])
+        schema = route_lines(self.spark.createDataFrame([], LINES.schema())).schema
+        return self._read_appended(self.path, schema).where(F.col(KIND) == kind).select(*OUTPUT_COLUMNS[kind])
 
     def result(self) -> DataFrame:
         """Per file: how many of its lines each output holds, and the accepted lines' total."""

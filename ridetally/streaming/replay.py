@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.operators.arrivals import DEFAULT_PERIODS, arrival_periods
+from ridetally.operators.arrivals import BACKFILL_DELIVERIES, delivery_number
 from ridetally.sources import folders
 from ridetally.sources.tables import read_table
 from ridetally.sources.text_files import as_file_text
@@ -13,7 +13,7 @@ from ridetally.streaming.job import StreamJob
 
 
 def replay(
-    spark: SparkSession, data_dir: str, job_type: type[StreamJob], deliveries: int = DEFAULT_PERIODS
+    spark: SparkSession, data_dir: str, job_type: type[StreamJob], deliveries: int = BACKFILL_DELIVERIES
 ) -> DataFrame:
     """The result of a new job that gets the archive in several deliveries and stops after each."""
     job = job_type(spark, new_folder(spark, job_type.__name__))
@@ -32,8 +32,7 @@ def replay(
 
 def _pack(rows: DataFrame, source: Input, folder: str, deliveries: int) -> None:
     """Write one subfolder of files per delivery, in a single pass."""
-    periods = arrival_periods(rows, source.arrival_column, deliveries)
-    delivery = F.coalesce(*(F.when(in_period, number) for number, in_period in enumerate(periods)))
+    delivery = delivery_number(rows, source.arrival_column, deliveries)
     content = [as_file_text(F.col("line")).alias("line")] if source.as_text else source.schema().names
     writer = rows.select(*content, delivery.alias("delivery")).write.partitionBy("delivery")
     writer.save(folder, format="text" if source.as_text else "parquet")

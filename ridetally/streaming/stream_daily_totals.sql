@@ -7,7 +7,9 @@ WITH sent AS (
     WHERE ts IS NOT NULL
 ),
 judged AS (
-    SELECT *, NOT is_late AND cnt >= 0 AND reading_id = max(reading_id) OVER (PARTITION BY station_id, ts, is_late) AS counts
+    SELECT
+        *,
+        NOT is_late AND cnt >= 0 AND reading_id = max(reading_id) OVER (PARTITION BY station_id, ts, is_late) AS counts
     FROM sent
 )
 SELECT

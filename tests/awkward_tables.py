@@ -19,9 +19,12 @@ _TIMES = (
     "2024-03-05 |2024-03-05  07:00:00|2023-02-29 08:00:00|2024-02-29 08:00:00|2024-13-01 08:00:00|"
     "2024-03-05 24:00:00|2024-03-05 23:59:60|2024-03-05 07:00:00.5| 2024-03-05 07:00:00|2024-03-05 :00|2024--05 9|"
     "2024-03|12024-03-05 07:00:00|2024-03-05x|1500-03-01 00:00:00|0000-01-01 00:00:00|1969-12-31 23:00:00||"
-    f"unknown|a-(b (c)|x-é 雨|x-🚲 🚲|x-～ ～|Timestamp|{BOM}2024-03-05 07:00:00|2024-03-05 07:00:00{LINE_SEPARATOR}"
+    "unknown|a-(b (c)|x-é 雨|x-🚲 🚲|x-～ ～|Timestamp|"
+    f"{BOM}2024-03-05 07:00:00|2024-03-05 07:00:00{LINE_SEPARATOR}"
+).split("|")
+_COUNTS = (
+    f'0|+7|007|-1|-0|{INT_MAX}|{INT_MAX + 1}|{-INT_MAX - 1}|5.0| 5|5 |"5"||n/a|٥|1e1|+|5{LINE_SEPARATOR}'
 ).split("|")
-_COUNTS = f'0|+7|007|-1|-0|{INT_MAX}|{INT_MAX + 1}|{-INT_MAX - 1}|5.0| 5|5 |"5"||n/a|٥|1e1|+|5{LINE_SEPARATOR}'.split("|")
 _NUMBERS = (
     "9.99|10|20|20.01|12|12.|12.01|18|18.01|.5|.|1e1|1E+400|1e|-0.9|-1|0.9|3.99|4| 2.0 |NaN|-NaN|nan|Infinity|"
     "-Infinity|inf|1.0d|0x1p3|1_0|−3.0|| |calm"
@@ -59,7 +62,8 @@ def _lines(random: Random) -> list[dict]:
         damaged = ["", " ", HEADER, "timestamps", text[: random.randrange(len(text))], f"{text},,{'雨,' * 900}"]
         return random.choice(damaged) if random.random() < 0.1 else text
 
-    arrivals = [datetime(2023, 3, 31, 23, 59, 59), datetime(2023, 4, 1), datetime(2024, 3, 31, 1, 30), datetime(2024, 8, 1)]
+    arrivals = [datetime(2023, 3, 31, 23, 59, 59), datetime(2023, 4, 1)]
+    arrivals += [datetime(2024, 3, 31, 1, 30), datetime(2024, 8, 1)]
     rows = []
     for file_id in range(1, 41):
         text = [line(hour) for hour in range(random.choice([1, 24, 72]))]
@@ -67,7 +71,8 @@ def _lines(random: Random) -> list[dict]:
 
     day = [ride_line(datetime(2024, 3, 30) + hour * HOUR, hour) for hour in range(24)]
     a, b = day[:2]
-    near_copies = [day, [HEADER, *day], [*day[:5], "", HEADER, *day[5:]], day[::-1], [a, a], [b, b], [a, b], [b, a], [a, b]]
+    near_copies = [day, [HEADER, *day], [*day[:5], "", HEADER, *day[5:]], day[::-1]]
+    near_copies += [[a, a], [b, b], [a, b], [b, a], [a, b]]
     for file_id, text in enumerate(near_copies, start=41):
         rows += file_rows(file_id, text, arrivals[file_id % 2], station_id=9)
     rows += file_rows(50, day, arrivals[0], station_id=10)
@@ -79,7 +84,8 @@ def _lines(random: Random) -> list[dict]:
 
 def _dispatch_notes(random: Random) -> list[dict]:
     first = date(2024, 3, 30)
-    periods = [(first, first), (first, first + 2 * DAY), (first + DAY, first + DAY), (first, first - DAY), (None, first)]
+    periods = [(first, first), (first, first + 2 * DAY), (first + DAY, first + DAY)]
+    periods += [(first, first - DAY), (None, first)]
     return [
         dict(file_id=file_id, station_id=1, file_name="rides.csv", period_start=start, period_end=end)
         for file_id in range(5, 65)
@@ -128,7 +134,8 @@ def _messages(random: Random) -> list[dict]:
     rows += [one(20, datetime(2024, 1, 1) + hour * HOUR, INT_MAX - hour % 2) for hour in range(30)]
     rows += [one(21, datetime(2024, 1, 1) + hour * HOUR, 0) for hour in range(200)]
     rows += [one(22, datetime(2024, 1, 1), 0), one(1, datetime(2000, 1, 1), 4) | dict(received_at=datetime(2024, 1, 1))]
-    rows += [message(None, 5, station_id=23, network_id=103), message(datetime(2024, 1, 1), -1, station_id=24, network_id=104)]
+    rows += [message(None, 5, station_id=23, network_id=103)]
+    rows += [message(datetime(2024, 1, 1), -1, station_id=24, network_id=104)]
     rows += random.choices(rows, k=200)
     random.shuffle(rows)
     return rows
@@ -164,7 +171,7 @@ def _stations() -> list[dict]:
 
 
 def _holidays() -> list[dict]:
-    days = [date(2023, 12, 25), date(2023, 12, 25), date(2023, 12, 25), date(2024, 1, 1), date(2024, 3, 31), date(1970, 1, 1)]
+    days = [date(2023, 12, 25)] * 3 + [date(2024, 1, 1), date(2024, 3, 31), date(1970, 1, 1)]
     names = ["Noël", "NOEL", None, None, "Spring", "New Year"]
     return [
         dict(network_id=network_id, holiday_on=day, holiday_name=name)

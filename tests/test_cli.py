@@ -4,6 +4,7 @@ from ridetally.cli import main
 from ridetally.jobs import JOBS
 from ridetally.plans.ingest.compaction import CompactedFeed
 from ridetally.plans.ingest.corrected_counts import CorrectedCounts
+from ridetally.stores import STORES
 from ridetally.streaming.lines import LiveReport
 from tests.builders import DAY, MONDAY, correction, file_rows, hourly, message, ride_line, tuples, write_tables
 
@@ -50,7 +51,7 @@ def test_run_saves_a_jobs_rows(spark, tables, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "gap_hours", "cnt_before", "cnt_after") == [(1, 4, 6)]
 
 
-@pytest.mark.parametrize("name", ["typed_rides", "network_reports", "text_export", "file_counts", "temp_editions"])
+@pytest.mark.parametrize("name", STORES)
 def test_store_writes_into_the_given_folder(spark, tables, tmp_path, name):
     main(["store", name, tables, str(tmp_path / "store")])
     assert list(tmp_path.glob("store/**/part-*"))

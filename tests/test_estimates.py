@@ -26,12 +26,7 @@ def test_percentiles_are_counts_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_coverage_is_close_at_every_level(spark, data_dir):
-    exact = """
-        SELECT coalesce(network, 'all') AS network, coalesce(month, 'all') AS month, count(*) AS row_count,
-               count(DISTINCT station_id) AS station_count, count(DISTINCT (station_id, ts)) AS station_hours
-        FROM (SELECT *, CAST(network_id AS VARCHAR) AS network, strftime(ts, '%Y-%m') AS month FROM ride_readings)
-        WHERE ts IS NOT NULL
-        GROUP BY CUBE (network, month)"""
+    exact = statement("exact_coverage")
     expected, found = (
         table.to_pandas().set_index(["network", "month"]).sort_index()
         for table in (run_sql(exact, data_dir), estimates.approx_coverage(spark, data_dir).toArrow())
@@ -42,7 +37,9 @@ def test_coverage_is_close_at_every_level(spark, data_dir):
 
 def test_summaries_stay_small_and_ignore_repeats(spark):
     messages = spark.range(200_000, numPartitions=1).select(
-        F.lit(1).alias("network_id"), F.col("id").alias("station_id"), F.lit("2024-01-01").cast("timestamp_ntz").alias("ts")
+        F.lit(1).alias("network_id"),
+        F.col("id").alias("station_id"),
+        F.lit("2024-01-01").cast("timestamp_ntz").alias("ts"),
     )
     summaries = estimates.summarize_coverage(messages)
     assert len(summaries.first().hour_sketch) < 17_000

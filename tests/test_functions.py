@@ -37,7 +37,11 @@ CASES = {
         {"2015-01-04 03:00:00": "03", "2015-1-4 3:00": "3", "2015-01-04 19": "19", "a b c": "b"},
         ["2015-01-04", "2015-01-04 ", "2015-01-04  03:00", "2015-01-04T03:00:00"],
     ),
-    fields.month_text: ("string", {"2015-01-04": "01", "2015-1-4": "1", "2015-13": "13"}, ["04/01/2015", "2015-", "a--b"]),
+    fields.month_text: (
+        "string",
+        {"2015-01-04": "01", "2015-1-4": "1", "2015-13": "13", "-1-": "1"},
+        ["04/01/2015", "2015-", "a--b"],
+    ),
     classes.temp_class: (
         "double",
         {-5.0: "cold", 9.99: "cold", 10.0: "normal", 20.0: "normal", 20.01: "warm", nan: "warm"},

@@ -8,7 +8,7 @@ import pytest
 from ridetally.operators.messages import current_readings
 from ridetally.plans.ingest.compaction import CompactedFeed
 from ridetally.plans.ingest.corrected_counts import CorrectedCounts
-from ridetally.plans.ingest.export import export_readings
+from ridetally.plans.ingest.export import as_lines, export_readings
 from ridetally.plans.ingest.file_counts import FileCounts
 from ridetally.plans.ingest.typed_rides import save_typed_rides
 from ridetally.plans.reports.definitions import COUNT_PER_HOUR
@@ -116,12 +116,12 @@ def test_exported_files_have_headers_and_feed_the_reports(spark, tmp_path):
     readings = current_readings(frame(spark, "ride_readings", [*hourly([1, 2, 3]), odd]))
     output = tmp_path / "export"
     with setting(spark, "spark.sql.files.maxRecordsPerFile", "2"):
-        exported = export_readings(readings, str(output))
+        export_readings(readings, str(output))
 
     files = {path: path.read_text().splitlines() for path in output.glob("network_id=*/part-*")}
     assert len(files) == 3 and {lines[0] for lines in files.values()} == {HEADER}
     written = sorted((int(path.parent.name[11:]), line) for path, lines in files.items() for line in lines[1:])
-    assert written == tuples(exported, "network_id", "line")
+    assert written == tuples(as_lines(readings), "network_id", "line")
     assert written[0] == (7, "2024-03-31 01:00:00,5,0.0,-3.5,,5.0,1.0,0.0,0.0,")
 
     totals = run_report(spark, COUNT_PER_HOUR, str(output), str(tmp_path / "report"), strict=True)

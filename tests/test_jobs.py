@@ -4,7 +4,12 @@ import pytest
 
 from ridetally.jobs import JOBS
 from ridetally.sql import has_statement
+from tests.builders import setting
 from tests.comparison import assert_matches_sql
+from tests.physical_plans import plan_of, written_plans
+
+# All pairs, a broadcast that Spark has not judged small, and Python row by row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastExchange", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, JOBS)))
@@ -13,5 +18,9 @@ def test_result_equals_the_sql_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_plans_can_scale_and_empty_tables_give_no_rows(spark, empty_dir, name):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), written_plans() as plans:
+        result = JOBS[name](spark, empty_dir)
+        plans.append(plan_of(result))
+        assert result.collect() == []
+    assert [step for step in UNSCALABLE_STEPS for plan in plans if step in plan] == []

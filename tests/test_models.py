@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ridetally.plans.models import daily_levels, decomposition, effects, rhythms
+from ridetally.plans.models import daily_levels, decomposition, effects, rhythms, temperature_bands
 from ridetally.sql import statement
 from tests.builders import DAY, HOUR, MONDAY, frame, hourly, message, tuples, write_tables
 from tests.comparison import assert_has_rows, readings_of, run_sql
@@ -69,7 +69,7 @@ def test_equally_good_temperature_limits_go_to_the_lowest(spark):
     steps = [message(MONDAY, cnt, t1=t1) for t1, cnt in [(2.5, 1), (4.0, 1), (9.0, 7), (12.0, 7), (15.5, 3)]]
     flat = [message(MONDAY, 5, t1=t1, network_id=101) for t1 in (-40.0, 0.0, 1.0, 2.0)]
     two_values = [message(MONDAY, 5, t1=t1, network_id=102) for t1 in (0.0, 30.0)]
-    bands = effects.learn_temperature_bands(frame(spark, "ride_readings", steps + flat + two_values))
+    bands = temperature_bands.learn_temperature_bands(frame(spark, "ride_readings", steps + flat + two_values))
     assert_has_rows(bands, [(100, 5, 5, 12, 0.0, 6.4), (101, 4, -30, 0, 0.0, 0.0)])
 
 
@@ -98,7 +98,8 @@ def test_level_shifts_equal_an_exact_search(spark, data_dir):
         return sum(value * value for value in values) - sum(values) ** 2 / len(values)
 
     def segments(dates, values):
-        left, cut = min(((cost(values[:cut]) + cost(values[cut:]), cut) for cut in range(7, len(values) - 6)), default=(0, 0))
+        cuts = [(cost(values[:cut]) + cost(values[cut:]), cut) for cut in range(7, len(values) - 6)]
+        left, cut = min(cuts, default=(0, 0))
         if cut and left < Fraction(7, 10) * cost(values):
             return segments(dates[:cut], values[:cut]) + segments(dates[cut:], values[cut:])
         return [(dates[0], dates[-1], len(values), float(mean(values)))]
@@ -173,6 +174,6 @@ def test_clusters_are_tight_stable_and_numbered_by_station(spark, sample_dir):
 
 def test_fewer_distinct_rhythms_give_fewer_clusters(spark):
     days = {5: range(24), 3: [1] * 24, 8: [4] * 24, 9: [0] * 24, 10: [1] * 23}
-    messages = [row for station_id, counts in days.items() for row in hourly(counts, MONDAY + HOUR, station_id=station_id)]
+    messages = [row for station, counts in days.items() for row in hourly(counts, MONDAY + HOUR, station_id=station)]
     found = rhythms.cluster_stations(frame(spark, "ride_readings", messages))
     assert_has_rows(found, [(3, 24, 1, 0.0), (5, 24, 2, 0.0), (8, 24, 1, 0.0)])

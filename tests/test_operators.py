@@ -1,6 +1,7 @@
 """The operators that split large groups, against versions that take a group whole."""
 
 from itertools import groupby, pairwise
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -51,7 +52,8 @@ def long_series():
         hour = -2 * BLOCK_HOURS - station_id
         while hour < 3 * BLOCK_HOURS:
             to_edge = -hour % BLOCK_HOURS
-            length, cnt = random.choice([1, 4, 7, 8, to_edge, max(to_edge - 4, 1), 2 * BLOCK_HOURS]), random.randrange(2)
+            length = random.choice([1, 4, 7, 8, to_edge, max(to_edge - 4, 1), 2 * BLOCK_HOURS])
+            cnt = random.randrange(2)
             rows += [(station_id, hour + step, cnt) for step in range(length)]
             hour += length + random.choice([0, 0, 0, 1, 3, BLOCK_HOURS])
     return rows
@@ -68,8 +70,9 @@ def test_gaps_are_found_across_blocks(spark, long_series):
 
 def test_runs_are_joined_across_blocks(spark, long_series):
     expected = []
-    for (station_id, _, cnt), run in groupby(enumerate(long_series), lambda item: (item[1][0], item[1][1] - item[0], item[1][2])):
-        hours = [hour for _, (_, hour, _) in run]
+    keyed = [((station_id, hour - place, cnt), hour) for place, (station_id, hour, cnt) in enumerate(long_series)]
+    for (station_id, _, cnt), run in groupby(keyed, itemgetter(0)):
+        hours = [hour for _, hour in run]
         if len(hours) >= 8:
             expected.append((station_id, hours[0], hours[-1], cnt))
     series = spark.createDataFrame(long_series, "station_id int, hour_no long, cnt int")
@@ -77,7 +80,8 @@ def test_runs_are_joined_across_blocks(spark, long_series):
 
 
 def test_short_gaps_are_filled_across_blocks(spark):
-    readings = frame(spark, "ride_readings", [message(EPOCH + hour * HOUR, cnt) for hour, cnt in [(-1, 0), (6, 14), (14, 1)]])
+    counts = {-1: 0, 6: 14, 14: 1}
+    readings = frame(spark, "ride_readings", [message(EPOCH + hour * HOUR, cnt) for hour, cnt in counts.items()])
     assert tuples(interpolate_gaps(readings), "ts", "rides", "is_filled") == [
         *((EPOCH + hour * HOUR, 2.0 * (hour + 1), 0 <= hour < 6) for hour in range(-1, 7)),
         (EPOCH + 14 * HOUR, 1.0, False),

@@ -34,7 +34,8 @@ def with_other_counts(readings, where):
 def test_every_held_out_reading_is_predicted(spark, awkward_dir):
     training, held_out = split_days(awkward_dir)
     found = in_order(prediction.demand_model(spark, awkward_dir))
-    baseline = held_out.join(training.groupby(["station_id", "hour"]).cnt.mean().rename("usual"), ["station_id", "hour"])
+    usual = training.groupby(["station_id", "hour"]).cnt.mean().rename("usual")
+    baseline = held_out.join(usual, ["station_id", "hour"])
     assert found[[*KEY, "cnt"]].values.tolist() == held_out[[*KEY, "cnt"]].values.tolist()
     assert np.allclose(found.baseline, baseline.usual.fillna(training.cnt.mean()))
     assert np.isfinite(found.predicted).all() and (found.predicted >= 0).all()
@@ -45,9 +46,11 @@ def test_predictions_beat_the_baseline_without_seeing_held_out_counts(spark, sam
     assert (found.predicted - found.cnt).abs().mean() <= 0.85 * (found.baseline - found.cnt).abs().mean()
 
     changed = with_other_counts(load_readings(spark, sample_dir), F.dayofmonth("ts") % 5 == 0)
-    assert np.allclose(in_order(prediction.predict_held_out(changed, str(tmp_path / "model"))).predicted, found.predicted)
+    again = in_order(prediction.predict_held_out(changed, str(tmp_path / "model")))
+    assert np.allclose(again.predicted, found.predicted)
 
-    stranger = frame(spark, "ride_readings", [message(MONDAY + 8 * HOUR, 0, station_id=-1, t1=float("nan"), wind_speed=None)])
+    unknown = message(MONDAY + 8 * HOUR, 0, station_id=-1, t1=float("nan"), wind_speed=None)
+    stranger = frame(spark, "ride_readings", [unknown])
     assert 5 < DemandModel(spark, str(tmp_path / "model")).predict(with_features(stranger)).first().predicted < 200
 
 
@@ -102,6 +105,17 @@ def test_forecasts_beat_the_baseline_without_seeing_the_last_week(spark, sample_
     assert np.allclose(again[["low", "forecast", "high"]], found[["low", "forecast", "high"]])
 
 
+def test_next_week_continues_a_known_pattern(spark):
+    hours = np.arange(5 * 168)
+    usual = (5 + hours % 24 * 4) * np.where(hours % 168 < 120, 1.0, 0.4)
+    counts = np.random.default_rng(8).poisson(usual)
+    too_short = hourly([5] * 335, station_id=2)
+    found = in_order(forecast.forecast_next_week(frame(spark, "ride_readings", hourly(counts[:-168]) + too_short)))
+    assert found[KEY].values.tolist() == [[1, MONDAY + hour * HOUR] for hour in hours[-168:].tolist()]
+    assert (found.forecast - usual[-168:]).abs().mean() < 0.25 * (found.baseline - usual[-168:]).abs().mean()
+    assert 0.7 <= pd.Series(counts[-168:]).between(found.low, found.high).mean() <= 0.9
+
+
 def test_hidden_days_are_estimated_better_than_by_hourly_means(spark, sample_dir):
     readings = readings_of(sample_dir).assign(hour=lambda rows: rows.ts.dt.hour)
     shown = readings[(readings.ts.dt.day + readings.station_id) % 10 != 0]
@@ -111,7 +125,8 @@ def test_hidden_days_are_estimated_better_than_by_hourly_means(spark, sample_dir
     is_shown = (F.dayofmonth("ts") + F.col("station_id")) % 10 != 0
     found = outages.estimate_outages(load_readings(spark, sample_dir).where(is_shown)).toPandas()
     found = found[found.outage_hours == 24].join(days[days.hours == 24], ["station_id", "outage_start"], "inner")
-    errors = pd.DataFrame(dict(model=found.uncounted_rides, plain=found.station_id.map(usual))).sub(found.rides, axis=0).abs()
+    estimates = pd.DataFrame(dict(model=found.uncounted_rides, plain=found.station_id.map(usual)))
+    errors = estimates.sub(found.rides, axis=0).abs()
     assert len(found) > 40 and found.uncounted_rides.sum() == pytest.approx(found.rides.sum(), rel=0.1)
     assert errors.model.sum() < errors.plain.sum()
     assert errors.model[found.peer_hours > 0].sum() < 0.7 * errors.plain[found.peer_hours > 0].sum()

@@ -57,8 +57,8 @@ def test_totals_are_saved_in_one_file_sorted_as_text(spark, tmp_path):
 
 def test_means_are_saved_as_nested_pairs_with_flags_as_written(spark, tmp_path):
     sunday = "2015-01-04 00:00:00"
-    source = write_input(tmp_path, ride_line(sunday, 1165), ride_line(sunday, 1166), ride_line(sunday, 3, is_holiday="0"))
-    run_report(spark, AVG_PER_DAY_HOLIDAY, source, str(tmp_path / "out"))
+    lines = [ride_line(sunday, 1165), ride_line(sunday, 1166), ride_line(sunday, 3, is_holiday="0")]
+    run_report(spark, AVG_PER_DAY_HOLIDAY, write_input(tmp_path, *lines), str(tmp_path / "out"))
     assert saved_lines(tmp_path / "out") == ["((Sunday,0),3.0)", "((Sunday,0.0),1165.5)"]
 
 

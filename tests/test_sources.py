@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from ridetally.sources.versioned import KeyedTable, MonthlyTable, VersionedTable
-from ridetally.sources.workspace import materialize, scratch_folder, shared_folder
+from ridetally.sources.workspace import materialize, scratch_folder, shared_folder, tidy_run
 from tests.builders import stopping_at_commit, tuples
 
 
@@ -60,6 +60,15 @@ def test_working_files_lie_in_the_checkpoint_folder(spark):
     assert folder.startswith(root) and not Path(folder).exists()
 
 
+def test_a_tidy_run_removes_its_own_working_files_only(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with tidy_run(spark):
+        folder = Path(shared_folder(spark))
+        assert all(str(folder) in file for file in materialize(earlier, "numbers").inputFiles())
+    assert not folder.exists() and shared_folder(spark) == str(folder.parent)
+    assert earlier.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -110,7 +110,7 @@ def test_a_live_report_keeps_each_bad_line_once(spark, tmp_path):
     with stopping_at_commit(job.tallies):
         site.run(job)
     assert site.deliver(file_rows(2, [ride_line(cnt=5)])) == [("08", 2, 9)]
-    assert tuples(site.job().quarantine.read(), "line", "row_count") == [("broken", 1)]
+    assert tuples(site.job().quarantine(), "line", "row_count") == [("broken", 1)]
 
 
 def test_a_day_closes_48_hours_after_it_began(spark, tmp_path):
@@ -119,7 +119,7 @@ def test_a_day_closes_48_hours_after_it_began(spark, tmp_path):
     late = message(MONDAY, 50, received_at=MONDAY + 2 * DAY)
     assert site.deliver([late]) == [(1, MONDAY.date(), 0, 0, 1)]
     assert site.deliver([just_in_time, late]) == [(1, MONDAY.date(), 1, 2, 1)]
-    assert tuples(site.job().late.read(), "cnt") == [(50,)]
+    assert tuples(site.job().late(), "cnt") == [(50,)]
 
 
 def test_replaced_and_deleted_counts_leave_no_trace(spark, tmp_path):
