@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 _SALTS = 4096
 
 
-def salt(row_id: str) -> Column:
-    """Spreads a group's rows over many parts, the same way when a task is retried."""
-    return F.pmod(F.xxhash64(row_id), F.lit(_SALTS))
+def salt(spread_by: str) -> Column:
+    """Spreads a group over many parts by a column that varies within it, the same way when a task is retried."""
+    return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS))
 
 
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    row_id: str,
+    spread_by: str,
     totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
 ) -> DataFrame:
     """Add totals over each row's group of non-null `keys`.
@@ -29,7 +29,7 @@ def with_group_totals(
     `totals` maps a new column to `(aggregate, value)`. The aggregate must be able to combine its
     own results, as `sum`, `min` and `max` can.
     """
-    salted = rows.withColumn("salt", salt(row_id))
+    salted = rows.withColumn("salt", salt(spread_by))
     group = Window.partitionBy(*keys)
     parts = salted.groupBy(*keys, "salt").agg(
         *(aggregate(aggregate(value)).over(group).alias(name) for name, (aggregate, value) in totals.items())
@@ -58,15 +58,14 @@ def with_weight_before(rows: DataFrame, keys: Sequence[str], order: Column, band
     )
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], row_id: str, order: Column, band: Column) -> DataFrame:
+def with_rank(rows: DataFrame, keys: Sequence[str], spread_by: str, order: Column, band: Column) -> DataFrame:
     """Add `place`: 1 plus the number of the group's rows with a lower `order`, so ties share a place.
 
     `band` is as for `with_weight_before`. Tied rows are counted and joined in salted parts.
     """
-    keyed = rows.withColumns({"order": order, "order_band": band, "salt": salt(row_id)})
-    ties = (
-        keyed.groupBy(*keys, "order", "order_band")
-        .agg(F.count("*").alias("tied"), F.collect_set("salt").alias("salts"))
+    keyed = rows.withColumns({"order": order, "order_band": band, "salt": salt(spread_by)})
+    ties = keyed.groupBy(*keys, "order", "order_band").agg(
+        F.count("*").alias("tied"), F.collect_set("salt").alias("salts")
     )
     places = with_weight_before(ties, keys, F.col("order"), F.col("order_band"), F.col("tied")).select(
         *keys, "order", F.explode("salts").alias("salt"), (F.col("weight_before") + 1).alias("place")

@@ -1,4 +1,4 @@
-"""Nearest neighbours among very many vectors, at a cost in proportion to their number.
+"""Nearest neighbours among very many vectors, without comparing each with all others.
 
 Random planes give each vector a key, one bit per plane, and sorting by that key brings close
 vectors together (an LSH forest: Bawa, Condie and Ganesan, 2005). The sorted order is cut into cells

@@ -26,33 +26,43 @@ _REFITS = 6
 _WEEKLY_SHRINKAGE = 0.5
 # An hour has no weight once its misfit is this many times the median one.
 _OUTLIER_MEDIANS = 8
-_PARTS = "trend double, daily double, weekly double, remainder double, weight double"
+
+_READING = ("station_id", "hour_no", "cnt")
+_PARTS = ("trend", "daily", "weekly", "remainder", "weight")
 
 
 def decompose(readings: DataFrame, block_weeks: int = _BLOCK_WEEKS) -> DataFrame:
     """Per reading: the four parts that add up to its `cnt`, and its `weight`, which is near 0 for an outlier."""
+    parts = ", ".join(f"{name} double" for name in _PARTS)
     return (
         in_blocks_with_margin(hourly_series(readings), _MARGIN_WEEKS * HOURS_PER_WEEK, block_weeks * HOURS_PER_WEEK)
         .groupBy("station_id", "block")
-        .applyInArrow(_decompose_block, f"station_id bigint, hour_no bigint, cnt int, {_PARTS}")
+        .applyInArrow(_decompose_block, f"station_id bigint, hour_no bigint, cnt int, {parts}")
         .withColumn("hour_no", hour_at(F.col("hour_no")))
         .withColumnRenamed("hour_no", "ts")
     )
 
 
 def _decompose_block(block: pa.Table) -> pa.Table:
-    hours = block["hour_no"].to_numpy()
+    is_own = block["is_own"].to_numpy()
+    if is_own.any():
+        parts = _parts_at(block["hour_no"].to_numpy(), block["cnt"].to_numpy())[:, is_own]
+    else:
+        parts = np.empty((len(_PARTS), 0))
+    return pa.table([*block.select(_READING).filter(is_own).columns, *parts], [*_READING, *_PARTS])
+
+
+def _parts_at(hours: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """A row for each of `_PARTS`, and a column for each of these readings."""
     places = hours - hours.min() // HOURS_PER_WEEK * HOURS_PER_WEEK
-    counts, present = np.zeros((2, (places.max() // HOURS_PER_WEEK + 1) * DAYS_PER_WEEK, HOURS_PER_DAY))
-    counts.flat[places], present.flat[places] = block["cnt"].to_numpy(), 1
-    result = block.select(["station_id", "hour_no", "cnt"])
-    for name, part in _fit_parts(counts, present).items():
-        result = result.append_column(name, [part.ravel()[places]])
-    return result.filter(block["is_own"])
+    days = (places.max() // HOURS_PER_WEEK + 1) * DAYS_PER_WEEK
+    counts, present = np.zeros((2, days, HOURS_PER_DAY))
+    counts.flat[places], present.flat[places] = counted, 1
+    return np.array([part.ravel()[places] for part in _fit_parts(counts, present)])
 
 
-def _fit_parts(counts: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]:
-    """All arrays have a row per day, for whole weeks, and a column per hour."""
+def _fit_parts(counts: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The `_PARTS`. All arrays have a row per day, for whole weeks, and a column per hour."""
     weight, weekly = present, np.zeros_like(counts)
     trend = np.full_like(counts, counts.sum() / present.sum())
     for _ in range(_REFITS):
@@ -68,7 +78,7 @@ def _fit_parts(counts: np.ndarray, present: np.ndarray) -> dict[str, np.ndarray]
         misfit = np.abs(counts - fitted) / np.sqrt(1 + np.abs(fitted))
         limit = _OUTLIER_MEDIANS * max(np.median(misfit[present > 0]), 0.5)
         weight = present * np.maximum(1 - (misfit / limit) ** 2, 1e-3) ** 2
-    return {"trend": trend, "daily": daily, "weekly": weekly, "remainder": counts - fitted, "weight": weight}
+    return trend, daily, weekly, counts - fitted, weight
 
 
 def _moving_mean(values: np.ndarray, weight: np.ndarray, reach: int, shrinkage: float = 1e-12) -> np.ndarray:

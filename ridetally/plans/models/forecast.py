@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import HOURS_PER_WEEK, hour_at, hour_number
+from ridetally.operators.groups import with_group_totals
 from ridetally.operators.messages import HOUR_KEY, load_readings
+from ridetally.operators.series import block_of
 from ridetally.plans.models.demand import DemandModel, calendar_features, with_features
 from ridetally.sources.workspace import materialize, new_folder
 
@@ -37,9 +39,10 @@ def forecast_last_week(readings: DataFrame, coverage: float = 0.8) -> DataFrame:
 
 def _around_cutoffs(readings: DataFrame, held_back_hours: int) -> DataFrame:
     """The stored features of each reading, with its station's `cutoff` and how many hours `ahead` of that it lies."""
-    rows, hour_no = materialize(with_features(readings), "features"), hour_number(F.col("ts"))
-    cutoffs = materialize(rows.groupBy("station_id").agg((F.max(hour_no) - held_back_hours).alias("cutoff")), "cutoffs")
-    return materialize(rows.join(cutoffs, "station_id").withColumn("ahead", hour_no - F.col("cutoff")), "aligned")
+    hour_no = hour_number(F.col("ts"))
+    rows = materialize(with_features(readings), "features").withColumn("block", block_of(hour_no))
+    aligned = with_group_totals(rows, ["station_id"], "block", {"cutoff": (F.max, hour_no - held_back_hours)})
+    return materialize(aligned.withColumn("ahead", hour_no - F.col("cutoff")).drop("block"), "aligned")
 
 
 def _forecast(history: DataFrame, coverage: float) -> DataFrame:

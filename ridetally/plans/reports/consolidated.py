@@ -10,35 +10,37 @@ from pyspark.sql import functions as F
 from ridetally.functions.fields import to_number
 from ridetally.operators.corrections import corrected_count, final_decisions
 from ridetally.operators.lines import DELIVERY_ORDER, accepted
-from ridetally.operators.messages import HOUR_KEY, load_readings
+from ridetally.operators.messages import HOUR_KEY, load_messages
 from ridetally.plans.reports.feed import report_messages
 from ridetally.sources.tables import read_table
 
 # What a counter that has overflowed reports.
 _SATURATED_COUNT = 2**31 - 1
 _FLAGS = ("is_holiday", "is_weekend")
-_VALUES = ("cnt", "t1", "wind_speed", *_FLAGS, "season")
 
 
-def consolidate_hours(lines: DataFrame, readings: DataFrame, corrections: DataFrame) -> DataFrame:
+def consolidate_hours(lines: DataFrame, messages: DataFrame, corrections: DataFrame) -> DataFrame:
     """One row per station and hour, with the columns that the reports read from a message.
 
     A correction outranks the feed's reading, and that outranks the valid line delivered last. An
     hour is left out if the count that stands is negative or saturated. An hour known only from a
-    correction has no weather or calendar fields.
+    correction has no weather or calendar fields. The three sources meet in a single shuffle.
     """
+    values = F.struct("cnt", "t1", "wind_speed", *_FLAGS, "season").alias("values")
     filed = (
         accepted(lines)
         .withColumns({name: _flag(F.col(name)) for name in _FLAGS})
-        .groupBy(*HOUR_KEY)
-        .agg(F.max_by(F.struct(*_VALUES), F.struct(*DELIVERY_ORDER)).alias("filed"))
+        .select(*HOUR_KEY, F.struct(*DELIVERY_ORDER, values).alias("filed"))
     )
-    fed = readings.select(*HOUR_KEY, F.struct(*_VALUES).alias("fed"))
+    fed = messages.where(F.col("ts").isNotNull()).select(*HOUR_KEY, F.struct("reading_id", values).alias("fed"))
+    reported = F.when(F.col("fed.values.cnt") >= 0, F.col("fed.values")).otherwise(F.col("filed.values"))
     return (
-        filed.join(fed, list(HOUR_KEY), "full")
-        .withColumn("reported", F.coalesce("fed", "filed"))
-        .select(*HOUR_KEY, "reported.*")
-        .join(final_decisions(corrections), list(HOUR_KEY), "full")
+        filed.unionByName(fed, allowMissingColumns=True)
+        .unionByName(decisions(corrections), allowMissingColumns=True)
+        .groupBy(*HOUR_KEY)
+        .agg(*(F.max(source).alias(source) for source in ("filed", "fed", "decision")))
+        .withColumn("reported", reported)
+        .select(*HOUR_KEY, "reported.*", "decision")
         .withColumn("cnt", corrected_count(F.col("cnt"), F.col("decision")))
         .where((F.col("cnt") >= 0) & (F.col("cnt") < _SATURATED_COUNT))
         .drop("decision")
@@ -53,4 +55,4 @@ def _flag(text: Column) -> Column:
 def consolidated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six reports over files, feed and corrections together, each station's hour counted once."""
     lines, corrections = (read_table(spark, data_dir, name) for name in ("ride_lines", "count_corrections"))
-    return report_messages(consolidate_hours(lines, load_readings(spark, data_dir), corrections))
+    return report_messages(consolidate_hours(lines, load_messages(spark, data_dir), corrections))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from ridetally.cli import main
@@ -46,6 +48,11 @@ def test_every_job_is_listed_on_one_line(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_the_readme_names_every_job_and_store():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in (*JOBS, *STORES) if f"`{name}`" not in readme] == []
+
+
 def test_run_saves_a_jobs_rows(spark, tables, tmp_path):
     main(["run", "missing_hours", tables, str(tmp_path / "out")])
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "gap_hours", "cnt_before", "cnt_after") == [(1, 4, 6)]

@@ -1,4 +1,4 @@
-"""The shortcuts in reading lines, against plain Python. The lines are made up and damaged at random."""
+"""Reading lines, against the full rules and against plain Python. The lines are made up and damaged at random."""
 
 import re
 from itertools import product
@@ -41,7 +41,7 @@ def test_lines_that_skip_the_checks_would_pass_them(lines):
     assert with_labels(trusted).where(any_null(*LABELS)).collect() == []
 
 
-@pytest.mark.parametrize("labels", [("hour", "month", "cnt", "is_weekend"), LABELS], ids=["cut singly", "split"])
+@pytest.mark.parametrize("labels", [("hour", "month", "cnt", "is_weekend"), LABELS], ids=["some labels", "all labels"])
 def test_fields_are_cut_as_python_would(lines, texts, labels):
     def part(text: str, separator: str, place: int) -> str:
         return "".join(text.split(separator)[place : place + 1])
