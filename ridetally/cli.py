@@ -65,7 +65,7 @@ def _declare_report(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=[*_REPORTS, _ALL_REPORTS])
     parser.add_argument("input", help="a text file, a folder or a quoted glob")
     parser.add_argument("output", help=f"a folder that does not exist yet, or that of a stopped {_ALL_REPORTS} run")
-    parser.add_argument("surplus", nargs="*", help=SUPPRESS)
+    parser.add_argument("surplus", nargs="*", default=[], help=SUPPRESS)
     parser.add_argument("--strict", action="store_true", help="fail at a bad line instead of setting it aside")
     parser.set_defaults(action=_report)
 

@@ -29,6 +29,8 @@ _PLANES_PER_TREE = 128
 _TREES_PER_PASS = 8
 _MAX_PASSES = 64
 _CELLS_PER_TASK = 256
+# Few enough for their distances to stay in the processor's cache.
+_SEEKERS_AT_ONCE = 32
 
 
 def nearest_neighbours(points: DataFrame, k: int, min_recall: float = 0.96, cell_size: int = 2048) -> DataFrame:
@@ -114,20 +116,30 @@ def _cells(rows: pa.RecordBatch, cell_size: int) -> list[pa.RecordBatch]:
 
 
 def _search(seekers: Points, cell: Points, k: int) -> pa.RecordBatch:
-    """Each seeker's `k` nearest other vectors in the cell."""
+    """Each seeker's `k + 1` nearest vectors in the cell, less itself."""
     ids, peer_ids = seekers["id"].to_numpy(), cell["id"].to_numpy()
     vectors, peers = _matrix(seekers), _matrix(cell)
     centre = peers.mean(axis=0)
-    # The squared distance, less a term that is the same for all of a seeker's peers.
-    farness = ((peers - centre) ** 2).sum(axis=1) - 2 * (vectors - centre) @ (peers - centre).T
-    farness[ids[:, None] == peer_ids] = np.inf
-    k = min(max(k, 1), len(peers))
-    seeker = np.repeat(np.arange(len(ids)), k)
-    peer = np.argpartition(farness, k - 1, axis=1)[:, :k].ravel()
+    centred = peers - centre
+    half_squares = (centred**2).sum(axis=1) / 2
+    count = min(k + 1, len(peers))
+    # Half the squared distances, less a term that is the same for all of a seeker's peers.
+    strips = np.array_split(vectors - centre, ceil(len(vectors) / _SEEKERS_AT_ONCE))
+    peer = np.concatenate([_lowest(half_squares - strip @ centred.T, count) for strip in strips]).ravel()
+    seeker = np.repeat(np.arange(len(ids)), count)
     distance = np.linalg.norm(vectors[seeker] - peers[peer], axis=1)
     pairs = pa.record_batch({"id": ids[seeker], "peer_id": peer_ids[peer], "distance": distance})
     return pairs.filter(ids[seeker] != peer_ids[peer])
 
 
+def _lowest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's `count` lowest scores, which are overwritten."""
+    rows, columns = np.arange(len(scores)), []
+    for _ in range(count):
+        columns.append(scores.argmin(axis=1))
+        scores[rows, columns[-1]] = np.inf
+    return np.column_stack(columns)
+
+
 def _matrix(rows: Points) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)

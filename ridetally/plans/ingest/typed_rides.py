@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.fields import field_count
 from ridetally.operators.lines import RIDE_COLUMNS, rejected, validated
-from ridetally.sources.routed import KIND, QUARANTINE, write_routed
+from ridetally.sources.folders import publishing
+from ridetally.sources.routed import KIND, QUARANTINE, RoutedFolder, write_routed
 from ridetally.sources.tables import read_table
 from ridetally.sources.versioned import MONTH_COLUMNS, month_columns
 from ridetally.sources.workspace import new_folder, write_table
@@ -42,7 +43,10 @@ def save_typed_rides(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
     This is one pass without a shuffle. Files arrive roughly in order, so a task writes to few months.
     """
-    written = write_routed(route_lines(lines), output_dir, OUTPUT_COLUMNS, MONTH_COLUMNS)
+    spark, routed = lines.sparkSession, route_lines(lines)
+    with publishing(spark, output_dir) as draft:
+        write_routed(routed, draft, OUTPUT_COLUMNS, MONTH_COLUMNS)
+    written = RoutedFolder(spark, output_dir, routed.schema)
     return {kind: written.read(kind, columns) for kind, columns in OUTPUT_COLUMNS.items()}
 
 

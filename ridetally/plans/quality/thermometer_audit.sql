@@ -3,7 +3,11 @@ WITH compared AS (
         station_id,
         thousandths / 1000 AS own,
         avg(thousandths) OVER other_stations / 1000 AS others
-    FROM (SELECT *, CAST(floor(t1 * 1000 + 0.5) AS BIGINT) AS thousandths FROM current_readings WHERE abs(t1) < 100)
+    FROM (
+        SELECT *, CAST(floor(t1 * 1000 + 0.5) AS BIGINT) AS thousandths
+        FROM current_readings
+        WHERE isfinite(t1) AND abs(t1) < 100
+    )
     WINDOW other_stations AS (
         PARTITION BY network_id, ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
     )

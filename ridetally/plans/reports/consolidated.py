@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.fields import to_number
-from ridetally.operators.corrections import corrected_count, final_decisions
+from ridetally.operators.corrections import corrected_count, decisions
 from ridetally.operators.lines import DELIVERY_ORDER, accepted
 from ridetally.operators.messages import HOUR_KEY, load_messages
 from ridetally.plans.reports.feed import report_messages

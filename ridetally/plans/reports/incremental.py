@@ -26,7 +26,7 @@ class IncrementalReport:
     """Adds whole files to a stored report without needing the earlier ones.
 
     Tallies and file ids enter the ledger in one commit, and known files are skipped, so a run may
-    be stopped, repeated or overlap another without counting a line twice.
+    be stopped, repeated or given old files again without counting a line twice.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str, report: Report = AVG_PER_HOUR_TEMP):
@@ -42,23 +42,22 @@ class IncrementalReport:
         )
 
     def add_files(self, lines: DataFrame) -> None:
-        lines = self._without_known_files(lines).withColumn("quarter", quarter_start(F.col("received_at")))
-        files = lines.select("quarter", "file_id").distinct()
-        self.ledger.append(self._tally_by_quarter(lines).unionByName(files, allowMissingColumns=True))
+        """Count the files that the ledger does not know yet, and publish all editions."""
+        lines = lines.withColumn("quarter", quarter_start(F.col("received_at")))
+        labelled = with_labels(data_lines(lines), ["cnt", *self.report.keys])
+        usable = where_parsed(labelled, ~self.report.rejects())
+        group = ("quarter", *self.report.keys)
+        files, known = lines.select("quarter", "file_id").distinct(), self.ledger.read()
+        if self.ledger.version and not files.join(known, "file_id", "left_semi").isEmpty():
+            # Only a delivery that repeats a file needs tallies per file. They keep the join small and even.
+            per_file = usable.groupBy("file_id", *group).agg(*count_and_total())
+            tallies = per_file.join(known, "file_id", "left_anti").groupBy(*group).agg(*added_up())
+            files = files.join(known, "file_id", "left_anti")
+        else:
+            tallies = usable.groupBy(*group).agg(*count_and_total())
+        self.ledger.append(tallies.unionByName(files, allowMissingColumns=True))
         self.editions.replace(self._accumulate())
 
-    def _without_known_files(self, lines: DataFrame) -> DataFrame:
-        """Lines are only joined if the delivery repeats a file, which its ids alone tell."""
-        if not self.ledger.version:
-            return lines
-        repeated = lines.select("file_id").distinct().join(self.ledger.read(), "file_id", "left_semi")
-        return lines if repeated.isEmpty() else lines.join(repeated, "file_id", "left_anti")
-
-    def _tally_by_quarter(self, lines: DataFrame) -> DataFrame:
-        keys = self.report.keys
-        usable = where_parsed(with_labels(data_lines(lines), ["cnt", *keys]), ~self.report.rejects())
-        return usable.groupBy("quarter", *keys).agg(*count_and_total())
-
     def _accumulate(self) -> DataFrame:
         """Running totals per group, each repeated in the editions up to the group's next change."""
         keys, ledger = self.report.keys, self.ledger.read()

@@ -16,14 +16,8 @@ from ridetally.streaming.inputs import Input
 
 Publisher = Callable[[DataFrame, int], None]
 
-# Nothing is dropped for lateness, so state grows with history and has to live on disk.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MIN_CLUSTER_PARTITIONS = 200
 
 
@@ -55,7 +49,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         running: list[StreamingQuery] = []
         try:
-            with _state_defaults(self.spark):
+            with _as_defaults(self.spark, _state_settings(self.spark, keeps_running=bool(every))):
                 for name, writer in self.writers(*streams).items():
                     checkpoint = f"{self.output_dir}/checkpoints/{name}"
                     running.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint).start())
@@ -89,16 +83,23 @@ def publish_changes(changes: DataFrame, table: VersionedTable, publish: Publishe
     return changes.writeStream.outputMode("update").foreachBatch(sink)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the block. A query copies them as it starts.
-
-    A stream keeps its first number of partitions for good and opens a state store for each, so that
-    number follows the cores. A cluster gets a minimum, as its executors may not be up yet.
-    """
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str | int | bool]:
     cores = spark.sparkContext.defaultParallelism
-    partitions = cores if runs_locally(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
-    settings = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    return {
+        # Nothing is dropped for lateness, so state grows with history and has to live on disk.
+        f"{_STATE_STORE}.providerClass": _ROCKS_DB,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
+        # A changelog makes commits cheap, but the next start replays it. A single run saves a snapshot instead.
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
+        # A stream keeps its first number of partitions for good and opens a state store for each, so that
+        # number follows the cores. A cluster gets a minimum, as its executors may not be up yet.
+        "spark.sql.shuffle.partitions": cores if runs_locally(spark) else max(cores, _MIN_CLUSTER_PARTITIONS),
+    }
+
+
+@contextmanager
+def _as_defaults(spark: SparkSession, settings: dict[str, str | int | bool]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, for the block. A query copies them as it starts."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -24,7 +24,7 @@ def tables(tmp_path):
 def test_a_report_needs_an_input_and_an_output(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["report", "count_per_hour", "rides.csv"])
-    assert "required: output" in capsys.readouterr().err
+    assert capsys.readouterr().err.endswith("required: output\n")
 
 
 def test_a_report_ignores_surplus_arguments_and_refuses_its_own_output(spark, tmp_path):

@@ -8,7 +8,7 @@ from tests.builders import setting
 from tests.comparison import assert_matches_sql
 from tests.physical_plans import plan_of, written_plans
 
-# All pairs, a broadcast that Spark has not judged small, and Python row by row.
+# All pairs, a broadcast whatever the size, and Python row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastExchange", "BatchEvalPython")
 
 

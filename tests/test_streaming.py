@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the order of their input, and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -92,6 +94,28 @@ def test_order_and_stops_do_not_change_the_result(spark, tmp_path, awkward_dir,
     assert not spark.streams.active
 
 
+def test_single_runs_and_a_standing_one_continue_each_other(spark, tmp_path):
+    site = Site(spark, tmp_path, WeatherMeans)
+    first, second, third = (message(MONDAY, cnt, wind_speed=None) for cnt in (1, 2, 6))
+    site.deliver([first])
+
+    job = site.job()
+    with ThreadPoolExecutor() as threads:
+        stream = job.inputs[0].stream(spark, str(tmp_path / "ride_readings"))
+        site.land([first, second])
+        standing = threads.submit(job.run, stream, every="200 milliseconds")
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "out/checkpoints/means/commits/1").exists() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        kept_running = not standing.done()
+        for query in spark.streams.active:
+            query.stop()
+        standing.result()
+
+    assert kept_running and tuples(job.result(), "messages", "avg_count") == [(2, 1.5)]
+    assert site.deliver([first, second, third]) == [(100, "temp", "00", "normal", 3, 3.0)]
+
+
 def test_a_replayed_batch_stores_no_line_twice(spark, tmp_path):
     site = Site(spark, tmp_path, LineIngest)
     # The second line is broken on purpose.
