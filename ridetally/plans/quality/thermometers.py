@@ -18,9 +18,9 @@ _IMPOSSIBLE_DEGREES = 100
 def compare_thermometers(readings: DataFrame, min_peers: int = 2) -> DataFrame:
     """Per station: how its temperature differs from the mean of its network's other stations.
 
-    Compared are the hours with a possible temperature from the station and from `min_peers` others.
-    `bias` is the mean difference, `mean_gap` the mean size of it, and `other_class_hours` counts the
-    hours that the others' mean would put in another temperature class.
+    An hour is measured if it has a possible temperature, and compared if `min_peers` others have one
+    too. `bias` is the mean difference and `mean_gap` its mean size, both null without compared hours.
+    `other_class_hours` counts those that the others' mean would put in another temperature class.
     """
     measured = readings.where(F.abs("t1") < _IMPOSSIBLE_DEGREES).select(
         "network_id", "ts", "station_id", F.floor(F.col("t1") * _STEPS_PER_DEGREE + 0.5).alias("steps")
@@ -33,16 +33,13 @@ def compare_thermometers(readings: DataFrame, min_peers: int = 2) -> DataFrame:
     )
     peers = F.col("stations") - 1
     own = F.col("steps") / _STEPS_PER_DEGREE
-    others = (F.col("network_steps") - F.col("steps")) / (peers * _STEPS_PER_DEGREE)
-    return (
-        with_network.where(peers >= min_peers)
-        .groupBy("station_id")
-        .agg(
-            F.count("*").alias("compared_hours"),
-            F.avg(own - others).alias("bias"),
-            F.avg(F.abs(own - others)).alias("mean_gap"),
-            F.count_if(temp_class(own) != temp_class(others)).alias("other_class_hours"),
-        )
+    others = F.when(peers >= min_peers, (F.col("network_steps") - F.col("steps")) / (peers * _STEPS_PER_DEGREE))
+    return with_network.groupBy("station_id").agg(
+        F.count("*").alias("measured_hours"),
+        F.count(others).alias("compared_hours"),
+        F.avg(own - others).alias("bias"),
+        F.avg(F.abs(own - others)).alias("mean_gap"),
+        F.count_if(temp_class(own) != temp_class(others)).alias("other_class_hours"),
     )
 
 

@@ -33,7 +33,6 @@ def test_a_thermometer_is_compared_with_the_others_of_its_network(spark):
     temperatures = {1: 9.9, 2: 10.1, 3: 22.0, 4: float("nan"), 5: 999.0}
     readings = [message(MONDAY, 1, station_id=station_id, t1=t1) for station_id, t1 in temperatures.items()]
     readings += [message(MONDAY, 1, station_id=station_id, network_id=101) for station_id in (6, 7)]
-    assert_has_rows(
-        compare_thermometers(frame(spark, "ride_readings", readings)),
-        [(1, 1, -6.15, 6.15, 1), (2, 1, -5.85, 5.85, 0), (3, 1, 12.0, 12.0, 1)],
-    )
+    compared = [(1, 1, 1, -6.15, 6.15, 1), (2, 1, 1, -5.85, 5.85, 0), (3, 1, 1, 12.0, 12.0, 1)]
+    too_few_peers = [(station_id, 1, 0, None, None, 0) for station_id in (6, 7)]
+    assert_has_rows(compare_thermometers(frame(spark, "ride_readings", readings)), compared + too_few_peers)
