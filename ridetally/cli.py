@@ -5,8 +5,10 @@ No master is set here: the session is the one that spark-submit or the Spark def
 
 import sys
 from argparse import SUPPRESS, ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +18,7 @@ from ridetally.plans.reports.definitions import REPORTS
 from ridetally.plans.reports.scan import BadLineError
 from ridetally.plans.reports.single import run_report
 from ridetally.sources.folders import refuse_existing
-from ridetally.sources.workspace import tidy_run
+from ridetally.sources.workspace import checkpoint_folder, runs_locally, tidy_run
 from ridetally.stores import STORES, compacted_feed
 from ridetally.streaming.alerts import SilentStations, SurgeAlerts
 from ridetally.streaming.corrected_totals import CorrectedTotals
@@ -45,11 +47,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     spark = SparkSession.builder.appName(f"ridetally {options.command} {options.name}").getOrCreate()
     try:
-        options.action(spark, options)
+        with _local_working_folder(spark):
+            options.action(spark, options)
     except (BadLineError, FileExistsError) as error:
         sys.exit(f"ridetally: {error}")
 
 
+@contextmanager
+def _local_working_folder(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, a temporary folder stands in for a missing checkpoint folder."""
+    if checkpoint_folder(spark) or not runs_locally(spark):
+        yield
+        return
+    with TemporaryDirectory(prefix="ridetally-") as folder:
+        spark.sparkContext.setCheckpointDir(folder)
+        yield
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ridetally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

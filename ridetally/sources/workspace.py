@@ -1,6 +1,6 @@
 """Working space in the shared folder that `spark.checkpoint.dir` names."""
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.sources import folders
 
+# Names the working folder of a local session that has no checkpoint folder.
+LOCAL_FOLDER_VARIABLE = "RIDETALLY_LOCAL_WORK_DIR"
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
 
 
@@ -17,18 +21,19 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The folder that the session names for intermediate results; a local one may leave that to the environment."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder or (os.environ.get(LOCAL_FOLDER_VARIABLE) if runs_locally(spark) else None)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The library's part of the checkpoint folder. Only a local session may leave that unset."""
+    """The library's part of the checkpoint folder."""
     if folder := _run_folder.get():
         return folder
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not runs_locally(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ridetally-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/ridetally"
+    if root := checkpoint_folder(spark):
+        return f"{root.rstrip('/')}/ridetally"
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -55,9 +60,21 @@ def tidy_run(spark: SparkSession) -> Iterator[None]:
             _run_folder.reset(token)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark give up the shuffle files of each write in the block as soon as that write has ended."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame to a new Parquet folder, and return the written rows."""
-    frame.write.parquet(path)
+    with freeing_shuffles(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
