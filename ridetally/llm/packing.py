@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import from_binary, offsets_of, owners_of, slices_of, spans, to_binary
+from ridetally.llm.broadcasts import broadcast
 from ridetally.llm.texts import BATCH_BYTES, text_of
 from ridetally.llm.token_ids import TOKEN, CachingEncoder
 
@@ -50,9 +51,9 @@ def pack_documents(
     texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), text_of(text_col).alias("text"))
     weight = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + _ROW_BYTES))).first()[0]
     pools = max(1, ceil(weight / pool_bytes))
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = broadcast(documents.sparkSession, CachingEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     pieces = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        partial(_cut_pieces, definition, end_id, capacity), f"{_PIECES}, copy bigint"
+        partial(_cut_pieces, encoder, end_id, capacity), f"{_PIECES}, copy bigint"
     )
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "copy"), F.lit(pools)).cast("int"))
 
@@ -119,14 +120,14 @@ def fill_windows(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def _cut_pieces(
-    definition: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The pieces of rows sorted by id. `copy` is 0 for an id's first row and tells the others apart."""
-    encoder, rows_before, last_id = CachingEncoder(definition.value), 0, None
+    rows_before, last_id = 0, None
     for batch in batches:
         for part in slices_of(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
             doc_ids = batch["doc_id"][part]
-            ids, sizes = from_binary(encoder.encode(batch["text"][part]), TOKEN)
+            ids, sizes = from_binary(encoder.value.encode(batch["text"][part]), TOKEN)
             ids, sizes = np.insert(ids, offsets_of(sizes)[1:], end_id), sizes + 1
             counts = -(-sizes // capacity)
             owners, starts = owners_of(counts), spans(0, counts) * capacity

@@ -1,15 +1,18 @@
 """The operators applied to the whole corpus tables of a data folder, each as a function of `(spark, data_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.llm import bpe, warc
+from ridetally.llm import bpe, embedding_dedup, jaccard, warc
 from ridetally.llm.byte_pairs import BytePairs
 from ridetally.llm.chat import rotate_perspectives
+from ridetally.llm.katz import KatzModel
 from ridetally.llm.packing import pack_documents
 from ridetally.llm.quality import judge_quality
+from ridetally.llm.subword_bag import SubwordBagModel
 from ridetally.llm.tables import read_table, tokenizer_path
 from ridetally.llm.token_ids import TOKEN
+from ridetally.llm.toxicity import score_toxicity, train_toxicity_model
 from ridetally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from ridetally.sources.workspace import materialize, new_folder, scratch_folder
 
@@ -25,6 +28,11 @@ URL_RULES = (
 )
 
 
+def in_fold(fold: int) -> Column:
+    """Whether a document is in one of five fixed parts, by its id. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     documents, tokenizer = read_table(spark, data_dir, "documents"), BytePairs(tokenizer_path(BYTE_TOKENIZER))
@@ -37,6 +45,28 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of all but the held-out fold 1."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(1)
+    with scratch_folder(spark, "katz") as folder:
+        model = KatzModel.fit(documents.where(~held_out), folder)
+        scores = model.score(documents)
+    train_tokens = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordBagModel:
+    """The model of the labels outside the held-out fold 0."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(0))
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out of training."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", in_fold(0).alias("held_out"), "score", "predicted")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record as read back from normalised archives; a revisit shows the payload that it refers to."""
     with scratch_folder(spark, "warc") as folder:
@@ -76,6 +106,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 within its label, its component, and whether it is kept."""
+    return embedding_dedup.find_near_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those whose 4-word shingles have a Jaccard similarity of 0.85."""
+    return jaccard.find_near_duplicates(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER), END_ID)

@@ -1,19 +1,21 @@
 """Token ids as a binary column: little-endian unsigned 32-bit integers, as training loaders read them."""
 
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ridetally.llm.arrays import from_lists, run_sums, to_binary
-from ridetally.llm.texts import split_words
+from ridetally.llm.arrays import from_lists, run_sums, to_binary, to_lists
+from ridetally.llm.texts import hash_strings, split_words
 
 TOKEN = np.dtype("<u4")
 
 _ID_LIST = pa.list_(pa.int32())
-_TEXTS_PER_CALL = 512
+_WORDS_PER_CALL = 128
+_SEPARATOR = "~"
 # Words of all kinds between all kinds of white space, to see whether a tokenizer minds it.
 _PROBE = " Rain\tin 's-Hertogenbosch ,\n\n12 34\vmm .\f.\r\nrain  "
 
@@ -37,34 +39,52 @@ class CachingEncoder:
     """Encodes texts with `tokenizers`, without special tokens added.
 
     A tokenizer that drops the white space between words gives a word the same ids wherever it stands,
-    so each distinct word is encoded only once. Other tokenizers get whole texts.
+    so each distinct word is encoded once and remembered. Other tokenizers get whole texts. Broadcast
+    the encoder, and a worker keeps what it has learnt from one task to the next.
     """
 
-    def __init__(self, definition: str, cache_bytes: int = 32 << 20):
-        self._tokenizer, self._cache_bytes = load_tokenizer(definition), cache_bytes
-        self._words, self._word_ids = pa.array([], pa.string()), self._encode_each([])
-        self._by_words = self._encode_each([_PROBE]).flatten() == self._encode_each(_PROBE.split()).flatten()
+    def __init__(self, definition: str, cache_bytes: int = 48 << 20):
+        self._definition, self._cache_bytes = definition, cache_bytes
+        self._words, self._word_ids = pa.array([""]), pa.array([[]], _ID_LIST)
+        # The words' hashes in ascending order, and each one's place in the two arrays above.
+        self._hashes, self._places = hash_strings(self._words), np.zeros(1, np.int32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return load_tokenizer(self._definition)
+
+    @cached_property
+    def _drops_white_space(self) -> bool:
+        return np.array_equal(self._ids(_PROBE), np.concatenate([self._ids(word) for word in _PROBE.split()]))
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        if not self._by_words:
-            ids, lengths = from_lists(self._encode_each(texts.to_pylist()))
-            return to_binary(ids.astype(TOKEN), lengths)
-        distinct, codes, lengths = split_words(texts.cast(pa.string()))
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        new_words = distinct.filter(is_new)
-        new_ids = self._encode_each(new_words.to_numpy(zero_copy_only=False).tolist())
-        word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        if not self._drops_white_space:
+            return pa.array([self._ids(text).astype(TOKEN).tobytes() for text in texts.to_pylist()], pa.binary())
+        words, codes, lengths = split_words(texts.cast(pa.string()))
+        hashes = hash_strings(words)
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[np.minimum(slots, len(self._places) - 1)]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False))
+        new = new[np.argsort(hashes[new])]
+        places[new] = len(self._words) + np.arange(len(new))
+        new_words = words.take(new)
+        spelt = new_words.to_numpy(zero_copy_only=False)
+        calls = (spelt[start : start + _WORDS_PER_CALL] for start in range(0, len(spelt), _WORDS_PER_CALL))
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
         # Frequent words turn up early, so a full cache simply takes no more.
-        if word_ids.nbytes <= self._cache_bytes:
+        if self._words.nbytes + word_ids.nbytes <= self._cache_bytes:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
+            self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+            self._places = np.insert(self._places, slots[new], places[new])
         return join_word_ids(word_ids, places[codes], lengths)
 
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        parts = [pa.array([], _ID_LIST)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LIST))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
+        """One call for many words is much faster than a call for each, if a separator can tell them apart."""
+        separator, ids = self._ids(_SEPARATOR), self._ids("".join(f"{word} {_SEPARATOR} " for word in words))
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return pa.array([self._ids(word) for word in words], _ID_LIST)
+        return to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)

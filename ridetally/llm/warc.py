@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ridetally.llm.arrays import slices_of
 from ridetally.llm.texts import BATCH_BYTES, text_of
 from ridetally.sources import folders
-from ridetally.sources.workspace import materialize
+from ridetally.sources.workspace import freeing_shuffles, materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -75,7 +75,8 @@ def write_archives(
     )
     records = captures.join(originals, "digest", "left").select(_record(captured_at))
     writer = records.write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(folder, compression="gzip", lineSep=_RECORD_END.decode())
+    with freeing_shuffles(pages.sparkSession):
+        writer.text(folder, compression="gzip", lineSep=_RECORD_END.decode())
 
 
 def normalise(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
