@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import zstandard
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.llm.arrays import Columns, runs_of
+from ridetally.llm.task_files import open_folder
 from ridetally.sources.workspace import freeing_shuffles
 
 CELLS = "shard int, task int, cell binary"
@@ -161,7 +162,7 @@ def write_sharded(rows: DataFrame, folder: str) -> DataFrame:
 
 def read_cell(folder_uri: str, shard: int) -> bytes | None:
     """Inside a task, one partition of such a table, so that using it takes no shuffle. None if it has no row."""
-    files, folder = FileSystem.from_uri(folder_uri)
+    files, folder = open_folder(folder_uri)
     if files.get_file_info(folder).type != FileType.Directory:
         raise FileNotFoundError(f"this executor cannot see {folder_uri}")
     for file in files.get_file_info(FileSelector(f"{folder}/shard={shard}", allow_not_found=True)):

@@ -17,11 +17,11 @@ from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import slices_of
+from ridetally.llm.task_files import open_folder
 from ridetally.llm.texts import BATCH_BYTES, text_of
 from ridetally.sources import folders
 from ridetally.sources.workspace import freeing_shuffles, materialize
@@ -144,7 +144,7 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 
 
 def _normalise_files(source_uri: str, target_uri: str, level: int, batches: Batches) -> Batches:
-    files, source = FileSystem.from_uri(source_uri)
+    files, source = open_folder(source_uri)
     for name in (name for batch in batches for name in batch["name"].to_pylist()):
         new_name = name if name.endswith(".warc.gz") else f"{name.removesuffix('.gz')}.warc.gz"
         with (
@@ -167,7 +167,7 @@ def _normalise_files(source_uri: str, target_uri: str, level: int, batches: Batc
 
 @contextmanager
 def _published(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    files, folder = FileSystem.from_uri(folder_uri)
+    files, folder = open_folder(folder_uri)
     draft = f"{folder}/_draft-{uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
@@ -217,7 +217,7 @@ def _parse_headers(head: bytes) -> dict[str, str]:
 
 
 def _fetch(folder_uri: str, batches: Batches) -> Batches:
-    files, folder = FileSystem.from_uri(folder_uri)
+    files, folder = open_folder(folder_uri)
     for batch in batches:
         for part in slices_of(batch["record_bytes"].to_numpy(), BATCH_BYTES):
             records = []

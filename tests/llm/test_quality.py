@@ -50,7 +50,7 @@ def test_odd_texts_and_the_limits_of_the_counts(spark):
 
 
 def test_the_bands_find_what_word_counts_miss(spark):
-    log = "\n".join(f"request served from_the_cache_of_the_primary_gateway in {line} ms" for line in range(400))
+    log = "\n".join(f"request {line} served_from_the_cache_of_the_primary_gateway in {line} ms" for line in range(400))
     reasons = {
         log: "repetitive",
         noise(100): "incompressible",

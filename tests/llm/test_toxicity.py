@@ -34,7 +34,7 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir, tmp_p
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [with_insults(seed, ["grumblewart", "snotchling"]) if seed % 4 == 0 else prose(seed, 100) for seed in range(400)]
+    texts = [with_insults(seed, ["grumblewart", "snotchpug"]) if seed % 4 == 0 else prose(seed, 100) for seed in range(400)]
     labels = [(seed, int(seed % 4 == 0)) for seed in range(400)]
     odd_labels = [(0, 0), (0, 1), (None, 1), (1, None), (2, 7), (999, 1), (400, 0)]
     rows = documents(spark, [*texts, texts[0], None, "no id"], [*range(400), 0, 400, None]).withColumn("label", F.lit(1))
@@ -42,7 +42,7 @@ def model(spark):
 
 
 def test_misspellings_that_were_never_seen_are_caught(spark, model):
-    texts = [with_insults(500, [insult]) for insult in ("GRUMBLEWART!", "grumblewort", "snotchlinng", "marmalade")]
+    texts = [with_insults(500, [insult]) for insult in ("GRUMBLEWART!", "grumblewort", "snotchpuggg", "marmalade")]
     found = score_toxicity(documents(spark, texts), model)
     assert [row.predicted for row in found.collect()] == [1, 1, 1, 0]
 
