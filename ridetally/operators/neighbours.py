@@ -28,21 +28,21 @@ _SAMPLE_SIZE = 1024
 _PLANES_PER_TREE = 128
 _TREES_PER_PASS = 8
 _MAX_PASSES = 64
-_CELLS_PER_TASK = 256
+_CELLS_PER_TASK = 1024
 # Few enough for their distances to stay in the processor's cache.
 _SEEKERS_AT_ONCE = 32
 
 
-def nearest_neighbours(points: DataFrame, k: int, min_recall: float = 0.96, cell_size: int = 2048) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, min_recall: float = 0.96, cell_size: int = 512) -> DataFrame:
     """For each `id` and `vector` of a stored frame, `k` others: `place`, `peer_id` and the true `distance`.
 
-    Vectors that fit into one cell are searched exactly. Beyond that, at least `min_recall` of the
-    sample's peers are among its `k` truly nearest.
+    At least `min_recall` of the sample's peers are among its `k` truly nearest. With too few vectors,
+    each gets all the others.
     """
     size = points.count()
     k = min(k, size - 1)
-    if size <= cell_size:
-        return _closest(points.groupBy().applyInArrow(lambda cell: pa.table(_search(cell, cell, k)), _PAIRS), k)
+    if k < 1:
+        return _closest(points.sparkSession.createDataFrame([], _PAIRS), k)
 
     sample = points.orderBy(F.xxhash64("id")).limit(_SAMPLE_SIZE).toArrow()
     exact = _closest(points.mapInArrow(partial(_search_for, sample, k, cell_size), _PAIRS), k)

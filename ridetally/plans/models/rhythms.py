@@ -27,7 +27,7 @@ def daily_rhythms(readings: DataFrame) -> DataFrame:
 
 
 def find_peers(readings: DataFrame, peers: int = 5) -> DataFrame:
-    """Per station: the others, in any network, whose rhythm is nearest. Approximate beyond 2,048 stations."""
+    """Per station: the others, in any network, whose rhythm is nearest. A few in a hundred may be missed."""
     points = daily_rhythms(readings).select(F.col("station_id").alias("id"), F.col("rhythm").alias("vector"))
     nearest = nearest_neighbours(materialize(points, "rhythms"), peers)
     return nearest.select(F.col("id").alias("station_id"), "place", "peer_id", "distance")
