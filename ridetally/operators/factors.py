@@ -77,9 +77,9 @@ class _Sums(NamedTuple):
     curvature: np.ndarray
 
 
-def factor_product(factors: Mapping[str, list[float]]) -> Column:
-    """The product of a row's factors, whose levels are in the columns named like the dimensions."""
-    return prod(F.lit(by_level)[F.col(name)] for name, by_level in factors.items())
+def factor_product(factors: Mapping[str, list[float]], level_of: Callable[[str], Column] = F.col) -> Column:
+    """The product of a row's factors, whose levels are by default in the columns named like the dimensions."""
+    return prod(F.lit(by_level)[level_of(name)] for name, by_level in factors.items())
 
 
 def fit_factors(

@@ -4,21 +4,23 @@
           x the station's level around that date
           x factors for sky, temperature and wind, which all stations share
 
-Every part is a ratio of sums, so training is a few aggregations over all readings. The model is
-saved as it is trained:
+Every part is a ratio of sums, so training is a few aggregations. It reads `station_days`, in which a
+day's readings travel as one row. The model is saved as it is trained:
 
     MODEL/factors     the shared factors, about a hundred numbers
     MODEL/rates       48 rows per station
-    MODEL/levels      one row per station and day
+    MODEL/days        per station and day, the rides counted and those that the rates expect
+    MODEL/levels      per station and day, the ratio of the two around it
 """
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.functions.calendar import HOURS_PER_DAY, day_number, on_weekend
-from ridetally.functions.numbers import clamp, finite
+from ridetally.functions.calendar import HOURS_PER_DAY, day_number, hour_at, on_weekend
+from ridetally.functions.numbers import array_total, clamp, finite
 from ridetally.operators.factors import Dimension, factor_product, fit_factors
 from ridetally.sources import folders
 from ridetally.sources.workspace import write_table
@@ -36,6 +38,8 @@ _FACTOR_PRIOR, _LEVEL_PRIOR = 100.0, 20.0
 _SLOT_PRIOR, _HOUR_PRIOR = 0.2, 0.01
 
 _RATES = "station_id bigint, slot int, rate double"
+_DAYS = """
+    station_id bigint, day int, network_id bigint, readings int, counted bigint, expected double, weather double"""
 _LEVELS = "station_id bigint, day int, level double, usual_weather double"
 
 
@@ -45,21 +49,23 @@ class DemandModel:
     def __init__(self, spark: SparkSession, model_dir: str):
         self.factors: Factors = json.loads(folders.read_note(spark, f"{model_dir}/factors"))
         self.rates = spark.read.schema(_RATES).parquet(f"{model_dir}/rates")
+        self.days = spark.read.schema(_DAYS).parquet(f"{model_dir}/days")
         self.levels = spark.read.schema(_LEVELS).parquet(f"{model_dir}/levels")
 
     @classmethod
-    def train(cls, readings: DataFrame, model_dir: str, factors: Factors | None = None) -> "DemandModel":
-        """Learn from stored rows of `with_features`, save to a new folder and load the model from there.
+    def train(cls, days: DataFrame, model_dir: str, factors: Factors | None = None) -> "DemandModel":
+        """Learn from stored `station_days`, save to a new folder and load the model from there.
 
         `factors` may be taken over from another model. They are saved last, so a folder from a
         stopped run cannot be loaded.
         """
-        spark = readings.sparkSession
+        spark, readings = days.sparkSession, hours_of(days)
         folders.refuse_existing(spark, model_dir)
         factors = factors or _fit_shared_factors(readings)
         exposed = readings.withColumn("weather", weather_factor(factors))
         rates = write_table(_fit_rates(exposed), f"{model_dir}/rates")
-        _fit_levels(exposed.join(rates, ["station_id", "slot"])).write.parquet(f"{model_dir}/levels")
+        day_sums = write_table(_sum_days(days, rates, factors), f"{model_dir}/days")
+        _fit_levels(day_sums).write.parquet(f"{model_dir}/levels")
         folders.write_note(spark, f"{model_dir}/factors", json.dumps(factors))
         return cls(spark, model_dir)
 
@@ -94,8 +100,31 @@ def with_features(readings: DataFrame) -> DataFrame:
     return readings.withColumns(features).select("station_id", "network_id", "ts", "cnt", *features)
 
 
-def weather_factor(factors: Factors) -> Column:
-    return factor_product({name: by_level for name, by_level in factors.items() if name != "slot"})
+def station_days(readings: DataFrame) -> DataFrame:
+    """One row per station and `day`, with its latest network and the features of its `hours`."""
+    hours = F.collect_list(F.struct("slot", "cnt", *_weather_dimensions())).alias("hours")
+    network = F.max_by("network_id", "ts").alias("network_id")
+    return with_features(readings).groupBy("station_id", "day").agg(network, hours)
+
+
+def hours_of(days: DataFrame) -> DataFrame:
+    """`station_days` as rows of `with_features` again; further columns stay."""
+    hours = days.select("*", F.inline("hours")).drop("hours")
+    return hours.withColumn("ts", hour_at(slot_hour_number(F.col("slot"))))
+
+
+def only_hours(days: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
+    """`station_days` with only those hours whose `hour_number` passes `keep`."""
+    kept = F.filter("hours", lambda hour: keep(slot_hour_number(hour["slot"])))
+    return days.withColumn("hours", kept).where(F.size("hours") > 0)
+
+
+def slot_hour_number(slot: Column) -> Column:
+    return F.col("day").cast("bigint") * HOURS_PER_DAY + slot % HOURS_PER_DAY
+
+
+def weather_factor(factors: Factors, feature: Callable[[str], Column] = F.col) -> Column:
+    return factor_product({name: by_level for name, by_level in factors.items() if name != "slot"}, feature)
 
 
 def _weather_dimensions() -> dict[str, Dimension]:
@@ -146,18 +175,32 @@ def _fit_rates(exposed: DataFrame) -> DataFrame:
     )
 
 
-def _fit_levels(rated: DataFrame) -> DataFrame:
+def _sum_days(days: DataFrame, rates: DataFrame, factors: Factors) -> DataFrame:
+    by_slot = rates.groupBy("station_id").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "rate")))["rate"].alias("rates")
+    )
+    expected = F.zip_with("hours.slot", "weathers", lambda slot, weather: F.get("rates", slot) * weather)
+    return (
+        days.join(by_slot, "station_id")
+        .withColumn("weathers", F.transform("hours", lambda hour: weather_factor(factors, hour.getField)))
+        .select(
+            "station_id",
+            "day",
+            "network_id",
+            F.size("hours").alias("readings"),
+            array_total("hours.cnt", "bigint").alias("counted"),
+            array_total(expected).alias("expected"),
+            array_total("weathers").alias("weather"),
+        )
+    )
+
+
+def _fit_levels(day_sums: DataFrame) -> DataFrame:
     """Counted over expected rides around each day, and the mean weather factor there."""
     nearness = F.pow(0.5, F.abs("shift") / _LEVEL_HALF_LIFE_DAYS)
     counted, expected = (F.sum(nearness * F.col(name)) + _LEVEL_PRIOR for name in ("counted", "expected"))
     return (
-        rated.groupBy("station_id", "day")
-        .agg(
-            F.sum("cnt").alias("counted"),
-            F.sum(F.col("rate") * F.col("weather")).alias("expected"),
-            F.sum("weather").alias("weather"),
-            F.count("*").alias("readings"),
-        )
+        day_sums
         # With a station's year in one task, a day's copies are added up again before they are shuffled.
         .repartition("station_id", F.year(F.date_from_unix_date("day")))
         .withColumn("shift", F.explode(F.sequence(F.lit(-_LEVEL_REACH_DAYS), F.lit(_LEVEL_REACH_DAYS))))

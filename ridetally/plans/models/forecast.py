@@ -6,64 +6,69 @@ comes from a rehearsal: the errors of forecasting the week before the cutoff in
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetally.functions.calendar import HOURS_PER_WEEK, hour_at, hour_number
-from ridetally.operators.groups import with_group_totals
+from ridetally.functions.calendar import HOURS_PER_DAY, HOURS_PER_WEEK, hour_at
 from ridetally.operators.messages import HOUR_KEY, load_readings
-from ridetally.operators.series import block_of
-from ridetally.plans.models.demand import DemandModel, calendar_features, with_features
+from ridetally.plans.models.demand import (
+    DemandModel,
+    calendar_features,
+    hours_of,
+    only_hours,
+    slot_hour_number,
+    station_days,
+)
+from ridetally.sources.tables import read_table
 from ridetally.sources.workspace import materialize, new_folder
 
 HORIZON_HOURS = HOURS_PER_WEEK
-# A station needs this many readings up to its cutoff to get a forecast.
-MIN_HISTORY = 2 * HOURS_PER_WEEK
+# Forecasts are rehearsed and tested on the stations with this many readings up to their cutoff.
+MIN_TEST_HISTORY = 2 * HOURS_PER_WEEK
+# With only this many readings, a station's pattern is as uncertain as an hour's count is around it.
+_THIN_HISTORY = 2 * HOURS_PER_DAY
 
 
-def forecast_next_week(readings: DataFrame, coverage: float = 0.8) -> DataFrame:
-    """The 168 hours after each station's latest reading, with a range meant to hold `coverage` of the counts."""
-    return _forecast(_around_cutoffs(readings, held_back_hours=0), coverage)
+def forecast_next_week(readings: DataFrame, holidays: DataFrame | None = None, coverage: float = 0.8) -> DataFrame:
+    """The 168 hours after every station's latest reading, with a range meant to hold `coverage` of the counts.
+
+    The range is wider the fewer readings a station has. The `holidays` of its latest network are days off.
+    """
+    days = _with_cutoffs(readings, held_back_hours=0)
+    return _forecast(days, materialize(_baselines(days), "baselines"), holidays, coverage)
 
 
 def forecast_last_week(readings: DataFrame, coverage: float = 0.8) -> DataFrame:
     """The same forecast for each station's last 168 hours, which enter no model, beside their `actual` counts."""
-    rows = _around_cutoffs(readings, held_back_hours=HORIZON_HOURS)
-    actuals = rows.where(F.col("ahead") > 0).select(*HOUR_KEY, F.col("cnt").alias("actual"))
+    days, cutoff = _with_cutoffs(readings, held_back_hours=HORIZON_HOURS), F.col("cutoff")
+    history, held_back = only_hours(days, lambda hour: hour <= cutoff), only_hours(days, lambda hour: hour > cutoff)
+    stations = materialize(_baselines(history).where(F.col("readings") >= MIN_TEST_HISTORY), "baselines")
     return (
-        _forecast(rows.where(F.col("ahead") <= 0), coverage)
-        .join(actuals, list(HOUR_KEY), "left")
+        _forecast(history, stations, None, coverage)
+        .join(hours_of(held_back).select(*HOUR_KEY, F.col("cnt").alias("actual")), list(HOUR_KEY), "left")
         .select(*HOUR_KEY, "actual", "baseline", "forecast", "low", "high")
     )
 
 
-def _around_cutoffs(readings: DataFrame, held_back_hours: int) -> DataFrame:
-    """The stored features of each reading, with its station's `cutoff` and how many hours `ahead` of that it lies."""
-    hour_no = hour_number(F.col("ts"))
-    rows = materialize(with_features(readings), "features").withColumn("block", block_of(hour_no))
-    aligned = with_group_totals(rows, ["station_id"], "block", {"cutoff": (F.max, hour_no - held_back_hours)})
-    return materialize(aligned.withColumn("ahead", hour_no - F.col("cutoff")).drop("block"), "aligned")
+def _with_cutoffs(readings: DataFrame, held_back_hours: int) -> DataFrame:
+    """The stored `station_days`, each with its station's `cutoff`. The window sees one row per day."""
+    latest = F.max(F.array_max(F.transform("hours.slot", slot_hour_number))).over(Window.partitionBy("station_id"))
+    return materialize(station_days(readings).withColumn("cutoff", latest - held_back_hours), "days")
 
 
-def _forecast(history: DataFrame, coverage: float) -> DataFrame:
+def _forecast(history: DataFrame, stations: DataFrame, holidays: DataFrame | None, coverage: float) -> DataFrame:
     spark, unknown_weather = history.sparkSession, F.lit(None)
-    stations = materialize(_baselines(history).where(F.col("readings") >= MIN_HISTORY), "baselines")
     model = DemandModel.train(history, new_folder(spark, "demand_model"))
 
-    is_older = F.col("ahead") <= -HORIZON_HOURS
-    rehearsal = DemandModel.train(history.where(is_older), new_folder(spark, "rehearsal_model"), model.factors)
-    week_before = history.where(~is_older).join(stations, "station_id", "left_semi")
-    below, above = _error_range(rehearsal.predict(week_before, unknown_weather), coverage)
+    week_ago = F.col("cutoff") - HORIZON_HOURS
+    older, newer = only_hours(history, lambda hour: hour <= week_ago), only_hours(history, lambda hour: hour > week_ago)
+    rehearsal = DemandModel.train(older, new_folder(spark, "rehearsal_model"), model.factors)
+    tested = stations.select("station_id", "readings").where(F.col("readings") >= MIN_TEST_HISTORY)
+    rehearsed = rehearsal.predict(hours_of(newer.join(tested, "station_id")), unknown_weather)
+    below, above = _error_range(rehearsed, coverage)
 
-    baseline = F.coalesce(F.try_element_at("hourly_means", F.hour("ts")), "overall_mean")
-    hours = (
-        stations.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_HOURS))))
-        .withColumn("ts", hour_at(F.col("cutoff") + F.col("ahead")))
-        .select(*HOUR_KEY, baseline.alias("baseline"))
-        .withColumns(calendar_features(is_holiday=F.lit(False)))
-    )
     forecast = F.col("predicted")
-    return model.predict(hours, unknown_weather).select(
+    return model.predict(_hours_ahead(stations, holidays), unknown_weather).select(
         *HOUR_KEY,
         "baseline",
         forecast.alias("forecast"),
@@ -73,12 +78,16 @@ def _forecast(history: DataFrame, coverage: float) -> DataFrame:
 
 
 def _baselines(history: DataFrame) -> DataFrame:
-    """Per station: its number of readings, its mean at each hour of the day, and its overall mean."""
+    """Per station: its latest network, its number of readings, and its mean at each hour of the day and overall."""
+    network = F.max_by("network_id", "day").alias("network_id")
     return (
-        history.groupBy("station_id", "cutoff", F.hour("ts").alias("hour"))
-        .agg(F.count("*").alias("readings"), F.sum("cnt").alias("total"), F.avg("cnt").alias("mean"))
+        hours_of(history)
+        .groupBy("station_id", "cutoff", F.hour("ts").alias("hour"))
+        .agg(network, F.max("day").alias("day"), F.count("*").alias("readings"), F.sum("cnt").alias("total"))
+        .withColumn("mean", F.col("total") / F.col("readings"))
         .groupBy("station_id", "cutoff")
         .agg(
+            network,
             F.sum("readings").alias("readings"),
             F.map_from_entries(F.collect_list(F.struct("hour", "mean"))).alias("hourly_means"),
             (F.sum("total") / F.sum("readings")).alias("overall_mean"),
@@ -86,9 +95,25 @@ def _baselines(history: DataFrame) -> DataFrame:
     )
 
 
+def _hours_ahead(stations: DataFrame, holidays: DataFrame | None) -> DataFrame:
+    if holidays is None:
+        stations = stations.withColumn("days_off", F.lit(None).cast("array<date>"))
+    else:
+        days_off = holidays.groupBy("network_id").agg(F.collect_set("holiday_on").alias("days_off"))
+        stations = stations.join(days_off, "network_id", "left")
+    baseline = F.coalesce(F.try_element_at("hourly_means", F.hour("ts")), "overall_mean")
+    features = calendar_features(F.array_contains("days_off", F.col("ts").cast("date")).eqNullSafe(True))
+    return (
+        stations.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_HOURS))))
+        .withColumn("ts", hour_at(F.col("cutoff") + F.col("ahead")))
+        .withColumns(features)
+        .select(*HOUR_KEY, *features, "readings", baseline.alias("baseline"))
+    )
+
+
 def _spread(forecast: Column) -> Column:
-    """How errors grow with the forecast: counting noise, plus unknown weather in proportion to it."""
-    return F.sqrt(0.1 + forecast + 0.1 * forecast * forecast)
+    """The size of errors: counting noise, unknown weather in proportion to the forecast, and thin history."""
+    return F.sqrt((0.1 + forecast + 0.1 * forecast * forecast) * (1 + _THIN_HISTORY / F.col("readings")))
 
 
 def _error_range(rehearsed: DataFrame, coverage: float) -> tuple[float, float]:
@@ -107,4 +132,4 @@ def week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly rides in the week after its latest reading, with 80% ranges."""
-    return forecast_next_week(load_readings(spark, data_dir))
+    return forecast_next_week(load_readings(spark, data_dir), read_table(spark, data_dir, "holidays"))

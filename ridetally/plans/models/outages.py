@@ -1,66 +1,75 @@
 """The rides that went uncounted while a station was silent or its counter was stuck."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetally.functions.calendar import HOURS_PER_DAY, hour_at
+from ridetally.functions.calendar import HOURS_PER_DAY, HOURS_PER_WEEK, hour_at
 from ridetally.functions.numbers import array_total
-from ridetally.operators.messages import HOUR_KEY, load_readings
+from ridetally.operators.messages import load_readings
 from ridetally.operators.series import block_of, constant_runs, gaps, hourly_series, span_hours
-from ridetally.plans.models.demand import DemandModel, calendar_features, weather_factor, with_features
+from ridetally.plans.models.demand import (
+    DemandModel,
+    calendar_features,
+    hours_of,
+    only_hours,
+    slot_hour_number,
+    station_days,
+    weather_factor,
+)
 from ridetally.plans.quality.counters import SHORT_GAP_HOURS, STUCK_HOURS, counter_fault
 from ridetally.sources.workspace import materialize, new_folder
 
-# A reading dated further than this from its arrival comes from a reset clock. The years between it
-# and the station's real readings are no outage.
-MAX_CLOCK_ERROR_DAYS = 366
+# Up to a week of readings that over a year of silence parts from a station's others come from a reset clock.
+MAX_RESET_HOURS, ISOLATION_HOURS = HOURS_PER_WEEK, 366 * HOURS_PER_DAY
 # Zeros through hours that usually bring fewer rides than this are a quiet night, not a fault.
 MIN_USUAL_IF_DEAD = 8
 # The other stations' day is only partly a guide to this one's: they get half the say when they
 # have this many readings on that day.
 _PEER_PRIOR_READINGS = 72
 
+_SET_ASIDE = ("clock_reset", "quiet")
 _OUTAGE = ("station_id", "network_id", "first_hour", "last_hour", "cause")
 
 
-def estimate_outages(readings: DataFrame) -> DataFrame:
+def estimate_outages(readings: DataFrame, set_aside_dir: str | None = None) -> DataFrame:
     """Per outage: its `cause`, the rides that were counted, and those estimated to have taken place.
 
-    An outage is a `gap` too long to interpolate, or a `stuck` or `dead` counter. Each of its hours
-    is predicted by a demand model of the sound readings, in the weather that the network reported
-    then, and scaled by how the network's other stations fared that day. `peer_hours` counts the
-    hours for which those had readings.
+    An outage is a `gap` too long to interpolate, or a `stuck` or `dead` counter; when a reading arrived
+    does not matter. Each of its hours is predicted by a demand model of the sound readings, in the
+    weather that the network reported then, and scaled by how the network's other stations fared that
+    day. `peer_hours` counts the hours of days on which those had readings. A station without any
+    sound reading is taken to be an average one of its network.
+
+    Spans that only look like outages are written to the new folder `set_aside_dir`, with the cause
+    `clock_reset` or `quiet`.
     """
-    is_dated = F.abs(F.datediff(F.col("received_at").cast("date"), F.col("ts").cast("date"))) <= MAX_CLOCK_ERROR_DAYS
-    rows = materialize(with_features(readings.where(is_dated)), "features")
-    hours = materialize(_hours_of(_find_outages(rows)), "outage_hours")
-    sound = materialize(rows.join(hours, list(HOUR_KEY), "left_anti"), "sound_readings")
-    model = DemandModel.train(sound, new_folder(readings.sparkSession, "demand_model"))
-
-    conditions = rows.groupBy("network_id", "ts").agg(
-        F.avg(weather_factor(model.factors)).alias("weather"),
-        (F.avg((F.col("slot") >= HOURS_PER_DAY).cast("int")) > 0.5).alias("day_off"),
-    )
-    hours = hours.join(conditions, ["network_id", "ts"], "left").withColumns(
-        calendar_features(F.col("day_off").eqNullSafe(True))
+    days = materialize(station_days(readings), "days")
+    spans = materialize(_suspect_spans(days), "spans")
+    if set_aside_dir:
+        spans.where(F.col("cause").isin(*_SET_ASIDE)).select(*_described()).write.parquet(set_aside_dir)
+    outage_days = _by_day(spans.where(~F.col("cause").isin(*_SET_ASIDE)))
+    model = DemandModel.train(_outside(days, outage_days), new_folder(readings.sparkSession, "demand_model"))
+
+    conditions = (
+        hours_of(days.join(outage_days, ["network_id", "day"], "left_semi"))
+        .groupBy("network_id", "ts")
+        .agg(
+            F.avg(weather_factor(model.factors)).alias("weather"),
+            (F.avg((F.col("slot") >= HOURS_PER_DAY).cast("int")) > 0.5).alias("day_off"),
+        )
     )
-    estimate = F.col("predicted") * F.coalesce("peer_factor", F.lit(1.0))
+    hours = _by_hour(_with_peer_factor(outage_days, model)).join(conditions, ["network_id", "ts"], "left")
+    unscaled = F.when(F.col("has_sound"), F.col("predicted")).otherwise(F.coalesce("usual", "predicted"))
     return (
-        model.predict(hours, F.col("weather"))
-        .join(_peer_factors(model.predict(sound)), ["network_id", "day"], "left")
+        model.predict(hours.withColumns(calendar_features(F.col("day_off").eqNullSafe(True))), F.col("weather"))
         .groupBy(*_OUTAGE)
         .agg(
             F.count("peer_factor").alias("peer_hours"),
             F.sum("cnt").alias("counted_rides"),
-            F.sum(estimate).alias("estimated_rides"),
+            F.sum(unscaled * F.coalesce("peer_factor", F.lit(1.0))).alias("estimated_rides"),
         )
         .select(
-            "station_id",
-            "network_id",
-            hour_at(F.col("first_hour")).alias("outage_start"),
-            hour_at(F.col("last_hour")).alias("outage_end"),
-            span_hours().alias("outage_hours"),
-            "cause",
+            *_described(),
             "peer_hours",
             "counted_rides",
             "estimated_rides",
@@ -69,53 +78,119 @@ def estimate_outages(readings: DataFrame) -> DataFrame:
     )
 
 
-def _find_outages(rows: DataFrame) -> DataFrame:
-    """One row per outage, with the `cnt` that is on record for each of its hours."""
-    series = hourly_series(rows)
+def _described() -> list[Column | str]:
+    start, end = hour_at(F.col("first_hour")).alias("outage_start"), hour_at(F.col("last_hour")).alias("outage_end")
+    return ["station_id", "network_id", start, end, span_hours().alias("outage_hours"), "cause"]
+
+
+def _suspect_spans(days: DataFrame) -> DataFrame:
+    """Each long gap and constant run with its `cause`, the `cnt` on record for its hours, and its `_usual_days`."""
+    series, cause = hourly_series(hours_of(days)), F.col("cause")
     silent = gaps(series).where(span_hours() > SHORT_GAP_HOURS).withColumns({"cnt": F.lit(0), "cause": F.lit("gap")})
     frozen = constant_runs(series, STUCK_HOURS).withColumn("cause", counter_fault())
-    is_quiet = (F.col("cause") == "dead") & (array_total(F.transform("by_hour", _usual_rides)) < MIN_USUAL_IF_DEAD)
-    return frozen.union(silent.select(*frozen.columns)).join(_usual_days(rows), "station_id").where(~is_quiet)
+    spans = materialize(frozen.union(silent.select(*frozen.columns)), "suspects")
+
+    # The stretches of readings on either side of a very long gap reach to the next such gap, or to the series' end.
+    is_very_long = (cause == "gap") & (span_hours() > ISOLATION_HOURS)
+    alike = Window.partitionBy("station_id", is_very_long).orderBy("first_hour")
+    before = F.col("first_hour") - F.coalesce(F.lag("last_hour").over(alike) + 1, "series_start")
+    after = F.coalesce(F.lead("first_hour").over(alike) - 1, "series_end") - F.col("last_hour")
+    is_reset = is_very_long & (F.least(before, after) <= MAX_RESET_HOURS)
+    is_quiet = (cause == "dead") & F.col("has_sound") & (_usual_rides() < MIN_USUAL_IF_DEAD)
+    judged = F.when(is_reset, "clock_reset").when(is_quiet, "quiet").otherwise(cause)
+    return spans.join(_usual_days(_with_spans(days, _by_day(spans))), "station_id").withColumn("cause", judged)
+
 
+def _usual_days(days: DataFrame) -> DataFrame:
+    """Per station: its latest network, the ends of its series, and its `usual` count by hour of the day.
+
+    That is the mean of its readings outside `spans`. For an hour of the day without any, it is the
+    network's mean, scaled by how the station compares with the network at the other hours.
+    """
+    hour_no = slot_hour_number(F.col("slot"))
+    own_means = materialize(
+        hours_of(days)
+        .groupBy("station_id", F.hour("ts").alias("hour"))
+        .agg(
+            F.max_by("network_id", hour_no).alias("network_id"),
+            F.min(hour_no).alias("series_start"),
+            F.max(hour_no).alias("series_end"),
+            F.avg(F.when(_is_outside(hour_no), F.col("cnt"))).alias("own"),
+        ),
+        "hourly_means",
+    )
+    network_means = own_means.groupBy("network_id", "hour").agg(F.avg("own").alias("typical"))
+    size = F.try_divide(F.sum("own"), F.sum(F.when(F.col("own").isNotNull(), F.col("typical"))))
+
+    def usual(means: Column) -> Column:
+        return F.struct(means["hour"], F.coalesce(means["own"], means["typical"] * F.coalesce("size", F.lit(1.0))))
 
-def _usual_days(rows: DataFrame) -> DataFrame:
-    """Per station: its latest network, and `by_hour` its mean count at each hour of the day."""
-    latest_network = F.max_by("network_id", "ts").alias("network_id")
     return (
-        rows.groupBy("station_id", F.hour("ts").alias("hour"))
-        .agg(F.avg("cnt").alias("mean"), F.max("ts").alias("ts"), latest_network)
+        own_means.join(network_means, ["network_id", "hour"])
         .groupBy("station_id")
-        .agg(latest_network, F.collect_list(F.struct("hour", "mean")).alias("by_hour"))
+        .agg(
+            F.max_by("network_id", "series_end").alias("network_id"),
+            F.min("series_start").alias("series_start"),
+            F.max("series_end").alias("series_end"),
+            (F.count("own") > 0).alias("has_sound"),
+            size.alias("size"),
+            F.collect_list(F.struct("hour", "own", "typical")).alias("usual"),
+        )
+        .withColumn("usual", F.map_from_entries(F.transform("usual", usual)))
     )
 
 
-def _usual_rides(usual: Column) -> Column:
-    """The mean at one hour of the day, times how often that hour falls into the outage."""
-    before = block_of(F.col("first_hour") - 1 - usual["hour"], HOURS_PER_DAY)
-    through = block_of(F.col("last_hour") - usual["hour"], HOURS_PER_DAY)
-    return usual["mean"] * (through - before)
+def _usual_rides() -> Column:
+    """The usual count at each hour of the day, times how often that hour falls into the span."""
 
+    def rides(hour: Column, usual: Column) -> Column:
+        before = block_of(F.col("first_hour") - 1 - hour, HOURS_PER_DAY)
+        return F.zeroifnull(usual) * (block_of(F.col("last_hour") - hour, HOURS_PER_DAY) - before)
+
+    return array_total(F.map_values(F.transform_values("usual", rides)))
+
+
+def _by_day(spans: DataFrame) -> DataFrame:
+    first, last = (block_of(F.col(end), HOURS_PER_DAY).cast("int") for end in ("first_hour", "last_hour"))
+    return spans.withColumn("day", F.explode(F.sequence(first, last)))
+
+
+def _by_hour(span_days: DataFrame) -> DataFrame:
+    midnight = F.col("day").cast("bigint") * HOURS_PER_DAY
+    hours = F.sequence(F.greatest("first_hour", midnight), F.least("last_hour", midnight + HOURS_PER_DAY - 1))
+    timed = span_days.withColumn("hour_no", F.explode(hours)).withColumn("ts", hour_at(F.col("hour_no")))
+    return timed.withColumn("usual", F.try_element_at("usual", F.hour("ts")))
 
-def _hours_of(outages: DataFrame) -> DataFrame:
-    """One row per hour. Days are spread over tasks before they become hours, as an outage may last years."""
-    first, last, midnight = F.col("first_hour"), F.col("last_hour"), F.col("day") * HOURS_PER_DAY
-    days = F.sequence(block_of(first, HOURS_PER_DAY), block_of(last, HOURS_PER_DAY))
-    hours = F.sequence(F.greatest(first, midnight), F.least(last, midnight + HOURS_PER_DAY - 1))
-    return (
-        outages.withColumn("day", F.explode(days))
-        .repartition("station_id", "day")
-        .withColumn("hour_no", F.explode(hours))
-        .select(*_OUTAGE, hour_at(F.col("hour_no")).alias("ts"), "cnt")
-    )
 
+def _with_spans(days: DataFrame, span_days: DataFrame) -> DataFrame:
+    """Add the `spans` that cover some of each day's readings."""
+    covering = span_days.where(F.col("cause") != "gap").groupBy("station_id", "day")
+    spans = covering.agg(F.collect_list(F.struct("first_hour", "last_hour")).alias("spans"))
+    return days.join(spans, ["station_id", "day"], "left")
 
-def _peer_factors(predicted: DataFrame) -> DataFrame:
-    """Per network and day: its sound stations' rides over the prediction, pulled toward 1."""
-    trust = F.count("*") / (F.count("*") + _PEER_PRIOR_READINGS)
-    surprise = (F.sum("cnt") + 1) / (F.sum("predicted") + 1)
-    return predicted.groupBy("network_id", "day").agg((1 + trust * (surprise - 1)).alias("peer_factor"))
+
+def _is_outside(hour_no: Column) -> Column:
+    return ~F.exists("spans", lambda span: hour_no.between(span["first_hour"], span["last_hour"])).eqNullSafe(True)
+
+
+def _outside(days: DataFrame, span_days: DataFrame) -> DataFrame:
+    return only_hours(_with_spans(days, span_days), _is_outside)
+
+
+def _with_peer_factor(outage_days: DataFrame, model: DemandModel) -> DataFrame:
+    """Add the rides of the network's other stations over their prediction, pulled toward 1; null without any."""
+    names, network_day = ("readings", "counted", "predicted"), ["network_id", "day"]
+    sums = model.days.join(model.levels, ["station_id", "day"]).withColumn("predicted", F.expr("expected * level"))
+    everyone = sums.groupBy(network_day).agg(*(F.sum(name).alias(f"all_{name}") for name in names))
+    readings, counted, predicted = (F.col(f"all_{name}") - F.zeroifnull(name) for name in names)
+    factor = 1 + readings / (readings + _PEER_PRIOR_READINGS) * ((counted + 1) / (predicted + 1) - 1)
+    return (
+        outage_days.join(everyone, network_day, "left")
+        .join(sums.select("station_id", *network_day, *names), ["station_id", *network_day], "left")
+        .select(*outage_days.columns, F.when(readings > 0, factor).alias("peer_factor"))
+    )
 
 
 def estimate_outage_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that went uncounted during each long outage and stuck counter."""
-    return estimate_outages(load_readings(spark, data_dir))
+    return estimate_outages(load_readings(spark, data_dir), new_folder(spark, "outages_set_aside"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.numbers import clamp
 from ridetally.operators.messages import load_readings
-from ridetally.plans.models.demand import DemandModel, with_features
+from ridetally.plans.models.demand import DemandModel, hours_of, station_days
 from ridetally.sources.workspace import materialize, new_folder
 
 # Days are dealt into folds by their day of the month.
@@ -21,9 +21,10 @@ def predict_held_out(readings: DataFrame, model_dir: str) -> DataFrame:
 
     `baseline`, for comparison, is the station's mean at that hour of the day, or else the overall mean.
     """
-    rows = materialize(with_features(readings), "features").withColumn("hour", F.hour("ts"))
+    days = materialize(station_days(readings), "days")
+    rows = hours_of(days).withColumn("hour", F.hour("ts"))
     training = rows.where(~_in_fold(HELD_OUT_FOLD))
-    model = DemandModel.train(training, model_dir)
+    model = DemandModel.train(days.where(~_in_fold(HELD_OUT_FOLD)), model_dir)
     hourly_means = training.groupBy("station_id", "hour").agg(F.avg("cnt").alias("hourly_mean"))
     baseline = F.coalesce("hourly_mean", training.agg(F.avg("cnt")).scalar(), F.lit(0.0))
     return (
@@ -40,9 +41,10 @@ def classify_held_out(readings: DataFrame, model_dir: str) -> DataFrame:
     probability. It learns on training days that the demand model did not see, so that it allows
     for the model's real errors.
     """
-    rows = materialize(with_features(readings), "features")
+    days = materialize(station_days(readings), "days")
+    rows = hours_of(days)
     training = rows.where(~_in_fold(HELD_OUT_FOLD))
-    model = DemandModel.train(training.where(~_in_fold(CALIBRATION_FOLD)), model_dir)
+    model = DemandModel.train(days.where(~_in_fold(HELD_OUT_FOLD) & ~_in_fold(CALIBRATION_FOLD)), model_dir)
     # The highest whole count that is not busy, found without rounding the mean.
     limits = training.groupBy("station_id").agg(F.expr(f"{BUSY_FACTOR} * sum(cnt) div count(*)").alias("calm_limit"))
     limits = materialize(limits, "calm_limits")
@@ -79,7 +81,7 @@ def _fit_probability(examples: DataFrame, margins: list[Column], bound: float =
 
 
 def _in_fold(fold: int) -> Column:
-    return F.dayofmonth("ts") % FOLDS == fold
+    return F.dayofmonth(F.date_from_unix_date("day")) % FOLDS == fold
 
 
 def demand_model(spark: SparkSession, data_dir: str) -> DataFrame:

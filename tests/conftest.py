@@ -16,8 +16,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def test_data():
+    if folder := os.environ.get("TEST_DATA_DIR"):
+        return Path(folder)
+    pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data):
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(test_data):
+    return str(test_data / "sf0.1")
 
 
 @pytest.fixture(scope="session")

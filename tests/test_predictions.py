@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridetally.operators.messages import load_readings
 from ridetally.plans.models import forecast, outages, prediction
 from ridetally.plans.models.demand import DemandModel, with_features
-from tests.builders import DAY, HOUR, MONDAY, frame, hourly, message
+from tests.builders import DAY, HOUR, MONDAY, frame, hourly, message, tuples
 from tests.comparison import readings_of
 
 KEY = ["station_id", "ts"]
@@ -109,13 +109,31 @@ def test_next_week_continues_a_known_pattern(spark):
     hours = np.arange(5 * 168)
     usual = (5 + hours % 24 * 4) * np.where(hours % 168 < 120, 1.0, 0.4)
     counts = np.random.default_rng(8).poisson(usual)
-    too_short = hourly([5] * 335, station_id=2)
-    found = in_order(forecast.forecast_next_week(frame(spark, "ride_readings", hourly(counts[:-168]) + too_short)))
+    found = in_order(forecast.forecast_next_week(frame(spark, "ride_readings", hourly(counts[:-168]))))
     assert found[KEY].values.tolist() == [[1, MONDAY + hour * HOUR] for hour in hours[-168:].tolist()]
     assert (found.forecast - usual[-168:]).abs().mean() < 0.25 * (found.baseline - usual[-168:]).abs().mean()
     assert 0.7 <= pd.Series(counts[-168:]).between(found.low, found.high).mean() <= 0.9
 
 
+def test_every_station_gets_a_forecast_for_its_next_week(spark, larger_dir):
+    latest = readings_of(larger_dir).groupby("station_id").ts.max()
+    found = forecast.next_week_forecast(spark, larger_dir).toPandas()
+    weeks = found.groupby("station_id").ts.agg(["size", "min", "max"])
+    assert weeks.reset_index().values.tolist() == [[key, 168, ts + HOUR, ts + 7 * DAY] for key, ts in latest.items()]
+    assert ((found.low >= 0) & found.forecast.between(found.low, found.high) & np.isfinite(found.high)).all()
+
+
+def test_a_holiday_is_forecast_as_a_day_off_and_thin_history_widens_the_range(spark):
+    weeks = ([50] * 120 + [10] * 48) * 3
+    messages = [*hourly(weeks), *hourly(weeks, station_id=2, network_id=101), message(MONDAY, 50, station_id=3)]
+    holidays = frame(spark, "holidays", [dict(network_id=100, holiday_on=(MONDAY + 22 * DAY).date())] * 2)
+    found = in_order(forecast.forecast_next_week(frame(spark, "ride_readings", messages), holidays))
+    assert len(found) == 3 * 168
+    assert list(found.forecast[found.ts == MONDAY + 22 * DAY]) == pytest.approx([10, 50], rel=0.15)
+    widths = ((found.high - found.low) / found.forecast).groupby(found.station_id).first()
+    assert widths[3] > 3 * widths[2]
+
+
 def test_hidden_days_are_estimated_better_than_by_hourly_means(spark, sample_dir):
     readings = readings_of(sample_dir).assign(hour=lambda rows: rows.ts.dt.hour)
     shown = readings[(readings.ts.dt.day + readings.station_id) % 10 != 0]
@@ -132,16 +150,60 @@ def test_hidden_days_are_estimated_better_than_by_hourly_means(spark, sample_dir
     assert errors.model[found.peer_hours > 0].sum() < 0.7 * errors.plain[found.peer_hours > 0].sum()
 
 
-def test_outages_are_told_from_short_gaps_quiet_nights_and_reset_clocks(spark):
+def test_outages_are_told_from_short_gaps_quiet_nights_and_reset_clocks(spark, tmp_path):
     counts = [20, 22] * 12 * 21
     counts[30:36], counts[50:60], counts[100:110], counts[200:210] = [None] * 6, [None] * 10, [3] * 10, [0] * 10
     quiet_nights = hourly(([0] * 9 + [1, 2, 3] * 5) * 21, station_id=2, network_id=101)
     reset_clock = message(datetime(2000, 1, 1), 5, received_at=MONDAY + DAY)
     readings = frame(spark, "ride_readings", [*hourly(counts), *quiet_nights, reset_clock])
-    found = outages.estimate_outages(readings).orderBy("outage_start").collect()
+    found = outages.estimate_outages(readings, str(tmp_path / "aside")).orderBy("outage_start").collect()
     assert [(row.outage_start, row.outage_hours, row.cause, row.counted_rides) for row in found] == [
         (MONDAY + 50 * HOUR, 10, "gap", 0),
         (MONDAY + 100 * HOUR, 10, "stuck", 30),
         (MONDAY + 200 * HOUR, 10, "dead", 0),
     ]
     assert [row.uncounted_rides for row in found] == pytest.approx([210, 180, 210], rel=0.02)
+    set_aside = spark.read.parquet(str(tmp_path / "aside")).groupBy("station_id", "cause").count()
+    assert tuples(set_aside) == [(1, "clock_reset", 1), (2, "quiet", 21)]
+
+
+@pytest.fixture(scope="module")
+def outages_by_station(spark):
+    sound, much_later = [20, 22] * 12 * 21, MONDAY + 400 * DAY
+    with_gap = [*sound[:50], *[None] * 10, *sound[60:]]
+    partly_late = hourly(sound, station_id=1)
+    partly_late[100:148] = [row | {"received_at": much_later} for row in partly_late[100:148]]
+    messages = [
+        *partly_late,
+        *hourly(with_gap, station_id=2, received_at=much_later),
+        *hourly(with_gap, station_id=3, network_id=103),
+        *hourly([0] * 504, station_id=4),
+        *hourly([0] * 504, station_id=5, network_id=105),
+        *hourly([*sound, *[None] * 9000, *sound], station_id=6, network_id=106),
+    ]
+    found = outages.estimate_outages(frame(spark, "ride_readings", messages)).collect()
+    return {station_id: [row for row in found if row.station_id == station_id] for station_id in range(1, 7)}
+
+
+def test_a_late_backfill_makes_no_gap(outages_by_station):
+    assert outages_by_station[1] == []
+
+
+def test_a_backfilled_station_keeps_its_real_gap(outages_by_station):
+    (gap,) = outages_by_station[2]
+    assert (gap.outage_start, gap.outage_hours, gap.peer_hours) == (MONDAY + 50 * HOUR, 10, 10)
+    assert gap.uncounted_rides == pytest.approx(210, rel=0.02)
+
+
+def test_a_station_is_not_its_own_peer(outages_by_station):
+    assert [(gap.outage_hours, gap.peer_hours) for gap in outages_by_station[3]] == [(10, 0)]
+
+
+def test_a_counter_that_is_dead_throughout_is_reported(outages_by_station):
+    (with_peers,), (alone,) = outages_by_station[4], outages_by_station[5]
+    assert (with_peers.cause, with_peers.outage_hours) == (alone.cause, alone.outage_hours) == ("dead", 504)
+    assert with_peers.uncounted_rides == pytest.approx(504 * 21, rel=0.02)
+
+
+def test_over_a_year_of_silence_between_real_stretches_is_an_outage(outages_by_station):
+    assert [(gap.cause, gap.outage_hours) for gap in outages_by_station[6]] == [("gap", 9000)]
