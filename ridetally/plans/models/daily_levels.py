@@ -32,19 +32,22 @@ def daily_means(readings: DataFrame) -> DataFrame:
 def smooth_days(readings: DataFrame, level_gain: float = 0.3, weekday_gain: float = 0.2) -> DataFrame:
     """Exponential smoothing with an offset per weekday: what each day was `expected` to be, and the new level."""
 
-    def smooth(days: np.ndarray, means: np.ndarray) -> tuple[list[float], list[float]]:
-        level, offsets, expected, smoothed = float(means[0]), [0.0] * DAYS_PER_WEEK, [], []
-        for weekday, mean in zip((days % DAYS_PER_WEEK).tolist(), means.tolist()):
-            expected.append(level + offsets[weekday])
-            error = mean - expected[-1]
-            level += level_gain * error
-            offsets[weekday] += weekday_gain * error
-            smoothed.append(level)
-        return expected, smoothed
-
     @F.pandas_udf("expected array<double>, smoothed array<double>")
     def smooth_each(days: pd.Series, means: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(smooth, days, means), columns=["expected", "smoothed"])
+        """All stations of a batch take their first day together, then their second, and so on."""
+        lengths = means.map(len).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        values, weekdays = np.concatenate(means.tolist()), np.concatenate(days.tolist()) % DAYS_PER_WEEK
+        levels, offsets = values[starts], np.zeros((len(lengths), DAYS_PER_WEEK))
+        expected, smoothed = np.empty((2, len(values)))
+        for step in range(lengths.max()):
+            stations = np.flatnonzero(lengths > step)
+            now = starts[stations] + step
+            expected[now] = levels[stations] + offsets[stations, weekdays[now]]
+            errors = values[now] - expected[now]
+            smoothed[now] = levels[stations] = levels[stations] + level_gain * errors
+            offsets[stations, weekdays[now]] += weekday_gain * errors
+        return pd.DataFrame({"expected": np.split(expected, starts[1:]), "smoothed": np.split(smoothed, starts[1:])})
 
     return (
         daily_means(readings)

@@ -4,8 +4,8 @@ In the manner of STL (Cleveland et al., 1990), each part in turn is a weighted m
 the others leave, so the patterns may drift. A missing hour has no weight, and one that fits badly
 loses its weight, which leaves surges in the remainder.
 
-Moving means only look a few weeks each way. A series is therefore worked on a year at a time, with
-margins, and no task holds more than 11,424 readings of a station.
+Every step only looks a few weeks each way. A series is therefore worked on in blocks of ten years,
+with margins as wide as all steps together reach, so that the cuts do not change the result.
 """
 
 import numpy as np
@@ -20,8 +20,12 @@ from ridetally.operators.series import hourly_series, in_blocks_with_margin
 # How far each part's moving mean reaches to either side.
 TREND_DAYS, DAILY_DAYS, WEEKLY_WEEKS = 7, 14, 6
 
-_BLOCK_WEEKS, _MARGIN_WEEKS = 52, 8
 _REFITS = 6
+# How far the typical misfit is averaged to either side.
+_SCALE_WEEKS = 3
+# A moving mean gives no weight to the week at its reach. The first guess of the trend adds one more.
+_REFIT_WEEKS = (DAILY_DAYS + TREND_DAYS) // DAYS_PER_WEEK + (WEEKLY_WEEKS - 1) + (_SCALE_WEEKS - 1)
+_BLOCK_WEEKS, _MARGIN_WEEKS = 520, _REFITS * _REFIT_WEEKS + 1
 # The weekly pattern rests on few readings per hour, so it is pulled to 0 as if by this many more.
 _WEEKLY_SHRINKAGE = 0.5
 # An hour has no weight once its misfit is this many times the median one.
@@ -54,8 +58,9 @@ def _decompose_block(block: pa.Table) -> pa.Table:
 
 def _parts_at(hours: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """A row for each of `_PARTS`, and a column for each of these readings."""
-    places = hours - hours.min() // HOURS_PER_WEEK * HOURS_PER_WEEK
-    days = (places.max() // HOURS_PER_WEEK + 1) * DAYS_PER_WEEK
+    # An empty week at either end makes the edge of a series no different from a gap in it.
+    places = hours - (hours.min() // HOURS_PER_WEEK - 1) * HOURS_PER_WEEK
+    days = (places.max() // HOURS_PER_WEEK + 2) * DAYS_PER_WEEK
     counts, present = np.zeros((2, days, HOURS_PER_DAY))
     counts.flat[places], present.flat[places] = counted, 1
     return np.array([part.ravel()[places] for part in _fit_parts(counts, present)])
@@ -64,7 +69,7 @@ def _parts_at(hours: np.ndarray, counted: np.ndarray) -> np.ndarray:
 def _fit_parts(counts: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, ...]:
     """The `_PARTS`. All arrays have a row per day, for whole weeks, and a column per hour."""
     weight, weekly = present, np.zeros_like(counts)
-    trend = np.full_like(counts, counts.sum() / present.sum())
+    trend = _moving_level(counts, present)
     for _ in range(_REFITS):
         daily = _moving_mean(counts - trend - weekly, weight, DAILY_DAYS)
         daily -= daily.mean(axis=1, keepdims=True)
@@ -76,16 +81,28 @@ def _fit_parts(counts: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, ...
         fitted = trend + daily + weekly
         # Counts scatter more the higher they are, so a misfit is measured against the root of the fit.
         misfit = np.abs(counts - fitted) / np.sqrt(1 + np.abs(fitted))
-        limit = _OUTLIER_MEDIANS * max(np.median(misfit[present > 0]), 0.5)
+        limit = _OUTLIER_MEDIANS * np.maximum(_typical_misfit(misfit, present), 0.5)
         weight = present * np.maximum(1 - (misfit / limit) ** 2, 1e-3) ** 2
     return trend, daily, weekly, counts - fitted, weight
 
 
 def _moving_mean(values: np.ndarray, weight: np.ndarray, reach: int, shrinkage: float = 1e-12) -> np.ndarray:
     """Down each column, the weighted mean of the rows within `reach`, nearer ones counting more."""
-    rows = np.arange(len(values))
-    nearness = np.maximum(1 - np.abs(rows[:, None] - rows) / reach, 0)
-    return nearness @ (values * weight) / (nearness @ weight + shrinkage)
+    terms = np.stack([values * weight, weight], axis=-1)
+    sums = terms.copy()
+    for distance in range(1, reach):
+        nearby = (1 - distance / reach) * terms
+        sums[distance:] += nearby[:-distance]
+        sums[:-distance] += nearby[distance:]
+    return sums[..., 0] / (sums[..., 1] + shrinkage)
+
+
+def _typical_misfit(misfit: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """For each day, the moving mean of the weeks' median misfits."""
+    weeks = np.sort(np.where(present > 0, misfit, misfit.max()).reshape(-1, HOURS_PER_WEEK))
+    readings = np.count_nonzero(present.reshape(weeks.shape), axis=1)
+    medians = weeks[np.arange(len(weeks)), readings // 2]
+    return np.repeat(_moving_mean(medians, readings, _SCALE_WEEKS), DAYS_PER_WEEK)[:, None]
 
 
 def _moving_level(values: np.ndarray, weight: np.ndarray) -> np.ndarray:
