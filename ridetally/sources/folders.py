@@ -53,6 +53,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Only for a file or folder that the caller has made itself in this run."""
+    files, location = _locate(spark, path)
+    files.delete(location, True)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file."""
     files, location = _locate(spark, path)
@@ -85,8 +91,7 @@ def temporary(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        files, location = _locate(spark, path)
-        files.delete(location, True)
+        remove(spark, path)
 
 
 @contextmanager

@@ -2,10 +2,14 @@
 
 A change writes new files under `data/` and then a small note under `versions/` that lists the
 folders of the table from now on. Until that note exists, readers see the previous version. No
-file is changed or removed. A table has one writer at a time.
+file is ever changed. A table has one writer at a time.
+
+A writer keeps its last `spark.ridetally.keepVersions` versions for readers that are still at work,
+and removes the older notes and folders that it wrote itself. It leaves those of earlier runs alone.
 """
 
 import json
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from uuid import uuid4
@@ -18,6 +22,11 @@ from ridetally.functions.calendar import month_start
 from ridetally.sources import folders
 
 MONTH_COLUMNS = ("year", "month")
+KEEP_VERSIONS = "spark.ridetally.keepVersions"
+
+_DEFAULT_KEEP_VERSIONS = 60
+# Notes lie in folders of this many, so finding the newest does not list them all.
+_NOTES_PER_FOLDER = 1000
 
 
 def month_columns(time: Column) -> dict[str, Column]:
@@ -28,17 +37,17 @@ def month_columns(time: Column) -> dict[str, Column]:
 class VersionedTable:
     """A table at the version that was current when it was opened, plus its own changes.
 
+    With `dated_by`, an SQL expression that is never null, each change has a folder per year and month.
     `batch_id` is the streaming batch that made this version, if any; a sink compares it with the
     batch in hand to recognise a replay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
-        self.version, self.batch_id, self._folders = 0, None, []
-        notes = folders.list_names(spark, f"{path}/versions")
-        if notes:
-            note = json.loads(folders.read_note(spark, f"{path}/versions/{notes[-1]}"))
-            self.version, self.batch_id, self._folders = note["version"], note["batch_id"], note["folders"]
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+        self.spark, self.path, self.schema, self.dated_by = spark, path, StructType.fromDDL(schema), dated_by
+        note = self._newest_note()
+        self.version, self.batch_id, self._folders = note["version"], note["batch_id"], note["folders"]
+        self._own_writes: set[str] = set()
+        self._own_notes: deque[tuple[str, set[str]]] = deque()
 
     def read(self) -> DataFrame:
         return self._read(self._folders)
@@ -50,36 +59,58 @@ class VersionedTable:
         self._commit(self._folders + self._write(rows), batch_id)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only older versions or stopped runs use, for a retention policy to clear."""
-        in_use = {folder.partition("/")[0] for folder in self._folders}
-        written = folders.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in written if name not in in_use]
+        """Folders that only older versions or stopped runs use, and that may be cleared by hand."""
+        unused = set(folders.list_names(self.spark, f"{self.path}/data")) - _writes_of(self._folders)
+        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+
+    def _newest_note(self) -> dict:
+        for group in reversed(folders.list_names(self.spark, f"{self.path}/versions")):
+            if notes := folders.list_names(self.spark, f"{self.path}/versions/{group}"):
+                return json.loads(folders.read_note(self.spark, f"{self.path}/versions/{group}/{notes[-1]}"))
+        return {"version": 0, "batch_id": None, "folders": []}
 
     def _read(self, data_folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in data_folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = self._new_name()
-        rows.select(*self.schema.names).to(self.schema).write.parquet(f"{self.path}/data/{name}")
-        return [name]
-
-    def _new_name(self) -> str:
-        return f"{self.version + 1}-{uuid4().hex}"
+        name = f"{self.version + 1}-{uuid4().hex}"
+        root, rows = f"{self.path}/data/{name}", rows.select(*self.schema.names).to(self.schema)
+        self._own_writes.add(name)
+        if not self.dated_by:
+            rows.write.parquet(root)
+            return [name]
+        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
+        by_month = rows.withColumns(month_columns(F.expr(self.dated_by))).hint("rebalance", *MONTH_COLUMNS)
+        by_month.write.partitionBy(*MONTH_COLUMNS).parquet(root)
+        return [
+            f"{name}/{year}/{month}"
+            for year in folders.list_names(self.spark, root)
+            for month in folders.list_names(self.spark, f"{root}/{year}")
+        ]
 
     def _commit(self, data_folders: list[str], batch_id: int | None) -> None:
+        if self._newest_note()["version"] != self.version:
+            raise FileExistsError(f"{self.path} has been changed by another writer")
         version = self.version + 1
+        note_path = f"{self.path}/versions/{version // _NOTES_PER_FOLDER:09d}/{version:012d}.json"
         note = {"version": version, "batch_id": batch_id, "folders": data_folders}
-        folders.write_note(self.spark, f"{self.path}/versions/{version:012d}.json", json.dumps(note))
+        folders.write_note(self.spark, note_path, json.dumps(note))
         self.version, self.batch_id, self._folders = version, batch_id, data_folders
+        self._own_notes.append((note_path, _writes_of(data_folders)))
+        self._expire_own_versions()
 
+    def _expire_own_versions(self) -> None:
+        keep = max(1, int(self.spark.conf.get(KEEP_VERSIONS, str(_DEFAULT_KEEP_VERSIONS))))
+        while len(self._own_notes) > keep:
+            folders.remove(self.spark, self._own_notes.popleft()[0])
+        for name in self._own_writes.difference(*(writes for _, writes in self._own_notes)):
+            folders.remove(self.spark, f"{self.path}/data/{name}")
+            self._own_writes.remove(name)
 
-class MonthlyTable(VersionedTable):
-    """A table with one folder per year and month of `time_column`; a change rewrites only its months."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        super().__init__(spark, path, schema)
-        self.time_column = time_column
+class MonthlyTable(VersionedTable):
+    """A dated table in which a change rewrites only its months."""
 
     def replace_months(self, rows: DataFrame, months: Collection[date]) -> None:
         """Make `rows` the whole content of `months`, in which they must all lie."""
@@ -92,39 +123,22 @@ class MonthlyTable(VersionedTable):
 
         `changes` is read twice, so it should be stored or cheap to compute.
         """
-        touched = changes.select(month_start(F.col(self.time_column))).distinct()
+        touched = changes.select(month_start(F.expr(self.dated_by))).distinct()
         months = [month for (month,) in touched.collect()]
         if months:
             self.replace_months(combine(self._read(self._folders_of(months)), changes), months)
 
     def _folders_of(self, months: Collection[date]) -> set[str]:
-        wanted = {f"year={month.year}/month={month.month}" for month in months}
-        return {folder for folder in self._folders if folder.partition("/")[2] in wanted}
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = self._new_name()
-        root = f"{self.path}/data/{name}"
-        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        (
-            rows.select(*self.schema.names)
-            .to(self.schema)
-            .withColumns(month_columns(F.col(self.time_column)))
-            .hint("rebalance", *MONTH_COLUMNS)
-            .write.partitionBy(*MONTH_COLUMNS)
-            .parquet(root)
-        )
-        return [
-            f"{name}/{year}/{month}"
-            for year in folders.list_names(self.spark, root)
-            for month in folders.list_names(self.spark, f"{root}/{year}")
-        ]
+        wanted = {(month.year, month.month) for month in months}
+        return {folder for folder in self._folders if _month_of(folder) in wanted}
 
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, where an upsert writes only the changed rows.
 
-    Reading takes each key's newest row, and drops it unless the SQL condition `live` holds, which
-    is how a key is deleted. After `max_changes` upserts, they are folded into one set of files.
+    Reading takes each key's newest row, and drops it unless the SQL condition `live` holds, which is
+    how a key is deleted. A month with more than `max_changes` upserts is folded into one set of files;
+    other months are left alone. `dated_by` may only use the keys. Without it, the table is one month.
     """
 
     def __init__(
@@ -134,22 +148,41 @@ class KeyedTable(VersionedTable):
         schema: str,
         keys: Sequence[str],
         live: str = "true",
+        dated_by: str | None = None,
         max_changes: int = 24,
     ):
-        super().__init__(spark, path, f"{schema}, written_in bigint")
+        super().__init__(spark, path, f"{schema}, written_in bigint", dated_by)
         self.keys, self.live, self.max_changes = keys, live, max_changes
 
-    def read(self) -> DataFrame:
-        return self._newest(super().read()).drop("written_in")
+    def read(self, since: date | None = None) -> DataFrame:
+        """The live rows; with `since`, those of its month and later. Folded months need no shuffle."""
+        wanted = [folder for folder in self._folders if not since or _month_of(folder) >= (since.year, since.month)]
+        folded, changed = _split_by_writes(wanted, 1)
+        return self._read(folded).where(self.live).unionByName(self._newest(changed)).drop("written_in")
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace `changes`, which hold each key at most once."""
-        stamped = changes.withColumn("written_in", F.lit(self.version + 1))
-        if len(self._folders) < self.max_changes:
-            self.append(stamped, batch_id)
-        else:
-            self.replace(self._newest(super().read().unionByName(stamped)), batch_id)
+        written = self._write(changes.withColumn("written_in", F.lit(self.version + 1)))
+        kept, crowded = _split_by_writes(self._folders + written, self.max_changes)
+        self._commit(kept + (self._write(self._newest(crowded)) if crowded else []), batch_id)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, data_folders: list[str]) -> DataFrame:
         values = (F.max_by(name, "written_in").alias(name) for name in self.schema.names if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*values).where(self.live)
+        return self._read(data_folders).groupBy(*self.keys).agg(*values).where(self.live)
+
+
+def _writes_of(data_folders: Iterable[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in data_folders}
+
+
+def _month_of(data_folder: str) -> tuple[int, ...]:
+    """Its year and month, or nothing if the table is not dated."""
+    return tuple(int(part.partition("=")[2]) for part in data_folder.split("/")[1:])
+
+
+def _split_by_writes(data_folders: list[str], limit: int) -> tuple[list[str], list[str]]:
+    """The folders of the months that have at most `limit` of them, and those of the others."""
+    writes, few, many = Counter(map(_month_of, data_folders)), [], []
+    for folder in data_folders:
+        (few if writes[_month_of(folder)] <= limit else many).append(folder)
+    return few, many

@@ -1,6 +1,6 @@
 """Alerts from the live feed. Late and revised messages can raise them and take them back."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,12 +10,15 @@ from ridetally.functions.calendar import DAYS_PER_WEEK, HOURS_PER_DAY, day_numbe
 from ridetally.functions.numbers import array_total
 from ridetally.operators.messages import newest_count_per_slot
 from ridetally.operators.series import block_of
-from ridetally.sources.versioned import KeyedTable, VersionedTable
+from ridetally.sources.versioned import KeyedTable
 from ridetally.streaming.inputs import COUNTS, MESSAGES
 from ridetally.streaming.job import StreamJob, publish_changes
 from ridetally.streaming.replay import replay
 
 SILENCE_HOURS = 6
+# Where the silence before a station's first message starts, and where an open one ends.
+_DAWN, _NEVER = "TIMESTAMP_NTZ '0001-01-01'", "TIMESTAMP_NTZ '9999-12-31'"
+_SPELL = ("station_id", "first_heard_at", "last_heard_at")
 
 # A surge is a count of at least SURGE_MIN_COUNT above SURGE_FACTOR times the mean at that hour on
 # the seven days before, of which at least SURGE_MIN_HISTORY must have a reading.
@@ -27,55 +30,73 @@ SURGE_MIN_HISTORY = 4
 class SilentStations(StreamJob):
     """Alerts for silences of more than six hours, measured by the feed's own arrival times.
 
-    Arrivals are not kept, only `spells` of contact without such a silence. A late arrival can only
-    extend, join or add spells, so they are all the history needed: one row per station and alert.
+    Arrivals are not kept, only the silences: the long ones, the one before a station's first message and
+    the open one after its last. An arrival can only shorten or split the silence that it falls into. They
+    are stored by the month in which they end, so a batch reads no month before its earliest arrival,
+    and it writes only the silences that it changes.
     """
 
     inputs = (MESSAGES.only("station_id", "received_at"),)
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        silence = "station_id bigint, last_heard_at timestamp_ntz, heard_again_at timestamp_ntz"
-        self.spells = VersionedTable(spark, f"{output_dir}/spells", f"{silence}, first_heard_at timestamp_ntz")
-        self.alerts = VersionedTable(spark, f"{output_dir}/alerts", f"{silence}, silent_seconds bigint")
+        self.alerts = KeyedTable(
+            spark,
+            f"{output_dir}/alerts",
+            "station_id bigint, last_heard_at timestamp_ntz, heard_again_at timestamp_ntz",
+            ["station_id", "heard_again_at"],
+            live="last_heard_at IS NOT NULL",
+            dated_by="heard_again_at",
+        )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         return {"alerts": publish_changes(messages, self.alerts, self._publish)}
 
     def result(self) -> DataFrame:
-        """Closed alerts, and open ones, whose `heard_again_at` is null."""
-        return self.alerts.read()
+        """Closed alerts, and open ones, whose `heard_again_at` is null and which last until the latest arrival."""
+        silences = self.alerts.read().where(F.col("last_heard_at") > F.expr(_DAWN))
+        now = self.alerts.read(since=date.max).agg(F.max("last_heard_at")).scalar()
+        silence = F.coalesce(F.col("heard_again_at"), now) - F.col("last_heard_at")
+        return (
+            silences.withColumn("heard_again_at", F.nullif("heard_again_at", F.expr(_NEVER)))
+            .withColumn("silent_seconds", silence.cast("bigint"))
+            .where(_is_long(silence))
+        )
 
     def _publish(self, arrivals: DataFrame, batch_id: int) -> None:
-        # Merging the same arrivals twice changes nothing, so a stop between the two commits is harmless.
-        self.spells.replace(_merge_spells(self.spells.read(), arrivals))
-        spells = self.spells.read()
-        now = spells.agg(F.max("last_heard_at")).scalar()
-        silence = F.coalesce(F.col("heard_again_at"), now) - F.col("last_heard_at")
-        alerts = spells.withColumn("silent_seconds", silence.cast("bigint")).where(_is_long(silence))
-        self.alerts.replace(alerts, batch_id)
+        (earliest,) = arrivals.agg(F.min(F.col("received_at").cast("date"))).first()
+        # No long silence fits into a six-hour slot, so a station's flood shrinks to four spells a day.
+        heard = arrivals.groupBy("station_id", block_of(hour_number(F.col("received_at")), SILENCE_HOURS)).agg(
+            F.min("received_at").alias("first_heard_at"), F.max("received_at").alias("last_heard_at")
+        )
+        before = self.alerts.read(since=earliest or date.max).join(heard, "station_id", "left_semi")
+        after = _silences_between(_spells_between(before).unionByName(heard.select(*_SPELL)))
+        both = after.join(before.withColumnRenamed("last_heard_at", "stored"), self.alerts.keys, "full")
+        self.alerts.upsert(both.where(~F.col("last_heard_at").eqNullSafe(F.col("stored"))), batch_id)
 
 
 def _is_long(silence: Column) -> Column:
     return silence > F.lit(timedelta(hours=SILENCE_HOURS))
 
 
-def _merge_spells(spells: DataFrame, arrivals: DataFrame) -> DataFrame:
-    # No long silence fits into a six-hour slot, so a station's flood shrinks to four rows a day.
-    slots = arrivals.groupBy("station_id", block_of(hour_number(F.col("received_at")), SILENCE_HOURS)).agg(
-        F.min("received_at").alias("first_heard_at"), F.max("received_at").alias("last_heard_at")
-    )
-    columns = ("station_id", "first_heard_at", "last_heard_at")
-    in_order = Window.partitionBy("station_id").orderBy("first_heard_at")
-    heard_until = F.max("last_heard_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _spells_between(silences: DataFrame) -> DataFrame:
+    """The spell of contact before each silence. The earliest reaches back over the months that were not read."""
+    resumed_at = F.lag("heard_again_at").over(Window.partitionBy("station_id").orderBy("heard_again_at"))
+    return silences.withColumn("first_heard_at", F.coalesce(resumed_at, F.expr(_DAWN))).select(*_SPELL)
+
+
+def _silences_between(spells: DataFrame) -> DataFrame:
+    """The long silences before, between and after each station's spells of contact, which may overlap."""
+    in_order = Window.partitionBy("station_id").orderBy("first_heard_at", "last_heard_at")
+    heard_until = F.max("last_heard_at").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.array(heard_until, F.coalesce(F.lead("first_heard_at").over(in_order), F.expr(_NEVER)))
+    opening = F.when(F.row_number().over(in_order) == 1, F.array(F.expr(_DAWN), "first_heard_at"))
+    start, end = F.col("silence")[0], F.col("silence")[1]
     return (
-        spells.select(*columns)
-        .union(slots.select(*columns))
-        .withColumn("ends_silence", _is_long(F.col("first_heard_at") - heard_until))
-        .withColumn("spell", F.count_if("ends_silence").over(in_order))
-        .groupBy("station_id", "spell")
-        .agg(F.min("first_heard_at").alias("first_heard_at"), F.max("last_heard_at").alias("last_heard_at"))
-        .withColumn("heard_again_at", F.lead("first_heard_at").over(in_order))
+        spells.withColumn("around", F.array(opening, following))
+        .withColumn("silence", F.explode("around"))
+        .where(_is_long(end - start))
+        .select("station_id", start.alias("last_heard_at"), end.alias("heard_again_at"))
     )
 
 
@@ -95,7 +116,12 @@ class SurgeAlerts(StreamJob):
             station_id bigint, hour int, week bigint,
             surges array<struct<ts: timestamp_ntz, cnt: int, history_days: int, usual_count: double>>"""
         self.weeks = KeyedTable(
-            spark, f"{output_dir}/alerts", schema, ["station_id", "hour", "week"], live="size(surges) > 0"
+            spark,
+            f"{output_dir}/alerts",
+            schema,
+            ["station_id", "hour", "week"],
+            live="size(surges) > 0",
+            dated_by=f"date_from_unix_date(int(week * {DAYS_PER_WEEK}))",
         )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:

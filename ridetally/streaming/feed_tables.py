@@ -65,7 +65,7 @@ class DailyTotals(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         schema = "station_id bigint, ride_date date, hours_counted bigint, total_count bigint"
-        self.totals = KeyedTable(spark, f"{output_dir}/totals", schema, self._KEYS)
+        self.totals = KeyedTable(spark, f"{output_dir}/totals", schema, self._KEYS, dated_by="ride_date")
         self._late = f"{output_dir}/late"
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from ridetally.sources.versioned import KeyedTable, MonthlyTable, VersionedTable
-from ridetally.sources.workspace import materialize, scratch_folder, shared_folder, tidy_run
-from tests.builders import stopping_at_commit, tuples
+from ridetally.sources.versioned import KEEP_VERSIONS, KeyedTable, MonthlyTable, VersionedTable
+from ridetally.sources.workspace import LOCAL_FOLDER_VARIABLE, materialize, scratch_folder, shared_folder, tidy_run
+from tests.builders import setting, stopping_at_commit, tuples
 
 
 def test_a_stopped_change_leaves_the_old_version(spark, tmp_path):
@@ -52,6 +52,19 @@ def test_upserts_and_deletes_survive_folding(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_a_writer_removes_its_own_old_versions_and_no_others(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
+    table, overtaken = (VersionedTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    with setting(spark, KEEP_VERSIONS, "2"):
+        for change in (table.replace, table.replace, table.append, table.append, table.append):
+            change(spark.range(1))
+    assert sorted(int(note.stem) for note in tmp_path.glob("versions/*/*.json")) == [1, 5, 6]
+    assert sorted(folder.name[0] for folder in tmp_path.glob("data/*")) == ["1", "3", "4", "5", "6"]
+    assert table.read().count() == 4
+    with pytest.raises(FileExistsError):
+        overtaken.append(spark.range(1))
+
+
 def test_working_files_lie_in_the_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert all(root in file for file in materialize(spark.range(3), "numbers").inputFiles())
@@ -70,7 +83,14 @@ def test_a_tidy_run_removes_its_own_working_files_only(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_a_shared_folder(master):
+def test_a_cluster_must_name_a_shared_folder(master, monkeypatch):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "work")
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_may_take_its_folder_from_the_environment(monkeypatch):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "work")
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == "work/ridetally"

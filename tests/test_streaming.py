@@ -169,3 +169,26 @@ def test_late_history_raises_a_surge_and_a_revision_withdraws_it(spark, tmp_path
     assert site.deliver([message(MONDAY, 21), *history]) == []
     assert site.deliver([message(MONDAY - 7 * DAY, 6)]) == [(1, MONDAY, 21, 4, 6.75)]
     assert site.deliver([message(MONDAY - 7 * DAY, 7)]) == []
+
+
+@pytest.mark.parametrize("name", ["stream_daily_totals", "stream_silent_stations"])
+def test_a_small_batch_and_a_fold_leave_the_files_of_other_months_alone(spark, tmp_path, name):
+    job_type, table_name = STREAMS[name]
+    site = Site(spark, tmp_path, job_type)
+    job = site.job()
+    table = getattr(job, table_name)
+    table.max_changes = 2
+
+    def files_after(*days: int) -> tuple[set[Path], set[Path]]:
+        """All files that were ever written for other months, and the folders that now hold March."""
+        site.land([message(MONDAY + day * DAY, 1) for day in days])
+        site.run(job)
+        others = {file for file in Path(table.path).rglob("*.parquet") if file.parent.name in ("month=1", "month=2")}
+        return others, {Path(file).parent for file in table.read().inputFiles() if "month=3" in file}
+
+    earlier, _ = files_after(0, 40, 70)
+    after_batch, changed = files_after(71)
+    after_fold, folded = files_after(72)
+    assert earlier and earlier == after_batch == after_fold
+    assert (len(changed), len(folded)) == (2, 1)
+    assert job.result().count() == {"totals": 5, "alerts": 4}[table_name]
