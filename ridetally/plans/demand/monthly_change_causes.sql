@@ -17,12 +17,12 @@ prior_months AS (
 )
 SELECT
     network_id, month_start,
-    CAST(sum(prior_total) AS BIGINT) AS prior_total,
-    CAST(sum(total) AS BIGINT) AS total_count,
+    CAST(coalesce(sum(prior_total), 0) AS BIGINT) AS prior_total,
+    CAST(coalesce(sum(total), 0) AS BIGINT) AS total_count,
     CAST(coalesce(sum(total) FILTER (prior_hours IS NULL), 0) AS BIGINT) AS from_new_stations,
     CAST(coalesce(-sum(prior_total) FILTER (hours IS NULL), 0) AS BIGINT) AS from_lost_stations,
     coalesce(sum((hours - prior_hours) * (prior_total / prior_hours)), 0) AS from_hours_reported,
     coalesce(sum(hours * (total / hours - prior_total / prior_hours)), 0) AS from_demand
 FROM station_months FULL JOIN prior_months USING (network_id, station_id, month_start)
+WHERE month_start <= (SELECT max(month_start) FROM station_months)
 GROUP BY network_id, month_start
-HAVING count(hours) > 0 AND count(prior_hours) > 0

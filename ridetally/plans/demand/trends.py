@@ -43,10 +43,12 @@ def compare_years(messages: DataFrame) -> DataFrame:
 
 
 def explain_monthly_changes(readings: DataFrame) -> DataFrame:
-    """Per network with readings in a month and the one before: four causes that add up to its change.
+    """Per network with readings in a month or the one before: four causes that add up to its change.
 
     Stations that report in only one of the months account for their whole total. For the others,
-    the change in hours reported is valued at last month's mean, and what remains is demand.
+    the change in hours reported is valued at last month's mean, and what remains is demand. A month
+    without readings has a total of 0, so a network's changes add up to its latest total. Only the
+    month after the end of all data is left out, by a window over one row per network and month.
     """
     hours, total, prior_hours, prior_total = map(F.col, ("hours", "total", "prior_hours", "prior_total"))
     at_prior_demand = hours * (prior_total / prior_hours)
@@ -69,11 +71,13 @@ def explain_monthly_changes(readings: DataFrame) -> DataFrame:
         )
         .groupBy("network_id", "month_start")
         .agg(
-            F.sum(prior_total).alias("prior_total"),
-            F.sum(total).alias("total_count"),
+            F.zeroifnull(F.sum(prior_total)).alias("prior_total"),
+            F.zeroifnull(F.sum(total)).alias("total_count"),
             *(F.zeroifnull(F.sum(change)).alias(name) for name, change in causes.items()),
         )
-        .dropna(subset=["prior_total", "total_count"])
+        .withColumn("beyond_data", F.max("month_start").over(Window.partitionBy()))
+        .where(F.col("month_start") < F.col("beyond_data"))
+        .drop("beyond_data")
     )
 
 

@@ -1,20 +1,31 @@
 WITH unwrapped AS (
     SELECT
         *,
-        string_split(CASE WHEN contains(line, ',') THEN line ELSE replace(line, ';', ',') END, ',') AS raw,
-        list_transform(raw[1:10], lambda part: trim(part, ' "')) AS bare
+        CASE WHEN contains(split_part(line, ',', 1), ';') THEN ';' ELSE ',' END AS mark,
+        string_split(line, mark) AS raw,
+        list_transform(raw[1:10], lambda part: replace(trim(part, ' "'), ',', '.')) AS bare,
+        TRY_CAST(regexp_extract(bare[1], '^(\d\d?)/\d\d?/\d{4}', 1) AS INTEGER) AS first_number,
+        TRY_CAST(regexp_extract(bare[1], '^\d\d?/(\d\d?)/\d{4}', 1) AS INTEGER) AS second_number
     FROM parsed_lines
     WHERE bad_fields <> ''
 ),
+file_orders AS (
+    SELECT file_id, max(first_number) > 12 AS day_first, max(second_number) > 12 AS month_first
+    FROM unwrapped
+    GROUP BY file_id
+),
 dated AS (
     SELECT
         *,
-        CASE WHEN contains(bare[1], '/')
-             THEN regexp_extract(bare[1], '^(\d\d?)/(\d\d?)/(\d{4})(?:T| +)(.*)', ['d', 'm', 'y', 'clock'])
-             ELSE regexp_extract(bare[1], '^(\d{4})-(\d\d?)-(\d\d?)(?:T| +)(.*)', ['y', 'm', 'd', 'clock'])
-        END AS day,
+        CASE WHEN first_number > 12 OR first_number = second_number OR (day_first AND NOT month_first)
+             THEN regexp_replace(bare[1], '^(\d\d?)/(\d\d?)/(\d{4})', '\3-\2-\1')
+             WHEN second_number > 12 OR (month_first AND NOT day_first)
+             THEN regexp_replace(bare[1], '^(\d\d?)/(\d\d?)/(\d{4})', '\3-\1-\2')
+             ELSE bare[1]
+        END AS dashed,
+        regexp_extract(dashed, '^(\d{4})-(\d\d?)-(\d\d?)(?:T| +)(.*)', ['y', 'm', 'd', 'clock']) AS day,
         regexp_extract(day['clock'], '^([01]?\d|2[0-3]):([0-5]?\d)(?::([0-5]?\d))?$', ['h', 'm', 's']) AS clock
-    FROM unwrapped
+    FROM unwrapped JOIN file_orders USING (file_id)
 ),
 respelt AS (
     SELECT
@@ -34,7 +45,8 @@ respelt AS (
 )
 SELECT
     file_id, line_no, network_id, station_id, received_at,
-    array_to_string(mended || raw[11:], ',') AS line,
+    concat_ws(
+        ',', array_to_string(mended, ','), CASE WHEN len(raw) > 10 THEN array_to_string(raw[11:], mark) END) AS line,
     line AS original_line,
     bad_fields
 FROM respelt

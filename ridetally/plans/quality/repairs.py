@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.classes import SEASON_NAMES
 from ridetally.functions.fields import FIELD_NAMES, SEPARATOR, split_fields
+from ridetally.operators.groups import with_group_totals
 from ridetally.operators.lines import accepted, rejected
 from ridetally.sources.tables import read_table
+from ridetally.sources.workspace import materialize
 
+_SLASH_DATE = r'^([ "]*)(\d\d?)/(\d\d?)/(\d{4})'
+_MONTHS = 12
 # Patterns and their replacements, applied in order.
 _UNWRAP = (r'^[ "]+|[ "]+\z', "")
 _TIME_SPELLINGS = (
     _UNWRAP,
     (r"T| +", " "),
-    (r"^(\d\d?)/(\d\d?)/(\d{4})", "$3-$2-$1"),
     (r"(?<!\d)(\d)(?!\d)", "0$1"),
     (r"( \d\d:\d\d)\z", "$1:00"),
 )
@@ -34,23 +37,40 @@ _SPELLINGS = {
 def repair_lines(lines: DataFrame) -> DataFrame:
     """The rejected lines that pass once respelt, with their `original_line` and its `bad_fields`.
 
-    Understood are semicolons between fields, quoted or padded values, times with a `T`, without
-    padding or without seconds, dates as day/month/year, the Unicode minus, `°C` and season names.
-    The rows keep the columns of `lines`, so any job on lines can take them.
+    Understood are semicolons between fields, also with decimal commas, quoted or padded values, times
+    with a `T`, without padding or without seconds, dates with slashes, the Unicode minus, `°C` and season
+    names. The rows keep the columns of `lines`, so any job on lines can take them.
     """
     line = F.col("line")
-    with_commas = F.when(line.contains(SEPARATOR), line).otherwise(F.translate(line, ";", SEPARATOR))
-    respelt = [_respelt(F.get("parts", place), name) for place, name in enumerate(FIELD_NAMES)]
+    parts = F.when(line.rlike("^[^,]*;"), F.split(line, ";", len(FIELD_NAMES) + 1)).otherwise(split_fields(line))
+    fields = (F.translate(F.get("parts", place), ",", ".") for place in range(len(FIELD_NAMES)))
     surplus = F.get("parts", len(FIELD_NAMES))
+    faulty = rejected(lines).select(*lines.columns, line.alias("original_line"), F.col("bad_fields").alias("faults"))
     proposals = (
-        rejected(lines)
-        .select(*lines.columns, line.alias("original_line"), F.col("bad_fields").alias("faults"))
-        .withColumn("parts", split_fields(with_commas))
-        .withColumn("line", F.concat_ws(SEPARATOR, *respelt, surplus))
+        _with_dashed_dates(materialize(faulty, "rejected"))
+        .withColumn("parts", parts)
+        .withColumn("line", F.concat_ws(SEPARATOR, *map(_respelt, fields, FIELD_NAMES), surplus))
     )
     return accepted(proposals).select(*lines.columns, "original_line", F.col("faults").alias("bad_fields"))
 
 
+def _with_dashed_dates(lines: DataFrame) -> DataFrame:
+    """Respell leading dates with slashes. A number above 12 shows which one is the day.
+
+    A date that reads both ways follows its file's other dates. If those show neither order or both, it stays.
+    """
+    first, second = (F.regexp_extract("line", _SLASH_DATE, group).try_cast("int") for group in (2, 3))
+    evidence = {"day_first": (F.bool_or, first > _MONTHS), "month_first": (F.bool_or, second > _MONTHS)}
+    is_day_first = (
+        F.when((first > _MONTHS) | (first == second), True)
+        .when(second > _MONTHS, False)
+        .when(F.col("day_first") != F.col("month_first"), F.col("day_first"))
+    )
+    layout = F.when(is_day_first, "$1$4-$3-$2").when(~is_day_first, "$1$4-$2-$3").otherwise("$0")
+    judged = with_group_totals(lines.withColumn("page", F.expr("line_no div 65536")), ["file_id"], "page", evidence)
+    return judged.withColumn("line", F.regexp_replace("line", _SLASH_DATE, layout))
+
+
 def _respelt(text: Column, field: str) -> Column:
     for pattern, replacement in _SPELLINGS.get(field, [_UNWRAP]):
         text = F.regexp_replace(text, pattern, replacement)

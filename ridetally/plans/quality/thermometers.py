@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.functions.classes import temp_class
-from ridetally.operators.groups import with_group_totals
 from ridetally.operators.messages import load_readings
 from ridetally.sources.workspace import materialize
 
@@ -25,12 +24,9 @@ def compare_thermometers(readings: DataFrame, min_peers: int = 2) -> DataFrame:
     measured = readings.where(F.abs("t1") < _IMPOSSIBLE_DEGREES).select(
         "network_id", "ts", "station_id", F.floor(F.col("t1") * _STEPS_PER_DEGREE + 0.5).alias("steps")
     )
-    with_network = with_group_totals(
-        materialize(measured, "temperatures"),
-        ["network_id", "ts"],
-        "station_id",
-        {"network_steps": (F.sum, F.col("steps")), "stations": (F.sum, F.lit(1))},
-    )
+    measured = materialize(measured, "temperatures")
+    sums = F.sum("steps").alias("network_steps"), F.count("*").alias("stations")
+    with_network = measured.join(measured.groupBy("network_id", "ts").agg(*sums), ["network_id", "ts"])
     peers = F.col("stations") - 1
     own = F.col("steps") / _STEPS_PER_DEGREE
     others = F.when(peers >= min_peers, (F.col("network_steps") - F.col("steps")) / (peers * _STEPS_PER_DEGREE))

@@ -4,49 +4,84 @@ The plain reports take the files as delivered, so a resent file counts twice, `0
 different flags, and the stations on the live feed are missing.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.functions.fields import to_number
-from ridetally.operators.corrections import corrected_count, decisions
-from ridetally.operators.lines import DELIVERY_ORDER, accepted
-from ridetally.operators.messages import HOUR_KEY, load_messages
+from ridetally.functions.fields import may_be_bad, to_number
+from ridetally.operators.corrections import corrected_count, decisions, is_valid_correction
+from ridetally.operators.lines import DELIVERY_ORDER, RIDE_COLUMNS, any_null, where_parsed, with_counts, with_values
+from ridetally.operators.messages import HOUR_KEY
 from ridetally.plans.reports.feed import report_messages
+from ridetally.sources.routed import KIND, QUARANTINE, RoutedFolder, write_routed
 from ridetally.sources.tables import read_table
+from ridetally.sources.workspace import new_folder
+
+SOURCE_TABLES = ("ride_lines", "ride_readings", "count_corrections")
+HOURS = "hours"
 
 # What a counter that has overflowed reports.
 _SATURATED_COUNT = 2**31 - 1
 _FLAGS = ("is_holiday", "is_weekend")
+_VALUES = ("cnt", "t1", "wind_speed", *_FLAGS, "season")
 
 
 def consolidate_hours(lines: DataFrame, messages: DataFrame, corrections: DataFrame) -> DataFrame:
     """One row per station and hour, with the columns that the reports read from a message.
 
-    A correction outranks the feed's reading, and that outranks the valid line delivered last. An
-    hour is left out if the count that stands is negative or saturated. An hour known only from a
-    correction has no weather or calendar fields. The three sources meet in a single shuffle.
+    A correction outranks the feed's reading, and that outranks the line delivered last. A line needs only
+    a time and a count; its other bad fields are null. An hour known only from a correction has no weather
+    or calendar fields. `reason` is null if the hour counts, and else `deleted`, `no_count` (null or
+    negative) or `saturated`. A count that staff have set always counts. The sources meet in one shuffle.
     """
-    values = F.struct("cnt", "t1", "wind_speed", *_FLAGS, "season").alias("values")
+    values = F.struct(*_VALUES).alias("values")
     filed = (
-        accepted(lines)
+        where_parsed(with_values(lines, RIDE_COLUMNS), ~any_null("ts", "cnt"))
         .withColumns({name: _flag(F.col(name)) for name in _FLAGS})
         .select(*HOUR_KEY, F.struct(*DELIVERY_ORDER, values).alias("filed"))
     )
     fed = messages.where(F.col("ts").isNotNull()).select(*HOUR_KEY, F.struct("reading_id", values).alias("fed"))
-    reported = F.when(F.col("fed.values.cnt") >= 0, F.col("fed.values")).otherwise(F.col("filed.values"))
+    reported = F.coalesce(F.when(F.col("fed.values.cnt") >= 0, F.col("fed.values")), "filed.values", "fed.values")
+    count, decision = F.col("cnt"), F.col("decision")
+    reason = (
+        F.when(decision.isNotNull(), F.when(count.isNull(), "deleted"))
+        .when(count.isNull() | (count < 0), "no_count")
+        .when(count == _SATURATED_COUNT, "saturated")
+    )
     return (
-        filed.unionByName(fed, allowMissingColumns=True)
-        .unionByName(decisions(corrections), allowMissingColumns=True)
+        _stacked(filed, fed, decisions(corrections))
         .groupBy(*HOUR_KEY)
         .agg(*(F.max(source).alias(source) for source in ("filed", "fed", "decision")))
         .withColumn("reported", reported)
         .select(*HOUR_KEY, "reported.*", "decision")
-        .withColumn("cnt", corrected_count(F.col("cnt"), F.col("decision")))
-        .where((F.col("cnt") >= 0) & (F.col("cnt") < _SATURATED_COUNT))
-        .drop("decision")
+        .withColumn("cnt", corrected_count(count, decision))
+        .select(*HOUR_KEY, *_VALUES, reason.alias("reason"))
     )
 
 
+def save_consolidated(lines: DataFrame, messages: DataFrame, corrections: DataFrame, folder: str) -> RoutedFolder:
+    """Write the `hours` that count to a new folder, and all that is left out to its `quarantine`, with a `reason`.
+
+    Besides the hours that do not count, those are each `unusable_line`, `message_without_hour` and
+    `invalid_correction`.
+    """
+    doubtful = with_counts(lines.where(may_be_bad(F.col("line"))))
+    unusable = {
+        "unusable_line": where_parsed(doubtful, any_null("ts", "cnt")).select(*HOUR_KEY, "cnt", "line"),
+        "message_without_hour": messages.where(F.col("ts").isNull()).select(*HOUR_KEY, *_VALUES),
+        "invalid_correction": corrections.where(~is_valid_correction()).select(*HOUR_KEY, "cnt"),
+    }
+    left_out = (rows.withColumn("reason", F.lit(reason)) for reason, rows in unusable.items())
+    rows = _stacked(consolidate_hours(lines, messages, corrections), *left_out)
+    kind = F.when(F.col("reason").isNull(), HOURS).otherwise(QUARANTINE)
+    return write_routed(rows.withColumn(KIND, kind), folder, [HOURS, QUARANTINE])
+
+
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
 def _flag(text: Column) -> Column:
     """0 or 1 in any numeric spelling, else null."""
     return F.try_element_at(F.create_map(F.lit(0.0), F.lit(0), F.lit(1.0), F.lit(1)), to_number(text))
@@ -54,5 +89,6 @@ def _flag(text: Column) -> Column:
 
 def consolidated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six reports over files, feed and corrections together, each station's hour counted once."""
-    lines, corrections = (read_table(spark, data_dir, name) for name in ("ride_lines", "count_corrections"))
-    return report_messages(consolidate_hours(lines, load_messages(spark, data_dir), corrections))
+    sources = (read_table(spark, data_dir, name) for name in SOURCE_TABLES)
+    saved = save_consolidated(*sources, new_folder(spark, "consolidated"))
+    return report_messages(saved.read(HOURS, ["ts", *_VALUES]))

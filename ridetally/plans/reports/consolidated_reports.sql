@@ -5,7 +5,7 @@ WITH filed AS (
         CASE numbers[9] WHEN 0 THEN 0 WHEN 1 THEN 1 END AS is_weekend,
         season_code AS season
     FROM parsed_lines
-    WHERE bad_fields = ''
+    WHERE ts IS NOT NULL AND cnt IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1
 ),
 reported AS (
@@ -15,6 +15,7 @@ reported AS (
 hours AS (
     SELECT * REPLACE (CASE WHEN correction_id IS NULL THEN cnt ELSE cnt_after END AS cnt), strftime(ts, '%H') AS hour
     FROM reported FULL JOIN corrected_hours USING (station_id, ts)
+    WHERE correction_id IS NOT NULL OR reported.cnt < 2147483647
 ),
 counted AS (
     SELECT 'count_per_hour' AS report, hour AS key1, 'all' AS key2, cnt FROM hours
@@ -31,5 +32,5 @@ counted AS (
 )
 SELECT report, key1, key2, count(*) AS row_count, CAST(sum(cnt) AS BIGINT) AS total_count, avg(cnt) AS avg_count
 FROM counted
-WHERE key2 IS NOT NULL AND cnt BETWEEN 0 AND 2147483646
+WHERE key2 IS NOT NULL AND cnt >= 0
 GROUP BY report, key1, key2
