@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from itertools import takewhile
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -21,6 +22,17 @@ def columns_read(frame: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
+def gathers_whole_rows(plan: str) -> bool:
+    """Whether rows go to a single partition before a limit, or an aggregate coarser than a station's hour."""
+    steps = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    for place, (depth, step) in enumerate(steps):
+        below = (line for _, line in takewhile(lambda later: later[0] > depth, steps[place + 1 :]))
+        reduces = re.compile(r"Limit|Aggregate\(keys?=\[(?!station_id#\d+L, ts#|reading_id#)").search
+        if "Exchange SinglePartition" in step and not any(map(reduces, below)):
+            return True
+    return False
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Collects the plan of every frame that the block writes."""

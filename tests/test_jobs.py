@@ -1,26 +1,42 @@
 """Every job, end to end on the standard tables."""
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from ridetally.jobs import JOBS
+from ridetally.operators.messages import load_readings
 from ridetally.sql import has_statement
 from tests.builders import setting
 from tests.comparison import assert_matches_sql
-from tests.physical_plans import plan_of, written_plans
+from tests.physical_plans import gathers_whole_rows, plan_of, written_plans
 
 # All pairs, a broadcast whatever the size, and Python row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastExchange", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, JOBS)))
-def test_result_equals_the_sql_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+def test_result_equals_the_sql_statement(spark, sample_dir, name):
+    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_plans_can_scale_and_empty_tables_give_no_rows(spark, empty_dir, name):
+def test_plans_can_scale_and_awkward_tables_give_the_statements_result(spark, awkward_dir, name):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), written_plans() as plans:
-        result = JOBS[name](spark, empty_dir)
+        result = JOBS[name](spark, awkward_dir)
         plans.append(plan_of(result))
-        assert result.collect() == []
+        if has_statement(name):
+            assert_matches_sql(result, name, awkward_dir)
     assert [step for step in UNSCALABLE_STEPS for plan in plans if step in plan] == []
+    assert list(filter(gathers_whole_rows, plans)) == []
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
+
+
+def test_the_plan_check_tells_gathered_readings_from_gathered_totals(spark, sample_dir):
+    readings, everything = load_readings(spark, sample_dir), F.count("*").over(Window.partitionBy())
+    assert gathers_whole_rows(plan_of(readings.select(everything)))
+    assert not gathers_whole_rows(plan_of(readings.groupBy("network_id").count().select(everything)))
