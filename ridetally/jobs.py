@@ -1,10 +1,11 @@
 """Every job that runs on the standard tables, by name. Each is a function of `(spark, data_dir)`."""
 
-from ridetally.plans.demand import breakdowns, estimates, rankings, trends, weather
-from ridetally.plans.ingest import compaction, corrected_counts, export, file_counts, typed_rides
+from ridetally.plans.demand import breakdowns, docks, estimates, rankings, trends, weather
+from ridetally.plans.ingest import compaction, corrected_counts, export, file_counts, history, typed_rides
 from ridetally.plans.models import (
     backtest,
     daily_levels,
+    day_shapes,
     decomposition,
     effects,
     forecast,
@@ -19,6 +20,7 @@ from ridetally.plans.quality import (
     feed_audits,
     latency,
     line_checks,
+    missing_weather,
     repairs,
     resends,
     thermometers,
@@ -56,6 +58,7 @@ JOBS = {
         compaction.compact_readings,
         corrected_counts.merge_corrections,
         corrected_counts.restated_monthly_totals,
+        history.count_history,
         export.export_ride_files,
         line_checks.strict_run_verdicts,
         line_checks.field_profile,
@@ -68,6 +71,7 @@ JOBS = {
         thermometers.thermometer_audit,
         counters.missing_hours,
         counters.fill_short_gaps,
+        missing_weather.fill_missing_weather,
         counters.stuck_counters,
         counters.unusual_hours,
         breakdowns.demand_cube,
@@ -83,6 +87,7 @@ JOBS = {
         rankings.station_peak_hours,
         rankings.busiest_hours,
         rankings.station_ranking,
+        docks.dock_plan,
         estimates.approx_count_quantiles,
         estimates.approx_coverage,
         estimates.sampled_temp_report,
@@ -95,6 +100,7 @@ JOBS = {
         decomposition.seasonal_decomposition,
         rhythms.similar_stations,
         rhythms.station_usage_clusters,
+        day_shapes.day_shape_components,
         prediction.demand_model,
         prediction.busy_hour_classifier,
         forecast.week_ahead_forecast,

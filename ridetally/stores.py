@@ -14,9 +14,12 @@ from ridetally.plans.ingest.compaction import CompactedFeed
 from ridetally.plans.ingest.corrected_counts import CorrectedCounts
 from ridetally.plans.ingest.export import export_readings
 from ridetally.plans.ingest.file_counts import FileCounts
+from ridetally.plans.ingest.history import CountHistory
 from ridetally.plans.ingest.typed_rides import save_typed_rides
-from ridetally.plans.models.demand import DemandModel, with_features
+from ridetally.plans.models.demand import DemandModel, station_days
+from ridetally.plans.models.outages import estimate_outages
 from ridetally.plans.reports.by_network import save_network_reports
+from ridetally.plans.reports.consolidated import SOURCE_TABLES, save_consolidated
 from ridetally.plans.reports.definitions import COUNT_PER_HOUR
 from ridetally.plans.reports.incremental import IncrementalReport
 from ridetally.sources.tables import read_table
@@ -45,7 +48,23 @@ def coverage_summaries(spark: SparkSession, data_dir: str, store_dir: str) -> No
 
 def trained_model(spark: SparkSession, data_dir: str, store_dir: str) -> None:
     """Train the demand model on all readings, and save it in a new folder."""
-    DemandModel.train(materialize(with_features(load_readings(spark, data_dir)), "features"), store_dir)
+    DemandModel.train(materialize(station_days(load_readings(spark, data_dir)), "days"), store_dir)
+
+
+def consolidated_hours(spark: SparkSession, data_dir: str, store_dir: str) -> None:
+    """Write one count per station and hour from all sources, and a quarantine of the rest, in a new folder."""
+    save_consolidated(*(read_table(spark, data_dir, name) for name in SOURCE_TABLES), store_dir)
+
+
+def outages(spark: SparkSession, data_dir: str, store_dir: str) -> None:
+    """Write the estimated outages, and the spans that were set aside as no outage, in a new folder."""
+    estimate_outages(load_readings(spark, data_dir), f"{store_dir}/set_aside").write.parquet(f"{store_dir}/outages")
+
+
+def count_history(spark: SparkSession, data_dir: str, store_dir: str) -> None:
+    """Add messages and corrections to the history of every hour's counts."""
+    changes = read_table(spark, data_dir, "count_corrections")
+    CountHistory(spark, store_dir).add(load_messages(spark, data_dir), changes)
 
 
 def file_counts(spark: SparkSession, data_dir: str, store_dir: str) -> None:
@@ -85,6 +104,9 @@ STORES = {
         text_export,
         coverage_summaries,
         trained_model,
+        consolidated_hours,
+        outages,
+        count_history,
         file_counts,
         temp_editions,
         compacted_feed,

@@ -1,12 +1,30 @@
 """Figures that combine or explain the counts, with results worked out by hand."""
 
 from datetime import date, datetime
+from fractions import Fraction
+from itertools import product
+from operator import sub
+from random import Random
 
+from ridetally.plans.demand.docks import dock_plan
 from ridetally.plans.demand.trends import explain_monthly_changes
-from ridetally.plans.reports.consolidated import consolidate_hours
+from ridetally.plans.reports.consolidated import consolidate_hours, consolidated_reports, save_consolidated
 from ridetally.plans.reports.feed import report_with_errors
-from tests.builders import DAY, HOUR, MONDAY, correction, file_rows, frame, hourly, message, ride_line, tuples
-from tests.comparison import assert_has_rows
+from tests.builders import (
+    DAY,
+    HEADER,
+    HOUR,
+    MONDAY,
+    correction,
+    file_rows,
+    frame,
+    hourly,
+    message,
+    ride_line,
+    tuples,
+    write_tables,
+)
+from tests.comparison import assert_has_rows, readings_of
 
 
 def test_corrections_outrank_the_feed_and_the_feed_outranks_the_last_file(spark):
@@ -19,7 +37,7 @@ def test_corrections_outrank_the_feed_and_the_feed_outranks_the_last_file(spark)
         frame(spark, "ride_readings", [message(hours[1], 3), message(hours[2], 3)]),
         frame(spark, "count_corrections", corrections),
     )
-    assert tuples(found, "ts", "cnt", "is_holiday") == [
+    assert tuples(found.where("reason IS NULL"), "ts", "cnt", "is_holiday") == [
         (hours[0], 2, 1),
         (hours[1], 3, 0),
         (hours[2], 4, 0),
@@ -27,6 +45,37 @@ def test_corrections_outrank_the_feed_and_the_feed_outranks_the_last_file(spark)
     ]
 
 
+def test_a_line_with_bad_wind_replaces_an_older_one_in_the_five_other_reports(spark, tmp_path):
+    # The wind is misspelt on purpose.
+    lines = file_rows(1, [ride_line(cnt=1)]) + file_rows(2, [ride_line(cnt=7, wind_speed="calm")], MONDAY + DAY)
+    found = consolidated_reports(spark, write_tables(tmp_path, ride_lines=lines))
+    totals = dict(tuples(found, "report", "total_count"))
+    assert list(totals.values()) == [7] * 5 and "avg_per_hour_wind" not in totals
+
+
+def test_all_that_is_left_out_of_the_consolidated_hours_is_quarantined(spark, tmp_path):
+    hours, saturated = [MONDAY + hour * HOUR for hour in range(5)], 2**31 - 1
+    # The last line is broken on purpose.
+    lines = [HEADER, *map(ride_line, hours, [saturated, saturated, -1, 3]), ride_line(hours[0], "many")]
+    corrections = [correction(hours[1], "set", saturated), correction(hours[3], "delete"), correction(hours[0], "SET")]
+    saved = save_consolidated(
+        frame(spark, "ride_lines", file_rows(1, lines)),
+        frame(spark, "ride_readings", [message(None, 5), message(hours[4], None)]),
+        frame(spark, "count_corrections", corrections),
+        str(tmp_path / "out"),
+    )
+    assert tuples(saved.read("hours", ["ts", "cnt"])) == [(hours[1], saturated)]
+    assert tuples(saved.read("quarantine", ["reason", "ts", "cnt", "line"])) == [
+        ("deleted", hours[3], None, None),
+        ("invalid_correction", hours[0], None, None),
+        ("message_without_hour", None, 5, None),
+        ("no_count", hours[2], -1, None),
+        ("no_count", hours[4], None, None),
+        ("saturated", hours[0], saturated, None),
+        ("unusable_line", hours[0], None, lines[-1]),
+    ]
+
+
 def test_more_hours_of_the_same_stations_do_not_shrink_the_error(spark):
     for hours in (1, 20):
         readings = frame(spark, "ride_readings", hourly([10] * hours) + hourly([30] * hours, station_id=2))
@@ -40,4 +89,43 @@ def test_a_monthly_change_is_split_into_its_causes(spark):
     lost, new = hourly([100], station_id=2), hourly([30], february, station_id=3)
     after_a_break = hourly([1], datetime(2024, 4, 1))
     found = explain_monthly_changes(frame(spark, "ride_readings", staying + lost + new + after_a_break))
-    assert_has_rows(found, [(100, date(2024, 2, 1), 110, 51, 30, -100, 5.0, 6.0)])
+    months = [
+        (100, date(2024, 1, 1), 0, 110, 110, 0, 0.0, 0.0),
+        (100, date(2024, 2, 1), 110, 51, 30, -100, 5.0, 6.0),
+        (100, date(2024, 3, 1), 51, 0, 0, -51, 0.0, 0.0),
+        (100, date(2024, 4, 1), 0, 1, 1, 0, 0.0, 0.0),
+    ]
+    assert_has_rows(found, months)
+    assert sum(sum(month[4:]) for month in found.collect()) == 1
+
+
+def overflow(counts: list[int], docks: int) -> Fraction:
+    return Fraction(sum(max(cnt - docks, 0) for cnt in counts), len(counts))
+
+
+def test_dock_plans_equal_the_best_of_all_plans(spark, tmp_path):
+    random, messages, stations, expected = Random(1), [], [], []
+    for network_id in range(60):
+        ids = [10 * network_id + place for place in range(random.randint(1, 3))]
+        counts = [random.choices([0, 1, 2, 4, 7], k=random.randint(1, 4)) for _ in ids]
+        docks = [random.randint(1, 5) for _ in ids]
+        plans = (plan for plan in product(range(sum(docks), 0, -1), repeat=len(ids)) if sum(plan) == sum(docks))
+        best = min(plans, key=lambda plan: (sum(map(overflow, counts, plan)), sum(map(abs, map(sub, plan, docks)))))
+        for station_id, own, now, planned in zip(ids, counts, docks, best):
+            messages += hourly(own, station_id=station_id)
+            stations.append(dict(station_id=station_id, network_id=network_id, docks=now))
+            expected.append((station_id, network_id, now, planned, *(float(overflow(own, n)) for n in (now, planned))))
+    left_out = {-1: dict(docks=0), -2: dict(docks=None), -3: dict(docks=9, closed_on=date.max), -4: dict(docks=9)}
+    stations += [dict(station_id=station_id, network_id=0, **columns) for station_id, columns in left_out.items()]
+    messages += [message(MONDAY, 50, station_id=station_id) for station_id in (-1, -2, -3, -5)]
+    assert_has_rows(dock_plan(spark, write_tables(tmp_path, ride_readings=messages, stations=stations)), expected)
+
+
+def test_no_move_of_a_dock_improves_the_plan(spark, data_dir):
+    counts = readings_of(data_dir).groupby("station_id").cnt.agg(list)
+    plan = dock_plan(spark, data_dir).toPandas()
+    for _, stations in plan.groupby("network_id"):
+        assert stations.planned_docks.sum() == stations.docks.sum()
+        planned = list(zip(counts[stations.station_id], stations.planned_docks))
+        best_gain = max(overflow(own, docks) - overflow(own, docks + 1) for own, docks in planned)
+        assert all(overflow(own, docks - 1) - overflow(own, docks) >= best_gain for own, docks in planned if docks != 1)

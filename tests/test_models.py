@@ -1,13 +1,15 @@
 """Fitted models against plain numpy versions, and on made-up series whose truth is known."""
 
 from fractions import Fraction
+from itertools import permutations
 from statistics import mean
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from ridetally.plans.models import daily_levels, decomposition, effects, rhythms, temperature_bands
+from ridetally.operators.messages import load_readings
+from ridetally.plans.models import daily_levels, day_shapes, decomposition, effects, rhythms, temperature_bands
 from ridetally.sql import statement
 from tests.builders import DAY, HOUR, MONDAY, frame, hourly, message, tuples, write_tables
 from tests.comparison import assert_has_rows, readings_of, run_sql
@@ -140,11 +142,33 @@ def test_known_parts_are_recovered_despite_surges_gaps_and_blocks(spark):
     whole, cut = (decomposition.decompose(readings, weeks).orderBy("ts").toPandas() for weeks in (1000, 10))
     for part in truth:
         assert np.abs(whole[part] - truth[part][kept].to_numpy()).mean() < 1.2
-        assert np.abs(whole[part] - cut[part]).max() < 0.1
+        assert np.abs(whole[part] - cut[part]).max() < 1e-9
     assert (whole.remainder[is_surge[kept]] > 880).all()
     assert ((whole.weight < 0.1) == is_surge[kept]).all()
 
 
+def test_the_parts_of_a_long_series_do_not_depend_on_its_blocks(spark, larger_dir):
+    readings = load_readings(spark, larger_dir)
+    longest = readings.groupBy("station_id").count().orderBy("count", ascending=False).first()
+    series = readings.where(readings.station_id == longest.station_id)
+    whole, cut = (decomposition.decompose(series, weeks).orderBy("ts").toPandas() for weeks in (520, 9))
+    assert len(whole) > 80 * 168
+    assert np.allclose(whole.drop(columns="ts"), cut.drop(columns="ts"), rtol=0, atol=1e-9)
+
+
+def test_day_shapes_equal_a_singular_value_decomposition(spark, data_dir):
+    readings = readings_of(data_dir).astype({"cnt": "int64"})
+    days = readings.set_index(["station_id", readings.ts.dt.date, readings.ts.dt.hour]).cnt.unstack().dropna()
+    days = days[days.sum(axis=1) > 0]
+    shapes = days.div(days.sum(axis=1), axis=0).to_numpy()
+    deviations = shapes - shapes.mean(axis=0)
+    axes = np.linalg.svd(deviations, full_matrices=False).Vh[:3]
+    projected = deviations @ axes.T @ axes
+    figures = zip(days.sum(axis=1).astype(int), *np.linalg.norm([projected, deviations - projected], axis=2))
+    expected = [(*key, *own) for key, own in zip(days.index, figures)]
+    assert_has_rows(day_shapes.day_shape_components(spark, data_dir), expected)
+
+
 def rhythms_of(data_dir: str) -> pd.DataFrame:
     readings = readings_of(data_dir)
     means = readings.groupby(["station_id", readings.ts.dt.hour]).cnt.mean().unstack()
@@ -160,6 +184,21 @@ def test_peers_are_the_five_nearest(spark, data_dir):
     assert_has_rows(rhythms.similar_stations(spark, data_dir), expected)
 
 
+def test_nine_in_ten_peers_are_true_ones_when_stations_fill_several_cells(spark, larger_dir):
+    shares, found = rhythms_of(larger_dir), rhythms.similar_stations(spark, larger_dir).toPandas()
+    fifth_nearest = shares.apply(lambda own: np.sort(np.linalg.norm(shares - own, axis=1))[5], axis=1)
+    assert len(shares) > 512
+    assert found.groupby("station_id").peer_id.nunique().to_dict() == dict.fromkeys(shares.index, 5)
+    assert (found.distance <= found.station_id.map(fifth_nearest) + 1e-12).mean() >= 0.9
+
+
+@pytest.mark.parametrize("size", [1, 2, 6])
+def test_few_stations_have_all_others_as_peers(spark, tmp_path, size):
+    messages = [row for station in range(size) for row in hourly([station] + [1] * 23, station_id=station)]
+    found = rhythms.similar_stations(spark, write_tables(tmp_path, ride_readings=messages))
+    assert tuples(found, "station_id", "peer_id") == list(permutations(range(size), 2))
+
+
 def test_clusters_are_tight_stable_and_numbered_by_station(spark, sample_dir):
     shares = rhythms_of(sample_dir)
     found = rhythms.station_usage_clusters(spark, sample_dir).toPandas().set_index("station_id").sort_index()

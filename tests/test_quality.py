@@ -1,6 +1,7 @@
 """Repairs and audits, with results worked out by hand. The bad lines are made up on purpose."""
 
 from ridetally.plans.quality.latency import measure_latency
+from ridetally.plans.quality.missing_weather import fill_weather
 from ridetally.plans.quality.repairs import repair_lines
 from ridetally.plans.quality.thermometers import compare_thermometers
 from tests.builders import DAY, HEADER, HOUR, MONDAY, file_rows, frame, message, ride_line, tuples
@@ -14,6 +15,7 @@ def test_dialects_are_respelt_and_nothing_is_filled_in(spark):
         ride_line("2024-3-5 7:00"): usual,
         ride_line("2024-03-05T07:00:00") + ', "a note"; more,': usual + ', "a note"; more,',
         usual.replace(",", ";"): usual,
+        usual.replace(",", ";").replace(".", ",") + ";a, b": usual + ",a, b",
         ride_line(cnt=' "10"', t1="−3.0°C", season="fall"): ride_line(t1="-3.0", season="2"),
     }
     untouched = [usual, HEADER, HEADER.capitalize(), ride_line(cnt=""), ride_line(wind_speed="calm"), usual[:30]]
@@ -22,6 +24,38 @@ def test_dialects_are_respelt_and_nothing_is_filled_in(spark):
     assert dict(tuples(found, "original_line", "line")) == repairs
 
 
+def test_a_date_that_reads_both_ways_follows_its_file_or_stays_rejected(spark):
+    others = {1: ["03/13/2024"], 2: ["13/03/2024"], 3: ["04/04/2024"], 4: ["03/13/2024", "14/03/2024"]}
+    files = (file_rows(key, [ride_line(f"{day} 07:00") for day in ["03/12/2024", *others[key]]]) for key in others)
+    found = repair_lines(frame(spark, "ride_lines", sum(files, [])))
+    assert [(file_id, line[:10]) for file_id, _, line in tuples(found, "file_id", "line_no", "line")] == [
+        (1, "2024-03-12"),
+        (1, "2024-03-13"),
+        (2, "2024-12-03"),
+        (2, "2024-03-13"),
+        (3, "2024-04-04"),
+        (4, "2024-03-13"),
+        (4, "2024-03-14"),
+    ]
+
+
+def test_missing_weather_comes_from_the_network_and_then_from_neighbouring_hours(spark):
+    own = {0: 0.0, 1: None, 3: float("nan"), 12: 24.0, 13: float("inf"), 25: 1.0}
+    readings = [message(MONDAY + hour * HOUR, 1, t1=t1) for hour, t1 in own.items()]
+    readings += [message(MONDAY + HOUR, 1, station_id=key, t1=t1, wind_speed=None) for key, t1 in [(2, 7.0), (3, 10.0)]]
+    found = fill_weather(frame(spark, "ride_readings", readings))
+    assert [row[2:] for row in tuples(found, "station_id", "ts", "t1", "t1_source", "wind_source")] == [
+        (0.0, "measured", "measured"),
+        (8.5, "network", "measured"),
+        (6.0, "interpolated", "measured"),
+        (24.0, "measured", "measured"),
+        (None, "none", "measured"),
+        (1.0, "measured", "measured"),
+        (7.0, "measured", "network"),
+        (10.0, "measured", "network"),
+    ]
+
+
 def test_latency_starts_when_the_hour_ends_and_counts_a_message_once(spark):
     arrivals = [MONDAY, MONDAY + 2 * HOUR, MONDAY + 3 * HOUR, MONDAY + 2 * DAY]
     messages = [message(MONDAY, 1, received_at=arrival) for arrival in arrivals]
