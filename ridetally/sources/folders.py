@@ -15,10 +15,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path as a URI that names its file system, for readers that do not know Spark's default one."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system named, for readers that do not know Spark's default one."""
     files, location = _locate(spark, path)
-    return files.makeQualified(location).toUri().toASCIIString()
+    return files.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
