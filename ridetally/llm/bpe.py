@@ -67,7 +67,7 @@ def encode(documents: DataFrame, tokenizer: BytePairs, lexicon_path: str, text_c
     is shuffled. An input column `ids` is replaced.
     """
     spark = documents.sparkSession
-    spark.sparkContext.addFile(folders.full_uri(spark, lexicon_path))
+    spark.sparkContext.addFile(folders.qualified(spark, lexicon_path))
     shared, file_name = broadcast(spark, tokenizer), Path(lexicon_path).name
 
     def start() -> BatchWork:

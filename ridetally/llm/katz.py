@@ -144,7 +144,7 @@ class KatzModel:
             # Nothing but start marks is the context of every text's first word, so that one is always hot.
             start = _contexts([np.zeros(1, np.int64)] * size)
             hot = spark.sparkContext.broadcast(pd.DataFrame(index=[*start, *hot_contexts]))
-            level = _Level(size, folders.full_uri(spark, f"{folder}/order-{size}"), shards, hot)
+            level = _Level(size, folders.qualified(spark, f"{folder}/order-{size}"), shards, hot)
             level, hot_contexts = _count_level(level, texts, vocabulary, hot_count)
             if levels:
                 _weigh_ngrams(spark, level, levels[-1])
@@ -159,7 +159,7 @@ class KatzModel:
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         settings, levels = json.loads(folders.read_note(spark, f"{folder}/model.json")), []
         for order, discounts in enumerate(settings["discounts"], 1):
-            uri = folders.full_uri(spark, f"{folder}/order-{order}")
+            uri = folders.qualified(spark, f"{folder}/order-{order}")
             levels.append(_Level(order, uri, Shards(settings["shards"]), _hot_weights(spark, uri), tuple(discounts)))
         return cls(Vocabulary(spark, f"{folder}/words", settings["max_frequent"]), levels)
 

@@ -59,7 +59,7 @@ def shingle_sets(texts: DataFrame, width: int, min_shared: Fraction, shingles_pe
     with scratch_folder(spark, "shingle-counts") as folder:
         counts = shards.receive(map_texts(texts, send_counts, CELLS), _keep_shared, "shard int, cell binary")
         write_sharded(counts, folder)
-        look_up = partial(_look_up, folders.full_uri(spark, folder), shards)
+        look_up = partial(_look_up, folders.qualified(spark, folder), shards)
         found = lookups.receive(map_texts(texts, send_shingles, CELLS), look_up, CELLS)
         sets = shards.receive(found, partial(_assemble, min_shared), "node bigint, size bigint, tokens array<bigint>")
         return materialize(sets, "shingle-sets")
@@ -97,9 +97,9 @@ def _keep_shared(shard: int, batches: Iterator[Columns]) -> Batches:
     yield pa.record_batch({"shard": np.int32([shard]), "cell": [cell]})
 
 
-def _look_up(counts_uri: str, shards: Shards, shard: int, batches: Iterator[Columns]) -> Batches:
+def _look_up(counts_table: str, shards: Shards, shard: int, batches: Iterator[Columns]) -> Batches:
     """Sends each document its shared tokens, and the number of its other shingles."""
-    shared, levels = unpack(read_cell(counts_uri, shard))
+    shared, levels = unpack(read_cell(counts_table, shard))
     index, tokens = pd.Index(shared), np.append(levels << HASH_BITS | shared, _UNSHARED)
     for hashes, doc_ids in batches:
         places = index.get_indexer(hashes) % len(tokens)

@@ -1,13 +1,11 @@
 """Reaching a shared folder from inside a task, where Spark's own readers and writers are not at hand."""
 
-from urllib.parse import unquote, urlsplit
+import re
+from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 
 
-def open_folder(uri: str) -> tuple[FileSystem, str]:
-    """The file system of a `folders.full_uri`, and the path on it. It may be mounted, HDFS, S3, GCS or Azure."""
-    parts = urlsplit(uri)
-    if parts.scheme == "file":
-        return LocalFileSystem(), unquote(parts.path)
-    return FileSystem.from_uri(parts._replace(scheme="s3").geturl() if parts.scheme == "s3a" else uri)
+def open_folder(path: str) -> tuple[FileSystem, str]:
+    """The file system of a `folders.qualified` path, and the path on it. It may be mounted, HDFS or an object store."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))

@@ -93,7 +93,7 @@ def normalise(spark: SparkSession, source: str, target: str, level: int = 6) ->
     names = listed.select(F.substring_index("path", "/", -1).alias("name"))
     with folders.publishing(spark, target) as draft:
         folders.make_folder(spark, draft)
-        work = partial(_normalise_files, folders.full_uri(spark, source), folders.full_uri(spark, draft), level)
+        work = partial(_normalise_files, folders.qualified(spark, source), folders.qualified(spark, draft), level)
         return materialize(names.mapInArrow(work, _MANIFEST), "archives")
 
 
@@ -108,7 +108,7 @@ def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
 
     The payload of an HTTP message is what follows its headers, and that of another record its whole block.
     """
-    work = partial(_fetch, folders.full_uri(entries.sparkSession, folder))
+    work = partial(_fetch, folders.qualified(entries.sparkSession, folder))
     return entries.select("archive", "offset", "length", "record_bytes").mapInArrow(work, _RECORDS)
 
 
@@ -143,14 +143,14 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
     return F.concat_ws(_LINE_END, F.lit(first_line), *lines, F.lit(_LINE_END))
 
 
-def _normalise_files(source_uri: str, target_uri: str, level: int, batches: Batches) -> Batches:
-    files, source = open_folder(source_uri)
+def _normalise_files(source_path: str, target_path: str, level: int, batches: Batches) -> Batches:
+    files, source = open_folder(source_path)
     for name in (name for batch in batches for name in batch["name"].to_pylist()):
         new_name = name if name.endswith(".warc.gz") else f"{name.removesuffix('.gz')}.warc.gz"
         with (
             files.open_input_stream(f"{source}/{name}", compression=None, buffer_size=_BUFFER_BYTES) as compressed,
-            _published(target_uri, new_name + INDEX_SUFFIX) as index,
-            _published(target_uri, new_name) as archive,
+            _published(target_path, new_name + INDEX_SUFFIX) as index,
+            _published(target_path, new_name) as archive,
         ):
             records, error = 0, None
             try:
@@ -166,8 +166,8 @@ def _normalise_files(source_uri: str, target_uri: str, level: int, batches: Batc
 
 
 @contextmanager
-def _published(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    files, folder = open_folder(folder_uri)
+def _published(folder_path: str, name: str) -> Iterator[pa.NativeFile]:
+    files, folder = open_folder(folder_path)
     draft = f"{folder}/_draft-{uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
@@ -216,8 +216,8 @@ def _parse_headers(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip(" \t") for name, _, value in fields}
 
 
-def _fetch(folder_uri: str, batches: Batches) -> Batches:
-    files, folder = open_folder(folder_uri)
+def _fetch(folder_path: str, batches: Batches) -> Batches:
+    files, folder = open_folder(folder_path)
     for batch in batches:
         for part in slices_of(batch["record_bytes"].to_numpy(), BATCH_BYTES):
             records = []
