@@ -3,7 +3,7 @@
 Two steps alternate until every component is a star around its smallest node (Kiveris and others,
 "Connected components in MapReduce and beyond"): each edge is moved to its lower end's smallest
 neighbour, and then each task replaces the edges that it holds by stars. Neither step adds edges, and
-the number of rounds grows with the logarithm of a component's diameter.
+the number of passes grows with the logarithm of a component's diameter.
 """
 
 from collections.abc import Iterator

@@ -20,7 +20,10 @@ def with_pivot(postings: DataFrame, bucket: Sequence[str]) -> DataFrame:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a row per key to the rows. It is stored first: Spark splits a hot key only if no aggregate needs it whole."""
+    """Join a row per key to the rows.
+
+    The summary is stored first, because Spark only splits a hot key if no aggregate of that stage needs it whole.
+    """
     return rows.join(materialize(summary, "summary"), list(keys))
 
 
@@ -34,3 +37,21 @@ def in_tiles(members: DataFrame, partners: Column) -> DataFrame:
     paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tile = F.struct(F.least("chunk", "partner").alias("low"), F.greatest("chunk", "partner").alias("high"))
     return paired.withColumn("tile", tile).drop("partner")
+
+
+def tiles_across_groups(members: DataFrame, chunk_weight: int) -> DataFrame:
+    """Tiles in which any two members of a crowd meet once, unless both are in its heaviest `group`.
+
+    The outsiders fill the crowd's first chunks, which meet all others. So a crowd that is one group costs
+    nothing, and one with few outsiders costs a single pass over its members, by their `weight`.
+    """
+    weights = members.groupBy("pivot", "group").agg(F.sum("weight").alias("weight"))
+    crowds = weights.groupBy("pivot").agg(
+        F.max(F.struct("weight", "group"))["group"].alias("main"),
+        F.ceil(F.max("weight") / chunk_weight).alias("inner"),
+        F.ceil((F.sum("weight") - F.max("weight")) / chunk_weight).alias("outer"),
+    )
+    is_inside, outer = F.col("group") == F.col("main"), F.col("outer")
+    chunk = F.when(is_inside, outer + chunk_of("inner")).otherwise(chunk_of("outer"))
+    chunked = join_summary(members, crowds.where(outer > 0), ["pivot"]).withColumn("chunk", chunk)
+    return in_tiles(chunked, F.when(is_inside, outer).otherwise(outer + F.col("inner"))).drop("main", "inner", "outer")

@@ -1,24 +1,33 @@
-"""Near duplicates among embeddings: random-hyperplane hashing, exact cosines and connected components."""
+"""Near duplicates among embeddings: random-hyperplane hashing, exact cosines and connected components.
+
+Each of several tables hashes a vector to the signs of its dot products with random hyperplanes, and only
+vectors that share a bucket are compared (Charikar, 2002). No bucket is capped: a large one is compared in
+tiles, which return counts and spanning edges instead of pairs. Two shortcuts keep a mass of copies linear.
+Exact copies are hashed as one *node*. And nodes within half the threshold's angle of one centre form a
+*group*: by the triangle inequality they all link, so their links are counted without comparing them.
+"""
 
 from collections.abc import Iterator
 from functools import partial
-from math import acos, ceil, log, log1p, pi
+from math import acos, ceil, cos, log, log1p, pi
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.functions.numbers import array_total
 from ridetally.llm.arrays import from_lists, hash_rows, owners_of, to_lists
 from ridetally.llm.components import connected_components, star_edges, with_component
-from ridetally.llm.crowds import chunk_of, in_tiles, join_summary, with_pivot
+from ridetally.llm.crowds import join_summary, tiles_across_groups, with_pivot
 from ridetally.sources.workspace import materialize, new_folder, tidy_run, write_table
 
-_CLASSES = "node bigint, copies bigint, label string, vector array<double>"
+_HASHED = "node bigint, copies bigint, label string, unit array<double>, keys array<bigint>"
 _FOUND = "node bigint, parent bigint, links bigint"
 # Bits beyond those needed to number the vectors, so that unrelated ones seldom share a bucket.
 _SPARE_BITS = 4
 _MAX_TABLES = 256
+_ROUNDING = 1e-9
 
 
 def find_near_duplicates(
@@ -34,11 +43,9 @@ def find_near_duplicates(
     """Per `vec_id`: its `n_links`, the smallest id that links lead to as `component_id`, and whether it is `kept`.
 
     Two vectors link if their labels are equal and their cosine, in double precision, reaches `threshold`.
-    Each of several tables hashes a vector to the signs of its dot products with random hyperplanes, and
-    only vectors that share a bucket are compared. Keys get longer with the corpus, and there are always
-    enough tables to miss a pair right at the threshold with a chance of at most `miss_rate`; closer pairs
-    are missed more rarely still. Exact copies are compared as one. No bucket is capped: a large one is
-    compared in tiles of twice `chunk_size` vectors, which return counts and spanning edges, not pairs.
+    Keys get longer with the corpus, and there are always enough tables to miss a pair right at the threshold
+    with a chance of at most `miss_rate`; closer pairs are missed more rarely still. A task holds about twice
+    `chunk_size` vectors.
 
     A vector links with nothing if its label or id is null, or if it is null, empty, zero, or has a null or
     non-finite component. Vectors of different lengths do not link. Rows that share an id count once, by the
@@ -52,23 +59,13 @@ def find_near_duplicates(
     )
     result = new_folder(spark, "embedding-duplicates")
     with tidy_run(spark):
-        members = materialize(_with_class(rows.where(_is_usable())), "members")
-        classes = members.where(F.col("vec_id") == F.col("node")).select("node", "copies", "label", "vector")
-        bits, tables = plan_tables(classes.count(), threshold, miss_rate)
-        hashed = classes.mapInArrow(partial(_hash_vectors, bits, tables, seed), f"{_CLASSES}, keys array<bigint>")
-        found = materialize(_compare_crowds(materialize(hashed, "hashed"), threshold, chunk_size), "found")
-
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        outcome = with_component(classes.select("node", "copies").join(links, "node", "left"), connected_components(found))
-        linked = join_summary(members.select("vec_id", "node"), outcome, ["node"])
+        members, nodes = _without_copies(rows.where(_is_usable()))
+        hasher = partial(_hash_vectors, *plan_tables(members.count(), threshold, miss_rate), seed)
+        linked = _link_nodes(materialize(nodes.mapInArrow(hasher, _HASHED), "hashed"), threshold, chunk_size)
+        everyone = rows.select("vec_id").distinct().join(join_summary(members, linked, ["node"]), "vec_id", "left")
         component = F.coalesce("component", "vec_id")
-        everyone = rows.select("vec_id").distinct().join(linked, "vec_id", "left").select(
-            "vec_id",
-            F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        )
-        return write_table(everyone, result)
+        outcome = everyone.select("vec_id", F.zeroifnull("links"), component, component.eqNullSafe(F.col("vec_id")))
+        return write_table(outcome.toDF("vec_id", "n_links", "component_id", "kept"), result)
 
 
 def plan_tables(vectors: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -89,53 +86,70 @@ def _is_usable() -> Column:
     return F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (largest > 0) & (largest < float("inf")) & whole
 
 
-def _with_class(rows: DataFrame) -> DataFrame:
-    """One row per id, with the smallest id among its exact copies as `node`, and their number."""
-    fingerprint = F.struct(F.xxhash64("label", "vector"), F.xxhash64("vector", "label")).alias("fingerprint")
-    vectors = rows.groupBy("vec_id").agg(F.min(F.struct(fingerprint, "label", "vector")).alias("first"))
-    vectors = materialize(vectors.select("vec_id", "first.*"), "vectors")
-    classes = vectors.groupBy("fingerprint").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    return join_summary(vectors, classes, ["fingerprint"]).drop("fingerprint")
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = from_lists(vectors)[0].reshape(len(vectors), -1)
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _without_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `vec_id` with the smallest id among its exact copies as `node`; each node with its vector and `copies`."""
+    rows = rows.withColumn("fingerprint", F.struct(F.xxhash64("label", "vector"), F.xxhash64("vector", "label")))
+    chosen = materialize(rows.groupBy("vec_id").agg(F.min("fingerprint").alias("fingerprint")), "fingerprints")
+    classes = chosen.groupBy("fingerprint").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    members, identity = join_summary(chosen, classes, ["fingerprint"]), ["vec_id", "fingerprint"]
+    nodes = rows.dropDuplicates(identity).join(classes.withColumn("vec_id", F.col("node")), identity)
+    return members.select("vec_id", "node"), nodes.select("node", "copies", "label", "vector")
 
 
 def _hash_vectors(bits: int, tables: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths):
-            alike = batch.filter(lengths == length)
-            units, random = _unit_rows(alike["vector"]), np.random.default_rng(seed)
-            signs = [(units @ random.standard_normal((length, bits)) > 0) @ (1 << np.arange(bits)) for _ in range(tables)]
-            keys = np.stack(signs, axis=1).ravel()
+            alike, random = batch.filter(lengths == length), np.random.default_rng(seed)
+            units = from_lists(alike["vector"])[0].reshape(-1, length)
+            units = units / np.abs(units).max(axis=1, keepdims=True)
+            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            signs = (units @ random.standard_normal((length, bits)) > 0 for _ in range(tables))
+            keys = np.column_stack([sides @ (1 << np.arange(bits)) for sides in signs]).ravel()
             keys = hash_rows([keys, np.full_like(keys, length)])
-            yield alike.append_column("keys", to_lists(keys, np.full(len(alike), tables)))
+            yield (
+                alike.drop_columns("vector")
+                .append_column("unit", to_lists(units.ravel(), np.full(len(alike), length)))
+                .append_column("keys", to_lists(keys, np.full(len(alike), tables)))
+            )
 
 
-def _compare_crowds(hashed: DataFrame, threshold: float, chunk_size: int) -> DataFrame:
+def _link_nodes(hashed: DataFrame, threshold: float, chunk_size: int) -> DataFrame:
+    """Each `node` with the number of `links` that each of its vectors has, and its `component`."""
     postings = hashed.select("node", "label", F.posexplode("keys").alias("table", "key"))
-    memberships = with_pivot(postings, ["label", "table", "key"]).groupBy("pivot", "node")
-    memberships = materialize(memberships.agg(F.collect_list("table").alias("tables")), "memberships")
-    sizes = memberships.groupBy("pivot").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
-    members = join_summary(memberships, sizes, ["pivot"]).join(hashed.drop("label"), "node")
-    tiles = in_tiles(members.withColumn("chunk", chunk_of("chunks")), F.col("chunks"))
+    crowds = with_pivot(postings, ["label", "table", "key"]).groupBy("pivot", "node")
+    crowds = materialize(crowds.agg(F.collect_list("table").alias("tables")), "crowds")
+    groups = materialize(_tight_groups(hashed, crowds, threshold), "groups")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    return tiles.groupBy("pivot", "tile").applyInArrow(compare, _FOUND)
+    members = crowds.join(groups.select("node", "group"), "node").withColumn("weight", F.lit(1))
+    tiles = tiles_across_groups(members, chunk_size).join(hashed.drop("label"), "node")
+    found = materialize(tiles.groupBy("pivot", "tile").applyInArrow(compare, _FOUND), "found")
+    components = connected_components(found.select("node", "parent").union(groups.select("node", "group")))
+
+    in_group = groups.groupBy("group").agg((F.sum("copies") - 1).alias("links"))
+    links = join_summary(groups, in_group, ["group"]).select("node", "links").union(found.select("node", "links"))
+    return with_component(links.groupBy("node").agg(F.sum("links").alias("links")), components)
+
+
+def _tight_groups(hashed: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """Each node's `group`: the pivot that it meets in most tables if that is close enough, else itself."""
+    favourites = crowds.groupBy("node").agg(F.min(F.struct(-F.size("tables"), "pivot"))["pivot"].alias("pivot"))
+    centres = favourites.join(hashed.select(F.col("node").alias("pivot"), F.col("unit").alias("centre")), "pivot")
+    cosine = array_total(F.zip_with("unit", "centre", lambda own, other: own * other))
+    group = F.when(cosine >= cos(acos(threshold) / 2) + _ROUNDING, F.col("pivot")).otherwise(F.col("node"))
+    return hashed.join(centres, "node", "left").select("node", "copies", group.alias("group"))
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Each linked member with the number of vectors that it links to here, and an edge that spans them."""
-    nodes, copies, chunks = (tile[name].to_numpy() for name in ("node", "copies", "chunk"))
+    """Each member with links to other groups here: how many vectors they lead to, and an edge that spans them."""
+    nodes, copies, groups, chunks = (tile[name].to_numpy() for name in ("node", "copies", "group", "chunk"))
+    units = from_lists(tile["unit"])[0].reshape(len(tile), -1)
     low, high = tile["tile"][0].as_py().values()
-    units, left, right = _unit_rows(tile["vector"]), np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
-    close = units[left] @ units[right].T >= threshold
+    left, right = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
+    close = (units[left] @ units[right].T >= threshold) & (groups[left, None] != groups[right])
     rows, columns = np.nonzero(np.triu(close, 1) if low == high else close)
     left, right = _first_met_here(tile, left[rows], right[columns])
 

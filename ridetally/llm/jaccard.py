@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import from_lists, offsets_of, owners_of, run_sums, slices_of, spans
 from ridetally.llm.components import EDGES, connected_components, star_edges, with_component
-from ridetally.llm.crowds import chunk_of, in_tiles, join_summary, with_pivot
+from ridetally.llm.crowds import chunk_of, in_tiles, join_summary, tiles_across_groups, with_pivot
 from ridetally.llm.shingles import HASH_BITS, frequency_level, shingle_sets
 from ridetally.llm.texts import text_of
 from ridetally.sources.workspace import materialize, new_folder, tidy_run, write_table
@@ -85,39 +85,26 @@ class JaccardJoin:
         chunked = self._chunked()
         last_tile = F.greatest(F.col("chunks") - 2, F.lit(0))
         around = F.array(F.greatest(F.col("chunk") - 1, F.lit(0)), F.least("chunk", last_tile))
-        edges = self._compare(chunked.withColumn("tile", F.explode(F.array_distinct(around))), _spanning_edges, EDGES)
-        components = connected_components(materialize(edges, "edges").union(self._copies))
+        components = self._connect(chunked.withColumn("tile", F.explode(F.array_distinct(around))), self._copies)
 
-        unfinished = with_component(chunked.where(F.col("chunks") > 2).select(*self._crowds.columns), components)
+        unfinished = chunked.where(F.col("chunks") > 2).select(*self._crowds.columns)
         if unfinished.count():
-            edges = self._compare(self._outsider_tiles(materialize(unfinished, "unfinished")), _spanning_edges, EDGES)
-            components = connected_components(materialize(edges, "edges").union(components))
+            grouped = with_component(unfinished, components).withColumnRenamed("component", "group")
+            tiles = tiles_across_groups(materialize(grouped, "unfinished"), self._chunk_tokens)
+            components = self._connect(tiles, components)
         return self._per_document(components, "component_id")
 
     def _per_document(self, components: DataFrame, name: str) -> DataFrame:
         labelled = with_component(self._ids.join(self._sizes, "node", "left"), components)
-        columns = {"doc_id": F.col("node"), "n_shingles": F.zeroifnull("size"), name: F.col("component")}
-        return labelled.select(*(column.alias(name) for name, column in columns.items()))
-
-    def _chunks_for(self, weight: Column) -> Column:
-        return F.ceil(weight / self._chunk_tokens)
+        return labelled.select("node", F.zeroifnull("size"), "component").toDF("doc_id", "n_shingles", name)
 
     def _chunked(self) -> DataFrame:
-        sizes = self._crowds.groupBy("pivot").agg(self._chunks_for(F.sum("weight")).alias("chunks"))
+        sizes = self._crowds.groupBy("pivot").agg(F.ceil(F.sum("weight") / self._chunk_tokens).alias("chunks"))
         return join_summary(self._crowds, sizes, ["pivot"]).withColumn("chunk", chunk_of("chunks"))
 
-    def _outsider_tiles(self, members: DataFrame) -> DataFrame:
-        """Outsiders fill a crowd's first chunks, which meet all others. The main component's chunks do not meet."""
-        weights = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
-        crowds = weights.groupBy("pivot").agg(
-            F.max(F.struct("weight", "component"))["component"].alias("main"),
-            self._chunks_for(F.max("weight")).alias("inner"),
-            self._chunks_for(F.sum("weight") - F.max("weight")).alias("outer"),
-        )
-        is_inside, outer = F.col("component") == F.col("main"), F.col("outer")
-        chunk = F.when(is_inside, outer + chunk_of("inner")).otherwise(chunk_of("outer"))
-        chunked = join_summary(members, crowds.where(outer > 0), ["pivot"]).withColumn("chunk", chunk)
-        return in_tiles(chunked, F.when(is_inside, outer).otherwise(outer + F.col("inner")))
+    def _connect(self, tiles: DataFrame, known_edges: DataFrame) -> DataFrame:
+        edges = materialize(self._compare(tiles, _spanning_edges, EDGES), "edges")
+        return connected_components(edges.union(known_edges))
 
     def _compare(self, tiles: DataFrame, report: Callable[[pa.Table, Fraction], pa.Table], schema: str) -> DataFrame:
         threshold = self._threshold

@@ -28,7 +28,7 @@ def test_the_query_equals_all_pairs(spark, sample_dir):
 def test_copies_a_dense_cloud_and_a_chain_equal_all_pairs(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(60, 32))
-    cloud = centres[0] + random.normal(0, 0.12, (150, 32))
+    cloud = centres[0] + random.normal(size=(150, 32)) * random.choice([0.01, 0.05, 0.12], (150, 1))
     groups = centres[random.integers(1, 60, 200)] + random.normal(0, 0.13, (200, 32))
     angles = 0.19 * np.arange(30)
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 30)])

@@ -1,4 +1,4 @@
-"""The shuffle of compressed rows and the connected components that several operators build on."""
+"""The shuffle of compressed rows, the connected components and the tiles that several operators build on."""
 
 from collections import Counter
 from itertools import pairwise
@@ -10,8 +10,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ridetally.llm import components
+from ridetally.llm.crowds import tiles_across_groups
 from ridetally.llm.shards import CELLS, Shards, gather, pack, unpack
 from tests.builders import setting, tuples
 from tests.llm.corpus import components_of, table
@@ -55,3 +57,12 @@ def test_paths_and_stars_are_connected_across_tasks(spark):
     ):
         found = components.connected_components(table(spark, components.EDGES, random.sample(edges, len(edges))))
     assert tuples(found) == sorted((node, root) for node, root in components_of(nodes, edges).items() if node != root)
+
+
+def test_a_crowds_main_group_only_meets_its_outsiders(spark):
+    rows = [(0, node, 0 if node < 990 else node, 1) for node in range(1000)] + [(1, node, 1, 1) for node in range(500)]
+    members = table(spark, "pivot bigint, node bigint, group bigint, weight int", rows)
+    by_tile = tiles_across_groups(members, 50).groupBy("tile").agg(F.collect_list("node"))
+    tiles = [nodes for _, nodes in by_tile.collect()]
+    assert max(map(len, tiles)) < 100 and sum(map(len, tiles)) < 1300
+    assert all(set(range(990, 1000)) <= set(nodes) for nodes in tiles) and set().union(*tiles) == set(range(1000))
