@@ -5,6 +5,7 @@ from functools import partial
 from heapq import heapify, heappop, heappush
 from math import ceil
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +25,30 @@ _PLACED = f"{_PIECES}, sequence_id bigint, offset bigint, padded_length bigint"
 _ROW_BYTES = 256
 
 
+class Part(NamedTuple):
+    """So many ids of an item, after its first `skipped`."""
+
+    item: int
+    skipped: int
+    length: int
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_file: str | Path,
     end_id: int,
     capacity: int = 4096,
+    max_padding: float = 0.01,
     pool_bytes: int = 12 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Tokenize the documents, end each with `end_id`, and place them in sequences of at most `capacity` ids.
 
-    Only a document longer than a sequence is cut, into full sequences and a rest. The pieces are dealt
-    by a hash into pools of about `pool_bytes` of text, in the one shuffle that this takes. Each pool is
-    split into as few near-equal sequences as differencing can fit.
+    A document longer than a sequence is cut into full sequences and a rest. The pieces are dealt by a
+    hash into pools of about `pool_bytes` of text, in the one shuffle that this takes. Each pool is split
+    into as few near-equal sequences as differencing can fit. If that takes over `max_padding` more than
+    the ids need, the last sequences are cut up to fill the others; 1 keeps all pieces whole.
 
     Returns a row per piece: `doc_id`, `start` and `length` within the document's `doc_tokens`, the `ids`
     as little-endian unsigned 32-bit integers, and the `sequence_id` and gapless `offset` that they go
@@ -58,7 +69,7 @@ def pack_documents(
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "copy"), F.lit(pools)).cast("int"))
 
     def place(pool: pa.Table) -> pa.Table:
-        return _place_pieces(pool, pools, capacity)
+        return _place_pieces(pool, pools, capacity, max_padding)
 
     return pooled.drop("copy").repartitionById(pools, "pool").groupBy("pool").applyInArrow(place, _PLACED)
 
@@ -119,6 +130,21 @@ def fill_windows(lengths: list[int], capacity: int) -> list[list[int]]:
     return [sorted(items) for _, items in fitting]
 
 
+def top_up(windows: list[list[int]], lengths: list[int], capacity: int, count: int) -> list[list[Part]]:
+    """The first `count` windows, whose gaps are filled with parts of the other windows' items."""
+    surplus = [Part(item, 0, lengths[item]) for window in windows[count:] for item in window]
+    filled = [[Part(item, 0, lengths[item]) for item in window] for window in windows[:count]]
+    for parts in sorted(filled, key=lambda parts: sum(part.length for part in parts)):
+        gap = capacity - sum(part.length for part in parts)
+        while gap and surplus:
+            item, skipped, length = surplus.pop()
+            if length > gap:
+                surplus.append(Part(item, skipped + gap, length - gap))
+            parts.append(Part(item, skipped, min(length, gap)))
+            gap -= parts[-1].length
+    return filled
+
+
 def _cut_pieces(
     encoder: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -140,20 +166,27 @@ def _cut_pieces(
             yield pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids", "copy"])
 
 
-def _place_pieces(pool: pa.Table, pools: int, capacity: int) -> pa.Table:
-    order = pc.sort_indices(pool, [(name, "ascending") for name in pool.column_names]).to_numpy()
-    lengths = pool["length"].to_numpy()
-    full, rests = order[lengths[order] == capacity], order[lengths[order] < capacity]
-    windows = [*full[:, None], *(rests[items] for items in fill_windows(lengths[rests].tolist(), capacity))]
+def _place_pieces(pool: pa.Table, pools: int, capacity: int, max_padding: float) -> pa.Table:
+    pool = pool.sort_by([(name, "ascending") for name in ("length", "doc_id", "start", "doc_tokens", "ids")])
+    lengths = pool["length"].to_pylist()
+    rests = len(lengths) - lengths.count(capacity)
+    windows = [[item] for item in range(rests, len(lengths))] + fill_windows(lengths[:rests], capacity)
+    windows = top_up(windows, lengths, capacity, int(ceil(sum(lengths) / capacity) * (1 + max_padding)))
 
-    rows, sizes = np.concatenate(windows), np.array([len(window) for window in windows])
-    before, numbers = offsets_of(lengths[rows]), owners_of(sizes)
+    sizes = np.array([len(parts) for parts in windows])
+    items, skipped, part_lengths = np.array([part for parts in windows for part in parts]).T
+    before, numbers = offsets_of(part_lengths), owners_of(sizes)
     bounds = before[offsets_of(sizes)]
-    loads = np.diff(bounds)
-    return (
-        pool.drop_columns("pool")
-        .take(rows)
-        .append_column("sequence_id", [numbers * pools + pool["pool"][0].as_py()])
-        .append_column("offset", [before[:-1] - bounds[numbers]])
-        .append_column("padded_length", [np.where(loads & (loads - 1), capacity, loads)[numbers]])
+    loads, ids = np.diff(bounds), [np.frombuffer(own, TOKEN) for own in pool["ids"].to_pylist()]
+    return pa.table(
+        {
+            "doc_id": pool["doc_id"].take(items),
+            "start": pool["start"].to_numpy()[items] + skipped,
+            "length": part_lengths,
+            "doc_tokens": pool["doc_tokens"].take(items),
+            "ids": [ids[part.item][part.skipped :][: part.length].tobytes() for parts in windows for part in parts],
+            "sequence_id": numbers * pools + pool["pool"][0].as_py(),
+            "offset": before[:-1] - bounds[numbers],
+            "padded_length": np.where(loads & (loads - 1), capacity, loads)[numbers],
+        }
     )

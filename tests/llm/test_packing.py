@@ -47,7 +47,7 @@ def test_the_query_places_every_id_once_with_little_padding(spark, sample_dir):
         assert piece.ids_crc32 == crc32(own[piece.start : piece.start + piece.length])
         placed[piece.doc_id] += piece.length
     assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert np.mean(list(loads_of(pieces, 4096).values())) >= 0.97 * 4096
+    assert np.mean(list(loads_of(pieces, 4096).values())) >= 0.985 * 4096
 
 
 def test_odd_rows_come_back_from_the_assembled_sequences(spark):
@@ -55,7 +55,7 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark):
     doc_ids = [*range(len(ODD_TEXTS) + 1), *[77] * 300, None, None]
     rows = documents(spark, texts, doc_ids).withColumns({"ids": F.lit(1), "pool": F.lit(2)})
     found = []
-    for sequence in assemble_sequences(pack(rows, capacity=64, pool_bytes=40_000), pad_id=9).collect():
+    for sequence in assemble_sequences(pack(rows, capacity=64, max_padding=1, pool_bytes=40_000), pad_id=9).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert ids[sequence.n_tokens :] == [9] * (0 if sequence.n_tokens.bit_count() == 1 else 64 - sequence.n_tokens)
         found += [(piece.doc_id, piece.start, ids[piece.offset :][: piece.length]) for piece in sequence.pieces]
@@ -64,6 +64,13 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_lengths_that_pack_badly_are_cut_to_keep_the_padding_low(spark):
+    text = " ".join("abcdefghijklmnopqrstuvwxyzabcdef")
+    pieces = pack(documents(spark, [text] * 64), capacity=64).orderBy("doc_id", "start").collect()
+    assert list(loads_of(pieces, 64).values()) == [64] * 33
+    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == [*ids_of([text])[0], 2] * 64
+
+
 def test_a_sequence_at_a_power_of_two_is_not_padded(spark):
     assert tuples(pack(documents(spark, [None] * 8)), "padded_length") == [(8,)] * 8
 
