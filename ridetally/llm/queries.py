@@ -51,8 +51,8 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark, "katz") as folder:
         model = KatzModel.fit(documents.where(~held_out), folder)
         scores = model.score(documents)
-    train_tokens = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.vocabulary.tokens).cast("bigint")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordBagModel:

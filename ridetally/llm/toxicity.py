@@ -35,7 +35,7 @@ def train_toxicity_model(
     that has seen no toxic text, or none at all, finds every text clean.
     """
     with tidy_run(documents.sparkSession):
-        examples = materialize(_examples(documents, labels, max_rows_per_label, id_col, text_col, label_col), "examples")
+        examples = _examples(documents, labels, max_rows_per_label, id_col, text_col, label_col)
         subwords, evidence = _telling_subwords(examples, max_subwords)
         shares, is_toxic = _share_matrix(examples, subwords)
     doubt = np.maximum(min(evidence.max(initial=0), _SURE_EVIDENCE) / evidence, 1)
@@ -67,7 +67,7 @@ def _examples(
     judged = materialize(judged.join(texts.select("id").distinct(), "id", "left_semi"), "labels")
     clean, toxic = (judged.where(label == value).orderBy(F.xxhash64("id")).limit(max_rows) for value in (0, 1))
     chosen = texts.join(F.broadcast(clean.union(toxic)), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
-    return chosen.groupBy("text").agg(F.max(label).alias("label"))
+    return materialize(chosen.groupBy("text").agg(F.max(label).alias("label")), "examples")
 
 
 def _telling_subwords(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +102,8 @@ def _share_matrix(examples: DataFrame, subwords: np.ndarray) -> tuple[np.ndarray
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         owners, places, shares = Bags.of(batch["text"]).shares_of(pd.Index(subwords))
         cells = np.bincount(owners * len(subwords) + places, shares, len(batch) * len(subwords)).astype(np.float32)
-        return pa.record_batch({"shares": to_binary(cells, np.full(len(batch), len(subwords))), "label": batch["label"]})
+        matrix = to_binary(cells, np.full(len(batch), len(subwords)))
+        return pa.record_batch({"shares": matrix, "label": batch["label"]})
 
     rows = map_texts(examples, measure, "shares binary, label int").toArrow()
     rows = rows.sort_by([("label", "ascending"), ("shares", "ascending")])

@@ -12,6 +12,8 @@ from ridetally.llm.tables import SCHEMAS
 from ridetally.sql import statement
 from tests.comparison import assert_same_table
 
+TEXTS = "doc_id bigint, text string"
+
 _SYLLABLES = "ba be do fi ga ke la mi no pu ra se ti vo wa ze".split()
 _LOWER_CASE = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
@@ -29,7 +31,7 @@ ODD_TEXTS = [
     "One  TWO\tthree\n\nfour\n",
     "One  TWO\tthree\n\nfour\n",
     "  blanks at both ends   ",
-    "it's they'RE we'll ''s 'd'd !'s 12'345 ~ x~y",
+    "it's they'RE we'll ''s 'd'd !'s 12'345 \x7f x\x7fy",
     "Ça ΣΊΣΥΦΟΣ İstanbul é ́ 日本語　文  x  y \x85z \x1c\x00 ½ ٣ ՘ 🚲🚲",
     "a  <|endoftext|> b<|endoftext|><|endoftext|>\n<|endoftext| <|startoftext|>",
     "a" * 3000 + " " * 500 + "1" * 200,
@@ -39,7 +41,7 @@ ODD_TEXTS = [
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:
     rows = list(enumerate(texts) if ids is None else zip(ids, texts, strict=True))
-    return table(spark, "doc_id bigint, text string", rows)
+    return table(spark, TEXTS, rows)
 
 
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:

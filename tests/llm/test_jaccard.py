@@ -12,7 +12,7 @@ from ridetally.llm import queries
 from ridetally.llm.jaccard import JaccardJoin, drop_near_duplicates, find_near_duplicates, signatures
 from ridetally.llm.shingles import HASH_BITS, frequency_level
 from tests.builders import tuples
-from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, components_of, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, TEXTS, assert_matches_sql, components_of, documents, prose, table, words_of
 
 
 def shingles_of(text: str | None, width: int) -> frozenset:
@@ -71,8 +71,8 @@ def test_the_threshold_is_inclusive_and_texts_are_taken_whole(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     one, other = prose(1, 80), prose(2, 80)
-    rows = [(7, one), (-3, f"{one} more"), (4, other), (4, other), (4, None), (None, one), (None, one), (5, ""), (6, "")]
-    frame = documents(spark, *reversed(list(zip(*rows)))).withColumns({"row": F.lit(1), "component_id": F.lit(2)})
+    rows = [(7, one), (-3, f"{one} more"), (4, other), (4, other), (4, None), *[(None, one)] * 2, (5, ""), (6, "")]
+    frame = table(spark, TEXTS, rows).withColumns({"row": F.lit(1), "component_id": F.lit(2)})
     kept = [(None, one), (None, one), (-3, f"{one} more"), (4, other), (5, ""), (6, "")]
     assert tuples(drop_near_duplicates(frame)) == [(*row, 1, 2) for row in kept]
 

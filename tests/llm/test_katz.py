@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridetally.llm import queries
 from ridetally.llm.katz import KatzModel, good_turing_discounts
 from tests.comparison import assert_has_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, texts_of, words_of
+from tests.llm.corpus import ODD_TEXTS, TEXTS, documents, prose, table, texts_of, words_of
 
 END = ""
 
@@ -88,7 +88,7 @@ def small_model(spark, tmp_path_factory):
 def test_a_loaded_model_scores_odd_rows(spark, small_model):
     texts = [*TRAINING, prose(2, 50_000), "hot pair " * 5000, "x y unheard"]
     rows = [*enumerate(texts), (None, "hot"), (None, None), (-5, "ba be"), (-5, "ba be"), (2**63 - 1, "ba")]
-    frame = documents(spark, *reversed(list(zip(*rows)))).withColumns({"score": F.lit(1), "word": F.lit(2)})
+    frame = table(spark, TEXTS, rows).withColumns({"score": F.lit(1), "word": F.lit(2)})
     plain = PlainKatz(TRAINING, 3)
     expected = {doc_id: plain.scores(*(text for own, text in rows if own == doc_id)) for doc_id, _ in rows}
     assert scores_by_id(small_model.score(frame).collect()) == expected

@@ -40,7 +40,7 @@ def test_the_query_counts_as_plain_python_does_and_keeps_ordinary_texts(spark, s
 
 def test_odd_texts_and_the_limits_of_the_counts(spark):
     numbers = [str(number) for number in range(45)]
-    at_the_limits = [" ".join(words) for words in (numbers[:9], numbers[:10], numbers + numbers[:5], numbers[:44] + numbers[:5])]
+    at_the_limits = map(" ".join, [numbers[:9], numbers[:10], numbers + numbers[:5], numbers[:44] + numbers[:5]])
     texts = [*ODD_TEXTS, prose(1, 200_000), *at_the_limits]
     found = judge_quality(documents(spark, texts).withColumn("kept", F.lit("x"))).collect()
     assert [tuple(row[name] for name in COUNTS) for row in found] == [plain_counts(text) for text in texts]

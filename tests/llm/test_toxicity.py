@@ -34,11 +34,12 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir, tmp_p
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [with_insults(seed, ["grumblewart", "snotchpug"]) if seed % 4 == 0 else prose(seed, 100) for seed in range(400)]
+    texts = [prose(seed, 100) if seed % 4 else with_insults(seed, ["grumblewart", "snotchpug"]) for seed in range(400)]
     labels = [(seed, int(seed % 4 == 0)) for seed in range(400)]
     odd_labels = [(0, 0), (0, 1), (None, 1), (1, None), (2, 7), (999, 1), (400, 0)]
-    rows = documents(spark, [*texts, texts[0], None, "no id"], [*range(400), 0, 400, None]).withColumn("label", F.lit(1))
-    return train_toxicity_model(rows, table(spark, LABELS, labels + odd_labels), max_rows_per_label=150)
+    rows = documents(spark, [*texts, texts[0], None, "no id"], [*range(400), 0, 400, None])
+    clashing = rows.withColumn("label", F.lit(1))
+    return train_toxicity_model(clashing, table(spark, LABELS, labels + odd_labels), max_rows_per_label=150)
 
 
 def test_misspellings_that_were_never_seen_are_caught(spark, model):
