@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of `(spark, docs, sf_dir)` that works on all the documents its predecessor kept.
-All but the last return the kept rows with the columns that they were given. A null text is empty, and
-so too short to pass the quality stage; repeated rows are near duplicates; an empty table stays empty.
+All but the last return the kept rows unchanged, with whatever columns and nulls they were given. Every
+stage takes texts whole, treats a null text as empty, and turns an empty table into an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,27 +16,40 @@ from ridetally.llm.quality import judge_quality
 from ridetally.llm.queries import END_ID, WORD_TOKENIZER, toxicity_model
 from ridetally.llm.tables import read_table, tokenizer_path
 from ridetally.llm.toxicity import score_toxicity
-from ridetally.sources.workspace import materialize
+from ridetally.sources.folders import refuse_existing
+from ridetally.sources.workspace import materialize, tidy_run
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that a model of the folder's labelled documents finds toxic."""
+    """Without the documents that a model of the folder's labelled documents finds toxic.
+
+    A score of exactly 0.5 is toxic. Each row is judged by its text alone, so clean repeats all stay.
+    """
     scored = score_toxicity(_wrapped(docs), toxicity_model(spark, sf_dir))
     return scored.where(F.col("predicted") == 0).select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that are too short, repetitive or incompressible."""
+    """Without the documents that are too short, repetitive or incompressible.
+
+    An empty text is too short, and one right on a limit stays. Each row is judged by its text alone.
+    """
     return judge_quality(_wrapped(docs)).where("kept").select("row.*")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that 5-word shingles link at a Jaccard similarity of 0.8."""
+    """One document of each group that 5-word shingles link at a Jaccard similarity of 0.8 or more.
+
+    The smallest id stays, and of repeated rows one. Rows without words or without an id link with nothing.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its place in a sequence of 4,096 and a checksum."""
+    """The documents' token ids in pieces, each with its place in a sequence of 4,096 and a checksum.
+
+    Every row is packed, repeated ones too, and an empty text is just the end id. Other columns are dropped.
+    """
     return pack_documents(docs, tokenizer_path(WORD_TOKENIZER), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -57,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole `row`, so that no column of an operator can replace one of the documents'."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    refuse_existing(spark, options.output)
+    with tidy_run(spark):
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
