@@ -1,6 +1,6 @@
 """Folder operations on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -53,12 +53,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Only for a file or folder that the caller has made itself in this run."""
-    files, location = _locate(spark, path)
-    files.delete(location, True)
-
-
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file."""
     files, location = _locate(spark, path)
@@ -84,14 +78,36 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
             stream.close()
 
 
+class OwnPaths:
+    """What one writer has made in this run. These are the only files and folders that the library removes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def new_path(self, parent: str, prefix: str) -> str:
+        path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._made.add(path)
+        return path
+
+    def write_note(self, path: str, text: str) -> None:
+        write_note(self._spark, path, text)
+        self._made.add(path)
+
+    def remove(self, keeping: Collection[str] = ()) -> None:
+        for path in self._made.difference(keeping):
+            files, location = _locate(self._spark, path)
+            files.delete(location, True)
+            self._made.remove(path)
+
+
 @contextmanager
 def temporary(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new, unique path in `parent`. What is still there when the block ends is removed."""
-    path = f"{parent}/{prefix}-{uuid4().hex}"
+    own = OwnPaths(spark)
     try:
-        yield path
+        yield own.new_path(parent, prefix)
     finally:
-        remove(spark, path)
+        own.remove()
 
 
 @contextmanager

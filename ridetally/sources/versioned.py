@@ -9,7 +9,7 @@ and removes the older notes and folders that it wrote itself. It leaves those of
 """
 
 import json
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from uuid import uuid4
@@ -46,8 +46,9 @@ class VersionedTable:
         self.spark, self.path, self.schema, self.dated_by = spark, path, StructType.fromDDL(schema), dated_by
         note = self._newest_note()
         self.version, self.batch_id, self._folders = note["version"], note["batch_id"], note["folders"]
-        self._own_writes: set[str] = set()
-        self._own_notes: deque[tuple[str, set[str]]] = deque()
+        self._own = folders.OwnPaths(spark)
+        # For each of this writer's versions that are kept, the paths that it needs.
+        self._kept: list[set[str]] = []
 
     def read(self) -> DataFrame:
         return self._read(self._folders)
@@ -60,8 +61,11 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that only older versions or stopped runs use, and that may be cleared by hand."""
-        unused = set(folders.list_names(self.spark, f"{self.path}/data")) - _writes_of(self._folders)
-        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+        written = self._roots_of(folders.list_names(self.spark, f"{self.path}/data"))
+        return sorted(written - self._roots_of(self._folders))
+
+    def _roots_of(self, data_folders: Iterable[str]) -> set[str]:
+        return {f"{self.path}/data/{folder.partition('/')[0]}" for folder in data_folders}
 
     def _newest_note(self) -> dict:
         for group in reversed(folders.list_names(self.spark, f"{self.path}/versions")):
@@ -74,9 +78,8 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = f"{self.version + 1}-{uuid4().hex}"
-        root, rows = f"{self.path}/data/{name}", rows.select(*self.schema.names).to(self.schema)
-        self._own_writes.add(name)
+        root = self._own.new_path(f"{self.path}/data", str(self.version + 1))
+        name, rows = root.rpartition("/")[2], rows.select(*self.schema.names).to(self.schema)
         if not self.dated_by:
             rows.write.parquet(root)
             return [name]
@@ -95,18 +98,11 @@ class VersionedTable:
         version = self.version + 1
         note_path = f"{self.path}/versions/{version // _NOTES_PER_FOLDER:09d}/{version:012d}.json"
         note = {"version": version, "batch_id": batch_id, "folders": data_folders}
-        folders.write_note(self.spark, note_path, json.dumps(note))
+        self._own.write_note(note_path, json.dumps(note))
         self.version, self.batch_id, self._folders = version, batch_id, data_folders
-        self._own_notes.append((note_path, _writes_of(data_folders)))
-        self._expire_own_versions()
-
-    def _expire_own_versions(self) -> None:
         keep = max(1, int(self.spark.conf.get(KEEP_VERSIONS, str(_DEFAULT_KEEP_VERSIONS))))
-        while len(self._own_notes) > keep:
-            folders.remove(self.spark, self._own_notes.popleft()[0])
-        for name in self._own_writes.difference(*(writes for _, writes in self._own_notes)):
-            folders.remove(self.spark, f"{self.path}/data/{name}")
-            self._own_writes.remove(name)
+        self._kept = [*self._kept, {note_path, *self._roots_of(data_folders)}][-keep:]
+        self._own.remove(keeping=set().union(*self._kept))
 
 
 class MonthlyTable(VersionedTable):
@@ -171,10 +167,6 @@ class KeyedTable(VersionedTable):
         return self._read(data_folders).groupBy(*self.keys).agg(*values).where(self.live)
 
 
-def _writes_of(data_folders: Iterable[str]) -> set[str]:
-    return {folder.partition("/")[0] for folder in data_folders}
-
-
 def _month_of(data_folder: str) -> tuple[int, ...]:
     """Its year and month, or nothing if the table is not dated."""
     return tuple(int(part.partition("=")[2]) for part in data_folder.split("/")[1:])
