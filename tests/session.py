@@ -4,12 +4,17 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# The tests run thousands of tiny jobs, for which an optimizing compiler never pays off.
+_QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def local_session(checkpoint_dir: Path) -> SparkSession:
     """The running session, or a new one in a zone with summer time, which no result may depend on."""
     session = SparkSession.getActiveSession() or (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_WARM_UP)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/London")
         .config("spark.checkpoint.dir", str(checkpoint_dir))
