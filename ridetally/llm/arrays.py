@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 # Equally long integer arrays, read as the columns of a table.
@@ -11,6 +10,7 @@ Columns = Sequence[np.ndarray]
 
 # Odd multipliers that spread bits well: those of SplitMix64.
 _STEP, _FINISH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_SMALL = 2**20
 
 
 def hash_rows(columns: Columns) -> np.ndarray:
@@ -57,20 +57,27 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
-def distinct_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct rows in ascending order, and the place of each given row among them."""
+def sort_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """For non-negative columns: the distinct rows ascending, how often each occurs, and the order that sorts all."""
     key, key_range = 0, 1
-    for column in columns:
-        ranks, values = pd.factorize(column, sort=True)
-        if key_range * len(values) >= 2**63:
-            key, key_range = pd.factorize(key, sort=True)[0], len(key)
-        key, key_range = key * len(values) + ranks, key_range * len(values)
+    for ranks in map(_close_gaps, columns):
+        rank_range = int(ranks.max(initial=0)) + 1
+        if key_range * rank_range >= 2**63:
+            key = _close_gaps(key)
+            key_range = int(key.max()) + 1
+        key, key_range = key * rank_range + ranks, key_range * rank_range
     order = np.argsort(key)
-    starts, lengths = runs_of(key[order])
-    places = np.empty_like(order)
-    places[order] = owners_of(lengths)
+    key.sort()
+    starts, lengths = runs_of(key)
     firsts = order[starts]
-    return [column[firsts] for column in columns], places
+    return [column[firsts] for column in columns], lengths, order
+
+
+def _close_gaps(values: np.ndarray) -> np.ndarray:
+    """Small numbers in the same order. Those that are small already stay, which saves ranking most."""
+    large, ranks = np.flatnonzero(values >= _SMALL), values.copy()
+    ranks[large] = _SMALL + np.unique(values[large], return_inverse=True)[1]
+    return ranks
 
 
 def slices_of(weights: np.ndarray, limit: int) -> Iterator[slice]:

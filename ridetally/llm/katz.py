@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.llm.arrays import Columns, distinct_rows, hash_rows, run_sums, runs_of
+from ridetally.llm.arrays import Columns, hash_rows, run_sums, runs_of, sort_rows
 from ridetally.llm.shards import CELLS, Shards, cell_rows, gather, pack, read_cell, unpack, write_sharded
 from ridetally.llm.texts import map_texts, text_of
 from ridetally.llm.vocabulary import Vocabulary
@@ -67,7 +67,7 @@ class _Level:
     """One order of the model, as tasks see it. `hot` is a frame of `total` and `backoff` by context."""
 
     order: int
-    folder_uri: str
+    folder: str
     shards: Shards
     hot: Broadcast
     discounts: tuple[float, ...] = ()
@@ -83,7 +83,7 @@ class _Level:
 
     def read_counts(self, shard: int) -> list[np.ndarray]:
         """The shard's n-grams, with equal contexts together, and then their counts."""
-        cell = read_cell(f"{self.folder_uri}/counts", shard)
+        cell = read_cell(f"{self.folder}/counts", shard)
         return unpack(cell) if cell else [np.empty(0, np.int64)] * (self.order + 1)
 
 
@@ -95,7 +95,7 @@ class _Partition:
         contexts = _contexts(ngrams)
         starts, followers = runs_of(contexts)
         totals = _totals(run_sums(counts, followers), run_sums(counts - level.discounted(counts), followers))
-        cell = read_cell(f"{level.folder_uri}/backoffs", shard)
+        cell = read_cell(f"{level.folder}/backoffs", shard)
         self._hot = level.hot.value
         self._ngrams, self._counts = pd.Index(hash_rows([contexts, ngrams[-1]])), np.append(counts, 0)
         self._contexts, self._totals = pd.Index(contexts[starts]), np.append(totals, 1)
@@ -150,7 +150,7 @@ class KatzModel:
                 _weigh_ngrams(spark, level, levels[-1])
             else:
                 _weigh_words(spark, level)
-            levels.append(replace(level, hot=_hot_weights(spark, level.folder_uri)))
+            levels.append(replace(level, hot=_hot_weights(spark, level.folder)))
         settings = {"shards": shards.count, "max_frequent": max_frequent, "discounts": [x.discounts for x in levels]}
         folders.write_note(spark, f"{folder}/model.json", json.dumps(settings))
         return cls(vocabulary, levels)
@@ -159,8 +159,8 @@ class KatzModel:
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         settings, levels = json.loads(folders.read_note(spark, f"{folder}/model.json")), []
         for order, discounts in enumerate(settings["discounts"], 1):
-            uri = folders.qualified(spark, f"{folder}/order-{order}")
-            levels.append(_Level(order, uri, Shards(settings["shards"]), _hot_weights(spark, uri), tuple(discounts)))
+            own = folders.qualified(spark, f"{folder}/order-{order}")
+            levels.append(_Level(order, own, Shards(settings["shards"]), _hot_weights(spark, own), tuple(discounts)))
         return cls(Vocabulary(spark, f"{folder}/words", settings["max_frequent"]), levels)
 
     def score(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -222,20 +222,21 @@ def _count_level(level: _Level, texts: DataFrame, vocabulary: Vocabulary, hot_co
             yield level.shards.send(level.shard_of(words), [*words, batch["count"].to_numpy()])
 
     def send_ngrams(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ngrams, places = distinct_rows(frequent.value.ngrams(batch["text"], level.order)[0])
-        return level.shards.send(level.shard_of(ngrams), [*ngrams, np.bincount(places)])
+        ngrams, counts, _ = sort_rows(frequent.value.ngrams(batch["text"], level.order)[0])
+        return level.shards.send(level.shard_of(ngrams), [*ngrams, counts])
 
     def add_up(shard: int, batches: Iterator[Columns]) -> Batches:
         *ngrams, counts = gather(batches)
-        ngrams, places = distinct_rows(ngrams)
-        counts = np.bincount(places, counts).astype(np.int64)
+        ngrams, repeats, order = sort_rows(ngrams)
+        counts = run_sums(counts[order], repeats)
         tally = [np.count_nonzero(counts == count) for count in range(1, _MAX_DISCOUNTED + 2)]
         hot = hash_rows([words[counts > hot_count] for words in (ngrams[-1], *ngrams[:-1])])
         row = {"shard": np.int32([shard]), "cell": [pack([*ngrams, counts])], "tally": [tally], "hot": [hot]}
         yield pa.record_batch(row)
 
     cells = vocabulary.table.mapInArrow(send_words, CELLS) if level.order == 1 else map_texts(texts, send_ngrams, CELLS)
-    table = write_sharded(level.shards.receive(cells, add_up, _COUNTS), f"{level.folder_uri}/counts")
+    write_sharded(level.shards.receive(cells, add_up, _COUNTS), f"{level.folder}/counts")
+    table = texts.sparkSession.read.schema(_COUNTS).parquet(f"{level.folder}/counts")
     tallies = (F.zeroifnull(F.sum(F.col("tally")[place])) for place in range(_MAX_DISCOUNTED + 1))
     hot_contexts, *tally = table.agg(F.flatten(F.collect_list("hot")), *tallies).first()
     return replace(level, discounts=tuple(good_turing_discounts(tally))), hot_contexts
@@ -248,7 +249,7 @@ def _weigh_words(spark: SparkSession, level: _Level) -> None:
         *words, counts = level.read_counts(shard)
         return _weigh_contexts(level, shard, _contexts(words), counts, np.zeros(len(counts)))
 
-    write_sharded(level.shards.map(spark, weigh, _BACKOFFS), f"{level.folder_uri}/backoffs")
+    write_sharded(level.shards.map(spark, weigh, _BACKOFFS), f"{level.folder}/backoffs")
 
 
 def _weigh_ngrams(spark: SparkSession, level: _Level, lower: _Level) -> None:
@@ -256,7 +257,7 @@ def _weigh_ngrams(spark: SparkSession, level: _Level, lower: _Level) -> None:
     shards = level.shards
 
     def ask(shard: int) -> pa.RecordBatch:
-        shortened, _ = distinct_rows(_shortened(level.read_counts(shard)[:-1]))
+        shortened, _, _ = sort_rows(_shortened(level.read_counts(shard)[:-1]))
         places = np.arange(len(shortened[0]))
         return shards.send(lower.shard_of(shortened), [np.full_like(places, shard), places, *shortened])
 
@@ -268,13 +269,15 @@ def _weigh_ngrams(spark: SparkSession, level: _Level, lower: _Level) -> None:
 
     def weigh(shard: int, answers: Iterator[Columns]) -> Batches:
         *ngrams, counts = level.read_counts(shard)
-        asked, below = distinct_rows(_shortened(ngrams))[1], np.empty(len(counts))
+        _, repeats, order = sort_rows(_shortened(ngrams))
+        answered, below = np.empty(len(repeats)), np.empty(len(counts))
         for places, lower_counts, totals in answers:
-            below[places] = lower.discounted(lower_counts) / totals
-        yield _weigh_contexts(level, shard, _contexts(ngrams), counts, below[asked])
+            answered[places] = lower.discounted(lower_counts) / totals
+        below[order] = np.repeat(answered, repeats)
+        yield _weigh_contexts(level, shard, _contexts(ngrams), counts, below)
 
     answers = shards.receive(shards.map(spark, ask, CELLS), answer, CELLS)
-    write_sharded(shards.receive(answers, weigh, _BACKOFFS), f"{level.folder_uri}/backoffs")
+    write_sharded(shards.receive(answers, weigh, _BACKOFFS), f"{level.folder}/backoffs")
 
 
 def _weigh_contexts(
@@ -289,9 +292,9 @@ def _weigh_contexts(
     return pa.record_batch(row | {"hot": pa.ListArray.from_arrays([0, len(hot)], hot)})
 
 
-def _hot_weights(spark: SparkSession, folder_uri: str) -> Broadcast:
+def _hot_weights(spark: SparkSession, folder: str) -> Broadcast:
     """The figures of the hot contexts, added up over their shards. There are at most `_MAX_HOT_CONTEXTS`."""
-    parts = spark.read.schema(_BACKOFFS).parquet(f"{folder_uri}/backoffs").select(F.inline("hot"))
+    parts = spark.read.schema(_BACKOFFS).parquet(f"{folder}/backoffs").select(F.inline("hot"))
     sums = parts.groupBy("context").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     sums = sums.toArrow().to_pandas().set_index("context")
     weights = pd.DataFrame({"total": _totals(sums["total"], sums["freed"]), "backoff": _backoffs(sums)})
@@ -307,7 +310,8 @@ def _evaluate(requests: DataFrame, levels: list[_Level], unknown_words: int) ->
         for doc_ids, *ngrams in batches:
             counts, totals, backoffs = partition.look_up(ngrams)
             unseen = counts == 0
-            factors = np.where(unseen, backoffs if lower else backoffs / unknown_words, level.discounted(counts) / totals)
+            passed_down = backoffs if lower else backoffs / unknown_words
+            factors = np.where(unseen, passed_down, level.discounted(counts) / totals)
             starts, lengths = runs_of(doc_ids)
             costs = run_sums(np.rint(-np.log10(factors) / _SCORE_UNIT).astype(np.int64), lengths)
             yield cell_rows([(_SETTLED, 0, pack([doc_ids[starts], costs]))])

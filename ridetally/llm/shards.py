@@ -32,8 +32,9 @@ ShardWork = Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]]
 _CELL_SCHEMA = pa.schema({"shard": pa.int32(), "task": pa.int32(), "cell": pa.binary()})
 _BATCH_ROWS = 2**19
 _MIN_HOT_ROWS = 1024
-# Whether the column is stored as differences, and the bytes that follow.
-_PLANE_HEADER = "<?I"
+# Each part of a cell starts with its kind and its size.
+_HEADER = "<BI"
+_PLANE, _END, _END_OF_DIFFERENCES = range(3)
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Shards:
     """
 
     count: int
-    fan_out: int = 512
+    fan_out: int = 256
     spread_hot: bool = False
 
     @classmethod
@@ -119,52 +120,56 @@ def gather(batches: Iterable[Columns]) -> list[np.ndarray]:
 
 
 def pack(columns: Columns) -> bytes:
-    """Compress 64-bit integer columns: as differences where they ascend, seven bits at a time, with zstandard."""
+    """Compress 64-bit integer columns with zstandard, as differences where they ascend.
+
+    A column is cut into *planes* of seven bits and a flag that says whether the value goes on, so small
+    values take little room. Once few values go on, what is left of them is stored whole.
+    """
     compress, parts = zstandard.ZstdCompressor(level=1).compress, []
     for column in columns:
         values = column.astype(np.int64, copy=False)
         ascends = 64 * np.count_nonzero(values[1:] < values[:-1]) < len(values)
-        rest = (np.diff(values, prepend=0) if ascends else values).view(np.uint64)
-        while True:
+        rest, planes = (np.ediff1d(values, to_begin=values[:1]) if ascends else values).view(np.uint64), []
+        while 16 * len(rest) > len(values):
             continues = rest > 127
-            plane = compress(rest.astype(np.uint8) & 127 | continues.view(np.uint8) << 7)
-            parts += [struct.pack(_PLANE_HEADER, ascends, len(plane)), plane]
+            planes.append((_PLANE, rest.astype(np.uint8) & 127 | continues.view(np.uint8) * 128))
             rest = rest.compress(continues) >> np.uint64(7)
-            if not len(rest):
-                break
+        for kind, content in [*planes, (_END_OF_DIFFERENCES if ascends else _END, rest)]:
+            compressed = compress(np.ascontiguousarray(content))
+            parts += [struct.pack(_HEADER, kind, len(compressed)), compressed]
     return b"".join(parts)
 
 
 def unpack(cell: bytes) -> list[np.ndarray]:
     decompress, columns, planes, end = zstandard.ZstdDecompressor().decompress, [], [], 0
     while end < len(cell):
-        ascends, size = struct.unpack_from(_PLANE_HEADER, cell, end)
-        end += struct.calcsize(_PLANE_HEADER) + size
-        plane = np.frombuffer(decompress(cell[end - size : end]), np.uint8)
-        if len(continued := np.flatnonzero(plane > 127)):
-            planes.append((plane, continued))
+        kind, size = struct.unpack_from(_HEADER, cell, end)
+        end += struct.calcsize(_HEADER) + size
+        content = decompress(cell[end - size : end])
+        if kind == _PLANE:
+            planes.append(np.frombuffer(content, np.uint8))
             continue
-        values = plane.astype(np.int64)
+        values = np.frombuffer(content, np.int64)
         while planes:
-            plane, continued = planes.pop()
-            higher, values = values << 7, (plane & 127).astype(np.int64)
-            values[continued] |= higher
-        columns.append(np.cumsum(values) if ascends else values)
+            plane = planes.pop()
+            higher, values = values, np.zeros(len(plane), np.int64)
+            values[slice(None) if len(higher) == len(plane) else (plane > 127).nonzero()] = higher << 7
+            values |= plane & 127
+        columns.append(values.cumsum() if kind == _END_OF_DIFFERENCES else values)
     return columns
 
 
-def write_sharded(rows: DataFrame, folder: str) -> DataFrame:
+def write_sharded(rows: DataFrame, folder: str) -> None:
     """Store one row per `shard`, with its `cell`, as a Parquet table partitioned by shard."""
     with freeing_shuffles(rows.sparkSession):
         rows.write.partitionBy("shard").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def read_cell(folder_uri: str, shard: int) -> bytes | None:
+def read_cell(table: str, shard: int) -> bytes | None:
     """Inside a task, one partition of such a table, so that using it takes no shuffle. None if it has no row."""
-    files, folder = open_folder(folder_uri)
+    files, folder = open_folder(table)
     if files.get_file_info(folder).type != FileType.Directory:
-        raise FileNotFoundError(f"this executor cannot see {folder_uri}")
+        raise FileNotFoundError(f"this executor cannot see {table}")
     for file in files.get_file_info(FileSelector(f"{folder}/shard={shard}", allow_not_found=True)):
         if file.extension == "parquet":
             with pq.ParquetFile(file.path, filesystem=files) as partition:
