@@ -14,8 +14,9 @@ from ridetally.llm.texts import hash_strings, split_words
 TOKEN = np.dtype("<u4")
 
 _ID_LIST = pa.list_(pa.int32())
-_WORDS_PER_CALL = 128
-_SEPARATOR = "~"
+_WORDS_PER_CALL = 2048
+# A word that texts hardly ever hold, and that byte-level tokenizers have one id for.
+_SEPARATOR = "\x7f"
 # Words of all kinds between all kinds of white space, to see whether a tokenizer minds it.
 _PROBE = " Rain\tin 's-Hertogenbosch ,\n\n12 34\vmm .\f.\r\nrain  "
 
@@ -62,10 +63,10 @@ class CachingEncoder:
             return pa.array([self._ids(text).astype(TOKEN).tobytes() for text in texts.to_pylist()], pa.binary())
         words, codes, lengths = split_words(texts.cast(pa.string()))
         hashes = hash_strings(words)
-        slots = np.searchsorted(self._hashes, hashes)
+        by_hash, slots = np.argsort(hashes), np.empty(len(words), np.int64)
+        slots[by_hash] = np.searchsorted(self._hashes, hashes[by_hash])
         places = self._places[np.minimum(slots, len(self._places) - 1)]
-        new = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False))
-        new = new[np.argsort(hashes[new])]
+        new = by_hash[pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)[by_hash]]
         places[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
         spelt = new_words.to_numpy(zero_copy_only=False)
@@ -76,13 +77,12 @@ class CachingEncoder:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
             self._hashes = np.insert(self._hashes, slots[new], hashes[new])
             self._places = np.insert(self._places, slots[new], places[new])
-        return join_word_ids(word_ids, places[codes], lengths)
+        return join_word_ids(word_ids.take(places), codes, lengths)
 
     def _encode_words(self, words: np.ndarray) -> pa.ListArray:
         """One call for many words is much faster than a call for each, if a separator can tell them apart."""
-        separator, ids = self._ids(_SEPARATOR), self._ids("".join(f"{word} {_SEPARATOR} " for word in words))
-        ends = np.flatnonzero(np.isin(ids, separator))
-        if len(separator) != 1 or len(ends) != len(words):
+        separator, ids = self._ids(_SEPARATOR), self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        if len(separator) != 1 or len(ends := np.flatnonzero(ids == separator)) != len(words):
             return pa.array([self._ids(word) for word in words], _ID_LIST)
         return to_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
