@@ -49,8 +49,8 @@ def nearest_neighbours(points: DataFrame, k: int, min_recall: float = 0.96, cell
     radii = materialize(exact.groupBy("id").agg(F.max("distance").alias("radius")), "radii")
 
     # Enough tasks for every core, but none so small that it would cut its cells short.
-    cells = ceil(size * _TREES_PER_PASS / cell_size)
-    tasks = max(ceil(cells / _CELLS_PER_TASK), min(cells, points.sparkSession.sparkContext.defaultParallelism))
+    cells = _TREES_PER_PASS * ceil(size / cell_size)
+    tasks = max(ceil(cells / _CELLS_PER_TASK), min(cells // 2, points.sparkSession.sparkContext.defaultParallelism))
     best = None
     for seed in range(_MAX_PASSES):
         found = _in_key_order(points, sample, seed, tasks).mapInArrow(partial(_search_sorted, k, cell_size), _PAIRS)

@@ -19,7 +19,7 @@ from ridetally.plans.models.demand import (
 from ridetally.plans.quality.counters import SHORT_GAP_HOURS, STUCK_HOURS, counter_fault
 from ridetally.sources.workspace import materialize, new_folder
 
-# Up to a week of readings that over a year of silence parts from a station's others come from a reset clock.
+# Up to a week of readings that lie over a year before a station's next ones come from a reset clock.
 MAX_RESET_HOURS, ISOLATION_HOURS = HOURS_PER_WEEK, 366 * HOURS_PER_DAY
 # Zeros through hours that usually bring fewer rides than this are a quiet night, not a fault.
 MIN_USUAL_IF_DEAD = 8
@@ -89,18 +89,24 @@ def _suspect_spans(days: DataFrame) -> DataFrame:
     silent = gaps(series).where(span_hours() > SHORT_GAP_HOURS).withColumns({"cnt": F.lit(0), "cause": F.lit("gap")})
     frozen = constant_runs(series, STUCK_HOURS).withColumn("cause", counter_fault())
     spans = materialize(frozen.union(silent.select(*frozen.columns)), "suspects")
-
-    # The stretches of readings on either side of a very long gap reach to the next such gap, or to the series' end.
-    is_very_long = (cause == "gap") & (span_hours() > ISOLATION_HOURS)
-    alike = Window.partitionBy("station_id", is_very_long).orderBy("first_hour")
-    before = F.col("first_hour") - F.coalesce(F.lag("last_hour").over(alike) + 1, "series_start")
-    after = F.coalesce(F.lead("first_hour").over(alike) - 1, "series_end") - F.col("last_hour")
-    is_reset = is_very_long & (F.least(before, after) <= MAX_RESET_HOURS)
     is_quiet = (cause == "dead") & F.col("has_sound") & (_usual_rides() < MIN_USUAL_IF_DEAD)
-    judged = F.when(is_reset, "clock_reset").when(is_quiet, "quiet").otherwise(cause)
+    judged = F.when(_is_from_reset(), "clock_reset").when(is_quiet, "quiet").otherwise(cause)
     return spans.join(_usual_days(_with_spans(days, _by_day(spans))), "station_id").withColumn("cause", judged)
 
 
+def _is_from_reset() -> Column:
+    """Very long gaps cut a series into stretches. True for the spans inside a short stretch and the cut after it.
+
+    A clock is reset to the past, so a station's last stretch is real however short it is.
+    """
+    is_cut = (F.col("cause") == "gap") & (span_hours() > ISOLATION_HOURS)
+    station = Window.partitionBy("station_id")
+    earlier = station.orderBy("first_hour").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.max(F.when(is_cut, F.col("last_hour") + 1)).over(earlier), "series_start")
+    end = F.min(F.when(is_cut, F.col("first_hour"))).over(station.orderBy(F.desc("first_hour")))
+    return end - start <= MAX_RESET_HOURS
+
+
 def _usual_days(days: DataFrame) -> DataFrame:
     """Per station: its latest network, the ends of its series, and its `usual` count by hour of the day.
 

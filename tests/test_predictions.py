@@ -179,10 +179,12 @@ def outages_by_station(spark):
         *hourly(with_gap, station_id=3, network_id=103),
         *hourly([0] * 504, station_id=4),
         *hourly([0] * 504, station_id=5, network_id=105),
-        *hourly([*sound, *[None] * 9000, *sound], station_id=6, network_id=106),
+        *hourly([*sound, *[None] * 9000, 20], station_id=6, network_id=106),
+        *hourly([5, *[None] * 12, 5], datetime(2000, 1, 1), station_id=7, network_id=107),
+        *hourly(with_gap[:70], station_id=7, network_id=107),
     ]
     found = outages.estimate_outages(frame(spark, "ride_readings", messages)).collect()
-    return {station_id: [row for row in found if row.station_id == station_id] for station_id in range(1, 7)}
+    return {station_id: [row for row in found if row.station_id == station_id] for station_id in range(1, 8)}
 
 
 def test_a_late_backfill_makes_no_gap(outages_by_station):
@@ -205,5 +207,9 @@ def test_a_counter_that_is_dead_throughout_is_reported(outages_by_station):
     assert with_peers.uncounted_rides == pytest.approx(504 * 21, rel=0.02)
 
 
+def test_the_hours_between_two_resets_are_no_outage_but_those_of_a_short_series_are(outages_by_station):
+    assert [gap.outage_start for gap in outages_by_station[7]] == [MONDAY + 50 * HOUR]
+
+
 def test_over_a_year_of_silence_between_real_stretches_is_an_outage(outages_by_station):
     assert [(gap.cause, gap.outage_hours) for gap in outages_by_station[6]] == [("gap", 9000)]
