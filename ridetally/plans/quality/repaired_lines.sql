@@ -45,8 +45,8 @@ respelt AS (
 )
 SELECT
     file_id, line_no, network_id, station_id, received_at,
-    concat_ws(
-        ',', array_to_string(mended, ','), CASE WHEN len(raw) > 10 THEN array_to_string(raw[11:], mark) END) AS line,
+    array_to_string(mended, ',')
+        || CASE WHEN len(raw) > 10 THEN ',' || line[length(array_to_string(raw[1:10], ',')) + 2:] ELSE '' END AS line,
     line AS original_line,
     bad_fields
 FROM respelt

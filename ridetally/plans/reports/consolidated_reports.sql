@@ -8,9 +8,16 @@ WITH filed AS (
     WHERE ts IS NOT NULL AND cnt IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1
 ),
+uncounted AS (
+    SELECT station_id, ts, cnt, t1, wind_speed, is_holiday, is_weekend, season
+    FROM ride_readings ANTI JOIN current_readings USING (station_id, ts)
+    WHERE ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY reading_id DESC) = 1
+),
 reported AS (
     SELECT station_id, ts, cnt, t1, wind_speed, is_holiday, is_weekend, season FROM current_readings
     UNION ALL SELECT * FROM filed ANTI JOIN current_readings USING (station_id, ts)
+    UNION ALL SELECT * FROM uncounted ANTI JOIN filed USING (station_id, ts)
 ),
 hours AS (
     SELECT * REPLACE (CASE WHEN correction_id IS NULL THEN cnt ELSE cnt_after END AS cnt), strftime(ts, '%H') AS hour
