@@ -15,8 +15,8 @@ are not found there take the backoff weight and go on to the level below. The mo
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -27,9 +27,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import Columns, hash_rows, run_sums, runs_of, sort_rows
-from ridetally.llm.shards import CELLS, Shards, cell_rows, gather, pack, read_cell, unpack, write_sharded
+from ridetally.llm.shards import (
+    CELLS,
+    Shards,
+    add_by_key,
+    cell_rows,
+    combine,
+    in_batches,
+    pack,
+    read_cell,
+    unpack,
+    write_sharded,
+)
 from ridetally.llm.texts import map_texts, text_of
-from ridetally.llm.vocabulary import Vocabulary
+from ridetally.llm.vocabulary import Tokens, Vocabulary, map_tokens, tokenize
 from ridetally.sources import folders
 from ridetally.sources.workspace import materialize, new_folder, tidy_run, write_table
 
@@ -42,6 +53,7 @@ _MAX_HOT_CONTEXTS = 2**20
 _SCORE_UNIT = 2.0**-26
 # In place of a shard, this marks cells of scores that need no further lookup.
 _SETTLED = -1
+_SCORES_AT_ONCE = 2**20
 _NULL_ID = -(2**63)
 _COUNTS = "shard int, cell binary, tally array<bigint>, hot array<bigint>"
 _HOT_SUMS = "context bigint, total bigint, freed double, lower_mass double"
@@ -88,27 +100,39 @@ class _Level:
 
 
 class _Partition:
-    """One shard of a trained level, indexed in memory. The last element of each array stands for 'unseen'."""
+    """One shard of a trained level, indexed in memory."""
 
     def __init__(self, level: _Level, shard: int):
         *ngrams, counts = level.read_counts(shard)
         contexts = _contexts(ngrams)
         starts, followers = runs_of(contexts)
+        self._level, self._shard, self._contexts = level, shard, pd.Index(contexts[starts])
         totals = _totals(run_sums(counts, followers), run_sums(counts - level.discounted(counts), followers))
-        cell = read_cell(f"{level.folder}/backoffs", shard)
-        self._hot = level.hot.value
-        self._ngrams, self._counts = pd.Index(hash_rows([contexts, ngrams[-1]])), np.append(counts, 0)
-        self._contexts, self._totals = pd.Index(contexts[starts]), np.append(totals, 1)
-        self._backoffs = np.append(np.frombuffer(zstandard.decompress(cell)) if cell else [], 1.0)
-
-    def look_up(self, ngrams: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each n-gram's count, and its context's total and backoff weight."""
+        totals = self._unless_hot(contexts[starts], totals, "total")
+        # The last element of an array stands for all that is unseen.
+        self._counts, self._totals = np.append(counts, 0), np.append(np.repeat(totals, followers), 1)
+        self._ngrams = pd.Index(hash_rows(ngrams))
+
+    def look_up(self, ngrams: Columns) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's count, and if that is not 0, its context's total."""
+        places = self._ngrams.get_indexer(hash_rows(ngrams))
+        return self._counts[places], self._totals[places]
+
+    def backoffs(self, ngrams: Columns) -> np.ndarray:
         contexts = _contexts(ngrams)
-        places, hot_places = self._contexts.get_indexer(contexts), self._hot.index.get_indexer(contexts)
-        totals, backoffs, is_hot = self._totals[places], self._backoffs[places], hot_places >= 0
-        totals[is_hot] = self._hot["total"].to_numpy()[hot_places[is_hot]]
-        backoffs[is_hot] = self._hot["backoff"].to_numpy()[hot_places[is_hot]]
-        return self._counts[self._ngrams.get_indexer(hash_rows([contexts, ngrams[-1]]))], totals, backoffs
+        return self._unless_hot(contexts, self._stored_backoffs[self._contexts.get_indexer(contexts)], "backoff")
+
+    @cached_property
+    def _stored_backoffs(self) -> np.ndarray:
+        cell = read_cell(f"{self._level.folder}/backoffs", self._shard)
+        return np.append(np.frombuffer(zstandard.decompress(cell)) if cell else [], 1.0)
+
+    def _unless_hot(self, contexts: np.ndarray, figures: np.ndarray, name: str) -> np.ndarray:
+        """The shard's own figures, but for hot contexts those over all shards."""
+        hot = self._level.hot.value
+        places = hot.index.get_indexer(contexts)
+        figures[places >= 0] = hot[name].to_numpy()[places[places >= 0]]
+        return figures
 
 
 class KatzModel:
@@ -135,23 +159,27 @@ class KatzModel:
         that are broadcast; neither changes the model.
         """
         spark, texts = documents.sparkSession, documents.select(text_of(text_col).alias("text"))
-        Vocabulary.write(texts, f"{folder}/words")
-        vocabulary = Vocabulary(spark, f"{folder}/words", max_frequent)
-        shards = Shards.for_rows(spark, vocabulary.tokens, tokens_per_shard)
-        hot_count = max(tokens_per_shard // 8, vocabulary.tokens // _MAX_HOT_CONTEXTS)
-        levels, hot_contexts = [], []
-        for size in range(1, order + 1):
-            # Nothing but start marks is the context of every text's first word, so that one is always hot.
-            start = _contexts([np.zeros(1, np.int64)] * size)
-            hot = spark.sparkContext.broadcast(pd.DataFrame(index=[*start, *hot_contexts]))
-            level = _Level(size, folders.qualified(spark, f"{folder}/order-{size}"), shards, hot)
-            level, hot_contexts = _count_level(level, texts, vocabulary, hot_count)
-            if levels:
-                _weigh_ngrams(spark, level, levels[-1])
-            else:
-                _weigh_words(spark, level)
+        with tidy_run(spark):
+            tokenized = materialize(tokenize(texts), "tokens")
+            Vocabulary.write(tokenized, f"{folder}/words")
+            vocabulary = Vocabulary(spark, f"{folder}/words", max_frequent)
+            shards = Shards.for_rows(spark, vocabulary.tokens, tokens_per_shard)
+            hot_count = max(tokens_per_shard // 8, vocabulary.tokens // _MAX_HOT_CONTEXTS)
+            counted, hot_contexts = [], []
+            for size in range(1, order + 1):
+                # Nothing but start marks is the context of every text's first word, so that one is always hot.
+                start = _contexts([np.zeros(1, np.int64)] * size)
+                hot = spark.sparkContext.broadcast(pd.DataFrame(index=[*start, *hot_contexts]))
+                level = _Level(size, folders.qualified(spark, f"{folder}/order-{size}"), shards, hot)
+                level, hot_contexts = _count_level(level, tokenized, vocabulary, hot_count)
+                counted.append(level)
+
+        levels = []
+        for level in counted:
+            backoffs = _weigh_ngrams(spark, level, levels[-1]) if levels else _weigh_words(spark, level)
+            write_sharded(backoffs, f"{level.folder}/backoffs")
             levels.append(replace(level, hot=_hot_weights(spark, level.folder)))
-        settings = {"shards": shards.count, "max_frequent": max_frequent, "discounts": [x.discounts for x in levels]}
+        settings = {"shards": asdict(shards), "max_frequent": max_frequent, "discounts": [x.discounts for x in levels]}
         folders.write_note(spark, f"{folder}/model.json", json.dumps(settings))
         return cls(vocabulary, levels)
 
@@ -160,7 +188,7 @@ class KatzModel:
         settings, levels = json.loads(folders.read_note(spark, f"{folder}/model.json")), []
         for order, discounts in enumerate(settings["discounts"], 1):
             own = folders.qualified(spark, f"{folder}/order-{order}")
-            levels.append(_Level(order, own, Shards(settings["shards"]), _hot_weights(spark, own), tuple(discounts)))
+            levels.append(_Level(order, own, Shards(**settings["shards"]), _hot_weights(spark, own), tuple(discounts)))
         return cls(Vocabulary(spark, f"{folder}/words", settings["max_frequent"]), levels)
 
     def score(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,8 +204,9 @@ class KatzModel:
         top, frequent = self._levels[-1], self.vocabulary.frequent
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ngrams, lengths = frequent.value.ngrams(batch["text"], top.order)
-            return _lookups(top).send(top.shard_of(ngrams), [np.repeat(batch["doc_id"].to_numpy(), lengths), *ngrams])
+            tokens = Tokens.of(batch["text"])
+            doc_ids, ngrams = batch["doc_id"].to_numpy(), frequent.value.ngrams(tokens, top.order)
+            return _lookups(top).send(top.shard_of(ngrams), [np.repeat(doc_ids, tokens.lengths), *ngrams])
 
         result = new_folder(spark, "scores")
         with tidy_run(spark):
@@ -212,48 +241,54 @@ def _backoffs(sums: pd.DataFrame) -> np.ndarray:
     return np.asarray(left / np.maximum(1 - sums["lower_mass"], np.finfo(float).eps))
 
 
-def _count_level(level: _Level, texts: DataFrame, vocabulary: Vocabulary, hot_count: int) -> tuple[_Level, list[int]]:
+def _count_level(level: _Level, tokenized: DataFrame, vocabulary: Vocabulary, hot_count: int) -> tuple[_Level, list]:
     """Write the level's counts. Returns it with its discounts, and the n-grams that are hot as contexts."""
     frequent = vocabulary.frequent
 
     def send_words(batches: Batches) -> Batches:
-        for batch in batches:
-            words = [frequent.value.ids(batch["word"].to_numpy())]
-            yield level.shards.send(level.shard_of(words), [*words, batch["count"].to_numpy()])
+        for hashes, counts in in_batches([column.to_numpy() for column in batch.columns] for batch in batches):
+            words = frequent.value.ids(hashes)
+            yield level.shards.send(level.shard_of([words]), [words, counts])
 
-    def send_ngrams(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ngrams, counts, _ = sort_rows(frequent.value.ngrams(batch["text"], level.order)[0])
+    def send_ngrams(tokens: Tokens) -> pa.RecordBatch:
+        ngrams, counts, _ = sort_rows(frequent.value.ngrams(tokens, level.order))
         return level.shards.send(level.shard_of(ngrams), [*ngrams, counts])
 
     def add_up(shard: int, batches: Iterator[Columns]) -> Batches:
-        *ngrams, counts = gather(batches)
-        ngrams, repeats, order = sort_rows(ngrams)
-        counts = run_sums(counts[order], repeats)
+        *ngrams, counts = combine(batches, _add_counts)
         tally = [np.count_nonzero(counts == count) for count in range(1, _MAX_DISCOUNTED + 2)]
         hot = hash_rows([words[counts > hot_count] for words in (ngrams[-1], *ngrams[:-1])])
         row = {"shard": np.int32([shard]), "cell": [pack([*ngrams, counts])], "tally": [tally], "hot": [hot]}
         yield pa.record_batch(row)
 
-    cells = vocabulary.table.mapInArrow(send_words, CELLS) if level.order == 1 else map_texts(texts, send_ngrams, CELLS)
+    if level.order == 1:
+        cells = vocabulary.table.mapInArrow(send_words, CELLS)
+    else:
+        cells = map_tokens(tokenized, send_ngrams, CELLS)
     write_sharded(level.shards.receive(cells, add_up, _COUNTS), f"{level.folder}/counts")
-    table = texts.sparkSession.read.schema(_COUNTS).parquet(f"{level.folder}/counts")
+    table = tokenized.sparkSession.read.schema(_COUNTS).parquet(f"{level.folder}/counts")
     tallies = (F.zeroifnull(F.sum(F.col("tally")[place])) for place in range(_MAX_DISCOUNTED + 1))
     hot_contexts, *tally = table.agg(F.flatten(F.collect_list("hot")), *tallies).first()
     return replace(level, discounts=tuple(good_turing_discounts(tally))), hot_contexts
 
 
-def _weigh_words(spark: SparkSession, level: _Level) -> None:
-    """Write the weights of the lowest level, which leaves all of its discounted mass to unknown words."""
+def _add_counts(rows: Columns) -> Columns:
+    ngrams, repeats, order = sort_rows(rows[:-1])
+    return [*ngrams, run_sums(rows[-1][order], repeats)]
+
+
+def _weigh_words(spark: SparkSession, level: _Level) -> DataFrame:
+    """The backoff table of the lowest level, which leaves all of its discounted mass to unknown words."""
 
     def weigh(shard: int) -> pa.RecordBatch:
         *words, counts = level.read_counts(shard)
         return _weigh_contexts(level, shard, _contexts(words), counts, np.zeros(len(counts)))
 
-    write_sharded(level.shards.map(spark, weigh, _BACKOFFS), f"{level.folder}/backoffs")
+    return level.shards.map(spark, weigh, _BACKOFFS)
 
 
-def _weigh_ngrams(spark: SparkSession, level: _Level, lower: _Level) -> None:
-    """Write the level's backoff weights. For these, each shard asks the level below about its n-grams."""
+def _weigh_ngrams(spark: SparkSession, level: _Level, lower: _Level) -> DataFrame:
+    """The backoff table of a higher level. For this, each shard asks the level below about its n-grams."""
     shards = level.shards
 
     def ask(shard: int) -> pa.RecordBatch:
@@ -264,8 +299,7 @@ def _weigh_ngrams(spark: SparkSession, level: _Level, lower: _Level) -> None:
     def answer(shard: int, questions: Iterator[Columns]) -> Batches:
         partition = _Partition(lower, shard)
         for askers, places, *ngrams in questions:
-            counts, totals, _ = partition.look_up(ngrams)
-            yield shards.send(askers, [places, counts, totals])
+            yield shards.send(askers, [places, *partition.look_up(ngrams)])
 
     def weigh(shard: int, answers: Iterator[Columns]) -> Batches:
         *ngrams, counts = level.read_counts(shard)
@@ -277,7 +311,7 @@ def _weigh_ngrams(spark: SparkSession, level: _Level, lower: _Level) -> None:
         yield _weigh_contexts(level, shard, _contexts(ngrams), counts, below)
 
     answers = shards.receive(shards.map(spark, ask, CELLS), answer, CELLS)
-    write_sharded(shards.receive(answers, weigh, _BACKOFFS), f"{level.folder}/backoffs")
+    return shards.receive(answers, weigh, _BACKOFFS)
 
 
 def _weigh_contexts(
@@ -308,16 +342,16 @@ def _evaluate(requests: DataFrame, levels: list[_Level], unknown_words: int) ->
     def resolve(shard: int, batches: Iterator[Columns]) -> Batches:
         partition = _Partition(level, shard)
         for doc_ids, *ngrams in batches:
-            counts, totals, backoffs = partition.look_up(ngrams)
-            unseen = counts == 0
-            passed_down = backoffs if lower else backoffs / unknown_words
-            factors = np.where(unseen, passed_down, level.discounted(counts) / totals)
+            counts, totals = partition.look_up(ngrams)
+            factors, missed = level.discounted(counts) / totals, np.flatnonzero(counts == 0)
+            unseen = [words[missed] for words in ngrams]
+            factors[missed] = partition.backoffs(unseen) / (1 if lower else unknown_words)
             starts, lengths = runs_of(doc_ids)
             costs = run_sums(np.rint(-np.log10(factors) / _SCORE_UNIT).astype(np.int64), lengths)
             yield cell_rows([(_SETTLED, 0, pack([doc_ids[starts], costs]))])
             if lower:
-                shortened = [words[unseen] for words in _shortened(ngrams)]
-                yield _lookups(level).send(lower[-1].shard_of(shortened), [doc_ids[unseen], *shortened])
+                shortened = _shortened(unseen)
+                yield _lookups(level).send(lower[-1].shard_of(shortened), [doc_ids[missed], *shortened])
 
     outcome = materialize(_lookups(level).receive(requests, resolve, CELLS), "lookups")
     settled, pending = outcome.where(F.col("shard") == _SETTLED), outcome.where(F.col("shard") != _SETTLED)
@@ -325,6 +359,6 @@ def _evaluate(requests: DataFrame, levels: list[_Level], unknown_words: int) ->
 
 
 def _unpack_scores(batches: Batches) -> Batches:
-    for cell in (cell for batch in batches for cell in batch["cell"]):
-        doc_ids, costs = unpack(cell.as_py())
+    cells = (unpack(cell.as_py()) for batch in batches for cell in batch["cell"])
+    for doc_ids, costs in map(add_by_key, in_batches(cells, _SCORES_AT_ONCE)):
         yield pa.record_batch({"doc_id": doc_ids, "units": -costs})

@@ -2,7 +2,7 @@
 
 A corpus has about as many n-grams as words, and as Spark rows they would take ten times the space of
 its text. So a task groups its rows by the *shard* that they belong to and compresses each group into a
-binary *cell*. Spark shuffles the cells, and each shard is worked on by a task of its own.
+binary *cell*. Spark shuffles the cells, and a task works on its shards one at a time.
 """
 
 import struct
@@ -21,7 +21,7 @@ import zstandard
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetally.llm.arrays import Columns, runs_of
+from ridetally.llm.arrays import Columns, run_sums, runs_of
 from ridetally.llm.task_files import open_folder
 from ridetally.sources.workspace import freeing_shuffles
 
@@ -30,7 +30,10 @@ CELLS = "shard int, task int, cell binary"
 ShardWork = Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]]
 
 _CELL_SCHEMA = pa.schema({"shard": pa.int32(), "task": pa.int32(), "cell": pa.binary()})
+# A shard is sized for memory, and is too little work to be worth starting a task for.
+_SHARDS_PER_TASK = 5
 _BATCH_ROWS = 2**19
+_BATCHES_PER_MERGE = 3
 _MIN_HOT_ROWS = 1024
 # Each part of a cell starts with its kind and its size.
 _HEADER = "<BI"
@@ -39,7 +42,7 @@ _PLANE, _END, _END_OF_DIFFERENCES = range(3)
 
 @dataclass(frozen=True)
 class Shards:
-    """Routes rows to `count` shards.
+    """Routes rows to `count` shards, which are dealt over `tasks`.
 
     A task writes to at most `fan_out` places, which keeps cells large enough to compress. With more
     shards than that, rows are relayed: first to a range of shards, then to a narrower one, and so on.
@@ -48,12 +51,15 @@ class Shards:
     """
 
     count: int
+    tasks: int
     fan_out: int = 256
     spread_hot: bool = False
 
     @classmethod
     def for_rows(cls, spark: SparkSession, rows: int, rows_per_shard: int) -> "Shards":
-        return cls(max(spark.sparkContext.defaultParallelism, ceil(rows / rows_per_shard)))
+        cores = spark.sparkContext.defaultParallelism
+        count = max(cores, ceil(rows / rows_per_shard))
+        return cls(count, cores * ceil(count / (cores * _SHARDS_PER_TASK)))
 
     def send(self, shard: np.ndarray, columns: Columns) -> pa.RecordBatch:
         """The rows as `CELLS`. Within a cell they keep their order, and ascending columns compress best."""
@@ -71,7 +77,7 @@ class Shards:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (work(shard) for batch in batches for shard in batch["id"].to_pylist())
 
-        return spark.range(self.count, numPartitions=self.count).mapInArrow(apply, schema)
+        return spark.range(self.count, numPartitions=self.tasks).mapInArrow(apply, schema)
 
     @property
     def _widths(self) -> list[int]:
@@ -92,8 +98,8 @@ class Shards:
         for start, length in zip(*runs_of(shard)):
             for skipped in range(0, length, most):
                 cell = pack([column[start + skipped : start + min(skipped + most, length)] for column in columns])
-                spread = self.count if skipped else width
-                cells.append((shard[start], (shard[start] + crc32(cell) % spread) % self.count, cell))
+                spread = self.tasks if skipped else width
+                cells.append((shard[start], (shard[start] + crc32(cell) % spread) % self.tasks, cell))
         return cell_rows(cells)
 
     def _relay(self, width: int, first_shard: int, batches: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
@@ -104,10 +110,10 @@ class Shards:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["cell"]))
             for shard, own in groupby(rows, itemgetter(0)):
-                yield from work(shard, _in_batches(unpack(cell.as_py()) for _, cell in own))
+                yield from work(shard, in_batches(unpack(cell.as_py()) for _, cell in own))
 
         # Sorted by content too, so that a task that is run again sees the same batches.
-        delivered = cells.repartitionById(self.count, "task").sortWithinPartitions("shard", "cell")
+        delivered = cells.repartitionById(self.tasks, "task").sortWithinPartitions("shard", "cell")
         return delivered.mapInArrow(apply, schema)
 
 
@@ -119,6 +125,34 @@ def gather(batches: Iterable[Columns]) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*batches)]
 
 
+def in_batches(parts: Iterable[Columns], size: int = _BATCH_ROWS) -> Iterator[Columns]:
+    held, rows = [], 0
+    for columns in parts:
+        held.append(columns)
+        rows += len(columns[0])
+        if rows >= size:
+            batch, held, rows = gather(held), [], 0
+            yield batch
+    if held:
+        yield gather(held)
+
+
+def combine(batches: Iterable[Columns], merge: Callable[[Columns], Columns]) -> Columns:
+    """Merge all rows, and do so on the way too, so that a row which every sender has does not pile up."""
+    held = []
+    for batch in batches:
+        held = [*held, batch] if len(held) < _BATCHES_PER_MERGE else [merge(gather(held)), batch]
+    return merge(gather(held))
+
+
+def add_by_key(rows: Columns) -> Columns:
+    """The distinct keys of the first column, ascending, each with its sum of the second."""
+    keys, values = rows
+    order = np.argsort(keys)
+    starts, lengths = runs_of(keys[order])
+    return keys[order[starts]], run_sums(values[order], lengths)
+
+
 def pack(columns: Columns) -> bytes:
     """Compress 64-bit integer columns with zstandard, as differences where they ascend.
 
@@ -175,15 +209,3 @@ def read_cell(table: str, shard: int) -> bytes | None:
             with pq.ParquetFile(file.path, filesystem=files) as partition:
                 return partition.read(["cell"], use_threads=False)["cell"][0].as_py()
     return None
-
-
-def _in_batches(cells: Iterator[Columns]) -> Iterator[Columns]:
-    held, rows = [], 0
-    for columns in cells:
-        held.append(columns)
-        rows += len(columns[0])
-        if rows >= _BATCH_ROWS:
-            batch, held, rows = gather(held), [], 0
-            yield batch
-    if held:
-        yield gather(held)

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.llm.arrays import Columns, hash_rows, offsets_of, owners_of, run_sums, runs_of, spans, to_lists
-from ridetally.llm.shards import CELLS, Shards, gather, pack, read_cell, unpack, write_sharded
+from ridetally.llm.arrays import Columns, hash_rows, offsets_of, owners_of, runs_of, spans, to_lists
+from ridetally.llm.shards import CELLS, Shards, add_by_key, combine, gather, pack, read_cell, unpack, write_sharded
 from ridetally.llm.texts import hash_strings, map_texts, split_words
 from ridetally.sources import folders
 from ridetally.sources.workspace import materialize, scratch_folder
@@ -89,11 +89,8 @@ def _distinct_pairs(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
 
 
 def _keep_shared(shard: int, batches: Iterator[Columns]) -> Batches:
-    hashes, counts = gather(batches)
-    order = np.argsort(hashes)
-    starts, lengths = runs_of(hashes[order])
-    counts = run_sums(counts[order], lengths)
-    cell = pack([hashes[order[starts[counts > 1]]], frequency_level(counts[counts > 1])])
+    hashes, counts = combine(batches, add_by_key)
+    cell = pack([hashes[counts > 1], frequency_level(counts[counts > 1])])
     yield pa.record_batch({"shard": np.int32([shard]), "cell": [cell]})
 
 

@@ -1,6 +1,8 @@
 """The words of a training corpus with their counts, and texts as n-grams of word ids."""
 
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import offsets_of, run_sums, spans, to_lists
 from ridetally.llm.broadcasts import broadcast
+from ridetally.llm.shards import pack, unpack
 from ridetally.llm.texts import hash_strings, map_texts, split_words, with_batch_columns
 from ridetally.sources.workspace import materialize, write_table
 
@@ -21,14 +24,38 @@ _RARE = 1 << 62
 _ADDED_COUNT = 0.5
 
 
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The 64-bit hashes of the distinct tokens, each token's place among them, and the tokens per text.
+class Tokens(NamedTuple):
+    """The tokens of a batch of texts: their words with A-Z in lower case, and after each text the empty word."""
 
-    A text's tokens are its words with A-Z in lower case, and then the empty word for its end.
-    """
-    words, codes, lengths = split_words(pc.ascii_lower(texts))
-    hashes = hash_strings(pa.concat_arrays([words, pa.array([""], words.type)]))
-    return hashes, np.insert(codes, offsets_of(lengths)[1:], len(words)), lengths + 1
+    # The distinct tokens' 64-bit hashes, each token's place among them, and the number of tokens per text.
+    hashes: np.ndarray
+    codes: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Tokens":
+        words, codes, lengths = split_words(pc.ascii_lower(texts))
+        hashes = hash_strings(pa.concat_arrays([words, pa.array([""], words.type)]))
+        return cls(hashes, np.insert(codes, offsets_of(lengths)[1:], len(words)), lengths + 1)
+
+
+def tokenize(texts: DataFrame) -> DataFrame:
+    """A row per batch of texts, to be stored for several passes: its distinct `words`, their `counts`, and a `cell`."""
+
+    def as_row(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, codes, lengths = Tokens.of(batch["text"])
+        return pa.record_batch({"words": [hashes], "counts": [np.bincount(codes)], "cell": [pack([codes, lengths])]})
+
+    return map_texts(texts, as_row, "words array<bigint>, counts array<bigint>, cell binary")
+
+
+def map_tokens(tokenized: DataFrame, work: Callable[[Tokens], pa.RecordBatch], schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, cell in zip(*batch.columns):
+                yield work(Tokens(words.values.to_numpy(), *unpack(cell.as_py())))
+
+    return tokenized.select("words", "cell").mapInArrow(apply, schema)
 
 
 class FrequentWords:
@@ -50,11 +77,10 @@ class FrequentWords:
         ranks = self._ranks.get_indexer(hashes)
         return np.where(ranks >= 0, ranks + 1, hashes % _RARE + _RARE)
 
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """A row per token, holding its context from the nearest word back and then itself; and the tokens per text."""
-        hashes, codes, lengths = tokenize(texts)
-        ids, places = self.ids(hashes)[codes], spans(0, lengths)
-        return [*(np.where(places < back, _START, np.roll(ids, back)) for back in range(1, order)), ids], lengths
+    def ngrams(self, tokens: Tokens, order: int) -> list[np.ndarray]:
+        """A row per token, holding its context from the nearest word back and then itself."""
+        ids, places = self.ids(tokens.hashes)[tokens.codes], spans(0, tokens.lengths)
+        return [*(np.where(places < back, _START, np.roll(ids, back)) for back in range(1, order)), ids]
 
 
 class Vocabulary:
@@ -74,19 +100,16 @@ class Vocabulary:
         self._rare = self.table.where(~is_frequent)
 
     @staticmethod
-    def write(texts: DataFrame, folder: str) -> None:
-        def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-            hashes, codes, _ = tokenize(batch["text"])
-            return pa.record_batch({"word": hashes, "count": np.bincount(codes)})
-
-        write_table(map_texts(texts, count_words, _WORDS).groupBy("word").agg(F.sum("count").alias("count")), folder)
+    def write(tokenized: DataFrame, folder: str) -> None:
+        uses = tokenized.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
+        write_table(uses.groupBy("word").agg(F.sum("count").alias("count")), folder)
 
     def unigram_scores(self, texts: DataFrame) -> DataFrame:
         """Per `doc_id`: `n_tokens`, `n_known`, and as `base_score` the log10 probability by add-half word counts."""
         frequent, total = self.frequent, self.tokens + _ADDED_COUNT * (self.size + 1)
 
         def score_frequent(batch: pa.Array) -> list:
-            hashes, codes, lengths = tokenize(batch)
+            hashes, codes, lengths = Tokens.of(batch)
             counts = frequent.value.counts(hashes)
             is_other = (counts == 0)[codes]
             others = run_sums(is_other, lengths)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridetally.llm import components
 from ridetally.llm.crowds import tiles_across_groups
-from ridetally.llm.shards import CELLS, Shards, gather, pack, unpack
+from ridetally.llm.shards import CELLS, Shards, combine, gather, pack, unpack
 from tests.builders import setting, tuples
 from tests.llm.corpus import components_of, table
 
@@ -26,7 +26,7 @@ def test_any_integers_survive_packing(values):
     assert [column.tolist() for column in unpack(pack([np.array(column, np.int64) for column in columns]))] == columns
 
 
-@pytest.mark.parametrize("shards", [Shards(11), Shards(11, fan_out=3), Shards(11, spread_hot=True)])
+@pytest.mark.parametrize("shards", [Shards(11, 5), Shards(11, 5, fan_out=3), Shards(11, 5, spread_hot=True)])
 def test_every_row_reaches_its_shard_once(spark, shards):
     def send(batches):
         for batch in batches:
@@ -44,6 +44,17 @@ def test_every_row_reaches_its_shard_once(spark, shards):
     assert split == ([4] if shards.spread_hot else [])
 
 
+def test_rows_that_every_sender_has_are_merged_on_the_way():
+    sizes = []
+
+    def merge(rows):
+        sizes.append(len(rows[0]))
+        return np.arange(10), np.bincount(*rows)
+
+    assert combine([(np.arange(10), np.ones(10))] * 100, merge)[1].tolist() == [100] * 10
+    assert max(sizes) <= 30
+
+
 def test_paths_and_stars_are_connected_across_tasks(spark):
     random = Random(1)
     nodes = random.sample(range(-500, 500), 1000)
