@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # Equally long integer arrays, read as the columns of a table.
@@ -13,9 +14,9 @@ _STEP, _FINISH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _SMALL = 2**20
 
 
-def hash_rows(columns: Columns) -> np.ndarray:
+def hash_rows(columns: Columns, seed: int = 0) -> np.ndarray:
     """A non-negative 63-bit hash of each row."""
-    state = np.full(len(columns[0]), _FINISH)
+    state = np.full(len(columns[0]), int(_FINISH) * (seed + 1) % 2**64, np.uint64)
     for column in columns:
         state ^= column.astype(np.int64, copy=False).view(np.uint64)
         state *= _STEP
@@ -25,6 +26,21 @@ def hash_rows(columns: Columns) -> np.ndarray:
     return (state >> np.uint64(1)).view(np.int64)
 
 
+class RowIndex:
+    """Finds rows among distinct ones, by a hash that is not the one they were routed by and that tells all apart."""
+
+    def __init__(self, columns: Columns):
+        for seed in range(1, 10):
+            self._seed, self._hashes = seed, pd.Index(hash_rows(columns, seed))
+            if self._hashes.is_unique:
+                return
+        raise ValueError("the rows are not distinct")
+
+    def places(self, columns: Columns) -> np.ndarray:
+        """-1 for a row that is not there."""
+        return self._hashes.get_indexer(hash_rows(columns, self._seed))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.llm.arrays import Columns, hash_rows, run_sums, runs_of, sort_rows
+from ridetally.llm.arrays import Columns, RowIndex, hash_rows, run_sums, runs_of, sort_rows
 from ridetally.llm.shards import (
     CELLS,
     Shards,
@@ -100,32 +100,31 @@ class _Level:
 
 
 class _Partition:
-    """One shard of a trained level, indexed in memory."""
+    """One shard of a trained level, indexed in memory. The last element of an array stands for all that is unseen."""
 
     def __init__(self, level: _Level, shard: int):
         *ngrams, counts = level.read_counts(shard)
         contexts = _contexts(ngrams)
         starts, followers = runs_of(contexts)
-        self._level, self._shard, self._contexts = level, shard, pd.Index(contexts[starts])
+        self._level, self._shard = level, shard
+        self._ngrams, self._contexts = RowIndex(ngrams), [words[starts] for words in _context_words(ngrams)]
         totals = _totals(run_sums(counts, followers), run_sums(counts - level.discounted(counts), followers))
         totals = self._unless_hot(contexts[starts], totals, "total")
-        # The last element of an array stands for all that is unseen.
         self._counts, self._totals = np.append(counts, 0), np.append(np.repeat(totals, followers), 1)
-        self._ngrams = pd.Index(hash_rows(ngrams))
 
     def look_up(self, ngrams: Columns) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's count, and if that is not 0, its context's total."""
-        places = self._ngrams.get_indexer(hash_rows(ngrams))
+        places = self._ngrams.places(ngrams)
         return self._counts[places], self._totals[places]
 
     def backoffs(self, ngrams: Columns) -> np.ndarray:
-        contexts = _contexts(ngrams)
-        return self._unless_hot(contexts, self._stored_backoffs[self._contexts.get_indexer(contexts)], "backoff")
+        contexts, weights = self._stored_backoffs
+        return self._unless_hot(_contexts(ngrams), weights[contexts.places(_context_words(ngrams))], "backoff")
 
     @cached_property
-    def _stored_backoffs(self) -> np.ndarray:
+    def _stored_backoffs(self) -> tuple[RowIndex, np.ndarray]:
         cell = read_cell(f"{self._level.folder}/backoffs", self._shard)
-        return np.append(np.frombuffer(zstandard.decompress(cell)) if cell else [], 1.0)
+        return RowIndex(self._contexts), np.append(np.frombuffer(zstandard.decompress(cell)) if cell else [], 1.0)
 
     def _unless_hot(self, contexts: np.ndarray, figures: np.ndarray, name: str) -> np.ndarray:
         """The shard's own figures, but for hot contexts those over all shards."""
@@ -217,8 +216,13 @@ class KatzModel:
             return write_table(both.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID))), result)
 
 
+def _context_words(ngrams: Columns) -> Columns:
+    """Single words all have one context, for which a constant stands."""
+    return ngrams[:-1] or [np.zeros_like(ngrams[0])]
+
+
 def _contexts(ngrams: Columns) -> np.ndarray:
-    return hash_rows(ngrams[:-1]) if len(ngrams) > 1 else np.zeros(len(ngrams[0]), np.int64)
+    return hash_rows(_context_words(ngrams))
 
 
 def _shortened(ngrams: Columns) -> list[np.ndarray]:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ridetally.llm import components
+from ridetally.llm import arrays, components
 from ridetally.llm.crowds import tiles_across_groups
 from ridetally.llm.shards import CELLS, Shards, combine, gather, pack, unpack
 from tests.builders import setting, tuples
@@ -55,6 +55,11 @@ def test_rows_that_every_sender_has_are_merged_on_the_way():
     assert max(sizes) <= 30
 
 
+def test_an_index_survives_a_collision_of_hashes():
+    with patch.object(arrays, "hash_rows", lambda columns, seed: columns[0] % (2 * seed)):
+        assert arrays.RowIndex([np.array([1, 3])]).places([np.array([3, 2, 1])]).tolist() == [1, -1, 0]
+
+
 def test_paths_and_stars_are_connected_across_tasks(spark):
     random = Random(1)
     nodes = random.sample(range(-500, 500), 1000)
