@@ -15,6 +15,7 @@ day's readings travel as one row. The model is saved as it is trained:
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ _LEVEL_REACH_DAYS, _LEVEL_HALF_LIFE_DAYS = 14, 3
 _FACTOR_PRIOR, _LEVEL_PRIOR = 100.0, 20.0
 _SLOT_PRIOR, _HOUR_PRIOR = 0.2, 0.01
 
+_HOUR_FIELDS = ("slot", "sky", "temp_band", "wind_band", "cnt")
 _RATES = "station_id bigint, slot int, rate double"
 _DAYS = """
     station_id bigint, day int, network_id bigint, readings int, counted bigint, expected double, weather double"""
@@ -101,26 +103,35 @@ def with_features(readings: DataFrame) -> DataFrame:
 
 
 def station_days(readings: DataFrame) -> DataFrame:
-    """One row per station and `day`, with its latest network and the features of its `hours`."""
-    hours = F.collect_list(F.struct("slot", "cnt", *_weather_dimensions())).alias("hours")
+    """One row per station and `day`, with its latest network and its `hours`.
+
+    An hour is one number: a byte for each feature, and above those its count. Structs would take seven times the room.
+    """
+    hour = sum(F.shiftleft(F.col(name).cast("bigint"), 8 * place) for place, name in enumerate(_HOUR_FIELDS))
     network = F.max_by("network_id", "ts").alias("network_id")
-    return with_features(readings).groupBy("station_id", "day").agg(network, hours)
+    return with_features(readings).groupBy("station_id", "day").agg(network, F.collect_list(hour).alias("hours"))
 
 
 def hours_of(days: DataFrame) -> DataFrame:
     """`station_days` as rows of `with_features` again; further columns stay."""
-    hours = days.select("*", F.inline("hours")).drop("hours")
-    return hours.withColumn("ts", hour_at(slot_hour_number(F.col("slot"))))
+    hour = F.col("hours")
+    fields = {name: _field(hour, name) for name in _HOUR_FIELDS} | {"ts": hour_at(number_of(hour))}
+    return days.withColumn("hours", F.explode("hours")).withColumns(fields).drop("hours")
 
 
 def only_hours(days: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
     """`station_days` with only those hours whose `hour_number` passes `keep`."""
-    kept = F.filter("hours", lambda hour: keep(slot_hour_number(hour["slot"])))
-    return days.withColumn("hours", kept).where(F.size("hours") > 0)
+    return days.withColumn("hours", F.filter("hours", lambda hour: keep(number_of(hour)))).where(F.size("hours") > 0)
+
+
+def number_of(hour: Column) -> Column:
+    """The `hour_number` of one of a day's `hours`."""
+    return F.col("day").cast("bigint") * HOURS_PER_DAY + _field(hour, "slot") % HOURS_PER_DAY
 
 
-def slot_hour_number(slot: Column) -> Column:
-    return F.col("day").cast("bigint") * HOURS_PER_DAY + slot % HOURS_PER_DAY
+def _field(hour: Column, name: str) -> Column:
+    rest = F.shiftright(hour, 8 * _HOUR_FIELDS.index(name))
+    return (rest if name == "cnt" else rest.bitwiseAND(255)).cast("int")
 
 
 def weather_factor(factors: Factors, feature: Callable[[str], Column] = F.col) -> Column:
@@ -179,16 +190,16 @@ def _sum_days(days: DataFrame, rates: DataFrame, factors: Factors) -> DataFrame:
     by_slot = rates.groupBy("station_id").agg(
         F.sort_array(F.collect_list(F.struct("slot", "rate")))["rate"].alias("rates")
     )
-    expected = F.zip_with("hours.slot", "weathers", lambda slot, weather: F.get("rates", slot) * weather)
+    expected = F.zip_with("hours", "weathers", lambda hour, weather: F.get("rates", _field(hour, "slot")) * weather)
     return (
         days.join(by_slot, "station_id")
-        .withColumn("weathers", F.transform("hours", lambda hour: weather_factor(factors, hour.getField)))
+        .withColumn("weathers", F.transform("hours", lambda hour: weather_factor(factors, partial(_field, hour))))
         .select(
             "station_id",
             "day",
             "network_id",
             F.size("hours").alias("readings"),
-            array_total("hours.cnt", "bigint").alias("counted"),
+            array_total(F.transform("hours", lambda hour: _field(hour, "cnt")), "bigint").alias("counted"),
             array_total(expected).alias("expected"),
             array_total("weathers").alias("weather"),
         )

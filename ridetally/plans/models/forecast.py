@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import HOURS_PER_DAY, HOURS_PER_WEEK, hour_at
 from ridetally.operators.messages import HOUR_KEY, load_readings
-from ridetally.plans.models.demand import (
-    DemandModel,
-    calendar_features,
-    hours_of,
-    only_hours,
-    slot_hour_number,
-    station_days,
-)
+from ridetally.plans.models.demand import DemandModel, calendar_features, hours_of, number_of, only_hours, station_days
 from ridetally.sources.tables import read_table
 from ridetally.sources.workspace import materialize, new_folder
 
@@ -52,7 +45,7 @@ def forecast_last_week(readings: DataFrame, coverage: float = 0.8) -> DataFrame:
 
 def _with_cutoffs(readings: DataFrame, held_back_hours: int) -> DataFrame:
     """The stored `station_days`, each with its station's `cutoff`. The window sees one row per day."""
-    latest = F.max(F.array_max(F.transform("hours.slot", slot_hour_number))).over(Window.partitionBy("station_id"))
+    latest = F.max(F.array_max(F.transform("hours", number_of))).over(Window.partitionBy("station_id"))
     return materialize(station_days(readings).withColumn("cutoff", latest - held_back_hours), "days")
 
 

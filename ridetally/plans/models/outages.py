@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetally.functions.calendar import HOURS_PER_DAY, HOURS_PER_WEEK, hour_at
+from ridetally.functions.calendar import HOURS_PER_DAY, HOURS_PER_WEEK, hour_at, hour_number
 from ridetally.functions.numbers import array_total
 from ridetally.operators.messages import load_readings
 from ridetally.operators.series import block_of, constant_runs, gaps, hourly_series, span_hours
@@ -12,7 +12,6 @@ from ridetally.plans.models.demand import (
     calendar_features,
     hours_of,
     only_hours,
-    slot_hour_number,
     station_days,
     weather_factor,
 )
@@ -113,7 +112,7 @@ def _usual_days(days: DataFrame) -> DataFrame:
     That is the mean of its readings outside `spans`. For an hour of the day without any, it is the
     network's mean, scaled by how the station compares with the network at the other hours.
     """
-    hour_no = slot_hour_number(F.col("slot"))
+    hour_no = hour_number(F.col("ts"))
     own_means = materialize(
         hours_of(days)
         .groupBy("station_id", F.hour("ts").alias("hour"))
