@@ -210,9 +210,7 @@ class KatzModel:
         result = new_folder(spark, "scores")
         with tidy_run(spark):
             parts = _evaluate(map_texts(texts, ask, CELLS), self._levels, self.vocabulary.size + 1)
-            scores = parts.mapInArrow(_unpack_scores, "doc_id bigint, units bigint").groupBy("doc_id")
-            scores = scores.agg((F.sum("units") * _SCORE_UNIT).alias("score"))
-            both = self.vocabulary.unigram_scores(texts).join(scores, "doc_id")
+            both = self.vocabulary.unigram_scores(texts).join(_add_scores(parts, top.shards), "doc_id")
             return write_table(both.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID))), result)
 
 
@@ -362,7 +360,16 @@ def _evaluate(requests: DataFrame, levels: list[_Level], unknown_words: int) ->
     return settled.union(_evaluate(pending, lower, unknown_words)) if lower else settled
 
 
-def _unpack_scores(batches: Batches) -> Batches:
-    cells = (unpack(cell.as_py()) for batch in batches for cell in batch["cell"])
-    for doc_ids, costs in map(add_by_key, in_batches(cells, _SCORES_AT_ONCE)):
-        yield pa.record_batch({"doc_id": doc_ids, "units": -costs})
+def _add_scores(parts: DataFrame, shards: Shards) -> DataFrame:
+    """Each `doc_id` with its `score`. Its parts come from many shards, so they too travel in cells."""
+
+    def send(batches: Batches) -> Batches:
+        cells = (unpack(cell.as_py()) for batch in batches for cell in batch["cell"])
+        for doc_ids, costs in map(add_by_key, in_batches(cells, _SCORES_AT_ONCE)):
+            yield shards.send(hash_rows([doc_ids]) % shards.count, [doc_ids, costs])
+
+    def add_up(_: int, batches: Iterator[Columns]) -> Batches:
+        doc_ids, costs = combine(batches, add_by_key)
+        yield pa.record_batch({"doc_id": doc_ids, "score": -costs * _SCORE_UNIT})
+
+    return shards.receive(parts.mapInArrow(send, CELLS), add_up, "doc_id bigint, score double")
