@@ -1,5 +1,6 @@
 """Rendering each conversation once for every participant, with that participant as the assistant."""
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.llm.texts import BatchWork, text_of, with_batch_columns
+from ridetally.llm.texts import text_of
 from ridetally.llm.token_ids import load_tokenizer
 from ridetally.operators.groups import with_weight_before
 from ridetally.sources.workspace import materialize
@@ -19,6 +20,7 @@ SYSTEM, UNKNOWN = "system", "unknown"
 _ASSISTANT_HEADING = "assistant"
 _TIE_PARTS = 2**16
 _TURNS_PER_BAND = 256
+_SEGMENTS_AT_ONCE = 64
 
 
 def rotate_perspectives(
@@ -47,19 +49,19 @@ def rotate_perspectives(
     Other input columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = turns.sparkSession.sparkContext.broadcast(definition)
-    distinct = turns.select(
+    spoken = turns.select(
         # Joins take a struct that holds null as equal to itself.
         F.struct(F.col(conversation_col).alias("id")).alias("conversation"),
         F.col(turn_col).cast("bigint").alias("turn"),
         F.when(F.col(speaker_col).isNull(), UNKNOWN).otherwise(text_of(speaker_col)).alias("speaker"),
         text_of(text_col).alias("text"),
-    ).distinct()
-    segments = (
-        _with_ids(_with_segment(materialize(distinct, "turns"), max_turns), shared)
+    )
+    gathered = (
+        _with_segment(spoken, max_turns)
         .groupBy("conversation", "segment")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text", "heading_ids", "ids"))).alias("turns"))
+        .agg(F.sort_array(F.collect_set(F.struct("place", "speaker", "text"))).alias("turns"))
     )
+    segments = _with_ids(gathered, turns.sparkSession.sparkContext.broadcast(definition))
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     return segments.withColumn("assistant", F.explode(participants)).select(
         F.col("conversation.id").alias("conv_id"),
@@ -72,30 +74,41 @@ def rotate_perspectives(
 
 
 def _with_segment(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's sortable `place` and its `segment`. Only counts per place are ranked, in bands."""
+    """Add each turn's sortable `place` and its `segment`.
+
+    Only counts per place are ranked, in bands. Only the places beyond a first segment are joined back; they
+    are stored, so where they are few Spark broadcasts them and the texts are shuffled just once.
+    """
     unnumbered, number = F.col("turn").isNull().alias("unnumbered"), F.zeroifnull("turn").alias("number")
-    tie = F.pmod(F.xxhash64("speaker", "text"), F.lit(_TIE_PARTS)).alias("tie")
-    placed = turns.withColumn("place", F.struct(unnumbered, number, tie))
+    content, keys = F.xxhash64("speaker", "text"), ["conversation", "place"]
+    placed = turns.withColumn("place", F.struct(unnumbered, number, F.pmod(content, F.lit(_TIE_PARTS)).alias("tie")))
     band = F.struct("place.unnumbered", F.floor(F.col("place.number") / _TURNS_PER_BAND))
-    counts = placed.groupBy("conversation", "place").count()
-    ranked = with_weight_before(counts, ["conversation"], F.col("place"), band, F.col("count"))
-    segments = ranked.select("conversation", "place", F.floor(F.col("weight_before") / max_turns).alias("segment"))
-    return placed.join(segments, ["conversation", "place"])
+    counts = placed.groupBy(keys).agg(F.count_distinct(content).alias("turns"))
+    ranked = with_weight_before(counts, ["conversation"], F.col("place"), band, F.col("turns"))
+    segments = ranked.select(*keys, F.floor(F.col("weight_before") / max_turns).alias("segment"))
+    later = materialize(segments.where(F.col("segment") > 0), "later-segments")
+    return placed.join(later, keys, "left").withColumn("segment", F.zeroifnull("segment"))
+
 
+def _with_ids(segments: DataFrame, definition: Broadcast) -> DataFrame:
+    """Give each of the `turns` the `heading_ids` of its speaker and the `ids` of its text."""
 
-def _with_ids(turns: DataFrame, definition: Broadcast) -> DataFrame:
-    def start() -> BatchWork:
+    @F.arrow_udf("array<array<int>>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(definition.value)
         tokenizer.encode_special_tokens = True
-
-        def encode(texts: tuple[str, ...]) -> pa.Array:
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-        return lambda batch: [encode(texts) for texts in zip(*(turn.split("\n", 1) for turn in batch.to_pylist()))]
-
-    headed = F.concat_ws("\n", _heading(F.col("speaker")), "text")
-    return with_batch_columns(turns, headed, "heading_ids array<int>, ids array<int>", start)
+        for batch in batches:
+            for start in range(0, len(batch), _SEGMENTS_AT_ONCE):
+                some = batch[start : start + _SEGMENTS_AT_ONCE].to_pylist()
+                encoded = (tokenizer.encode_batch_fast(texts, add_special_tokens=False) for texts in some)
+                yield pa.array([[text.ids for text in texts] for texts in encoded], pa.list_(pa.list_(pa.int32())))
+
+    def with_own_ids(turn: Column, place: Column) -> Column:
+        headed = turn.withField("heading_ids", F.get("encoded", place))
+        return headed.withField("ids", F.get("encoded", F.size("turns") + place))
+
+    encoded = encode(F.concat(F.transform("turns.speaker", _heading), "turns.text"))
+    return segments.withColumn("encoded", encoded).withColumn("turns", F.transform("turns", with_own_ids))
 
 
 def _heading(speaker: Column) -> Column:
