@@ -12,6 +12,8 @@ Columns = Sequence[np.ndarray]
 # Odd multipliers that spread bits well: those of SplitMix64.
 _STEP, _FINISH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _SMALL = 2**20
+# Below this mean length, runs are summed faster as differences of a running total.
+_SHORT_RUN = 8
 
 
 def hash_rows(columns: Columns, seed: int = 0) -> np.ndarray:
@@ -59,9 +61,11 @@ def spans(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each of consecutive runs; 0 for an empty one."""
-    sums = np.zeros(len(lengths), np.float64 if values.dtype.kind == "f" else np.int64)
-    filled = lengths > 0
-    sums[filled] = np.add.reduceat(values, offsets_of(lengths)[:-1][filled], dtype=sums.dtype)
+    offsets = offsets_of(lengths)
+    if values.dtype.kind != "f" and len(values) < _SHORT_RUN * len(lengths):
+        return np.diff(offsets_of(values)[offsets])
+    sums, filled = np.zeros(len(lengths), np.float64 if values.dtype.kind == "f" else np.int64), lengths > 0
+    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=sums.dtype)
     return sums
 
 

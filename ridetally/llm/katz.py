@@ -31,7 +31,7 @@ from ridetally.llm.shards import (
     CELLS,
     Shards,
     add_by_key,
-    cell_rows,
+    as_rows,
     combine,
     in_batches,
     pack,
@@ -40,7 +40,7 @@ from ridetally.llm.shards import (
     write_sharded,
 )
 from ridetally.llm.texts import map_texts, text_of
-from ridetally.llm.vocabulary import Tokens, Vocabulary, map_tokens, tokenize
+from ridetally.llm.vocabulary import FREQUENT_SCORES, OTHER_WORDS, Tokens, Vocabulary, map_tokens, tokenize
 from ridetally.sources import folders
 from ridetally.sources.workspace import materialize, new_folder, tidy_run, write_table
 
@@ -51,8 +51,8 @@ _MAX_DISCOUNTED = 5
 _MAX_HOT_CONTEXTS = 2**20
 # Scores are added up as whole multiples of this, so the order of the additions cannot change them.
 _SCORE_UNIT = 2.0**-26
-# In place of a shard, this marks cells of scores that need no further lookup.
-_SETTLED = -1
+# The kinds of cells that need no lookup: parts of scores, and the two inputs of the yardstick.
+_SETTLED, _FREQUENT, _OTHERS = -1, -2, -3
 _SCORES_AT_ONCE = 2**20
 _NULL_ID = -(2**63)
 _COUNTS = "shard int, cell binary, tally array<bigint>, hot array<bigint>"
@@ -88,7 +88,7 @@ class _Level:
         keys = _contexts(ngrams)
         is_hot = self.hot.value.index.get_indexer(keys) >= 0
         keys[is_hot] = hash_rows([keys[is_hot], ngrams[-1][is_hot]])
-        return keys % self.shards.count
+        return (keys >> 31) * self.shards.count >> 32
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         return counts * np.array([0, *self.discounts, 1])[np.minimum(counts, len(self.discounts) + 1)]
@@ -201,16 +201,21 @@ class KatzModel:
         doc_id = F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NULL_ID))
         texts = documents.select(doc_id.alias("doc_id"), text_of(text_col).alias("text"))
         top, frequent = self._levels[-1], self.vocabulary.frequent
+        score_frequent = self.vocabulary.frequent_word_scorer()
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
             tokens = Tokens.of(batch["text"])
             doc_ids, ngrams = batch["doc_id"].to_numpy(), frequent.value.ngrams(tokens, top.order)
-            return _lookups(top).send(top.shard_of(ngrams), [np.repeat(doc_ids, tokens.lengths), *ngrams])
+            requests = _lookups(top).send(top.shard_of(ngrams), [np.repeat(doc_ids, tokens.lengths), *ngrams])
+            yardstick = map(top.shards.carry, (_FREQUENT, _OTHERS), score_frequent(doc_ids, tokens))
+            return pa.concat_batches([requests, *yardstick])
 
         result = new_folder(spark, "scores")
         with tidy_run(spark):
             parts = _evaluate(map_texts(texts, ask, CELLS), self._levels, self.vocabulary.size + 1)
-            both = self.vocabulary.unigram_scores(texts).join(_add_scores(parts, top.shards), "doc_id")
+            settled, common, others = (parts.where(F.col("shard") == kind) for kind in (_SETTLED, _FREQUENT, _OTHERS))
+            yardsticks = self.vocabulary.unigram_scores(as_rows(common, FREQUENT_SCORES), as_rows(others, OTHER_WORDS))
+            both = yardsticks.join(_add_scores(settled, top.shards), "doc_id")
             return write_table(both.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID))), result)
 
 
@@ -350,13 +355,13 @@ def _evaluate(requests: DataFrame, levels: list[_Level], unknown_words: int) ->
             factors[missed] = partition.backoffs(unseen) / (1 if lower else unknown_words)
             starts, lengths = runs_of(doc_ids)
             costs = run_sums(np.rint(-np.log10(factors) / _SCORE_UNIT).astype(np.int64), lengths)
-            yield cell_rows([(_SETTLED, 0, pack([doc_ids[starts], costs]))])
+            yield level.shards.carry(_SETTLED, [doc_ids[starts], costs])
             if lower:
                 shortened = _shortened(unseen)
                 yield _lookups(level).send(lower[-1].shard_of(shortened), [doc_ids[missed], *shortened])
 
     outcome = materialize(_lookups(level).receive(requests, resolve, CELLS), "lookups")
-    settled, pending = outcome.where(F.col("shard") == _SETTLED), outcome.where(F.col("shard") != _SETTLED)
+    settled, pending = outcome.where(F.col("shard") < 0), outcome.where(F.col("shard") >= 0)
     return settled.union(_evaluate(pending, lower, unknown_words)) if lower else settled
 
 

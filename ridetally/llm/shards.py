@@ -20,6 +20,7 @@ import pyarrow.parquet as pq
 import zstandard
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructType
 
 from ridetally.llm.arrays import Columns, run_sums, runs_of
 from ridetally.llm.task_files import open_folder
@@ -65,6 +66,11 @@ class Shards:
         """The rows as `CELLS`. Within a cell they keep their order, and ascending columns compress best."""
         return self._cells(self._widths[0], shard, columns)
 
+    def carry(self, kind: int, columns: Columns) -> pa.RecordBatch:
+        """A cell with a negative `kind` for its shard. A `receive` that makes `CELLS` passes it on unworked."""
+        cell = pack(columns)
+        return _cell_rows([(kind, crc32(cell) % self.tasks, cell)])
+
     def receive(self, cells: DataFrame, work: ShardWork, schema: str) -> DataFrame:
         """What `work` makes of each shard that was sent rows."""
         for width in self._widths[1:]:
@@ -100,7 +106,7 @@ class Shards:
                 cell = pack([column[start + skipped : start + min(skipped + most, length)] for column in columns])
                 spread = self.tasks if skipped else width
                 cells.append((shard[start], (shard[start] + crc32(cell) % spread) % self.tasks, cell))
-        return cell_rows(cells)
+        return _cell_rows(cells)
 
     def _relay(self, width: int, first_shard: int, batches: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
         for *columns, within_range in batches:
@@ -110,14 +116,15 @@ class Shards:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["cell"]))
             for shard, own in groupby(rows, itemgetter(0)):
-                yield from work(shard, in_batches(unpack(cell.as_py()) for _, cell in own))
+                parts = in_batches(unpack(cell.as_py()) for _, cell in own)
+                yield from work(shard, parts) if shard >= 0 else map(partial(self.carry, shard), parts)
 
         # Sorted by content too, so that a task that is run again sees the same batches.
         delivered = cells.repartitionById(self.tasks, "task").sortWithinPartitions("shard", "cell")
         return delivered.mapInArrow(apply, schema)
 
 
-def cell_rows(cells: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+def _cell_rows(cells: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(_CELL_SCHEMA.names, cell)) for cell in cells], _CELL_SCHEMA)
 
 
@@ -193,6 +200,17 @@ def unpack(cell: bytes) -> list[np.ndarray]:
     return columns
 
 
+def as_rows(cells: DataFrame, schema: str) -> DataFrame:
+    """The cells' rows as a frame of `bigint` columns, and of `double` ones that were sent as their bits."""
+    types = {field.name: np.int64 if field.dataType == LongType() else float for field in StructType.fromDDL(schema)}
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in (unpack(cell.as_py()) for batch in batches for cell in batch["cell"]):
+            yield pa.record_batch({name: column.view(types[name]) for name, column in zip(types, columns)})
+
+    return cells.mapInArrow(apply, schema)
+
+
 def write_sharded(rows: DataFrame, folder: str) -> None:
     """Store one row per `shard`, with its `cell`, as a Parquet table partitioned by shard."""
     with freeing_shuffles(rows.sparkSession):

@@ -11,11 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.llm.arrays import offsets_of, run_sums, spans, to_lists
+from ridetally.llm.arrays import Columns, offsets_of, run_sums, spans
 from ridetally.llm.broadcasts import broadcast
 from ridetally.llm.shards import pack, unpack
-from ridetally.llm.texts import hash_strings, map_texts, split_words, with_batch_columns
-from ridetally.sources.workspace import materialize, write_table
+from ridetally.llm.texts import hash_strings, map_texts, split_words
+from ridetally.sources.workspace import write_table
+
+FREQUENT_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
+OTHER_WORDS = "doc_id bigint, word bigint"
 
 _WORDS = "word bigint, count bigint"
 # The id of the places before a text's first word.
@@ -104,26 +107,23 @@ class Vocabulary:
         uses = tokenized.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
         write_table(uses.groupBy("word").agg(F.sum("count").alias("count")), folder)
 
-    def unigram_scores(self, texts: DataFrame) -> DataFrame:
-        """Per `doc_id`: `n_tokens`, `n_known`, and as `base_score` the log10 probability by add-half word counts."""
+    def frequent_word_scorer(self) -> Callable[[np.ndarray, Tokens], tuple[Columns, Columns]]:
+        """For tasks: from ids and tokens, the `FREQUENT_SCORES` and the `OTHER_WORDS` that they take as unknown."""
         frequent, total = self.frequent, self.tokens + _ADDED_COUNT * (self.size + 1)
 
-        def score_frequent(batch: pa.Array) -> list:
-            hashes, codes, lengths = Tokens.of(batch)
+        def score(doc_ids: np.ndarray, tokens: Tokens) -> tuple[Columns, Columns]:
+            hashes, codes, lengths = tokens
             counts = frequent.value.counts(hashes)
             is_other = (counts == 0)[codes]
             others = run_sums(is_other, lengths)
-            scores = run_sums(np.log10((counts + _ADDED_COUNT) / total)[codes], lengths)
-            return [lengths, lengths - others, scores, to_lists(hashes[codes[is_other]], others)]
-
-        # The other words are first scored as unknown; a join then finds those that the table has.
-        schema = "n_tokens bigint, n_known bigint, base_score double, others array<bigint>"
-        scored = with_batch_columns(texts, F.col("text"), schema, lambda: score_frequent).drop("text")
-        scored = materialize(scored, "unigram-scores")
-        gains = (
-            scored.select("doc_id", F.explode("others").alias("word"))
-            .join(self._rare, "word")
-            .select("doc_id", F.lit(0), F.lit(1), F.log10(1 + F.col("count") / _ADDED_COUNT))
-        )
+            scores = run_sums(np.log10((counts + _ADDED_COUNT) / total)[codes], lengths).view(np.int64)
+            return [doc_ids, lengths, lengths - others, scores], [np.repeat(doc_ids, others), hashes[codes[is_other]]]
+
+        return score
+
+    def unigram_scores(self, frequent_scores: DataFrame, other_words: DataFrame) -> DataFrame:
+        """Per `doc_id`: `n_tokens`, `n_known`, and as `base_score` the log10 probability by add-half word counts."""
+        gain = F.log10(1 + F.col("count") / _ADDED_COUNT)
+        gains = other_words.join(self._rare, "word").select("doc_id", F.lit(0), F.lit(1), gain)
         sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score"))
-        return scored.drop("others").union(gains).groupBy("doc_id").agg(*sums)
+        return frequent_scores.union(gains).groupBy("doc_id").agg(*sums)
