@@ -3,10 +3,10 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.llm.arrays import from_binary, to_binary
 from ridetally.llm.subword_bag import Bags, SubwordBagModel
 from ridetally.llm.texts import map_texts, text_of, with_batch_columns
 from ridetally.sources.workspace import materialize, tidy_run
@@ -102,10 +102,10 @@ def _share_matrix(examples: DataFrame, subwords: np.ndarray) -> tuple[np.ndarray
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         owners, places, shares = Bags.of(batch["text"]).shares_of(pd.Index(subwords))
         cells = np.bincount(owners * len(subwords) + places, shares, len(batch) * len(subwords)).astype(np.float32)
-        matrix = to_binary(cells, np.full(len(batch), len(subwords)))
-        return pa.record_batch({"shares": matrix, "label": batch["label"]})
+        # Nearly all shares are 0, so the rows shrink a lot.
+        compressed = [zstandard.compress(row, 1) for row in np.split(cells, len(batch))]
+        return pa.record_batch({"shares": compressed, "label": batch["label"]})
 
-    rows = map_texts(examples, measure, "shares binary, label int").toArrow()
-    rows = rows.sort_by([("label", "ascending"), ("shares", "ascending")])
-    shares = from_binary(rows["shares"].combine_chunks(), np.float32)[0].reshape(len(rows), len(subwords))
-    return np.pad(shares, [(0, 1), (0, 0)]), np.append(rows["label"].to_numpy(), 0)
+    rows = sorted(map_texts(examples, measure, "shares binary, label int").collect())
+    shares = [np.frombuffer(zstandard.decompress(row.shares), np.float32) for row in rows]
+    return np.stack([*shares, np.zeros(len(subwords), np.float32)]), np.array([*(row.label for row in rows), 0])
