@@ -150,6 +150,8 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     low, high = tile["tile"][0].as_py().values()
     left, right = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
     close = (units[left] @ units[right].T >= threshold) & (groups[left, None] != groups[right])
+    if not close.any():
+        return pa.table(dict.fromkeys(("node", "parent", "links"), nodes[:0]))
     rows, columns = np.nonzero(np.triu(close, 1) if low == high else close)
     left, right = _first_met_here(tile, left[rows], right[columns])
 
