@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import from_binary, offsets_of, owners_of, slices_of, spans, to_binary
 from ridetally.llm.broadcasts import broadcast
-from ridetally.llm.texts import BATCH_BYTES, text_of
+from ridetally.llm.texts import text_of
 from ridetally.llm.token_ids import TOKEN, CachingEncoder
+from ridetally.llm.workers import BATCH_BYTES, map_batches
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACED = f"{_PIECES}, sequence_id bigint, offset bigint, padded_length bigint"
@@ -63,9 +64,8 @@ def pack_documents(
     weight = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + _ROW_BYTES))).first()[0]
     pools = max(1, ceil(weight / pool_bytes))
     encoder = broadcast(documents.sparkSession, CachingEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
-    pieces = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        partial(_cut_pieces, encoder, end_id, capacity), f"{_PIECES}, copy bigint"
-    )
+    cut = partial(_cut_pieces, encoder, end_id, capacity)
+    pieces = map_batches(texts.sortWithinPartitions("doc_id", "text"), cut, f"{_PIECES}, copy bigint")
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "copy"), F.lit(pools)).cast("int"))
 
     def place(pool: pa.Table) -> pa.Table:

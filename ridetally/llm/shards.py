@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructType
 
 from ridetally.llm.arrays import Columns, run_sums, runs_of
 from ridetally.llm.task_files import open_folder
+from ridetally.llm.workers import map_batches
 from ridetally.sources.workspace import freeing_shuffles
 
 CELLS = "shard int, task int, cell binary"
@@ -121,7 +122,7 @@ class Shards:
 
         # Sorted by content too, so that a task that is run again sees the same batches.
         delivered = cells.repartitionById(self.tasks, "task").sortWithinPartitions("shard", "cell")
-        return delivered.mapInArrow(apply, schema)
+        return map_batches(delivered, apply, schema)
 
 
 def _cell_rows(cells: list[tuple[int, int, bytes]]) -> pa.RecordBatch:

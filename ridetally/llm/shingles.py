@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from ridetally.llm.arrays import Columns, hash_rows, offsets_of, owners_of, runs_of, spans, to_lists
 from ridetally.llm.shards import CELLS, Shards, add_by_key, combine, gather, pack, read_cell, unpack, write_sharded
 from ridetally.llm.texts import hash_strings, map_texts, split_words
+from ridetally.llm.workers import Batches
 from ridetally.sources import folders
 from ridetally.sources.workspace import materialize, scratch_folder
 
-Batches = Iterator[pa.RecordBatch]
-
 # A *token* is a shingle's frequency level followed by its hash, so tokens sort from rare to frequent.
 HASH_BITS = 56
 _BYTES_PER_WORD = 6

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetally.llm.arrays import run_sums, slices_of
+from ridetally.llm.workers import BATCH_BYTES, limit_transfers, map_batches, release_memory
 
 # Turns a batch of texts into one array per new column.
 BatchWork = Callable[[pa.Array], Sequence[np.ndarray | pa.Array]]
 
-# A task's memory is a small multiple of this, or of its longest text, which is never cut.
-BATCH_BYTES = 4 << 20
-
 
 class Words(NamedTuple):
     """The words of a batch of texts. `codes` index `distinct`, and `lengths` say how many each text has."""
@@ -60,9 +58,11 @@ def with_batch_columns(rows: DataFrame, source: Column, schema: str, start: Call
     Columns that `rows` already has under one of the new names are replaced.
     """
     columns = StructType.fromDDL(schema)
+    limit_transfers(rows.sparkSession)
 
     @F.arrow_udf(columns)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         work = start()
         for batch in batches:
             for part in _bounded_parts(batch):
@@ -85,7 +85,7 @@ def map_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch]
             for part in _bounded_parts(batch["text"]):
                 yield work(batch[part])
 
-    return texts.sortWithinPartitions(*texts.columns).mapInArrow(apply, schema)
+    return map_batches(texts.sortWithinPartitions(*texts.columns), apply, schema)
 
 
 def _bounded_parts(texts: pa.Array) -> Iterator[slice]:

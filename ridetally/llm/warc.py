@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from ridetally.llm.arrays import slices_of
 from ridetally.llm.task_files import open_folder
-from ridetally.llm.texts import BATCH_BYTES, text_of
+from ridetally.llm.texts import text_of
+from ridetally.llm.workers import BATCH_BYTES, Batches
 from ridetally.sources import folders
 from ridetally.sources.workspace import freeing_shuffles, materialize
 
-Batches = Iterator[pa.RecordBatch]
-
 INDEX_SUFFIX = ".idx"
 
 _INDEX = """
