@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridetally.functions.calendar import DAYS_PER_WEEK, HOURS_PER_WEEK, day_number, hour_number, month_start
-from ridetally.operators.messages import counted_messages, load_messages, load_readings
+from ridetally.operators.messages import counted_messages, current_readings, load_messages, load_readings
 from ridetally.sources.tables import read_table
 
 
@@ -81,22 +81,27 @@ def explain_monthly_changes(readings: DataFrame) -> DataFrame:
     )
 
 
-def compare_holidays(readings: DataFrame, holidays: DataFrame, control_weeks: int = 2) -> DataFrame:
+def compare_holidays(messages: DataFrame, holidays: DataFrame, control_weeks: int = 2) -> DataFrame:
     """Per network and holiday: its rides against the same stations' at the same times in nearby weeks.
 
     The calendar decides what is a holiday, not the stations' flag. Readings without an ordinary
     reading within `control_weeks` on either side are left out. A window holds one reading per week.
+
+    Only holidays and their control dates are shuffled: those of all networks, as a station may change network.
     """
     days_off = holidays.groupBy("network_id", "holiday_on").agg(
         F.min("holiday_name").alias("holiday_name"), F.lit(True).alias("listed")
     )
+    shifted = (F.date_add("holiday_on", weeks * DAYS_PER_WEEK) for weeks in range(-control_weeks, control_weeks + 1))
+    needed = holidays.select(F.explode(F.array(*shifted)).alias("needed_on"))
     reach = control_weeks * HOURS_PER_WEEK
     hour_no = hour_number(F.col("ts"))
     nearby_weeks = (
         Window.partitionBy("station_id", F.pmod(hour_no, HOURS_PER_WEEK)).orderBy(hour_no).rangeBetween(-reach, reach)
     )
     return (
-        readings.withColumn("holiday_on", F.col("ts").cast("date"))
+        current_readings(messages.join(needed, F.col("ts").cast("date") == F.col("needed_on"), "left_semi"))
+        .withColumn("holiday_on", F.col("ts").cast("date"))
         .join(days_off, ["network_id", "holiday_on"], "left")
         .withColumn("usual", F.avg(F.when(F.col("listed").isNull(), F.col("cnt"))).over(nearby_weeks))
         .where(F.col("listed") & F.col("usual").isNotNull())
@@ -123,4 +128,4 @@ def monthly_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holiday's rides against the same stations and times in the surrounding weeks."""
-    return compare_holidays(load_readings(spark, data_dir), read_table(spark, data_dir, "holidays"))
+    return compare_holidays(load_messages(spark, data_dir), read_table(spark, data_dir, "holidays"))

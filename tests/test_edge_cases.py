@@ -222,6 +222,13 @@ def test_a_holiday_is_compared_with_ordinary_days_up_to_two_weeks_away(run):
     assert tuples(found) == [(100, first, "Z", 1, 2, 4.0, 0.5), (100, second, None, 1, 5, 0.0, None)]
 
 
+def test_a_station_that_changes_network_keeps_its_ordinary_days_as_controls(run):
+    holidays = [dict(network_id=100, holiday_on=NEW_YEAR + 14 * DAY, holiday_name="a")]
+    messages = [message(MONDAY, 8, network_id=101), message(MONDAY + 14 * DAY, 2)]
+    found = run("holiday_effect", messages, holidays=holidays)
+    assert tuples(found) == [(100, NEW_YEAR + 14 * DAY, "a", 1, 2, 8.0, 0.25)]
+
+
 def test_the_earliest_of_equal_peaks_wins(run):
     found = run("station_peak_hours", hourly([2, 6, 4]) + hourly([None, 2], MONDAY + DAY) + hourly([0], SATURDAY))
     assert tuples(found) == [(1, "weekday", "01", 4.0, 3, 0.4), (1, "weekend", "00", 0.0, 1, None)]

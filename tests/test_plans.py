@@ -42,5 +42,10 @@ def test_a_job_reads_only_its_columns_and_reads_them_once(spark, sample_dir, nam
     assert columns_read(JOBS[name](spark, sample_dir)) == [columns]
 
 
+def test_dates_far_from_holidays_are_dropped_before_the_readings_are_shuffled(spark, sample_dir):
+    plan = plan_of(JOBS["holiday_effect"](spark, sample_dir))
+    assert plan.index("LeftSemi") > plan.rindex("Exchange hashpartitioning(station_id")
+
+
 def test_all_backtest_methods_share_one_sort(spark, sample_dir):
     assert plan_of(JOBS["report_backtest"](spark, sample_dir)).count("Sort [") == 1
