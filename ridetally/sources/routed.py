@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridetally.sources import folders
+from ridetally.sources.workspace import writing_unsorted
 
 KIND = "kind"
 QUARANTINE = "quarantine"
@@ -39,7 +40,8 @@ def write_routed(
     """Write `rows` to a new folder, in which each of `kinds` gets a subfolder even if it has no rows."""
     spark = rows.sparkSession
     folders.refuse_existing(spark, folder)
-    rows.write.partitionBy(KIND, *partition_by).parquet(folder)
+    with writing_unsorted(spark):
+        rows.write.partitionBy(KIND, *partition_by).parquet(folder)
     for kind in kinds:
         folders.make_folder(spark, route_folder(folder, kind))
     return RoutedFolder(spark, folder, rows.schema)

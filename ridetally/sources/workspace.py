@@ -14,6 +14,9 @@ from ridetally.sources import folders
 LOCAL_FOLDER_VARIABLE = "RIDETALLY_LOCAL_WORK_DIR"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Enough for ten years of months in a table and in its quarantine.
+_MAX_OPEN_FILES = 256
 _run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
 
 
@@ -61,14 +64,27 @@ def tidy_run(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark give up the shuffle files of each write in the block as soon as that write has ended."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(key, before)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark give up the shuffle files of each write in the block as soon as that write has ended."""
+    return _setting(spark, _FREE_SHUFFLES, "true")
+
+
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each partitioned write in the block keep a file open per subfolder and pass its rows straight on.
+
+    Otherwise a task first gathers all its rows to sort them by subfolder. One that reaches
+    `_MAX_OPEN_FILES` subfolders still sorts the rest of its rows.
+    """
+    return _setting(spark, _OPEN_FILES, _MAX_OPEN_FILES)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

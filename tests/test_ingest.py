@@ -28,6 +28,7 @@ from tests.builders import (
     stopping_at_commit,
     tuples,
 )
+from tests.task_metrics import finished_tasks
 
 FEBRUARY = datetime(2024, 2, 1)
 
@@ -45,6 +46,26 @@ def test_typed_rides_are_filed_by_month_and_the_rest_is_kept_unchanged(spark, tm
     assert {path.name for path in tmp_path.glob("out/kind=rides/year=2024/*")} == {"month=1", "month=2"}
 
 
+def monthly_lines(spark, years: int):
+    """Two lines for each month, far apart in a single partition."""
+    months = [datetime(2000 + year, month, 1) for year in range(years) for month in range(1, 13)]
+    return frame(spark, "ride_lines", file_rows(1, [*map(ride_line, months * 2), "cut short"])).coalesce(1)
+
+
+def test_typed_rides_are_written_without_being_held_for_a_sort(spark, tmp_path):
+    with finished_tasks(spark) as tasks:
+        save_typed_rides(monthly_lines(spark, 3), str(tmp_path / "out"))
+    assert [(task.rows_written, task.peak_bytes) for task in tasks if task.rows_written] == [(73, 0)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_more_months_than_open_files_are_all_written(spark, tmp_path):
+    written = save_typed_rides(monthly_lines(spark, 22), str(tmp_path / "out"))
+    assert tuples(written["rides"], "line_no") == [(number,) for number in range(1, 529)]
+    assert tuples(written["quarantine"], "line_no") == [(529,)]
+    assert len(list(tmp_path.glob("out/kind=rides/year=*/month=*"))) == 264
+
+
 def test_loads_may_come_in_any_order_be_stopped_and_be_repeated(spark, tmp_path):
     original = file_rows(9, [ride_line(MONDAY, 1), ride_line(MONDAY + HOUR, 2), ride_line(FEBRUARY, 3)])
     revised = file_rows(2, [ride_line(MONDAY, 7), ride_line(MONDAY, -8), ride_line(MONDAY + HOUR, "")], MONDAY + DAY)
