@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridetally.functions.calendar import two_digits, weekday_name
 from ridetally.functions.classes import season_class, temp_class, wind_class
 from ridetally.sources.tables import read_table
+from ridetally.sources.task_size import limit_task_size
 
 HOUR_KEY = ("station_id", "ts")
 # A day is closed this many days after it began.
@@ -44,7 +45,11 @@ def newest_count_per_slot(slots: int) -> Column:
 
 
 def current_readings(messages: DataFrame) -> DataFrame:
-    """One row per station and hour; an hour whose newest count is null or negative has none."""
+    """One row per station and hour; an hour whose newest count is null or negative has none.
+
+    A task holds every hour that it reads, so the session's tasks are kept small with `limit_task_size`.
+    """
+    limit_task_size(messages.sparkSession)
     return (
         messages.where(F.col("ts").isNotNull())
         .groupBy(*HOUR_KEY)

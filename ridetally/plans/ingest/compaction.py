@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridetally.operators.messages import HOUR_KEY, load_messages, newest_values
 from ridetally.sources.tables import SCHEMAS
+from ridetally.sources.task_size import limit_task_size
 from ridetally.sources.versioned import MonthlyTable, VersionedTable
 from ridetally.sources.workspace import new_folder
 
@@ -16,6 +17,7 @@ _HISTORY = "first_received_at timestamp_ntz, versions bigint, deliveries bigint"
 
 def compact(messages: DataFrame) -> DataFrame:
     """Each hour's newest message, whatever its count, with how often the hour was sent."""
+    limit_task_size(messages.sparkSession)
     return (
         messages.where(F.col("ts").isNotNull())
         .groupBy(*messages.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.fields import FIELD_NAMES, SEPARATOR
 from ridetally.sources.folders import publishing
-from ridetally.sources.workspace import scratch_folder
+from ridetally.sources.workspace import scratch_folder, writing_unsorted
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -31,7 +31,7 @@ def write_ride_files(lines: DataFrame, by: str, folder: str) -> None:
     """Write `line` to a new folder with one subfolder per value of `by`; every file starts with the header."""
     # Only the CSV writer adds headers. To it, the whole line is one field, named like the header.
     named = lines.select(by, F.col("line").alias(SEPARATOR.join(FIELD_NAMES)))
-    with publishing(lines.sparkSession, folder) as draft:
+    with publishing(lines.sparkSession, folder) as draft, writing_unsorted(lines.sparkSession):
         named.write.partitionBy(by).csv(draft, sep="\t", header=True)
 
 

@@ -13,6 +13,7 @@ from ridetally.plans.ingest.file_counts import FileCounts
 from ridetally.plans.ingest.typed_rides import save_typed_rides
 from ridetally.plans.reports.definitions import COUNT_PER_HOUR
 from ridetally.plans.reports.single import run_report
+from ridetally.sources.text_files import write_ride_files
 from tests.builders import (
     DAY,
     HEADER,
@@ -149,3 +150,14 @@ def test_exported_files_have_headers_and_feed_the_reports(spark, tmp_path):
     assert tuples(totals) == [("00", 1), ("01", 7), ("02", 3)]
     with pytest.raises(FileExistsError):
         export_readings(readings, str(output))
+
+
+def test_ride_files_are_written_without_being_held_for_a_sort(spark, tmp_path):
+    rows = [(number % 3, ride_line(cnt=number)) for number in range(12)]
+    lines = spark.createDataFrame(rows, "network_id bigint, line string").coalesce(1)
+    with finished_tasks(spark) as tasks:
+        write_ride_files(lines, "network_id", str(tmp_path / "export"))
+    assert [(task.rows_written, task.peak_bytes) for task in tasks] == [(12, 0)]
+    for network in range(3):
+        (file,) = tmp_path.glob(f"export/network_id={network}/part-*")
+        assert file.read_text().splitlines() == [HEADER, *(line for _, line in rows[network::3])]
