@@ -61,19 +61,24 @@ def gaps(series: DataFrame) -> DataFrame:
 def constant_runs(series: DataFrame, min_hours: int) -> DataFrame:
     """Longest stretches of at least `min_hours` successive hours with one `cnt`: `first_hour`, `last_hour`.
 
-    Along a run, the hour and the number of earlier hours with that count grow in step, so their
-    difference names the run. Pieces are found per block; only those at a block's edge are then
-    compared across blocks.
+    Pieces are found per block by comparing neighbours. Nearly every hour is a piece of its own, so the
+    short ones are dropped in passing. Only pieces at a block's edge are then compared across blocks:
+    along a run, the hour and the hours so far with that count grow in step, so their difference names it.
     """
-    first, last, hours = F.col("first_hour"), F.col("last_hour"), span_hours()
-    in_block = Window.partitionBy("station_id", "block").orderBy("cnt", "hour_no")
+    hour_no, first, last, hours = F.col("hour_no"), F.col("first_hour"), F.col("last_hour"), span_hours()
+    in_block = Window.partitionBy("station_id", "block").orderBy("hour_no")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def goes_on(step: int) -> Column:
+        is_adjacent = F.lead(hour_no, step).over(in_block).eqNullSafe(hour_no + step)
+        return is_adjacent & F.lead("cnt", step).over(in_block).eqNullSafe(F.col("cnt"))
+
     at_edge = (block_of(first - 1) != F.col("block")) | (block_of(last + 1) != F.col("block"))
     pieces = (
-        series.withColumn("block", block_of(F.col("hour_no")))
-        .withColumn("run", F.col("hour_no") - F.row_number().over(in_block))
-        .groupBy("station_id", "block", "cnt", "run")
-        .agg(F.min("hour_no").alias("first_hour"), F.max("hour_no").alias("last_hour"))
-        .where(at_edge | (hours >= min_hours))
+        series.withColumn("block", block_of(hour_no))
+        .withColumns({"starts": ~goes_on(-1), "ends": ~goes_on(1)})
+        .withColumns({"first_hour": F.max(F.when(F.col("starts"), hour_no)).over(so_far), "last_hour": hour_no})
+        .where(F.col("ends") & (at_edge | (hours >= min_hours)))
         .withColumn("block", F.when(~at_edge, F.col("block")))
     )
     along = Window.partitionBy("station_id", "block", "cnt").orderBy("first_hour")

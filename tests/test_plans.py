@@ -3,6 +3,7 @@
 import pytest
 
 from ridetally.jobs import JOBS
+from ridetally.operators.series import constant_runs
 from ridetally.plans.reports.definitions import REPORTS
 from ridetally.plans.reports.scan import scan_lines
 from ridetally.sources.tables import read_table
@@ -49,3 +50,10 @@ def test_dates_far_from_holidays_are_dropped_before_the_readings_are_shuffled(sp
 
 def test_all_backtest_methods_share_one_sort(spark, sample_dir):
     assert plan_of(JOBS["report_backtest"](spark, sample_dir)).count("Sort [") == 1
+
+
+def test_short_runs_are_dropped_after_one_sort_and_before_any_aggregate(spark):
+    series = spark.createDataFrame([(1, hour, hour) for hour in range(9)], "station_id int, hour_no long, cnt int")
+    plan = plan_of(constant_runs(series, 8))
+    on_every_hour = plan[plan.rindex("Filter") :]
+    assert "Aggregate" not in on_every_hour and on_every_hour.count("Sort [") == 1
