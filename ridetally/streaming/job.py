@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ridetally.sources import folders
 from ridetally.sources.versioned import VersionedTable
-from ridetally.sources.workspace import runs_locally
+from ridetally.sources.workspace import runs_locally, writing_unsorted
 from ridetally.streaming.inputs import Input
 
 Publisher = Callable[[DataFrame, int], None]
@@ -47,14 +47,17 @@ class StreamJob(ABC):
         The streams may come from any source. If one query fails, the others are stopped too.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        settings = _state_settings(self.spark, keeps_running=bool(every))
         running: list[StreamingQuery] = []
         try:
-            with _as_defaults(self.spark, _state_settings(self.spark, keeps_running=bool(every))):
-                for name, writer in self.writers(*streams).items():
-                    checkpoint = f"{self.output_dir}/checkpoints/{name}"
-                    running.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint).start())
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            # A file sink reads this session's settings at every batch, not the copy that its query made.
+            with writing_unsorted(self.spark):
+                with _as_defaults(self.spark, settings):
+                    for name, writer in self.writers(*streams).items():
+                        checkpoint = f"{self.output_dir}/checkpoints/{name}"
+                        running.append(writer.trigger(**trigger).option("checkpointLocation", checkpoint).start())
+                while running:
+                    running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in running:
                 query.stop()

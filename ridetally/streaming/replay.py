@@ -7,7 +7,7 @@ from ridetally.operators.arrivals import BACKFILL_DELIVERIES, delivery_number
 from ridetally.sources import folders
 from ridetally.sources.tables import read_table
 from ridetally.sources.text_files import as_file_text
-from ridetally.sources.workspace import new_folder, scratch_folder
+from ridetally.sources.workspace import new_folder, scratch_folder, writing_unsorted
 from ridetally.streaming.inputs import Input
 from ridetally.streaming.job import StreamJob
 
@@ -35,4 +35,5 @@ def _pack(rows: DataFrame, source: Input, folder: str, deliveries: int) -> None:
     delivery = delivery_number(rows, source.arrival_column, deliveries)
     content = [as_file_text(F.col("line")).alias("line")] if source.as_text else source.schema().names
     writer = rows.select(*content, delivery.alias("delivery")).write.partitionBy("delivery")
-    writer.save(folder, format="text" if source.as_text else "parquet")
+    with writing_unsorted(rows.sparkSession):
+        writer.save(folder, format="text" if source.as_text else "parquet")

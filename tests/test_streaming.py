@@ -13,6 +13,7 @@ from ridetally.streaming.alerts import SilentStations, SurgeAlerts
 from ridetally.streaming.corrected_totals import CorrectedTotals
 from ridetally.streaming.feed_tables import DailyTotals, StationState, WeatherMeans
 from ridetally.streaming.lines import LineIngest, LiveReport
+from ridetally.streaming.replay import replay
 from tests.builders import (
     DAY,
     HOUR,
@@ -24,8 +25,10 @@ from tests.builders import (
     ride_line,
     stopping_at_commit,
     tuples,
+    write_tables,
 )
 from tests.comparison import assert_matches_sql
+from tests.task_metrics import finished_tasks
 
 # Each job, and the table whose commit ends one of its batches.
 STREAMS = {
@@ -192,3 +195,12 @@ def test_a_small_batch_and_a_fold_leave_the_files_of_other_months_alone(spark, t
     assert earlier and earlier == after_batch == after_fold
     assert (len(changed), len(folded)) == (2, 1)
     assert job.result().count() == {"totals": 5, "alerts": 4}[table_name]
+
+
+@pytest.mark.parametrize("job_type", [LiveReport, LineIngest])
+def test_a_backfill_passes_its_lines_on_without_holding_them_for_a_sort(spark, tmp_path, job_type):
+    lines = [row for day in (2, 0, 1) for row in file_rows(day, [ride_line()] * 50, MONDAY + day * DAY)]
+    with finished_tasks(spark) as tasks:
+        result = replay(spark, write_tables(tmp_path, ride_lines=lines), job_type)
+    assert {task.peak_bytes for task in tasks if task.rows_written >= 50} == {0}
+    assert sum(total for (total,) in tuples(result, "total_count")) == 1500
