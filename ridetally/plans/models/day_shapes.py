@@ -19,9 +19,11 @@ def score_day_shapes(readings: DataFrame, components: int = 3) -> DataFrame:
     Both figures are Euclidean lengths. Only the mean and a matrix of 24 by 24 sums are collected.
     """
     counts = F.array(*(F.max(F.when(F.col("hour") == hour, F.col("cnt"))) for hour in range(HOURS_PER_DAY)))
+    # A day's readings lie in different tasks. Aggregating them there would widen each to a row of 24 counts.
     days = materialize(
-        readings.withColumn("hour", F.hour("ts"))
-        .groupBy("station_id", ride_date())
+        readings.select("station_id", ride_date(), F.hour("ts").alias("hour"), "cnt")
+        .repartition("station_id", "ride_date")
+        .groupBy("station_id", "ride_date")
         .agg(F.count("*").alias("readings"), F.sum("cnt").alias("total_count"), counts.alias("counts"))
         .where((F.col("readings") == HOURS_PER_DAY) & (F.col("total_count") > 0)),
         "whole_days",

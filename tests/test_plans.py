@@ -57,3 +57,10 @@ def test_short_runs_are_dropped_after_one_sort_and_before_any_aggregate(spark):
     plan = plan_of(constant_runs(series, 8))
     on_every_hour = plan[plan.rindex("Filter") :]
     assert "Aggregate" not in on_every_hour and on_every_hour.count("Sort [") == 1
+
+
+def test_the_readings_of_a_day_meet_before_they_are_widened_to_its_shape(spark, empty_dir):
+    with written_plans() as plans:
+        JOBS["day_shape_components"](spark, empty_dir)
+    (plan,) = plans
+    assert plan.rindex("partial_max(") < plan.index("Exchange") and plan.count("Exchange") == 2
